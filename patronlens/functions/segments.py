@@ -35,13 +35,10 @@ def rf_code(recency_score: Column, frequency_score: Column) -> Column:
     return (recency_score * 10 + frequency_score).cast("string")
 
 
-def segment_label(code: Column, rules: SegmentRules = STANDARD_RULES) -> Column:
-    """The name of the first rule that covers the whole code, or the code itself if none does.
+def segment_label(recency_score: Column, frequency_score: Column, rules: SegmentRules = STANDARD_RULES) -> Column:
+    """The name of the first rule that covers the scores' whole code, or the code itself if none does.
 
     The patterns are tried once on the 25 possible codes, so rows pay for a lookup and no regular expression.
     """
-    names = {
-        known: next((name for pattern, name in rules if re.fullmatch(pattern, known)), known)
-        for known in RF_CODES
-    }
-    return F.try_element_at(constant(names, "map<string, string>"), code)
+    names = [next((name for pattern, name in rules if re.fullmatch(pattern, code)), code) for code in RF_CODES]
+    return F.get(constant(names, "array<string>"), (recency_score - 1) * SCORE_LEVELS + frequency_score - 1)

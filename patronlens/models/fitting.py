@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.errors import FitError
+from patronlens.models.grid import Start, build_grid, fit_grid
 from patronlens.models.histories import Histories
 from patronlens.models.purchase import PurchaseModel
 from patronlens.models.search import Fit, Objective, Search, likelihood_sums
@@ -29,13 +30,15 @@ STANDARD_OBJECTIVES = (PURCHASE_OBJECTIVE, SPEND_OBJECTIVE)
 
 MAX_PASSES = 100
 
-_GRID_STEPS = 200
-_GRID_STARTS = (0.1, 1.0)
-_GROUPS_PER_TASK = 4
-_CHUNK_ROWS = 100_000
+# The feature column behind each array of Histories.
+HISTORY_SOURCES = {
+    "orders": "frequency",
+    "active": "recency_cltv_weekly",
+    "age": "t_weekly",
+    "value": "monetary_cltv_avg",
+}
 
-# A start for one fit: group, number of the objective, the group's longest age in weeks, and parameters.
-type Start = tuple[int, int, float, Sequence[float]]
+_CHUNK_ROWS = 100_000
 
 
 def fit_models(
@@ -71,7 +74,6 @@ def fit_groups(
     *,
     group: Column | None = None,
     n_groups: int = 1,
-    weight: Column | None = None,
     max_passes: int = MAX_PASSES,
     resume_from: Sequence[Start] | None = None,
     on_progress: Callable[[list[Start]], None] | None = None,
@@ -80,10 +82,8 @@ def fit_groups(
 
     ``on_progress`` receives, before each exact pass, what ``resume_from`` needs to go on from there.
     """
-    rows = features.select(
-        (F.lit(0) if group is None else group).cast("int").alias("group"), *history_columns(weight)
-    )
-    starts = resume_from or _grid_starts(rows, objectives, n_groups)
+    rows = features.select((F.lit(0) if group is None else group).cast("int").alias("group"), *history_columns())
+    starts = resume_from or fit_grid(build_grid(rows, objectives), objectives, n_groups)
     ages = {group_no: age for group_no, _, age, _ in starts}
     searches = {(group_no, no): Search(objectives[no], age, start) for group_no, no, age, start in starts}
     for _ in range(max_passes):
@@ -97,13 +97,10 @@ def fit_groups(
     return {group_no: [searches[group_no, no].best for no in range(len(objectives))] for group_no in ages}
 
 
-def history_columns(weight: Column | None = None) -> list[Column]:
+def history_columns() -> list[Column]:
     """The feature columns in the form that :class:`Histories` reads."""
-    sources = [
-        *map(F.col, ("frequency", "recency_cltv_weekly", "t_weekly", "monetary_cltv_avg")),
-        F.lit(1) if weight is None else weight,
-    ]
-    return [source.cast("double").alias(name) for source, name in zip(sources, Histories.COLUMNS)]
+    columns = [F.col(source).cast("double").alias(name) for name, source in HISTORY_SOURCES.items()]
+    return [*columns, F.lit(1.0).alias("weight")]
 
 
 def _require_rows(fits: list[Fit] | None) -> list[Fit]:
@@ -147,55 +144,3 @@ def _grouped_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Hi
         chunk = pa.Table.from_batches(held).sort_by("group")
         for group_no, start, size in zip(*np.unique(chunk["group"], return_index=True, return_counts=True)):
             yield group_no, Histories(chunk.slice(start, size))
-
-
-def _grid_starts(rows: DataFrame, objectives: Sequence[Objective], n_groups: int) -> list[Start]:
-    """Fit each objective to each group's grid, where that grid is built."""
-
-    def fit_grid(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-        group_no, family = (part.as_py() for part in key)
-        histories, age = Histories(cells), max(cells["longest_age"].to_pylist()) or 1.0
-        return pa.Table.from_pylist(
-            [
-                {"group": group_no, "no": no, "age": age, "start": _best_on_grid(objective, histories, age)}
-                for no, objective in enumerate(objectives)
-                if objective.family.__name__ == family
-            ]
-        )
-
-    cells = _grid(rows, {objective.family for objective in objectives})
-    spread = cells.repartition(1 + n_groups // _GROUPS_PER_TASK, "group", "family").groupBy("group", "family")
-    return spread.applyInArrow(fit_grid, "group long, no long, age double, start array<double>").collect()
-
-
-def _grid(rows: DataFrame, families: set[type]) -> DataFrame:
-    """Replace similar histories by their weighted mean: at most 48 * 32 * 32 cells per group and model."""
-
-    def band(value: str, per_e_fold: int, bands: int) -> str:
-        return f"least(int(log1p(greatest({value}, 0)) * {per_e_fold}), {bands - 1})"
-
-    orders = band("orders", 6, 48)
-    cells = {
-        PurchaseModel: f"({orders} * 32 + {band('active', 4, 32)}) * 32 + {band('age - active', 4, 32)}",
-        SpendModel: f"{orders} * 1024 + {band('value * 100', 16, 1024)}",
-    }
-    stacked = ", ".join(f"'{family.__name__}', {cells[family]}" for family in cells if family in families)
-    means = [F.expr(f"sum({name} * weight) / sum(weight) as {name}") for name in Histories.COLUMNS[:-1]]
-    return (
-        rows.selectExpr("*", f"stack({len(families)}, {stacked}) as (family, cell)")
-        .groupBy("group", "family", "cell")
-        .agg(*means, F.sum("weight").alias("weight"), F.max("age").alias("longest_age"))
-    )
-
-
-def _best_on_grid(objective: Objective, cells: Histories, longest_age: float) -> list[float]:
-    fits = []
-    for start in _GRID_STARTS:
-        search = Search(objective, longest_age, start * objective.family.units(longest_age))
-        for _ in range(_GRID_STEPS):
-            search.advance(likelihood_sums(search.model, cells))
-            if search.finished:
-                break
-        fits.append(search.best)
-    # A later start has to be clearly better, so that rounding noise never decides between equal optima.
-    return list(min(enumerate(fits), key=lambda found: found[1].objective + 1e-7 * found[0])[1].model)

@@ -1,11 +1,15 @@
 """BG/NBD: customers buy at their own steady rate, and may leave for good after any purchase."""
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 from patronlens.models.histories import Histories, log_gamma
 
+# Below this first argument, the terms of the transformed series alternate and cancel too many digits.
+_CANCELLING = -16
+
 
 class PurchaseModel(NamedTuple):
     """Weekly purchase rates follow Gamma(r, alpha), and the chances of leaving follow Beta(a, b)."""
@@ -64,11 +68,25 @@ class PurchaseModel(NamedTuple):
         the order count, and its factor 1 / (a - 1) is cancelled, so that a = 1 is no special case.
         """
         r, alpha, a, b = self
-        c = a + b + orders - 1
+        u, c, z = a + b - 1 - r, a + b + orders - 1, weeks / (alpha + age + weeks)
+        if u < _CANCELLING:
+            return self._purchases_by_counting(orders, z)
         log_rest = -np.log1p(weeks / (alpha + age))
         head = -log_rest if a == 1 else -np.expm1((a - 1) * log_rest) / (a - 1)
-        tail = _series_tail(a + b - 1 - r, a, c, weeks / (alpha + age + weeks))
-        return c * head - np.exp((a - 1) * log_rest) * tail
+        return c * head - np.exp((a - 1) * log_rest) * _series_tail(u, a, c, z)
+
+    def _purchases_by_counting(self, orders: np.ndarray, z: np.ndarray) -> np.ndarray:
+        """Slower, but all terms are positive: P(n occasions to buy) times the purchases made before leaving."""
+        r, _, a, b = self
+        log_chance, staying, bought, total = (r + orders) * np.log1p(-z), 1.0, 0.0, 0.0
+        for n in count():
+            ratio = (r + orders + n) / (n + 1) * z
+            log_chance, bought = log_chance + np.log(ratio), bought + staying
+            staying = staying * (b + orders + n) / (a + b + orders + n)
+            term = np.exp(log_chance) * bought
+            total = total + term
+            if not ((ratio >= 1) | (term > 1e-17 * total)).any():
+                return total
 
     def _rising(self, counts: np.ndarray) -> list[np.ndarray]:
         return [log_gamma(base + counts) - log_gamma(base) for base in (self.r, self.b, self.a + self.b)]

@@ -11,6 +11,7 @@ from patronlens.models.spend import SpendModel
 
 _TOLERANCE = 5e-5
 _LONGEST_STEP = 2.0
+_RUNAWAY = 100.0
 
 
 class Objective(NamedTuple):
@@ -75,5 +76,7 @@ class Search:
 
         # A parameter may also be drifting toward 0 or infinity with nothing left to gain, as without dropout.
         drifting = (step * self._point > 0) & (abs(gradient @ step) < 1e-10)
-        self.finished = bool(((np.abs(step) < _TOLERANCE) | drifting).all() or abs(gradient @ step) < 1e-15)
-        self.best = tried._replace(converged=self.finished)
+        converged = bool(((np.abs(step) < _TOLERANCE) | drifting).all() or abs(gradient @ step) < 1e-15)
+        self.best = tried._replace(converged=converged)
+        # If most customers placed all their orders on one day, the likelihood grows without end as alpha shrinks.
+        self.finished = converged or np.abs(self._point).max() > _RUNAWAY

@@ -104,7 +104,8 @@ def contact_lists(audiences: DataFrame, campaigns: DataFrame, customer_values: D
     chosen = with_leading_flag(
         members.withColumn("most_valuable_first", 0 - F.col("customer_cltv")),
         "chosen",
-        order=["most_valuable_first", KEY],
+        "most_valuable_first",
+        KEY,
         by=["campaign_id", "contact_percent"],
         how_many=F.expr("(n * contact_percent + 99) div 100"),
     )
@@ -123,7 +124,8 @@ def control_split(audiences: DataFrame, seed: int = 0, control_percent: int = 10
     drawn = with_leading_flag(
         audiences.select(*strata, KEY, F.xxhash64(salt, "campaign_id", KEY).alias("draw")),
         "held_back",
-        order=["draw", KEY],
+        "draw",
+        KEY,
         by=strata,
         how_many=F.floor(hundredths / 100),
     )

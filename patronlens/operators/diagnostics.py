@@ -1,17 +1,15 @@
 """How well the lifetime models explain the data, and how far their results can be trusted."""
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
-from statistics import NormalDist
+from statistics import NormalDist, stdev
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.errors import FitError
-from patronlens.functions.expressions import computed_once, constant
-from patronlens.models.fitting import STANDARD_OBJECTIVES, fit_groups, fit_models, require_converged
+from patronlens.functions.expressions import constant
+from patronlens.models.bootstrap import resampled_models
+from patronlens.models.fitting import HISTORY_SOURCES, PURCHASE_OBJECTIVE, fit_models, history_columns
 from patronlens.models.forecast import (
     Horizon,
     Models,
@@ -20,16 +18,15 @@ from patronlens.models.forecast import (
     log_likelihood,
     purchases_if_alive,
 )
+from patronlens.models.grid import build_grid
 from patronlens.models.purchase import PurchaseModel
 from patronlens.models.search import Objective
 from patronlens.models.spend import SpendModel
 from patronlens.operators.features import FEATURES
-from patronlens.operators.ranking import with_count_below
 from patronlens.operators.valuation import with_tiers, with_values
+from patronlens.session import run_together
 from patronlens.sources.tables import local_table
 
-_DRAW_RANGE = 2**32
-
 
 def is_held_out(key: str) -> Column:
     """Keys that start with 0 to 3: a fixed quarter of all hexadecimal keys. A null key is not held out."""
@@ -76,72 +73,52 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Intervals for the seven parameters and each tier's total value, from refits on resampled customers.
 
-    This is the Poisson bootstrap: a hash gives every customer a weight in each resample, so nothing is shuffled
-    or stored, and all refits share their passes. Each refit then values the actual customers in their actual
-    tiers, so a tier's interval shows what doubt about the parameters means for its budget. An interval is the
-    estimate plus or minus the normal quantile times the deviation of the refits, which settles with far fewer
-    resamples than their percentiles would. Resamples that do not converge are left out and not counted.
+    The estimates are exact. Each refit values the actual customers in their actual tiers, so a tier's interval
+    shows what doubt about the parameters means for its budget. An interval is the estimate plus or minus the
+    normal quantile times the deviation of the refits, which settles with far fewer resamples than their
+    percentiles would.
     """
-    fits = fit_groups(
-        _resampled(features, resamples, seed),
-        STANDARD_OBJECTIVES,
-        group=F.col("resample"),
-        n_groups=resamples + 1,
-        weight=F.col("copies"),
-    )
-    require_converged(fits.get(0))
-    models = [
-        Models(*(fit.model for fit in pair)) for _, pair in sorted(fits.items()) if all(fit.converged for fit in pair)
-    ]
-    if len(models) < 3:
-        raise FitError("fewer than two resamples could be fitted")
 
-    names = [*PurchaseModel._fields, *SpendModel._fields]
-    parameters = np.array([[*purchase, *spend] for purchase, spend in models]).T
-    draws = [("parameter", name, values) for name, values in zip(names, parameters)]
-    tiered = with_tiers(with_values(features, models[0], horizon).select(*FEATURES, "cltv"))
-    draws += [("tier_total", tier, values) for tier, values in _tier_totals(tiered, models, horizon).items()]
-
-    reach = NormalDist().inv_cdf(0.5 + level / 2)
-    rows = []
-    for quantity, name, (estimate, *refits) in draws:
-        error = float(np.std(refits, ddof=1))
-        rows.append((quantity, name, estimate, error, max(0, estimate - reach * error), estimate + reach * error, len(refits)))
-    return local_table(
-        features.sparkSession,
-        rows,
-        "quantity string, name string, estimate double, std_error double, lower double, upper double, n_resamples int",
-    )
+    def exact() -> tuple[Models, DataFrame]:
+        fitted = Models(*(fit.model for fit in fit_models(features)))
+        return fitted, with_tiers(with_values(features, fitted, horizon).select(*FEATURES, "cltv"))
 
+    spark = features.sparkSession
+    (models, tiered), refits = run_together(spark, exact, lambda: resampled_models(features, resamples, seed))
+    if len(refits) < 2:
+        raise FitError("fewer than two resamples could be fitted")
+    tiered = tiered.where("cltv is not null")
+    totals, refit_totals = run_together(
+        spark, tiered.groupBy("cltv_segment").sum("cltv").collect, lambda: _tier_totals(tiered, refits, horizon)
+    )
 
-def _resampled(features: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Each row with its Poisson(1) number of ``copies`` in every resample; resample 0 is the table itself.
+    def interval(quantity: str, name: str, estimate: float, draws: Sequence[float]) -> tuple:
+        error = stdev(draws)
+        reach = error * NormalDist().inv_cdf(0.5 + level / 2)
+        return quantity, name, estimate, error, max(0.0, estimate - reach), estimate + reach, len(draws)
 
-    All rows of a customer are drawn together. A row without a key is drawn by its features.
-    """
-    chances = accumulate(math.exp(-1) / math.factorial(copies) for copies in range(12))
-    thresholds = [int(chance * _DRAW_RANGE) for chance in chances]
-    customer = F.when(F.isnull("customer_id"), F.xxhash64(*FEATURES)).otherwise(F.xxhash64("customer_id"))
-    drawn = (
-        features.select(*FEATURES, customer.alias("customer"))
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", F.pmod(F.xxhash64("customer", "resample", F.lit(seed)), _DRAW_RANGE))
+    names = [*PurchaseModel._fields, *SpendModel._fields]
+    parameters = zip(*([*purchase, *spend] for purchase, spend in (models, *refits)))
+    rows = [interval("parameter", name, estimate, draws) for name, (estimate, *draws) in zip(names, parameters)]
+    rows += [interval("tier_total", tier, total, refit_totals[tier]) for tier, total in sorted(totals)]
+    bounds = "lower_bound double, upper_bound double"
+    return local_table(
+        spark, rows, f"quantity string, name string, estimate double, std_error double, {bounds}, n_resamples int"
     )
-    counted = with_count_below(drawn, "copies", F.col("draw"), constant(thresholds, "array<long>"), len(thresholds))
-    return counted.withColumn("copies", computed_once(F.expr("if(resample = 0, 1, copies)"))).where("copies > 0")
 
 
 def _tier_totals(tiered: DataFrame, models: Sequence[Models], horizon: Horizon) -> dict[str, list[float]]:
-    """Each tier's total lifetime value under each pair of models, in one pass."""
+    """Each tier's total value under each pair of models. Only their spread is used, so the tier's grid will do."""
+    histories = tiered.select(F.col("cltv_segment").alias("group"), *history_columns())
+    cells = build_grid(histories, [PURCHASE_OBJECTIVE]).withColumnsRenamed(HISTORY_SOURCES)
     purchases = purchases_if_alive([(purchase, horizon.schedule()) for purchase, _ in models])
     table = constant([[*purchase, *spend] for purchase, spend in models], "array<array<double>>")
     r, alpha, a, b, p, q, v = (table[F.col("pair")][no] for no in range(7))
     value = alive_probability((r, alpha, a, b)) * F.col("purchases") * expected_order_value((p, q, v))
     sums = (
-        tiered.where("cltv is not null")
-        .select("cltv_segment", *FEATURES, F.posexplode(purchases).alias("pair", "purchases"))
-        .groupBy("cltv_segment", "pair")
-        .agg(F.coalesce(F.sum(value), F.lit(0.0)))
+        cells.select("*", F.posexplode(purchases).alias("pair", "purchases"))
+        .groupBy("group", "pair")
+        .agg(F.zeroifnull(F.sum(value * F.col("weight"))))
     )
     totals: dict[str, list[float]] = {}
     for tier, _, total in sorted(sums.collect()):

@@ -18,7 +18,7 @@ from patronlens.functions.dates import elapsed_weeks, timestamp_literal
 from patronlens.functions.expressions import computed_once
 from patronlens.operators.orders import distinct_orders
 from patronlens.operators.outliers import Fence, FenceRule, cap_outliers, outlier_fences
-from patronlens.operators.prepare import analysis_date, analysis_date_after, convert_date_columns, without_nan
+from patronlens.operators.prepare import analysis_date, convert_date_columns
 from patronlens.operators.quality import row_checks
 from patronlens.schema import (
     DATES,
@@ -30,6 +30,7 @@ from patronlens.schema import (
     ONLINE_ORDERS,
     ONLINE_SPEND,
 )
+from patronlens.session import run_together
 
 FEATURES = ("recency_cltv_weekly", "t_weekly", "frequency", "monetary_cltv_avg")
 FEATURE_COLUMNS = ("customer_id", *FEATURES)
@@ -47,8 +48,12 @@ class FeatureBasis(NamedTuple):
 
 def feature_basis(snapshot: DataFrame, rule: FenceRule = FenceRule()) -> FeatureBasis:
     """The fences and the analysis date. Both see every row, whether it is eligible for the models or not."""
-    n_rows, latest = convert_date_columns(snapshot, DATES).agg(F.count("*"), F.max(LAST_ORDER)).first()
-    return FeatureBasis(outlier_fences(snapshot, rule=rule, row_count=n_rows), analysis_date_after(latest))
+    fences, today = run_together(
+        snapshot.sparkSession,
+        lambda: outlier_fences(snapshot, rule=rule),
+        lambda: analysis_date(convert_date_columns(snapshot, [LAST_ORDER])),
+    )
+    return FeatureBasis(fences, today)
 
 
 def lifetime_features(
@@ -90,9 +95,9 @@ def features_as_of(
 
 def unusable_rows(records: DataFrame) -> DataFrame:
     """The rows that give no features because a number is missing or the dates cannot be used, with a reason."""
-    checks = row_checks()
+    checked, checks = row_checks(records)
     reason = F.coalesce(*(F.when(checks[name], name) for name in _UNUSABLE))
-    return without_nan(records).withColumn("reason", computed_once(reason)).where("reason is not null")
+    return checked.select(*records.columns, computed_once(reason).alias("reason")).where("reason is not null")
 
 
 def repeat_purchase_features(orders: DataFrame) -> DataFrame:

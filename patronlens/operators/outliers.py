@@ -30,13 +30,10 @@ class Fence(NamedTuple):
 
 
 def outlier_fences(
-    rows: DataFrame,
-    columns: Sequence[str] = NUMBERS,
-    rule: FenceRule = FenceRule(),
-    row_count: int | None = None,
+    rows: DataFrame, columns: Sequence[str] = NUMBERS, rule: FenceRule = FenceRule()
 ) -> dict[str, Fence]:
     """Each column's fence, from its exact quantiles."""
-    quantiles = exact_quantiles(rows, columns, [rule.low_quantile, rule.high_quantile], row_count)
+    quantiles = exact_quantiles(rows, columns, [rule.low_quantile, rule.high_quantile])
     table = local_table(
         rows.sparkSession, [(name, *quantiles[name]) for name in columns], "name string, p01 double, p99 double"
     )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.amounts import nan_to_null, two_decimals
@@ -42,14 +42,15 @@ def date_columns(rows: DataFrame, match: str = "date") -> list[str]:
 
 def convert_date_columns(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Make timestamps without zone of the columns, by default :func:`date_columns`. Bad text becomes null."""
-    types = dict(rows.dtypes)
-    converted = {}
-    for name in date_columns(rows) if columns is None else columns:
-        if types[name] in ("date", "timestamp", "timestamp_ntz"):
-            converted[name] = F.col(name).cast("timestamp_ntz")
-        else:
-            converted[name] = parse_timestamp(F.col(name).cast("string"))
-    return rows.withColumns(converted)
+    names = date_columns(rows) if columns is None else columns
+    return rows.withColumns({name: as_timestamp(rows, name) for name in names})
+
+
+def as_timestamp(rows: DataFrame, name: str) -> Column:
+    """One date column as a timestamp without zone, whether it is stored as text or typed already."""
+    if dict(rows.dtypes)[name] in ("date", "timestamp", "timestamp_ntz"):
+        return F.col(name).cast("timestamp_ntz")
+    return parse_timestamp(F.col(name).cast("string"))
 
 
 def with_channel_totals(rows: DataFrame) -> DataFrame:
@@ -69,11 +70,5 @@ def select_renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 def analysis_date(prepared: DataFrame, column: str = LAST_ORDER) -> datetime | None:
     """The moment from which recency and age are measured; None if the table has no date."""
-    return analysis_date_after(prepared.agg(F.max(column)).first()[0])
-
-
-def analysis_date_after(latest_order: datetime | str | None) -> datetime | None:
-    """The analysis date that belongs to the latest order of a table."""
-    if latest_order is None:
-        return None
-    return datetime.fromisoformat(str(latest_order)) + timedelta(days=ANALYSIS_LAG_DAYS)
+    latest = prepared.agg(F.max(column)).first()[0]
+    return latest and latest + timedelta(days=ANALYSIS_LAG_DAYS)

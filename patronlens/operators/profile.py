@@ -11,6 +11,7 @@ from patronlens.operators.prepare import without_nan
 from patronlens.operators.quantiles import exact_quantiles
 from patronlens.operators.ranking import top_by, top_k
 from patronlens.schema import CHANNEL, KEY, TOTAL_ORDERS, TOTAL_SPEND
+from patronlens.session import run_together
 from patronlens.sources.tables import local_table
 
 _NUMERIC_PROFILE = (
@@ -59,8 +60,11 @@ def profile_numeric(
             spread = F.sqrt(F.regr_sxx(value, correlate_with) * F.regr_syy(value, correlate_with))
             statistics.append(F.try_divide(F.regr_sxy(value, correlate_with), spread))
         moments.append(F.struct(*statistics))
-    row_count, *found = without_nan(rows).agg(F.count("*"), *moments).first()
-    quartiles = exact_quantiles(rows, columns, [0.25, 0.5, 0.75], row_count)
+    found, quartiles = run_together(
+        rows.sparkSession,
+        without_nan(rows).agg(*moments).first,
+        lambda: exact_quantiles(rows, columns, [0.25, 0.5, 0.75]),
+    )
     described = [
         (name, n, mean, deviation, low, *quartiles[name], high, *correlation)
         for name, (n, mean, deviation, low, high, *correlation) in zip(columns, found)

@@ -1,19 +1,17 @@
 """Finding and repairing the flaws of a raw snapshot."""
 
 import logging
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.errors import DataQualityError
 from patronlens.functions.amounts import exact_sum
-from patronlens.functions.dates import is_unreadable, parse_timestamp, timestamp_literal
+from patronlens.functions.dates import is_unreadable, timestamp_literal
 from patronlens.functions.expressions import computed_once
 from patronlens.operators.joins import join_lookup
-from patronlens.operators.prepare import convert_date_columns, date_columns, without_nan
+from patronlens.operators.prepare import as_timestamp, convert_date_columns, date_columns, without_nan
 from patronlens.schema import (
     CATEGORIES,
     CHANNEL,
@@ -27,6 +25,7 @@ from patronlens.schema import (
     SPENDS,
     require_columns,
 )
+from patronlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -47,23 +46,23 @@ CHECKS = (
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def row_checks() -> dict[str, Column]:
-    """The checks that look at one row alone, each true where the row fails. NaN must be null already."""
+def row_checks(snapshot: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The checks that look at one row alone, each true where the row fails, and the table to evaluate them on."""
 
-    def either(names, fails) -> Column:
-        return reduce(or_, (fails(F.col(name)) for name in names))
+    def either(names: Sequence[str], fails: str) -> Column:
+        return F.expr(" or ".join(fails.format(name) for name in names))
 
-    first, last = (parse_timestamp(F.col(name).cast("string")) for name in DATES)
-    return {
+    parsed = {f"_{name}": as_timestamp(snapshot, name) for name in DATES}
+    return without_nan(snapshot).withColumns(parsed), {
         "null_key": F.isnull(KEY),
         "null_channel": F.isnull(CHANNEL),
-        "null_date": either(DATES, F.isnull),
-        "unreadable_date": either(DATES, lambda date: is_unreadable(date.cast("string"))),
-        "first_after_last": first > last,
-        "null_count": either(ORDER_COUNTS, F.isnull),
-        "bad_count": either(ORDER_COUNTS, lambda count: (count < 0) | (count != F.rint(count))),
-        "null_spend": either(SPENDS, F.isnull),
-        "negative_spend": either(SPENDS, lambda spend: spend < 0),
+        "null_date": either(DATES, "{} is null"),
+        "unreadable_date": either(DATES, "({0} is not null and _{0} is null)"),
+        "first_after_last": F.col(f"_{FIRST_ORDER}") > F.col(f"_{LAST_ORDER}"),
+        "null_count": either(ORDER_COUNTS, "{} is null"),
+        "bad_count": either(ORDER_COUNTS, "{0} < 0 or {0} != rint({0})"),
+        "null_spend": either(SPENDS, "{} is null"),
+        "negative_spend": either(SPENDS, "{} < 0"),
     }
 
 
@@ -92,13 +91,13 @@ def failing_rows(snapshot: DataFrame) -> DataFrame:
 
     A repeated row always has a null or repeated key, so only rows that fail already are compared in full.
     """
-    rows = without_nan(require_columns(snapshot, SNAPSHOT_COLUMNS).select(*SNAPSHOT_COLUMNS))
-    repeated_keys = rows.groupBy(KEY).agg(F.count("*").alias("key_rows")).where("key_rows > 1")
-    checks = {"repeated_key": F.isnotnull("key_rows"), **row_checks()}
+    rows = require_columns(snapshot, SNAPSHOT_COLUMNS).select(*SNAPSHOT_COLUMNS)
+    repeated_keys = materialize(rows.groupBy(KEY).agg(F.count("*").alias("key_rows")).where("key_rows > 1"))
+    checked, checks = row_checks(join_lookup(rows, repeated_keys, [KEY], "left"))
+    checks["repeated_key"] = F.isnotnull("key_rows")
     failed = F.concat_ws(",", *(F.when(fails, name) for name, fails in checks.items()))
     copies = (
-        join_lookup(rows, repeated_keys, [KEY], "left")
-        .select(*SNAPSHOT_COLUMNS, computed_once(failed).alias("failed"))
+        checked.select(*SNAPSHOT_COLUMNS, computed_once(failed).alias("failed"))
         .where("failed != ''")
         .groupBy(*SNAPSHOT_COLUMNS, "failed")
         .agg(F.count("*").alias("n_copies"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -12,19 +13,18 @@ from patronlens.errors import DataQualityError
 from patronlens.functions.amounts import nan_to_null
 from patronlens.functions.expressions import constant
 from patronlens.operators.joins import join_small
-from patronlens.operators.ranking import largest_group, order_statistics, with_count_below
+from patronlens.operators.ranking import order_statistics, sorts_after, with_count_passed
 from patronlens.sources.tables import local_table
 
 _MAX_DENOMINATOR = 1_000_000
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], row_count: int | None = None
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """For each column, the values at the zero-based positions (n - 1)p, interpolated linearly.
 
-    Null and NaN are ignored, and a column without values gives None. All columns share the same passes;
-    a known ``row_count`` saves one.
+    Null and NaN are ignored, and a column without values gives None. All columns share the same two passes.
     """
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("probabilities must lie between 0 and 1")
@@ -36,12 +36,11 @@ def exact_quantiles(
         for lift in {0, share.denominator - 1}
     ]
     found = order_statistics(
-        _stacked(rows, [_sort_key(column) for column in columns]),
+        _stacked(rows, columns),
         order=["value"],
         targets=constant(targets, "array<struct<no: int, part: long, whole: long, lift: long>>"),
         position=F.expr("((n - 1) * target.part + target.lift) div target.whole"),
         by=["series"],
-        group_rows=rows.count() if row_count is None else row_count,
     )
     neighbours: dict[tuple[int, int, int], list[float]] = {}
     for series, no, n, value in found.select("series", "target.no", "n", "value").collect():
@@ -66,7 +65,7 @@ def with_quantile_bins(
     bins: int,
     *,
     by: Sequence[str] = (),
-    tie_keys: Mapping[str, str] | None = None,
+    split_ties: tuple[str, str] | None = None,
     population: DataFrame | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -74,37 +73,47 @@ def with_quantile_bins(
 
     ``columns`` maps each new column to the one it bins. Among n values, one with s smaller ones has the bin
     max(1, ceil(bins * s / (n - 1))). This is not ``ntile``: equal values share a bin, and a bin may stay
-    empty. Null and NaN have no bin. ``tie_keys`` names, for a new column, a unique key that splits equal
-    values instead. The quantiles are those of each ``by`` group of ``population``, by default ``rows``.
-    ``strict`` stops instead if a column without tie key has coinciding edges over the whole population.
+    empty. Null and NaN have no bin. ``split_ties`` names one binned column and a unique key that splits its
+    equal values instead. The quantiles are those of each ``by`` group of ``population``, by default ``rows``.
+    ``strict`` stops if a column whose ties are not split has coinciding edges over the whole population.
 
     By that rule a row lies beyond bin j exactly if it sorts after the row at position (n - 1)j div bins.
     So only those few rows are looked for, and the table itself is neither sorted nor shuffled.
     """
     if bins < 2:
         raise ValueError("there must be at least two bins")
-    population = rows if population is None else population
-    tie_keys = tie_keys or {}
-    untied = [column for name, column in columns.items() if name not in tie_keys]
+    population = population or rows
+    sources = list(columns.values())
+    tied, tie_key = split_ties or (None, None)
+    untied = [column for column in sources if column != tied]
     if strict and untied:
         require_distinct_edges(exact_quantiles(population, untied, [j / bins for j in range(bins + 1)]))
-    keys = _sort_keys(rows, columns, tie_keys)
-    order = ["value", "tie"] if tie_keys else ["value"]
+
+    if split_ties:
+        tie = F.when(F.col("series") == sources.index(tied), F.col(tie_key))
+        values, order = _stacked(population, sources, [*by, tie_key]).withColumn("tie", tie), ["value", "tie"]
+    else:
+        values, order = _stacked(population, sources, by), ["value"]
     cuts = order_statistics(
-        _stacked(population, keys, by),
-        order=order,
+        values,
+        order,
         targets=F.sequence(F.lit(1), F.lit(bins - 1)),
         position=F.expr(f"(n - 1) * target div {bins}"),
         by=[*by, "series"],
-        group_rows=largest_group(population, by),
     ).select(*by, "series", "target", F.struct(*order).alias("cut"))
 
-    binned, boundaries = _attach_cuts(rows, cuts, by, len(keys))
-    for series, key in enumerate(keys):
-        binned = with_count_below(binned, f"_below_{series}", key, boundaries[series], bins - 1)
+    def passes(series: int, index: Column | int) -> Column:
+        value, cut = F.col(sources[series]), F.get(boundaries[series], index)
+        if sources[series] == tied:
+            return sorts_after(value, F.col(tie_key), cut["value"], cut["tie"])
+        return value > cut["value"]
+
+    binned, boundaries = _attach_cuts(rows, cuts, by, len(sources))
+    for series in range(len(sources)):
+        binned = with_count_passed(binned, f"_passed_{series}", partial(passes, series), bins - 1)
     numbers = [
-        F.when(key["value"].isNotNull(), F.col(f"_below_{series}") + 1).alias(name)
-        for series, (name, key) in enumerate(zip(columns, keys))
+        F.when(nan_to_null(column).isNotNull(), F.col(f"_passed_{series}") + 1).alias(name)
+        for series, (name, column) in enumerate(columns.items())
     ]
     return binned.select(*rows.columns, *numbers)
 
@@ -121,25 +130,11 @@ def bin_label(number: Column | str, labels: Sequence[str]) -> Column:
     return F.try_element_at(constant(list(labels), "array<string>"), number)
 
 
-def _sort_key(column: str, *tie: Column) -> Column:
-    return F.struct(nan_to_null(F.col(column).cast("double")).alias("value"), *tie)
-
-
-def _sort_keys(rows: DataFrame, columns: Mapping[str, str], tie_keys: Mapping[str, str]) -> list[Column]:
-    """One struct per binned column, all of one type so that they can share a pass."""
-    if not tie_keys:
-        return [_sort_key(column) for column in columns.values()]
-    no_tie = F.lit(None).cast(rows.schema[next(iter(tie_keys.values()))].dataType)
-    return [
-        _sort_key(column, (F.col(tie_keys[name]) if name in tie_keys else no_tie).alias("tie"))
-        for name, column in columns.items()
-    ]
-
-
-def _stacked(rows: DataFrame, keys: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """The non-missing values of several columns below one another, told apart by ``series``."""
-    stacked = rows.select(*by, F.posexplode(F.array(*keys)).alias("series", "key"))
-    return stacked.select(*by, "series", "key.*").where("value is not null")
+def _stacked(rows: DataFrame, columns: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """The non-missing values of several columns below one another, numbered by ``series``."""
+    numbered = rows.select(*kept, *(F.col(name).cast("double").alias(str(no)) for no, name in enumerate(columns)))
+    stacked = numbered.unpivot(list(kept), None, "series", "value").where("value is not null and not isnan(value)")
+    return stacked.withColumn("series", F.col("series").cast("int"))
 
 
 def _attach_cuts(

@@ -1,29 +1,33 @@
 """Exact ranks and order statistics of groups of any size.
 
-A window sends each group to one task, and the whole table if there is no group. Here a large group is first
-cut into ranges of its sort key. The ranges are counted, which tells how many rows precede each one, and
-only then does a window run, inside each range. A row's range is a pure function of its values, so a
-recomputed task always reproduces it.
+A window sends each group to one task, and the whole table if there is no group. Here the sort key is first
+coarsened to a histogram cell. Counting the cells, which needs no shuffle of rows, tells how many rows precede
+each one, and only then does a window run, inside each cell. Should a cell be too large for one task, it is
+split further by range partitioning, so no distribution of values can overload a task.
 
-Everything sorts ascending with nulls first. Grouping columns must not be null.
+The sort key is a number, optionally followed by a text or number that splits ties. Everything sorts ascending.
+Grouping columns and the leading number must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from patronlens.functions.expressions import computed_once
-from patronlens.operators.joins import as_broadcast, join_small
-from patronlens.tuning import RANGE_KEYS, WINDOW_ROWS
-
-_MAX_BOUNDARIES = 2**15 - 1
+from patronlens.operators.joins import as_broadcast, join_lookup, join_small
+from patronlens.sources.scratch import materialize
+from patronlens.tuning import WINDOW_ROWS
+
+_CELL = ("_cell", "_tie_cell")
+_CELLS_PER_E_FOLD = 128
+_SMALL_WHOLE = 32
+_MAX_RANGES = 100_000
 _LINEAR_SEARCH_LENGTH = 12
 
 
 def top_k(rows: DataFrame, k: int, *order: Column) -> DataFrame:
-    """The first ``k`` rows in the given order, numbered by ``place``. Each task passes on ``k`` rows at most."""
+    """The first ``k`` rows in the given order, numbered by ``place``. No task passes on more than ``k``."""
     leaders = rows.orderBy(*order).limit(k)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
@@ -33,19 +37,15 @@ def top_by(rows: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     return top_k(rows, k, F.desc_nulls_last(measure), F.asc_nulls_last(key))
 
 
-def largest_group(rows: DataFrame, by: Sequence[str] = ()) -> int:
-    """The number of rows in the largest group."""
-    if not by:
-        return rows.count()
-    return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-
-
 def with_count_below(rows: DataFrame, name: str, value: Column, boundaries: Column, length: int) -> DataFrame:
     """Add the number of boundaries strictly below ``value``, given an ascending array of ``length``."""
+    return with_count_passed(rows, name, lambda index: value > F.get(boundaries, index), length)
 
-    def passes(index: Column | int) -> Column:
-        return value > F.get(boundaries, index)
 
+def with_count_passed(
+    rows: DataFrame, name: str, passes: Callable[[Column | int], Column], length: int
+) -> DataFrame:
+    """Add how many of ``length`` ascending boundaries a row ``passes``; by bisection if there are many."""
     if length <= _LINEAR_SEARCH_LENGTH:
         return rows.withColumn(name, sum((F.when(passes(i), 1).otherwise(0) for i in range(length)), F.lit(0)))
     found = F.col(name)
@@ -66,14 +66,11 @@ def with_rows_before(
 
     ``order`` must tell all rows of a group apart; aggregate equal values first and pass their count as weight.
     """
-    weighted = rows.withColumn("_count", F.lit(1) if weight is None else weight)
-    if largest_group(rows, by) <= WINDOW_ROWS.of(rows.sparkSession):
-        return weighted.select(*rows.columns, _count_before(by, order).alias(name))
-    ranged = _with_range(weighted, [*by, *order])
-    within = [*by, "_range"]
-    offsets = _range_sizes(ranged, by).select(*within, "_before")
-    before = F.col("_before") + _count_before(within, order)
-    return join_small(ranged, offsets, within).select(*rows.columns, before.alias(name))
+    cell = [*by, *_CELL]
+    celled = _with_cell(rows, order, weight)
+    sizes = celled.groupBy(cell).agg(F.sum("_count").alias("_count"), F.count("*").alias("_keys"))
+    cells = _CellTable(_with_offsets(sizes, by, _CELL).select(*cell, "_offset", "_keys"), cell)
+    return cells.place(celled, order).select(*rows.columns, F.col("_before").alias(name))
 
 
 def with_ordinal_rank(rows: DataFrame, name: str, column: str, tie_key: str) -> DataFrame:
@@ -81,97 +78,126 @@ def with_ordinal_rank(rows: DataFrame, name: str, column: str, tie_key: str) ->
     return with_rows_before(rows, name, [column, tie_key]).withColumn(name, F.col(name) + 1)
 
 
-def with_shared_rank(rows: DataFrame, name: str, column: str) -> DataFrame:
-    """Rank as 1 plus the number of strictly smaller values, so that ties share a rank. Null has none."""
-    values = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+def shared_ranks(rows: DataFrame, name: str, column: str) -> DataFrame:
+    """Each distinct value with the rank that its rows share: 1 plus the number of strictly smaller values."""
+    values = rows.where(F.isnotnull(column)).groupBy(column).count()
     smaller = with_rows_before(values, name, [column], weight=F.col("count"))
-    ranks = smaller.select(column, (F.col(name) + 1).alias(name))
-    return join_small(rows, ranks, [column], "left").select(*rows.columns, name)
+    return smaller.select(column, (F.col(name) + 1).alias(name))
 
 
 def order_statistics(
-    rows: DataFrame,
-    order: Sequence[str],
-    targets: Column,
-    position: Column,
-    by: Sequence[str] = (),
-    group_rows: int | None = None,
+    rows: DataFrame, order: Sequence[str], targets: Column, position: Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """Find the values that stand at chosen positions of each sorted group.
 
     ``targets`` is an array, and ``position`` turns the columns ``target`` (one element) and ``n`` (the size
     of the group) into a zero-based position. The result has a row of ``by``, ``target``, ``n`` and ``order``
-    for every position that exists. Only the ranges that hold a target are shuffled and sorted.
-    ``group_rows`` saves a pass if an upper bound on the size of a group is known.
+    for every position that exists. The rows are scanned twice, and only the distinct keys of the few cells
+    that hold a target are shuffled and sorted.
     """
-    result = [*by, "target", "n", *order]
-    values = rows.select(*by, *order, F.lit(1).alias("_count"))
-    holds_target = (position - F.col("_before")).between(0, F.col("_count") - 1)
+    cell = [*by, *_CELL]
     count = F.sum("_count").alias("_count")
 
-    if (largest_group(rows, by) if group_rows is None else group_rows) <= WINDOW_ROWS.of(rows.sparkSession):
-        placed = _with_offsets(values.groupBy(*by, *order).agg(count), by, order)
-        return placed.withColumn("target", F.explode(targets)).where(holds_target).select(result)
+    def holds_target(start: str) -> Column:
+        return (position - F.col(start)).between(0, F.col("_count") - 1)
 
-    values = _with_range(values, [*by, *order])
-    within = [*by, "_range"]
-    wanted = (
-        _range_sizes(values, by)
+    celled = _with_cell(rows.select(*by, *order), order)
+    most_keys = F.expr("if(bool_and(_alone), 1, count(*)) as _keys")
+    wanted = _CellTable(
+        _with_offsets(celled.groupBy(cell).agg(count, most_keys), by, _CELL)
         .withColumn("target", F.explode(targets))
-        .where(holds_target)
-        .groupBy(*within, "_before", "n")
-        .agg(F.collect_list("target").alias("_targets"))
-    )
-    few = as_broadcast(wanted)
-    if few is not None:
-        values, wanted = values.join(few, within, "semi"), few
-    return (
-        values.groupBy(*within, *order)
-        .agg(count)
-        .join(wanted, within)
-        .withColumn("_before", F.col("_before") + _count_before(within, order))
-        .withColumn("target", F.explode("_targets"))
-        .where(holds_target)
-        .select(result)
+        .where(holds_target("_offset"))
+        .groupBy(*cell, "_offset", "_keys", "n")
+        .agg(F.collect_list("target").alias("_targets")),
+        cell,
     )
+    candidates = wanted.narrow(celled).groupBy(*cell, *order).agg(count)
+    placed = wanted.place(candidates, order).withColumn("target", F.explode("_targets"))
+    return placed.where(holds_target("_before")).select(*by, "target", "n", *order)
 
 
 def with_leading_flag(
-    rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str], how_many: Column
+    rows: DataFrame, name: str, column: str, tie_key: str, by: Sequence[str], how_many: Column
 ) -> DataFrame:
-    """Flag the first ``how_many`` rows of each group, without sorting the groups.
+    """Flag the first ``how_many`` rows of each group by ``column`` and ``tie_key``, without sorting the groups.
 
-    ``how_many`` may use the grouping columns and the group size ``n``, and must not exceed ``n``. ``order``
-    must tell all rows of a group apart.
+    ``how_many`` may use the grouping columns and the group size ``n``, and must not exceed ``n``.
     """
-    key = F.struct(*order)
-    last = order_statistics(rows, order, F.array(F.lit(0)), how_many - 1, by).select(*by, key.alias("_last"))
-    leads = F.coalesce(key <= F.col("_last"), F.lit(False))
-    return join_small(rows, last, by, "left").select(*rows.columns, leads.alias(name))
+    last = order_statistics(rows, [column, tie_key], F.array(F.lit(0)), how_many - 1, by)
+    cut = last.select(*by, F.col(column).alias("_last"), F.col(tie_key).alias("_last_tie"))
+    leads = ~sorts_after(F.col(column), F.col(tie_key), F.col("_last"), F.col("_last_tie"))
+    return join_small(rows, cut, by, "left").select(*rows.columns, leads.eqNullSafe(True).alias(name))
+
+
+def sorts_after(value: Column, tie: Column, other_value: Column, other_tie: Column) -> Column:
+    """Compare two sort keys field by field, which is several times faster than comparing structs."""
+    return (value > other_value) | ((value == other_value) & (tie > other_tie))
 
 
-def _with_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``_range``, which rises with the sort key.
+class _CellTable:
+    """Cells with the rows before them (``_offset``) and an upper bound on their distinct keys (``_keys``)."""
 
-    The boundaries are distinct keys picked by their hash, so a value that fills a third of the table is no
-    likelier to be picked than any other, and the ranges hold similar numbers of distinct keys.
+    def __init__(self, cells: DataFrame, key: Sequence[str]):
+        self._key = list(key)
+        self._few = as_broadcast(cells)
+        self._cells = self._few or materialize(cells)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows of other cells, if that can be done without a shuffle."""
+        return rows.join(self._few, self._key, "semi") if self._few else rows
+
+    def place(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Join rows with distinct keys to their cells, and add the count ``_before`` each in its group."""
+        limit = WINDOW_ROWS.of(rows.sparkSession)
+        within = self._key
+        rows = rows.join(self._few, within) if self._few else join_lookup(rows, self._cells, within)
+        if not self._cells.where(F.col("_keys") > limit).isEmpty():
+            n_ranges = min(_MAX_RANGES, 1 + self._cells.agg(F.sum("_keys")).first()[0] // limit)
+            rows, within = _split_by_range(rows, within, order, n_ranges), [*within, "_range"]
+        return rows.withColumn("_before", F.col("_offset") + _count_before(within, order))
+
+
+def _with_cell(rows: DataFrame, order: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """Add the histogram cell, which never falls as the sort key rises and of which there is a bounded number.
+
+    Cells are about 1% wide. Small whole numbers, on which order counts and zero amounts pile up, get a cell
+    each, and that one is divided by the start of the tie key. ``_alone`` marks a cell with only one key.
     """
-    key = F.struct(*columns)
-    picked = rows.where(F.xxhash64(*columns) % RANGE_KEYS.of(rows.sparkSession) == 0).select(key.alias("key"))
-    thinned = picked.distinct().orderBy(F.xxhash64("key")).limit(_MAX_BOUNDARIES)
-    length, text = thinned.agg(F.count("key"), F.to_json(F.sort_array(F.collect_list("key")))).first()
-    boundaries = F.from_json(F.lit(text), ArrayType(picked.schema["key"].dataType))
-    return with_count_below(rows.withColumn("_key", key), "_range", F.col("_key"), boundaries, length).drop("_key")
+
+    def magnitude(column: str) -> str:
+        return f"rint(signum({column}) * log1p(abs({column} * 1e6d)) * {_CELLS_PER_E_FOLD})"
+
+    value, tie = f"`{order[0]}`", f"`{order[1]}`" if order[1:] else "null"
+    near_zero = f"greatest(-{_SMALL_WHOLE}.5d, least({value}, {_SMALL_WHOLE}.5d))"
+    is_small_whole = f"rint({near_zero}) = {value}"
+    is_text = dict(rows.dtypes)[order[-1]] == "string"
+    tie_start, no_tie = (f"substring(binary({tie}), 1, 2)", "X''") if is_text else (magnitude(tie), "0")
+    return rows.withColumns(
+        {
+            "_cell": F.expr(f"{magnitude(value)} + floor({near_zero}) + ceil({near_zero})"),
+            "_tie_cell": F.expr(f"if({is_small_whole} and {tie} is not null, {tie_start}, {no_tie})"),
+            "_alone": F.expr(f"{is_small_whole} and {tie} is null"),
+            "_count": F.lit(1) if weight is None else weight,
+        }
+    )
 
 
-def _range_sizes(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
-    return _with_offsets(ranged.groupBy(*by, "_range").agg(F.sum("_count").alias("_count")), by, ["_range"])
+def _split_by_range(rows: DataFrame, cell: Sequence[str], order: Sequence[str], n_ranges: int) -> DataFrame:
+    """Add ``_range``, and move ``_offset`` on to the start of that range.
+
+    Spark samples the bounds of the ranges anew in every job, so the rows are stored before they are counted.
+    """
+    split = rows.repartitionByRange(n_ranges, *cell, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(split)
+    sizes = ranged.groupBy(*cell, "_range").agg(F.sum("_count").alias("_count"))
+    earlier = sizes.select(*cell, "_range", _count_before(cell, ["_range"]).alias("_earlier"))
+    return join_small(ranged, earlier, [*cell, "_range"]).withColumn("_offset", F.expr("_offset + _earlier"))
 
 
 def _with_offsets(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(*order)
     size = F.sum("_count").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return counts.withColumns({"_before": _count_before(by, order), "n": size})
+    return counts.withColumns({"_offset": _count_before(by, order), "n": size})
 
 
 def _count_before(by: Sequence[str], order: Sequence[str]) -> Column:

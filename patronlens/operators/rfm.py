@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from patronlens.functions.amounts import exact_sum
-from patronlens.functions.dates import elapsed_days, timestamp_literal
-from patronlens.functions.expressions import constant
+from patronlens.functions.dates import add_days, elapsed_days, timestamp_literal
+from patronlens.functions.expressions import computed_once, constant
 from patronlens.functions.segments import (
     RF_CODES,
     SCORE_LEVELS,
@@ -17,11 +17,12 @@ from patronlens.functions.segments import (
     segment_label,
 )
 from patronlens.operators.joins import join_lookup, join_small
-from patronlens.operators.prepare import analysis_date_after, prepare_customers
+from patronlens.operators.prepare import ANALYSIS_LAG_DAYS, prepare_customers
 from patronlens.operators.quantiles import with_quantile_bins
-from patronlens.operators.ranking import with_ordinal_rank, with_shared_rank
+from patronlens.operators.ranking import shared_ranks, with_ordinal_rank
 from patronlens.schema import CATEGORIES, KEY, LAST_ORDER, TOTAL_ORDERS, TOTAL_SPEND
-from patronlens.sources.scratch import materialize_observing
+from patronlens.session import run_together
+from patronlens.sources.scratch import materialize
 
 METRICS = ("recency", "frequency", "monetary")
 SCORES = ("recency_score", "frequency_score", "monetary_score")
@@ -55,13 +56,11 @@ def rfm_metrics(
         exact_sum(spend).alias("monetary"),
         *extras,
     )
-    totals, seen = materialize_observing(totals, latest=F.max("last_order_at").cast("string"))
-    today = timestamp_literal(analysis_date_after(seen["latest"]))
-    return (
-        totals.dropna(subset=grain)
-        .where("monetary > 0")
-        .withColumns({"analysis_date": today, "recency": elapsed_days(F.col("last_order_at"), today)})
-    )
+    everyone = Observation()
+    totals = totals.observe(everyone, F.max("last_order_at").cast("string").alias("latest"))
+    paying = materialize(totals.dropna(subset=grain).where("monetary > 0"))
+    today = add_days(timestamp_literal(everyone.get["latest"]), ANALYSIS_LAG_DAYS)
+    return paying.withColumns({"analysis_date": today, "recency": elapsed_days(F.col("last_order_at"), today)})
 
 
 def score_customers(
@@ -81,7 +80,7 @@ def score_customers(
         dict(zip(SCORES, METRICS)),
         SCORE_LEVELS,
         by=by,
-        tie_keys={"frequency_score": key},
+        split_ties=("frequency", key),
         population=population,
     )
     return segments_from_bins(binned, rules)
@@ -101,10 +100,9 @@ def approx_score_customers(metrics: DataFrame, *, key: str = KEY, rank_error: fl
 
 def segments_from_bins(binned: DataFrame, rules: SegmentRules = STANDARD_RULES) -> DataFrame:
     """Finish scores that still hold plain bins: the most recent fifth scores 5, and the code names a segment."""
-    return (
-        binned.withColumn("recency_score", SCORE_LEVELS + 1 - F.col("recency_score"))
-        .withColumn("rf_score", rf_code(F.col("recency_score"), F.col("frequency_score")))
-        .withColumn("segment", segment_label(F.col("rf_score"), rules))
+    scores = F.col("recency_score"), F.col("frequency_score")
+    return binned.withColumn("recency_score", SCORE_LEVELS + 1 - F.col("recency_score")).withColumns(
+        {"rf_score": rf_code(*scores), "segment": computed_once(segment_label(*scores, rules))}
     )
 
 
@@ -132,7 +130,12 @@ def segmented(customers: DataFrame) -> DataFrame:
 def frequency_ranks(metrics: DataFrame, key: str = KEY) -> DataFrame:
     """Each customer's rank by order count: once with ties split by key, once with ties sharing a rank."""
     counts = metrics.select(key, "frequency")
-    return with_shared_rank(with_ordinal_rank(counts, "ordinal_rank", "frequency", key), "shared_rank", "frequency")
+    ranked, shared = run_together(
+        metrics.sparkSession,
+        lambda: with_ordinal_rank(counts, "ordinal_rank", "frequency", key),
+        lambda: shared_ranks(counts, "shared_rank", "frequency"),
+    )
+    return join_small(ranked, shared, ["frequency"]).select(*ranked.columns, "shared_rank")
 
 
 def label_by_rule_sets(customers: DataFrame, rules: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.models.forecast import Models
 from patronlens.operators.campaigns import campaign_audiences, contact_lists, control_split
 from patronlens.operators.features import lifetime_features
 from patronlens.operators.valuation import customer_values, with_values
+from patronlens.plans.registry import ModelSource, open_models
 from patronlens.schema import KEY
 from patronlens.session import run_together
 from patronlens.sources.store import Release, Store
@@ -23,11 +23,12 @@ def campaign_audiences_job(spark: SparkSession, snapshot: Source, campaigns: Sou
     return members
 
 
-def contact_lists_job(spark: SparkSession, snapshot: Source, campaigns: Source, models: Models, output: str) -> DataFrame:
+def contact_lists_job(spark: SparkSession, snapshot: Source, campaigns: Source, models: ModelSource, output: str) -> DataFrame:
     """Export, as ``contacts``, the most valuable members of each audience that its budget covers."""
     rows, plan = read_snapshot(spark, snapshot), read_campaigns(spark, campaigns)
     members, features = run_together(spark, partial(campaign_audiences, rows, plan), partial(lifetime_features, rows))
-    chosen = contact_lists(members, plan, customer_values(with_values(features, models), KEY))
+    values = customer_values(with_values(features, open_models(spark, models)), KEY)
+    chosen = contact_lists(members, plan, values)
     with Store(spark, output).publish() as release:
         _export_key_lists(release, "contacts", chosen, plan)
     return chosen

@@ -26,30 +26,30 @@ log = logging.getLogger(__name__)
 def refresh_job(spark: SparkSession, delivery: str, output: str, *, months: int = 6) -> DataFrame:
     """Load a delivery, segment and value its customers, and export six tables; return one row per customer.
 
-    The stages publish to ``load``, ``segments``, ``values`` and ``exports`` under ``output``. Each remembers the
-    input it was run on, so a restart skips the finished ones unless the delivered files have changed. The
-    earlier exports stay current until all the new ones are complete.
+    The stages before the export publish to ``load``, ``segments`` and ``values`` under ``output``. Each stage
+    remembers the input it was run on, so a restart skips the finished ones unless the delivered files have
+    changed. The earlier exports stay current until all the new ones are complete.
     """
     files = fingerprint(spark, delivery)
     settings = f"{files}, {months} months"
 
-    def stage(name: str, run_on: str, work: Callable[[Release], None]) -> Store:
-        store = Store(spark, f"{output}/{name}")
+    def stage(location: str, run_on: str, work: Callable[[Release], None]) -> Store:
+        store = Store(spark, location)
         if store.notes.get("run_on") == run_on:
-            log.info("stage %s is up to date", name)
+            log.info("%s is up to date", location)
             return store
         with store.publish() as release:
             work(release)
             release.notes["run_on"] = run_on
         return store
 
-    snapshot = stage("load", files, partial(_load, spark, delivery)).read("snapshot")
+    snapshot = stage(f"{output}/load", files, partial(_load, spark, delivery)).read("snapshot")
     customers, tiered = run_together(
         spark,
-        lambda: stage("segments", files, partial(_segment, snapshot)).read("customers"),
-        lambda: stage("values", settings, partial(_value, snapshot, months)).read("cltv"),
+        lambda: stage(f"{output}/segments", files, partial(_segment, snapshot)).read("customers"),
+        lambda: stage(f"{output}/values", settings, partial(_value, snapshot, months)).read("cltv"),
     )
-    stage("exports", settings, partial(_export, snapshot, customers, tiered))
+    stage(output, settings, partial(_export, snapshot, customers, tiered))
 
     values = tiered.groupBy(F.col("customer_id").alias(KEY)).agg(
         F.count("*").alias("n_valued_rows"), F.sum("cltv").alias("cltv")

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from patronlens.errors import StoreError
 from patronlens.models.forecast import Models
 from patronlens.models.purchase import PurchaseModel
@@ -14,6 +16,9 @@ from patronlens.sources.store import Release, Store
 
 MODEL_NAMES = {PurchaseModel: "purchase", SpendModel: "spend"}
 
+# Models as values, or the location at which a job saved them.
+type ModelSource = Models | str
+
 
 def save_version(release: Release, fits: Sequence[Fit], basis: FeatureBasis | None = None) -> None:
     """Add a version, which becomes the one in use. Earlier versions stay."""
@@ -34,6 +39,10 @@ def load_models(store: Store, version: int | None = None) -> Models:
     return Models(*(load_fit(store, family, version).model for family in MODEL_NAMES))
 
 
+def open_models(spark: SparkSession, models: ModelSource) -> Models:
+    return load_models(Store(spark, models)) if isinstance(models, str) else models
+
+
 def load_basis(store: Store, version: int | None = None) -> FeatureBasis:
     fences = {name: Fence(**fence) for name, fence in _part(store, "fences", version).items()}
     return FeatureBasis(fences, datetime.fromisoformat(_part(store, "analysis_date", version)))

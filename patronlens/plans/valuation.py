@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.models.forecast import Horizon, Models
+from patronlens.models.forecast import Horizon
 from patronlens.operators.features import lifetime_features, unusable_rows
 from patronlens.operators.insights import ACTION_LISTS, tier_action_lists
 from patronlens.operators.quality import require_strict_quality
 from patronlens.operators.valuation import fit_and_value, tier_summary, with_tiers, with_values
-from patronlens.plans.registry import load_models, save_version
+from patronlens.plans.registry import ModelSource, open_models, save_version
 from patronlens.schema import CHANNEL
 from patronlens.session import run_together
 from patronlens.sources.scratch import materialize
@@ -45,10 +45,10 @@ def valuation_job(
         return export_values(release, with_tiers(valuation.valued))
 
 
-def revaluation_job(spark: SparkSession, snapshot: Source, models: str, output: str, *, months: int = 6) -> ValueTables:
-    """Export the same two tables from the models saved at ``models``: the daily run between refits."""
+def revaluation_job(spark: SparkSession, snapshot: Source, models: ModelSource, output: str, *, months: int = 6) -> ValueTables:
+    """Export ``cltv`` and ``cltv_summary`` from saved models: the daily run between refits."""
     rows = read_snapshot(spark, snapshot)
-    saved = load_models(Store(spark, models))
+    saved = open_models(spark, models)
     with Store(spark, output).publish() as release:
         _, features = run_together(spark, partial(set_aside, release, rows), partial(lifetime_features, rows))
         return export_values(release, with_tiers(with_values(features, saved, Horizon(months))))
@@ -61,10 +61,10 @@ def features_job(spark: SparkSession, snapshot: Source, output: str, *, strict:
         return run_together(spark, partial(set_aside, release, rows, strict), partial(lifetime_features, rows))[1]
 
 
-def action_lists_job(spark: SparkSession, snapshot: Source, models: Models, output: str) -> DataFrame:
+def action_lists_job(spark: SparkSession, snapshot: Source, models: ModelSource, output: str) -> DataFrame:
     """Export the top tier's customers as ``vip`` and the bottom tier's as ``reactivation``."""
     features = lifetime_features(read_snapshot(spark, snapshot), carry=[CHANNEL])
-    valued = with_values(features, models).select("customer_id", CHANNEL, "cltv")
+    valued = with_values(features, open_models(spark, models)).select("customer_id", CHANNEL, "cltv")
     lists = materialize(tier_action_lists(with_tiers(valued)))
     with Store(spark, output).publish() as release:
         release.export_all(**{name: lists.where(F.col("list_name") == name) for name in ACTION_LISTS.values()})

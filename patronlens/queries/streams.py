@@ -10,57 +10,49 @@ from patronlens.plans.loading import read_loaded
 from patronlens.queries import inputs
 from patronlens.sources.scratch import scratch_location
 from patronlens.sources.store import Store
-from patronlens.streaming import alerts, changes, ingest, orders, runner
+from patronlens.streaming import alerts, changes, ingest, orders
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of every delivered file: its empty, accepted and refused lines."""
-    lines = runner.line_stream(spark, inputs.location(data_dir, "export_lines"))
-    return read_loaded(_caught_up(ingest.start_ingest, lines), "ledger")
+    return read_loaded(_caught_up(ingest.start_ingest, spark, data_dir, "export_lines"), "ledger")
 
 
 def stream_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and segments from the running totals of the order stream."""
-    return _caught_up(orders.start_segments, _orders(spark, data_dir)).read("segments")
+    return _caught_up(orders.start_segments, spark, data_dir, "order_log").read("segments")
 
 
 def stream_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per day and channel, with late orders booked apart."""
-    return orders.CHANNEL_DAILY.read(_caught_up(orders.start_channel_daily, _orders(spark, data_dir)))
+    return orders.CHANNEL_DAILY.read(_caught_up(orders.start_channel_daily, spark, data_dir, "order_log"))
 
 
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record, or tombstone, of every changed customer."""
-    return changes.LATEST_RECORDS.read(_caught_up(changes.start_upserts, _changes(spark, data_dir)))
+    return changes.LATEST_RECORDS.read(_caught_up(changes.start_upserts, spark, data_dir, "snapshot_changes"))
 
 
 def stream_cltv_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each upserted record, from the snapshot's fences and the saved models."""
     fences = outlier_fences(inputs.snapshot(spark, data_dir))
-    store = _caught_up(changes.start_scoring, _changes(spark, data_dir), fences, inputs.SAVED_MODELS)
+    store = _caught_up(changes.start_scoring, spark, data_dir, "snapshot_changes", models=inputs.SAVED_MODELS, fences=fences)
     return store.read("values")
 
 
 def stream_winback_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first paid order of each customer who had lapsed in the snapshot."""
-    store = _caught_up(alerts.start_winback_alerts, _orders(spark, data_dir), inputs.snapshot(spark, data_dir))
+    snapshot = inputs.snapshot(spark, data_dir)
+    store = _caught_up(alerts.start_winback_alerts, spark, data_dir, "order_log", snapshot=snapshot)
     return alerts.WINBACK_ALERTS.read(store)
 
 
 def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than 90 days after an order."""
-    return alerts.read_lapse_alerts(_caught_up(alerts.start_lapse_alerts, _orders(spark, data_dir)))
+    return alerts.read_lapse_alerts(_caught_up(alerts.start_lapse_alerts, spark, data_dir, "order_log"))
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runner.order_stream(spark, inputs.location(data_dir, "order_log"))
-
-
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runner.change_stream(spark, inputs.location(data_dir, "snapshot_changes"))
-
-
-def _caught_up(start: Callable[..., StreamingQuery], stream: DataFrame, *arguments) -> Store:
-    output = scratch_location(stream.sparkSession)
-    start(stream, *arguments, output).awaitTermination()
-    return Store(stream.sparkSession, output)
+def _caught_up(start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, table: str, **options) -> Store:
+    output = scratch_location(spark)
+    start(spark, inputs.location(data_dir, table), output=output, **options).awaitTermination()
+    return Store(spark, output)

@@ -2,6 +2,7 @@
 
 from patronlens.queries.deliveries_sql import JUDGED_LINES
 from patronlens.queries.inputs_sql import (
+    CUSTOMERS,
     FEATURE_COLUMNS,
     ORDERS,
     discounted_value,
@@ -55,6 +56,11 @@ STREAM_CLTV_SCORING = f"""
            {discounted_value()} as cltv
     from {forecasts("changed", month_ends(6))} join sales using (change_id)"""
 
+STREAM_WINBACK_ALERTS = f"""
+    select master_id, segment, order_id, ordered_at, amount from {CUSTOMERS} join order_log using (master_id)
+    where segment in ('hibernating', 'at_risk', 'cant_loose') and amount > 0 and not isnan(amount)
+    qualify row_number() over (partition by master_id order by ordered_at, order_id) = 1"""
+
 STREAM_LAPSE_ALERTS = """
     select master_id, ordered_at as last_order_at, ordered_at + interval 90 day as lapsed_at,
            lead(ordered_at) over (partition by master_id order by ordered_at) as returned_at

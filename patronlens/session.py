@@ -13,6 +13,9 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run many short stages. These two let them reuse generated code and compile the rest faster.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

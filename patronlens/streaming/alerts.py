@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,11 +10,11 @@ from patronlens.errors import StoreError
 from patronlens.functions.amounts import nan_to_null
 from patronlens.functions.dates import add_days, timestamp_literal
 from patronlens.operators.rfm import segment_snapshot
-from patronlens.schema import KEY
+from patronlens.schema import KEY, ORDER_SCHEMA
 from patronlens.sources.scratch import materialize_observing
 from patronlens.sources.store import MergedTable, Release, Store
 from patronlens.sources.tables import Source, read_snapshot
-from patronlens.streaming.runner import publish_batches
+from patronlens.streaming.runner import open_stream, publish_batches
 
 LAPSED_SEGMENTS = ("hibernating", "at_risk", "cant_loose")
 
@@ -35,14 +35,14 @@ WINBACK_ALERTS = MergedTable("winback_alerts", _earliest_orders)
 _ACTIVITY = MergedTable("activity", _latest_periods)
 
 
-def start_winback_alerts(orders: DataFrame, snapshot: Source, output: str, *, every: str | None = None) -> StreamingQuery:
-    """Keep :data:`WINBACK_ALERTS` current: the first paid order of each customer who had lapsed in the snapshot.
+def start_winback_alerts(spark: SparkSession, orders: Source, snapshot: Source, output: str, *, every: str | None = None) -> StreamingQuery:
+    """Keep ``winback_alerts`` current: the first paid order of each customer who had lapsed in the snapshot.
 
     The lapsed customers are stored on the first start, so the set stays the same across restarts.
     """
-    store = Store(orders.sparkSession, output)
+    store = Store(spark, output)
     if "lapsed" not in store.tables:
-        customers = segment_snapshot(read_snapshot(store.spark, snapshot))
+        customers = segment_snapshot(read_snapshot(spark, snapshot))
         with store.publish() as release:
             release.replace("lapsed", customers.select(KEY, "segment").where(F.col("segment").isin(*LAPSED_SEGMENTS)))
     lapsed = store.read("lapsed")
@@ -50,18 +50,18 @@ def start_winback_alerts(orders: DataFrame, snapshot: Source, output: str, *, ev
     def write(release: Release, batch: DataFrame) -> None:
         WINBACK_ALERTS.update(release, lapsed.join(_earliest_orders(batch), KEY))
 
-    paid = orders.where(F.isnotnull(KEY) & (nan_to_null("amount") > 0)).select(KEY, "order_id", "ordered_at", "amount")
-    return publish_batches(paid, output, write, every)
+    paid = open_stream(spark, orders, ORDER_SCHEMA).where(F.isnotnull(KEY) & (nan_to_null("amount") > 0))
+    return publish_batches(paid.select(KEY, "order_id", "ordered_at", "amount"), output, write, every)
 
 
-def start_lapse_alerts(orders: DataFrame, output: str, *, days: int = 90, every: str | None = None) -> StreamingQuery:
+def start_lapse_alerts(spark: SparkSession, orders: Source, output: str, *, days: int = 90, every: str | None = None) -> StreamingQuery:
     """Keep track of every silence of more than ``days`` after an order; read it with :func:`read_lapse_alerts`.
 
     Time is cut into periods of ``days``. No such silence fits inside one, so a customer's first and last order
     per period are all there is to remember, however often it buys. A batch rewrites only the customers who
     ordered in it and those whose silence has just grown long enough, by the stream's latest order time.
     """
-    if Store(orders.sparkSession, output).notes.get("lapse_days", days) != days:
+    if Store(spark, output).notes.get("lapse_days", days) != days:
         raise StoreError(f"{output} was started with another number of days")
 
     def overdue(clock: str | None) -> Column:
@@ -87,8 +87,9 @@ def start_lapse_alerts(orders: DataFrame, output: str, *, days: int = 90, every:
         )
         release.notes.update(clock=clock, lapse_days=days)
 
-    period = F.floor(F.unix_date(F.to_date("ordered_at")) / days).alias("period")
-    times = orders.select(KEY, period, F.col("ordered_at").alias("first_at"), F.col("ordered_at").alias("last_at"))
+    times = open_stream(spark, orders, ORDER_SCHEMA).selectExpr(
+        KEY, f"floor(unix_date(date(ordered_at)) / {days}) as period", "ordered_at as first_at", "ordered_at as last_at"
+    )
     return publish_batches(times, output, write, every)
 
 

@@ -2,28 +2,29 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.functions.dates import add_days
-from patronlens.models.forecast import Models
 from patronlens.operators.changes import change_records, latest_records
 from patronlens.operators.features import features_as_of, unusable_rows
 from patronlens.operators.outliers import Fence
 from patronlens.operators.prepare import ANALYSIS_LAG_DAYS, convert_date_columns
 from patronlens.operators.valuation import with_values
-from patronlens.schema import DATES, KEY
+from patronlens.plans.registry import ModelSource, load_basis, open_models
+from patronlens.schema import CHANGE_SCHEMA, DATES, KEY
 from patronlens.session import run_together
 from patronlens.sources.scratch import materialize
 from patronlens.sources.store import MergedTable, Release
-from patronlens.streaming.runner import publish_batches
+from patronlens.sources.tables import Source
+from patronlens.streaming.runner import open_stream, publish_batches
 
 LATEST_RECORDS = MergedTable("latest_records", latest_records)
 
 
-def start_upserts(changes: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
-    """Keep :data:`LATEST_RECORDS` current. Erased customers stay as tombstones, so no older change revives them.
+def start_upserts(spark: SparkSession, changes: Source, output: str, *, every: str | None = None) -> StreamingQuery:
+    """Keep ``latest_records`` current. Erased customers stay as tombstones, so no older change revives them.
 
     The record made last wins whenever it arrives, so repeats are harmless and the stream needs no state.
     """
@@ -31,13 +32,24 @@ def start_upserts(changes: DataFrame, output: str, *, every: str | None = None)
     def write(release: Release, batch: DataFrame) -> None:
         LATEST_RECORDS.update(release, convert_date_columns(latest_records(batch), DATES))
 
-    return publish_batches(change_records(changes), output, write, every)
+    return publish_batches(change_records(open_stream(spark, changes, CHANGE_SCHEMA)), output, write, every)
 
 
 def start_scoring(
-    changes: DataFrame, fences: Mapping[str, Fence], models: Models, output: str, *, every: str | None = None
+    spark: SparkSession,
+    changes: Source,
+    models: ModelSource,
+    output: str,
+    *,
+    fences: Mapping[str, Fence] | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append each upserted record's value, as of its own change, to ``values``; unusable ones to ``set_aside``."""
+    """Append each upserted record's value, as of its own change, to ``values``; unusable ones to ``set_aside``.
+
+    Records are capped to ``fences``, by default those that were saved with the models.
+    """
+    fences = fences or load_basis(Store(spark, models)).fences
+    models = open_models(spark, models)
     today = add_days(F.col("changed_at"), ANALYSIS_LAG_DAYS)
 
     def write(release: Release, batch: DataFrame) -> None:
@@ -49,5 +61,5 @@ def start_scoring(
             lambda: release.append("set_aside", unusable_rows(records)),
         )
 
-    upserts = changes.where((F.col("change_type") == "upsert") & F.isnotnull(KEY)).dropDuplicates(["change_id"])
-    return publish_batches(upserts, output, write, every)
+    upserts = open_stream(spark, changes, CHANGE_SCHEMA).where(f"change_type = 'upsert' and {KEY} is not null")
+    return publish_batches(upserts.dropDuplicates(["change_id"]), output, write, every)

@@ -1,18 +1,28 @@
 """Loading CSV deliveries as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.plans.loading import load_lines
-from patronlens.sources.lines import number_lines
+from patronlens.schema import LINE_SCHEMA
+from patronlens.sources.files import holds_parquet
+from patronlens.sources.lines import number_lines, with_origin
 from patronlens.sources.store import Release
-from patronlens.streaming.runner import publish_batches
+from patronlens.sources.tables import Source
+from patronlens.streaming.runner import open_stream, publish_batches
+from patronlens.tuning import BATCH_BYTES
 
 
-def start_ingest(lines: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
-    """Load each arriving file once, into the tables of :func:`patronlens.plans.loading.load_job`."""
+def start_ingest(spark: SparkSession, landing: Source, output: str, *, every: str | None = None) -> StreamingQuery:
+    """Load each CSV file that is moved into the landing folder once, just as the batch load would.
+
+    ``landing`` may also hold numbered lines as Parquet, provided that all lines of a file arrive together.
+    """
+    if isinstance(landing, DataFrame) or holds_parquet(spark, landing):
+        return publish_batches(open_stream(spark, landing, LINE_SCHEMA), output, load_lines, every)
 
     def write(release: Release, batch: DataFrame) -> None:
-        load_lines(release, batch if "line_no" in batch.columns else number_lines(batch))
+        load_lines(release, number_lines(batch))
 
-    return publish_batches(lines, output, write, every)
+    text = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).text(landing)
+    return publish_batches(with_origin(text), output, write, every)

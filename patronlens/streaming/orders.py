@@ -1,16 +1,17 @@
 """Live customer totals, segments and channel figures from the order stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.functions.amounts import exact_sum
 from patronlens.operators.rfm import SCORES, rfm_metrics, score_customers
-from patronlens.schema import CHANNEL, KEY
+from patronlens.schema import CHANNEL, KEY, ORDER_SCHEMA
 from patronlens.session import run_together
 from patronlens.sources.scratch import materialize
 from patronlens.sources.store import MergedTable, Release
-from patronlens.streaming.runner import publish_batches
+from patronlens.sources.tables import Source
+from patronlens.streaming.runner import open_stream, publish_batches
 
 
 def _sum_customer_totals(totals: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ CUSTOMER_TOTALS = MergedTable("customer_totals", _sum_customer_totals)
 CHANNEL_DAILY = MergedTable("channel_daily", _sum_daily_figures)
 
 
-def start_segments(orders: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
-    """Keep :data:`CUSTOMER_TOTALS` current, and publish fresh ``segments`` from them with every batch.
+def start_segments(spark: SparkSession, orders: Source, output: str, *, every: str | None = None) -> StreamingQuery:
+    """Keep ``customer_totals`` current, and publish fresh ``segments`` from them with every batch.
 
     Quintiles depend on all customers, so each batch rescans the totals, though never the earlier orders.
     """
@@ -49,13 +50,14 @@ def start_segments(orders: DataFrame, output: str, *, every: str | None = None)
         columns = [KEY, "last_order_at", "recency", "bigint(frequency) as frequency", "monetary", *SCORES, "segment"]
         release.replace("segments", customers.selectExpr(*columns))
 
-    return publish_batches(_first_deliveries(orders, KEY, "ordered_at", "amount"), output, write, every)
+    stream = open_stream(spark, orders, ORDER_SCHEMA)
+    return publish_batches(_first_deliveries(stream, KEY, "ordered_at", "amount"), output, write, every)
 
 
 def start_channel_daily(
-    orders: DataFrame, output: str, *, late_after_hours: int = 72, every: str | None = None
+    spark: SparkSession, orders: Source, output: str, *, late_after_hours: int = 72, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :data:`CHANNEL_DAILY` current. Late orders are booked apart, and appended to ``late_orders``.
+    """Keep ``channel_daily`` current. Late orders are booked apart, and appended to ``late_orders``.
 
     Lateness is a fact about the order (received long after it was placed), not about when the stream sees it.
     """
@@ -77,7 +79,8 @@ def start_channel_daily(
             lambda: release.append("late_orders", new.where("is_late").drop("is_late")),
         )
 
-    booked = _first_deliveries(orders.where(F.isnotnull(CHANNEL)), KEY, CHANNEL, "ordered_at", "received_at", "amount")
+    stream = open_stream(spark, orders, ORDER_SCHEMA).where(F.isnotnull(CHANNEL))
+    booked = _first_deliveries(stream, KEY, CHANNEL, "ordered_at", "received_at", "amount")
     return publish_batches(booked, output, write, every)
 
 

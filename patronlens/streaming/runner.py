@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from patronlens.schema import CHANGE_SCHEMA, LINE_SCHEMA, ORDER_SCHEMA
-from patronlens.sources.files import is_file
-from patronlens.sources.lines import with_origin
+from patronlens.schema import require_columns
+from patronlens.sources.files import holds_parquet, is_file
 from patronlens.sources.scratch import scratch_scope
 from patronlens.sources.store import Release, Store
+from patronlens.sources.tables import Source
+from patronlens.tuning import BATCH_BYTES
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -20,24 +21,18 @@ _STATE_ON_DISK = {
 }
 
 
-def order_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The orders in the Parquet files that arrive at ``location``."""
-    return _parquet_stream(spark, location, ORDER_SCHEMA, files_per_batch)
-
-
-def change_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The changed customer records in the Parquet files that arrive at ``location``."""
-    return _parquet_stream(spark, location, CHANGE_SCHEMA, files_per_batch)
-
-
-def line_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """Numbered CSV lines that arrive as Parquet. All lines of one CSV file must arrive in the same batch."""
-    return _parquet_stream(spark, location, LINE_SCHEMA, files_per_batch)
-
-
-def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines, not numbered yet, of the CSV files that are moved into a landing folder."""
-    return with_origin(spark.readStream.options(**_batch_size(files_per_batch)).text(folder))
+def open_stream(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
+    """Stream the Parquet files that arrive at a location, or take any streaming DataFrame with those columns."""
+    if isinstance(source, DataFrame):
+        return require_columns(source, schema.names)
+    if holds_parquet(spark, source):
+        # A declared column that the files lack would silently read as null.
+        require_columns(spark.read.parquet(source), schema.names)
+    if is_file(spark, source):
+        # Spark streams only folders and patterns, so a single file is named by a pattern that matches just it.
+        folder, slash, name = source.rpartition("/")
+        source = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(source)
 
 
 def publish_batches(
@@ -65,18 +60,6 @@ def publish_batches(
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def _parquet_stream(spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
-    if is_file(spark, location):
-        # Spark streams only folders and patterns, so a single file is named by a pattern that matches just it.
-        folder, slash, name = location.rpartition("/")
-        location = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**_batch_size(files_per_batch)).parquet(location)
-
-
-def _batch_size(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """The ids seen so far outgrow any heap, so keep them in RocksDB unless the session names its own store."""

@@ -20,8 +20,8 @@ BROADCAST_ROWS = Limit("spark.patronlens.broadcastRows", 100_000)
 # A join key with about this many rows is kept out of the shuffle.
 HOT_KEY_ROWS = Limit("spark.patronlens.hotKeyRows", 100_000)
 
-# The largest group that one task may rank. Larger ones are cut into ranges.
-WINDOW_ROWS = Limit("spark.patronlens.windowRows", 250_000)
+# The most distinct sort keys that one task ranks. A histogram cell with more is split into ranges.
+WINDOW_ROWS = Limit("spark.patronlens.windowRows", 500_000)
 
-# The mean number of distinct sort keys in one such range.
-RANGE_KEYS = Limit("spark.patronlens.rangeKeys", 20_000)
+# The most input that a stream takes into one micro-batch, so that a backlog is worked off in steps.
+BATCH_BYTES = Limit("spark.patronlens.batchBytes", 64 * 1024**3)

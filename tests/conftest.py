@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from patronlens.session import build_session
-from patronlens.tuning import BROADCAST_ROWS, HOT_KEY_ROWS, RANGE_KEYS, WINDOW_ROWS
-from tests.support import settings
+from tests import made_up
+from tests.support import HUGE_TABLE_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +44,16 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return made_up.write_folder(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
+
+
+@pytest.fixture
+def shop(spark):
+    return made_up.table(spark, "customer_snapshot", made_up.SHOP)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
@@ -51,9 +61,7 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Shrink every size limit, so that small tables take the plans that are meant for huge ones."""
-    limits = {WINDOW_ROWS.key: 1, RANGE_KEYS.key: 25, HOT_KEY_ROWS.key: 5, BROADCAST_ROWS.key: 15}
-    with settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, HUGE_TABLE_SETTINGS):
         yield
 
 

@@ -1,15 +1,32 @@
 """Helpers that several test modules share."""
 
+import csv
 import importlib
 import inspect
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from patronlens.sources import files
+from patronlens.sources.store import Store
+from patronlens.tuning import BROADCAST_ROWS, HOT_KEY_ROWS, WINDOW_ROWS
+
+# With every size limit shrunk, small tables take the plans that are meant for huge ones.
+HUGE_TABLE_SETTINGS = {
+    WINDOW_ROWS.key: 4,
+    HOT_KEY_ROWS.key: 5,
+    BROADCAST_ROWS.key: 7,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 QUERY_MODULES = (
     "campaigns",
     "deliveries",
@@ -45,6 +62,12 @@ def run_sql(data_dir: str, sql: str):
         return database.sql(sql).to_arrow_table()
 
 
+def derived_folder(data_dir: str, sql: str, folder: Path) -> str:
+    """A data folder whose customer snapshot is the result of SQL over another folder."""
+    pq.write_table(run_sql(data_dir, sql), folder / "customer_snapshot.parquet")
+    return str(folder)
+
+
 def rows_of(table) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table as plain tuples."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
@@ -82,6 +105,35 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def csv_records(store: Store, name: str) -> list[dict[str, str]]:
+    """An export as Python's own CSV reader sees it."""
+    csv.field_size_limit(2**30)
+    records = []
+    for path in sorted(Path(store.folders(name)[0]).rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+@contextmanager
+def stopping_before_release(number: int, publish_first: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped when it has written all data of its ``number``-th release.
+
+    With ``publish_first`` the stop comes a moment later, right after that release has taken effect.
+    """
+    create_text, releases = files.create_text, count(1)
+
+    def create_or_stop(spark: SparkSession, location: str, text: str) -> bool:
+        if "_manifests" not in location or next(releases) != number:
+            return create_text(spark, location, text)
+        if publish_first:
+            create_text(spark, location, text)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(files, "create_text", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = tuple("float" if isinstance(value, float) else repr(value) for value in row)
     return exact, tuple(float(f"{value:.8g}") for value in row if isinstance(value, float))

@@ -1,13 +1,36 @@
 """Every analysis that SQL can state is held to its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, defined_queries
+from tests import made_up
+from tests.support import HUGE_TABLE_SETTINGS, assert_matches_sql, defined_queries
 
 DEFINED = defined_queries()
+CASES = ("shop tables", "odd rows", "odd rows as if huge", "empty tables")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_data, odd_data, tmp_path_factory):
+    """The selected comparisons, running a few at a time: each spends most of its time planning on one core."""
+    huge = spark.newSession()
+    for key, value in HUGE_TABLE_SETTINGS.items():
+        huge.conf.set(key, value)
+    empty_data = made_up.write_folder(tmp_path_factory.mktemp("empty"), {})
+    inputs = dict(zip(CASES, [(spark, medium_data), (spark, odd_data), (huge, odd_data), (spark, empty_data)]))
+
+    def compare(case: str, name: str) -> None:
+        (session, data_dir), (query, sql) = inputs[case], DEFINED[name]
+        assert_matches_sql(query(session, data_dir), data_dir, sql)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(test["case"], test["name"]): pool.submit(compare, **test) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_definition(spark, medium_data, name):
-    query, sql = DEFINED[name]
-    assert_matches_sql(query(spark, medium_data), medium_data, sql)
+@pytest.mark.parametrize("case", CASES)
+def test_matches_its_definition(comparisons, case, name):
+    comparisons[case, name].result()
