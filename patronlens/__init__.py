@@ -1,3 +1 @@
 """Customer segmentation and lifetime-value forecasting on Apache Spark."""
-
-__version__ = "0.1.0"

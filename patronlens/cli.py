@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from patronlens.errors import PatronLensError
+from patronlens.errors import ConfigurationError, PatronLensError
 from patronlens.plans import (
     campaigns,
     history,
@@ -25,11 +25,21 @@ from patronlens.plans import (
     updates,
     valuation,
 )
+from patronlens.queries.catalog import all_queries
 from patronlens.session import build_session
 from patronlens.sources.store import Store
 from patronlens.streaming import alerts, changes, ingest, orders
 
 
+def analyse(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+    """Run one of the ready-made analyses on a data folder, and export its result under its name."""
+    queries = all_queries()
+    if name not in queries:
+        raise ConfigurationError(f"there is no analysis {name!r}; choose from {', '.join(sorted(queries))}")
+    with Store(spark, output).publish() as release:
+        release.export(name, queries[name](spark, data_dir))
+
+
 def show(spark: SparkSession, output: str, *, superseded: bool = False) -> None:
     """Run nothing, and list the current folders of an output location; on request also those that may go."""
     for folder in Store(spark, output).superseded() if superseded else ():
@@ -53,6 +63,7 @@ JOBS: dict[str, Callable] = {
     "control-split": campaigns.control_split_job,
     "value": valuation.valuation_job,
     "revalue": valuation.revaluation_job,
+    "value-orders": valuation.order_valuation_job,
     "action-lists": valuation.action_lists_job,
     "fit": modelling.fit_job,
     "fit-channels": modelling.channel_models_job,
@@ -71,6 +82,7 @@ JOBS: dict[str, Callable] = {
     "stream-scoring": changes.start_scoring,
     "stream-winback": alerts.start_winback_alerts,
     "stream-lapses": alerts.start_lapse_alerts,
+    "analyse": analyse,
     "show": show,
 }
 
@@ -111,7 +123,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     """Parameters that only Python values can express, such as custom audiences, keep their defaults."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is parameter.empty:
-        command.add_argument(flag, required=True, metavar="LOCATION")
+        command.add_argument(flag, required=True)
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=f"default: {default}")
     elif isinstance(default, int | float):

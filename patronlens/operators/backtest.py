@@ -1,4 +1,4 @@
-"""Holding forecasts against the orders that really followed the snapshot."""
+"""Holding forecasts and segments against the orders that really followed the snapshot."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -6,11 +6,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.amounts import nan_to_null
+from patronlens.functions.amounts import exact_sum, nan_to_null
 from patronlens.functions.dates import timestamp_literal
 from patronlens.models.forecast import Horizon
 from patronlens.operators.joins import join_lookup
 from patronlens.operators.orders import distinct_orders
+from patronlens.operators.rfm import segmented
 from patronlens.operators.valuation import FORECAST_WEEKS
 from patronlens.schema import KEY
 
@@ -23,6 +24,13 @@ def placed_within(start: datetime, length: timedelta) -> Column:
     return (placed > timestamp_literal(start)) & (placed <= timestamp_literal(start + length))
 
 
+def orders_following(customers: DataFrame, orders: DataFrame, weeks: int) -> DataFrame:
+    """The orders of the weeks after the ``analysis_date`` that all the customers carry."""
+    dated = customers.select("analysis_date").first()
+    today = dated and dated.analysis_date
+    return orders.where(placed_within(today, timedelta(weeks=weeks)) if today else F.lit(False))
+
+
 def purchase_backtest(valued: DataFrame, snapshot: DataFrame, orders: DataFrame, today: datetime) -> DataFrame:
     """Forecast against actual orders for each forecast horizon, by the customers' past order count."""
     spans = {name: timedelta(weeks=weeks) for name, weeks in FORECAST_WEEKS.items()}
@@ -68,6 +76,24 @@ def tier_backtest(
     )
 
 
+def segment_backtest(customers: DataFrame, orders: DataFrame, weeks: int = 12) -> DataFrame:
+    """What each segment bought in the weeks after its analysis date, which shows whether the names are deserved."""
+    later = distinct_orders(orders_following(customers, orders, weeks), KEY, "amount")
+    bought = later.groupBy(KEY).agg(F.count("*").alias("n_orders"), exact_sum("amount").alias("revenue"))
+    return (
+        segmented(customers)
+        .join(bought, KEY, "left")
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.count("n_orders").alias("n_buyers"),
+            F.zeroifnull(F.sum("n_orders")).alias("n_orders"),
+            exact_sum("revenue").alias("revenue"),
+        )
+        .selectExpr("*", "n_buyers / n_customers as buyer_share", "revenue / n_customers as revenue_per_customer")
+    )
+
+
 def _with_outcomes(valued: DataFrame, snapshot: DataFrame, orders: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
     """Valued rows with aggregates over their orders, for customers with one snapshot row.
 

@@ -1,54 +1,40 @@
 """Planned campaigns: their audiences, contact budgets, control groups, overlaps and results."""
 
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.amounts import exact_sum, nan_to_null
-from patronlens.operators.joins import join_lookup, join_small
+from patronlens.operators.joins import join_small
 from patronlens.operators.orders import distinct_orders
 from patronlens.operators.ranking import with_leading_flag
-from patronlens.operators.rfm import segment_snapshot
+from patronlens.operators.rfm import attach_categories, segment_snapshot
 from patronlens.schema import CATEGORIES, KEY
 from patronlens.sources.scratch import materialize
 
+_ARMS = ("contact", "control")
 _WORDS_PER_MASK = 63
+_MAX_MASKED_WORDS = 2 * _WORDS_PER_MASK
 
 
 def campaign_audiences(snapshot: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """One row per campaign and customer who is in one of its segments, above its floor and interested.
-
-    The plan's category words are numbered, and the words that a customer's rows mention are gathered as bit
-    masks while the customer's totals are summed. So the category text is read once and never shuffled.
-    """
-    wanted_words = F.array_remove(F.split("category_words", r"\|"), "")
-    vocabulary = campaigns.select(F.explode(wanted_words).alias("word")).distinct()
-    word_groups = list(batched(sorted(row.word for row in vocabulary.collect()), _WORDS_PER_MASK))
-
-    text = F.col(CATEGORIES)
-    mentioned = [
-        F.bit_or(_bit_mask([text.contains(word) for word in words])).alias(f"mentioned_{no}")
-        for no, words in enumerate(word_groups)
-    ]
-    wanted = [
-        _bit_mask([F.array_contains("words", word) for word in words]).alias(f"wanted_{no}")
-        for no, words in enumerate(word_groups)
-    ]
-    criteria = campaigns.withColumn("words", wanted_words).select(
+    """One row per campaign and customer who is in one of its segments, above its floor and interested."""
+    criteria = campaigns.select(
         "campaign_id",
         F.explode(F.array_distinct("segments")).alias("segment"),
         nan_to_null("min_spend").alias("min_spend"),
-        F.isnull("category_words").alias("any_category"),
-        *wanted,
-    )
-    interested = ["any_category", *(f"mentioned_{no} & wanted_{no} != 0" for no in range(len(word_groups)))]
-    return (
-        join_small(segment_snapshot(snapshot, extras=mentioned), criteria, ["segment"])
-        .where("min_spend is null or monetary > min_spend")
-        .where(" or ".join(interested))
-        .select("campaign_id", KEY, "segment", "monetary")
+        F.array_remove(F.split("category_words", r"\|"), "").alias("words"),
     )
+    vocabulary = criteria.select(F.explode("words")).distinct().limit(_MAX_MASKED_WORDS + 1)
+    words = sorted(word for (word,) in vocabulary.collect())
+    if len(words) <= _MAX_MASKED_WORDS:
+        interested = _interested_by_masks(snapshot, criteria, words)
+    else:
+        interested = _interested_by_text(snapshot, criteria)
+    members = interested.where("min_spend is null or monetary > min_spend")
+    return members.select("campaign_id", KEY, "segment", "monetary")
 
 
 def audience_overlap(audiences: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -133,7 +119,52 @@ def control_split(audiences: DataFrame, seed: int = 0, control_percent: int = 10
 
 
 def campaign_results(audiences: DataFrame, campaigns: DataFrame, orders: DataFrame) -> DataFrame:
-    """What each campaign's audience ordered on the days that the campaign ran.
+    """What each campaign's audience ordered on the days that the campaign ran."""
+    results = (
+        _responses(audiences.select(KEY, "campaign_id"), campaigns, orders)
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("n_audience"),
+            F.count("n_orders").alias("n_buyers"),
+            F.sum("n_orders").alias("n_orders"),
+            exact_sum("revenue").alias("revenue"),
+        )
+    )
+    every_campaign = campaigns.select("campaign_id").join(results, "campaign_id", "left").fillna(0)
+    return every_campaign.withColumn("response_rate", F.try_divide("n_buyers", "n_audience"))
+
+
+def campaign_lift(assignment: DataFrame, campaigns: DataFrame, orders: DataFrame) -> DataFrame:
+    """What contacting a customer brought: the contact arm's response and revenue less those of the control arm.
+
+    Each difference comes with its standard error, which is null while an arm has fewer than two customers.
+    """
+
+    def of_arm(statistic: str, arm: str) -> Column:
+        return F.expr(f"{statistic} filter (where arm = '{arm}')")
+
+    def compared(name: str, outcome: str) -> list[Column]:
+        contact, control = (of_arm(f"avg({outcome})", arm) for arm in _ARMS)
+        variance = sum(F.try_divide(of_arm(f"var_samp({outcome})", arm), of_arm("count(*)", arm)) for arm in _ARMS)
+        return [
+            control.alias(f"control_{name}"),
+            (contact - control).alias(f"{name}_lift"),
+            F.sqrt(variance).alias(f"{name}_std_error"),
+        ]
+
+    return (
+        _responses(assignment.select(KEY, "campaign_id", "arm"), campaigns, orders)
+        .groupBy("campaign_id")
+        .agg(
+            *(of_arm("count(*)", arm).alias(f"n_{arm}") for arm in _ARMS),
+            *compared("response", "int(n_orders is not null)"),
+            *compared("revenue", "revenue"),
+        )
+    )
+
+
+def _responses(members: DataFrame, campaigns: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each member with its ``revenue`` and ``n_orders`` (null without any) on the days of its campaign.
 
     Orders are summed per buyer and day before the join, which shrinks any hot account to one row a day.
     """
@@ -145,22 +176,31 @@ def campaign_results(audiences: DataFrame, campaigns: DataFrame, orders: DataFra
         .groupBy(F.col(KEY).alias("buyer"), "day")
         .agg(F.count("*").alias("n_orders"), exact_sum("amount").alias("revenue"))
     )
-    members = join_small(audiences, campaigns.select("campaign_id", "starts_on", "ends_on"), ["campaign_id"])
+    scheduled = join_small(members, campaigns.select("campaign_id", "starts_on", "ends_on"), ["campaign_id"])
     during = (F.col(KEY) == F.col("buyer")) & F.col("day").between(F.col("starts_on"), F.col("ends_on"))
-    results = (
-        members.join(daily, during, "left")
-        .groupBy(KEY, "campaign_id")
+    return (
+        scheduled.join(daily, during, "left")
+        .groupBy(*members.columns)
         .agg(F.sum("n_orders").alias("n_orders"), exact_sum("revenue").alias("revenue"))
-        .groupBy("campaign_id")
-        .agg(
-            F.count("*").alias("n_audience"),
-            F.count("n_orders").alias("n_buyers"),
-            F.sum("n_orders").alias("n_orders"),
-            exact_sum("revenue").alias("revenue"),
-        )
     )
-    every_campaign = campaigns.select("campaign_id").join(results, "campaign_id", "left").fillna(0)
-    return every_campaign.withColumn("response_rate", F.try_divide("n_buyers", "n_audience"))
+
+
+def _interested_by_masks(snapshot: DataFrame, criteria: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Gather the words that a customer mentions as bits while its totals are summed, so no text is shuffled."""
+    text, mentioned, wanted, matches = F.col(CATEGORIES), [], {}, ["words is null"]
+    for no, words in enumerate(batched(vocabulary, _WORDS_PER_MASK)):
+        mentioned.append(F.bit_or(_bit_mask([text.contains(word) for word in words])).alias(f"mentioned_{no}"))
+        wanted[f"wanted_{no}"] = _bit_mask([F.array_contains("words", word) for word in words])
+        matches.append(f"mentioned_{no} & wanted_{no} != 0")
+    customers = segment_snapshot(snapshot, extras=mentioned)
+    return join_small(customers, criteria.withColumns(wanted), ["segment"]).where(" or ".join(matches))
+
+
+def _interested_by_text(snapshot: DataFrame, criteria: DataFrame) -> DataFrame:
+    """For a plan with very many words: bring each snapshot row's text to the campaigns of its segment."""
+    rows = join_small(attach_categories(segment_snapshot(snapshot), snapshot), criteria, ["segment"])
+    matching = rows.where(F.isnull("words") | F.exists("words", lambda word: F.contains(CATEGORIES, word)))
+    return matching.select("campaign_id", KEY, "segment", "monetary", "min_spend").distinct()
 
 
 def _bit_mask(conditions: list[Column]) -> Column:

@@ -104,7 +104,8 @@ def _nearest(centres) -> Column:
 
 def _group_means(points: DataFrame, *keys: Column | str) -> list[_Groups]:
     """Size and mean point of each group, in a fixed order; labelled once by each of the keys."""
-    table = points.groupBy(*keys).agg(F.count("*").alias("size"), *(F.avg(axis).alias(axis) for axis in _AXES)).toArrow()
+    centre = [F.avg(axis).alias(axis) for axis in _AXES]
+    table = points.groupBy(*keys).agg(F.count("*").alias("size"), *centre).toArrow()
     names = table.column_names[: len(keys)]
     table = table.sort_by([(name, "ascending") for name in names])
     means = np.column_stack([table[axis] for axis in _AXES])

@@ -1,6 +1,6 @@
 """Checking and typing CSV deliveries whose layout differs from file to file.
 
-The input is a table of lines (``file_name``, ``line_no``, ``line_text``). Every line is judged on its own
+The input is a table of lines (``file_name``, ``line_no``, ``line_text``). Every line is checked on its own
 under its file's header, so a huge file spreads over as many tasks as a thousand small ones.
 """
 
@@ -27,10 +27,10 @@ ACCEPTED, HEADER, EMPTY = "accepted", "header", "empty"
 REFUSALS = ("bad_header", "bad_quotes", "field_count", "bad_number", "bad_date")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its ``verdict`` and the nine typed snapshot columns, which are valid if it is accepted.
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``status`` and the nine typed snapshot columns, which are valid if it is accepted.
 
-    The verdict is ``header``, ``empty``, ``accepted`` or the first of :data:`REFUSALS` that applies.
+    The status is ``header``, ``empty``, ``accepted`` or the first of :data:`REFUSALS` that applies.
     """
     line = LINE_SCHEMA.names
     split = join_small(lines, _layouts(lines), ["file_name"], "left").withColumn(
@@ -48,7 +48,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     typed = {name: F.col(name) for name in SNAPSHOT_COLUMNS}
     typed |= {name: parse_timestamp(F.col(name)) for name in DATES}
     typed |= {name: F.col(name).try_cast("double") for name in NUMBERS}
-    verdict = (
+    status = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(F.col("line_text") == "", EMPTY)
         .when(F.isnull("width"), "bad_header")
@@ -58,31 +58,31 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(reduce(or_, (F.isnotnull(name) & typed[name].isNull() for name in DATES)), "bad_date")
         .otherwise(ACCEPTED)
     )
-    judged = texts.withColumn("verdict", computed_once(verdict))
-    return judged.select(*line, "verdict", *(value.alias(name) for name, value in typed.items()))
+    classified = texts.withColumn("status", computed_once(status))
+    return classified.select(*line, "status", *(value.alias(name) for name, value in typed.items()))
 
 
-def accepted_rows(judged: DataFrame) -> DataFrame:
+def accepted_rows(classified: DataFrame) -> DataFrame:
     """The typed snapshot rows, with the file and line they came from."""
-    return judged.where(F.col("verdict") == ACCEPTED).select("file_name", "line_no", *SNAPSHOT_COLUMNS)
+    return classified.where(F.col("status") == ACCEPTED).select("file_name", "line_no", *SNAPSHOT_COLUMNS)
 
 
-def refused_lines(judged: DataFrame) -> DataFrame:
+def refused_lines(classified: DataFrame) -> DataFrame:
     """The lines that the sender has to repair, unchanged, with the reason."""
-    refused = judged.where(F.col("verdict").isin(*REFUSALS))
-    return refused.select(*LINE_SCHEMA.names, F.col("verdict").alias("reason"))
+    refused = classified.where(F.col("status").isin(*REFUSALS))
+    return refused.select(*LINE_SCHEMA.names, F.col("status").alias("reason"))
 
 
-def file_ledger(judged: DataFrame) -> DataFrame:
-    """Per file: its lines after the header, how they were judged, and the spend on the accepted ones."""
-    verdict = F.col("verdict")
+def file_ledger(classified: DataFrame) -> DataFrame:
+    """Per file: its lines after the header, how they were classified, and the spend on the accepted ones."""
+    status = F.col("status")
     online, offline = (F.zeroifnull(name) for name in SPENDS)
-    return judged.groupBy("file_name").agg(
-        F.count_if(verdict != HEADER).alias("n_lines"),
-        F.count_if(verdict == EMPTY).alias("n_empty"),
-        F.count_if(verdict == ACCEPTED).alias("n_accepted"),
-        F.count_if(verdict.isin(*REFUSALS)).alias("n_refused"),
-        exact_sum(F.when(verdict == ACCEPTED, online + offline)).alias("accepted_spend"),
+    return classified.groupBy("file_name").agg(
+        F.count_if(status != HEADER).alias("n_lines"),
+        F.count_if(status == EMPTY).alias("n_empty"),
+        F.count_if(status == ACCEPTED).alias("n_accepted"),
+        F.count_if(status.isin(*REFUSALS)).alias("n_refused"),
+        exact_sum(F.when(status == ACCEPTED, online + offline)).alias("accepted_spend"),
     )
 
 

@@ -50,7 +50,8 @@ def penalizer_search(features: DataFrame, exponents: Sequence[int] = (-4, -3, -2
     settings = [(name, exponent) for name in families for exponent in exponents]
     held_out = is_held_out("customer_id")
     fits = fit_models(features.where(~held_out), [Objective(families[name], 10.0**exp) for name, exp in settings])
-    scores = features.where(held_out).select(*(log_likelihood(fit.model).alias(f"ll_{no}") for no, fit in enumerate(fits)))
+    likelihoods = [log_likelihood(fit.model).alias(f"ll_{no}") for no, fit in enumerate(fits)]
+    scores = features.where(held_out).select(*likelihoods)
     n_holdout, *holdout_lls = scores.agg(F.count("*"), *map(F.avg, scores.columns)).first()
 
     def best_exponent(model_name: str) -> int | None:

@@ -7,6 +7,7 @@ from patronlens.functions.amounts import exact_sum, two_decimals
 from patronlens.functions.categories import category_tags
 from patronlens.functions.dates import month_start
 from patronlens.functions.expressions import constant
+from patronlens.models.forecast import Horizon, Models, alive_probability, expected_order_value, purchases_if_alive
 from patronlens.operators.history import NO_SEGMENT
 from patronlens.operators.joins import join_lookup, join_small
 from patronlens.operators.ranking import order_statistics, with_count_below
@@ -44,6 +45,30 @@ def segment_tier_matrix(customers: DataFrame, tiered: DataFrame) -> DataFrame:
     )
 
 
+def value_at_risk(customers: DataFrame, features: DataFrame, models: Models, horizon: Horizon = Horizon()) -> DataFrame:
+    """Per segment, the value that its repeat buyers would bring if none had left, and how much of it is in doubt.
+
+    The doubtful part is the most that a win-back campaign can recover, and so a ceiling for its budget.
+    """
+    purchases = purchases_if_alive([(models.purchase, horizon.schedule())])[0]
+    per_customer = (
+        features.withColumns({"alive": alive_probability(models.purchase), "purchases": purchases})
+        .withColumn("if_active", F.col("purchases") * expected_order_value(models.spend))
+        .groupBy(F.col("customer_id").alias(KEY))
+        .agg(F.sum("if_active").alias("if_active"), F.expr("sum((1 - alive) * if_active) as at_risk"))
+    )
+    return (
+        per_customer.join(segmented(customers).select(KEY, "segment"), KEY)
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.sum("if_active").alias("value_if_active"),
+            F.sum("at_risk").alias("value_at_risk"),
+        )
+        .withColumn("share_at_risk", F.try_divide("value_at_risk", "value_if_active"))
+    )
+
+
 def category_affinity(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The share of each segment that follows each tag, and its lift over the share of all segmented customers."""
     members = segmented(customers).select(KEY, "segment")

@@ -10,6 +10,7 @@ from patronlens.tuning import BROADCAST_ROWS, HOT_KEY_ROWS
 _BROADCAST_BYTES = 64 * 1024**2
 _MAX_HOT_KEYS = 1000
 _SAMPLE_HITS = 50
+_SALTS = 64
 
 
 def as_broadcast(table: DataFrame) -> DataFrame | None:
@@ -27,8 +28,9 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table of any size that has one row, or a few, per key.
 
-    Rows of the most frequent keys never enter the shuffle: they meet their few lookup rows by broadcast.
-    Which keys take that way changes the speed, never the result. ``how`` is inner, left, semi or anti.
+    Rows of the most frequent keys never enter the shuffle: they meet their lookup rows by broadcast, or by a
+    salted join should those be too many. Which keys are picked changes the speed, never the result.
+    ``how`` is inner, left, semi or anti.
     If ``rows`` is costly to compute, ``likely_hot`` names a cheaper table in which to look for those keys.
     """
     on = list(on)
@@ -36,15 +38,23 @@ def join_lookup(
     if not hot_hashes:
         return rows.join(lookup, on, how)
     is_hot = F.xxhash64(*on).isin(hot_hashes)
-    usual = rows.where(~is_hot).join(lookup, on, how)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
-    return usual.unionByName(hot)
+    hot_rows, hot_lookup = rows.where(is_hot), lookup.where(is_hot)
+    few = as_broadcast(hot_lookup)
+    hot = hot_rows.join(few, on, how) if few else _join_salted(hot_rows, hot_lookup, on, how)
+    return rows.where(~is_hot).join(lookup, on, how).unionByName(hot)
 
 
 def join_small(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table that is usually small: by broadcast if it is, and by :func:`join_lookup` if not."""
     small = as_broadcast(lookup)
-    return join_lookup(rows, lookup, on, how) if small is None else rows.join(small, list(on), how)
+    return rows.join(small, list(on), how) if small else join_lookup(rows, lookup, on, how)
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    """The salt is the input partition, which spreads even identical rows and is the same when a task is rerun."""
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def _spark_will_broadcast(table: DataFrame) -> bool:

@@ -4,7 +4,6 @@ Unlike the lifetime models this covers one-time buyers too.
 """
 
 import math
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.amounts import exact_sum
 from patronlens.functions.dates import elapsed_days
-from patronlens.operators.backtest import placed_within
+from patronlens.operators.backtest import orders_following
 from patronlens.operators.diagnostics import is_held_out
 from patronlens.operators.prepare import prepare_customers
 from patronlens.operators.ranking import with_rows_before
@@ -56,9 +55,7 @@ def customer_signals(snapshot: DataFrame) -> DataFrame:
 
 def with_labels(signals: DataFrame, orders: DataFrame, weeks: int = 12) -> DataFrame:
     """Add whether the customer ``bought`` in the weeks after the analysis date, and whether it is held out."""
-    dated = signals.select("analysis_date").first()
-    in_time = placed_within(dated[0], timedelta(weeks=weeks)) if dated else F.lit(False)
-    buyers = orders.where(in_time).select(KEY).distinct().withColumn("bought", F.lit(True))
+    buyers = orders_following(signals, orders, weeks).select(KEY).distinct().withColumn("bought", F.lit(True))
     return signals.join(buyers, KEY, "left").fillna(False, "bought").withColumn("is_holdout", is_held_out(KEY))
 
 
@@ -89,7 +86,9 @@ def holdout_quality(scored: DataFrame) -> dict[str, float | None]:
         "avg(propensity) as mean_propensity",
         "avg(pow(propensity - int(bought), 2)) as brier_score",
     )
-    rankings = held_out.selectExpr("bought", "stack(2, 'auc', propensity, 'recency_auc', -log_recency) as (ranking, score)")
+    rankings = held_out.selectExpr(
+        "bought", "stack(2, 'auc', propensity, 'recency_auc', -log_recency) as (ranking, score)"
+    )
     levels = rankings.groupBy("ranking", "score").agg(
         F.count_if("bought").alias("buyers"), F.count_if(~F.col("bought")).alias("others")
     )

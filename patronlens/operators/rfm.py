@@ -89,13 +89,14 @@ def score_customers(
 def approx_score_customers(metrics: DataFrame, *, key: str = KEY, rank_error: float = 0.005) -> DataFrame:
     """Score every customer against quintiles that are estimated to within ``rank_error`` in rank.
 
-    The estimate comes from customers drawn by the hash of their key, so reruns agree. There are enough of them
-    for the error to equal six standard deviations, however large the table is.
+    The estimate comes from customers drawn in one pass by the hash of their key, so reruns agree. There are enough
+    of them for the error to equal six standard deviations, however large the table is.
     """
-    wanted = (6 * 0.5 / rank_error) ** 2
-    one_in = max(1, int(metrics.count() / wanted))
-    drawn = metrics.where(F.xxhash64(F.lit("quintiles"), key) % one_in == 0)
-    return score_customers(metrics, key=key, population=drawn)
+    share = (6 * 0.5 / rank_error) ** 2 / max(1, metrics.count())
+    if share > 0.5:
+        return score_customers(metrics, key=key)
+    is_drawn = F.xxhash64(F.lit("quintiles"), key) / 2.0**64 + 0.5 < share
+    return score_customers(metrics, key=key, population=materialize(metrics.where(is_drawn).select(key, *METRICS)))
 
 
 def segments_from_bins(binned: DataFrame, rules: SegmentRules = STANDARD_RULES) -> DataFrame:

@@ -23,7 +23,9 @@ def campaign_audiences_job(spark: SparkSession, snapshot: Source, campaigns: Sou
     return members
 
 
-def contact_lists_job(spark: SparkSession, snapshot: Source, campaigns: Source, models: ModelSource, output: str) -> DataFrame:
+def contact_lists_job(
+    spark: SparkSession, snapshot: Source, campaigns: Source, models: ModelSource, output: str
+) -> DataFrame:
     """Export, as ``contacts``, the most valuable members of each audience that its budget covers."""
     rows, plan = read_snapshot(spark, snapshot), read_campaigns(spark, campaigns)
     members, features = run_together(spark, partial(campaign_audiences, rows, plan), partial(lifetime_features, rows))

@@ -35,8 +35,9 @@ def backfill_job(
     pending = [month for month in order_months(log_rows) if month not in finished or month in redo]
     for months in batched(pending, months_at_once):
         finished.update(months)
+        segments = monthly_segments(rows, log_rows, months)
         with store.publish() as release:
-            release.replace_partitions("monthly_segments", monthly_segments(rows, log_rows, months), "month_start", months)
+            release.replace_partitions("monthly_segments", segments, "month_start", months)
             release.notes["segmented_months"] = sorted(month.isoformat() for month in finished)
     return segment_trend(_read_monthly(store))
 

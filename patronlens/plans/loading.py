@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.operators.deliveries import accepted_rows, file_ledger, judge_lines, refused_lines
+from patronlens.operators.deliveries import accepted_rows, file_ledger, classify_lines, refused_lines
 from patronlens.operators.joins import join_small
 from patronlens.session import run_together
 from patronlens.sources.lines import read_delivery
@@ -27,19 +27,19 @@ def load_job(spark: SparkSession, delivery: Source, output: str) -> DataFrame:
 def check_job(spark: SparkSession, delivery: Source, output: str) -> DataFrame:
     """Publish the lines that a load would refuse as ``refused_lines``, without loading the others."""
     with Store(spark, output).publish() as release:
-        return release.replace("refused_lines", refused_lines(judge_lines(read_delivery(spark, delivery))))
+        return release.replace("refused_lines", refused_lines(classify_lines(read_delivery(spark, delivery))))
 
 
 def load_lines(release: Release, lines: DataFrame) -> None:
-    """Judge the lines once, and append the three results under the number of this load."""
-    judged = judge_lines(lines)
-    judged = materialize(judged.withColumn("line_text", F.expr("if(verdict = 'accepted', null, line_text)")))
+    """Classify the lines once, and append the three results under the number of this load."""
+    classified = classify_lines(lines)
+    classified = materialize(classified.withColumn("line_text", F.expr("if(status = 'accepted', null, line_text)")))
     load_no = F.lit(release.version)
     run_together(
         lines.sparkSession,
-        lambda: release.append("snapshot", accepted_rows(judged).withColumn("load_no", load_no)),
-        lambda: release.append("quarantine", refused_lines(judged).withColumn("load_no", load_no)),
-        lambda: release.append("ledger", file_ledger(judged).withColumn("load_no", load_no)),
+        lambda: release.append("snapshot", accepted_rows(classified).withColumn("load_no", load_no)),
+        lambda: release.append("quarantine", refused_lines(classified).withColumn("load_no", load_no)),
+        lambda: release.append("ledger", file_ledger(classified).withColumn("load_no", load_no)),
     )
 
 

@@ -93,7 +93,9 @@ def channel_models_job(
     features = materialize(features.where(F.isnotnull(CHANNEL)).drop("customer_id"))
     sizes = features.groupBy(CHANNEL).agg(F.count("*").alias("n_rows"))
     large = (row[0] for row in sizes.where(F.col("n_rows") >= min_rows).toLocalIterator())
-    fitted = [row for channels in batched(large, _CHANNELS_AT_ONCE) for row in _fit_channels(features, channels, max_passes)]
+    fitted = []
+    for channels in batched(large, _CHANNELS_AT_ONCE):
+        fitted += _fit_channels(features, channels, max_passes)
     status = (
         F.when(F.col("n_rows") < min_rows, "too_small")
         .when(F.isnull("r") | F.isnull("p"), "not_converged")

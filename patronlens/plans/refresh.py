@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronlens.models.forecast import Horizon
 from patronlens.operators.audiences import STANDING_AUDIENCES, segment_with_membership
-from patronlens.operators.deliveries import accepted_rows, judge_lines, refused_lines
+from patronlens.operators.deliveries import accepted_rows, classify_lines, refused_lines
 from patronlens.operators.rfm import METRICS
 from patronlens.operators.valuation import fit_and_value, tier_summary, with_tiers
 from patronlens.plans.registry import save_version
@@ -60,11 +60,11 @@ def refresh_job(spark: SparkSession, delivery: str, output: str, *, months: int
 
 
 def _load(spark: SparkSession, delivery: str, release: Release) -> None:
-    judged = judge_lines(read_delivery(spark, delivery))
+    classified = classify_lines(read_delivery(spark, delivery))
     run_together(
         spark,
-        lambda: release.replace("snapshot", accepted_rows(judged)),
-        lambda: release.replace("quarantine", refused_lines(judged)),
+        lambda: release.replace("snapshot", accepted_rows(classified)),
+        lambda: release.replace("quarantine", refused_lines(classified)),
     )
 
 

@@ -30,7 +30,9 @@ TOTALS = MergedTable("totals", sum_totals)
 _APPLIED_CHANGES = MergedTable("applied_changes", feed.latest_records)
 
 
-def merge_orders_job(spark: SparkSession, snapshot: Source, orders: Source, output: str, *, batches: int = 3) -> DataFrame:
+def merge_orders_job(
+    spark: SparkSession, snapshot: Source, orders: Source, output: str, *, batches: int = 3
+) -> DataFrame:
     """Merge an order log into the stored lifetime ``totals``, which start from the snapshot on the first run.
 
     The log is cut into ``batches`` spans of receipt time and each is published on its own, so a stop loses one

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.models.forecast import Horizon
-from patronlens.operators.features import lifetime_features, unusable_rows
+from patronlens.models.fitting import PURCHASE_OBJECTIVE, SPEND_OBJECTIVE, fit_models
+from patronlens.models.forecast import Horizon, Models
+from patronlens.operators.features import lifetime_features, repeat_purchase_features, unusable_rows
 from patronlens.operators.insights import ACTION_LISTS, tier_action_lists
 from patronlens.operators.quality import require_strict_quality
 from patronlens.operators.valuation import fit_and_value, tier_summary, with_tiers, with_values
@@ -17,7 +18,7 @@ from patronlens.schema import CHANNEL
 from patronlens.session import run_together
 from patronlens.sources.scratch import materialize
 from patronlens.sources.store import Release, Store
-from patronlens.sources.tables import Source, read_snapshot
+from patronlens.sources.tables import Source, read_orders, read_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,9 @@ def valuation_job(
         return export_values(release, with_tiers(valuation.valued))
 
 
-def revaluation_job(spark: SparkSession, snapshot: Source, models: ModelSource, output: str, *, months: int = 6) -> ValueTables:
+def revaluation_job(
+    spark: SparkSession, snapshot: Source, models: ModelSource, output: str, *, months: int = 6
+) -> ValueTables:
     """Export ``cltv`` and ``cltv_summary`` from saved models: the daily run between refits."""
     rows = read_snapshot(spark, snapshot)
     saved = open_models(spark, models)
@@ -54,6 +57,24 @@ def revaluation_job(spark: SparkSession, snapshot: Source, models: ModelSource,
         return export_values(release, with_tiers(with_values(features, saved, Horizon(months))))
 
 
+def order_valuation_job(spark: SparkSession, orders: Source, output: str, *, months: int = 6) -> ValueTables:
+    """Fit both models to an order log, and export every buyer's value as ``cltv`` with its ``cltv_summary``.
+
+    One-time buyers are valued at the mean order value of all customers. The spend model is fitted without a
+    penalty here, since the standard one pulls q below 1, where that mean does not exist.
+    """
+    features = materialize(repeat_purchase_features(read_orders(spark, orders)))
+    [purchase], [spend] = run_together(
+        spark,
+        lambda: fit_models(features, [PURCHASE_OBJECTIVE]),
+        lambda: fit_models(features.where("frequency > 0"), [SPEND_OBJECTIVE._replace(penalizer=0)]),
+    )
+    valued = with_values(features, Models(purchase.model, spend.model), Horizon(months))
+    with Store(spark, output).publish() as release:
+        save_version(release, [purchase, spend])
+        return export_values(release, with_tiers(valued))
+
+
 def features_job(spark: SparkSession, snapshot: Source, output: str, *, strict: bool = False) -> DataFrame:
     """Return the models' input, and publish the rows that are unusable for it as ``set_aside``."""
     rows = read_snapshot(spark, snapshot)

@@ -37,3 +37,10 @@ def audience_control_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every audience with a random tenth of each segment held back as its control group."""
     snapshot, plan = inputs.snapshot(spark, data_dir), inputs.campaigns(spark, data_dir)
     return control_split_job(spark, snapshot, plan, scratch_location(spark))
+
+
+def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each campaign's contacted customers bought than its control group."""
+    snapshot, plan = inputs.snapshot(spark, data_dir), inputs.campaigns(spark, data_dir)
+    assignment = campaigns.control_split(campaigns.campaign_audiences(snapshot, plan))
+    return campaigns.campaign_lift(assignment, plan, inputs.orders(spark, data_dir))

@@ -18,7 +18,7 @@ _SPLIT = f"""
         from texts),
     headers as (select file_name, fields as header from split where line_no = 1)"""
 
-JUDGED_LINES = f"""(
+CLASSIFIED_LINES = f"""(
     with {_SPLIT},
     named as (
         select *, {each("fields[list_position(header, '@')] as @", SNAPSHOT_COLUMNS)}
@@ -32,16 +32,17 @@ JUDGED_LINES = f"""(
                 when len(fields) != len(header) then 'field_count'
                 when {each(f"not regexp_full_match(@, {_PLAIN})", separator=" or ")} then 'bad_number'
                 when {each(f"@ is not null and {moment('@')} is null", DATES, " or ")} then 'bad_date'
-                else 'accepted' end as verdict
+                else 'accepted' end as status
     from named)"""
 
 LOAD_SNAPSHOT_CSV = f"""
-    select * exclude (line_text, verdict) replace ({each(moment("@") + " as @", DATES)}, {each("try_cast(@ as double) as @")})
-    from {JUDGED_LINES} where verdict = 'accepted'"""
+    select * exclude (line_text, status)
+             replace ({each(moment("@") + " as @", DATES)}, {each("try_cast(@ as double) as @")})
+    from {CLASSIFIED_LINES} where status = 'accepted'"""
 
 CSV_REJECTS = f"""
-    select file_name, line_no, line_text, verdict as reason from {JUDGED_LINES}
-    where verdict not in ('header', 'empty', 'accepted')"""
+    select file_name, line_no, line_text, status as reason from {CLASSIFIED_LINES}
+    where status not in ('header', 'empty', 'accepted')"""
 
 INFER_CSV_TYPES = f"""
     with {_SPLIT},

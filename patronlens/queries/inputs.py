@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens.models.forecast import Models
 from patronlens.models.purchase import PurchaseModel
 from patronlens.models.spend import SpendModel
-from patronlens.operators.deliveries import accepted_rows, judge_lines
+from patronlens.operators.deliveries import accepted_rows, classify_lines
 from patronlens.operators.prepare import prepare_customers
 from patronlens.sources.lines import read_delivery
 from patronlens.sources.tables import read_campaigns, read_orders, read_snapshot
@@ -28,7 +28,7 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot rows that the load accepts from the delivered CSV lines."""
-    return accepted_rows(judge_lines(read_delivery(spark, location(data_dir, "export_lines"))))
+    return accepted_rows(classify_lines(read_delivery(spark, location(data_dir, "export_lines"))))
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ PARAMETERS = ", ".join(
 
 
 def forecasts(rows: str, weeks: str) -> str:
-    """The rows with ``p_alive``, ``exp_average_value``, and in the list ``expected`` the orders by each of ``weeks``."""
+    """Adds ``p_alive``, ``exp_average_value``, and in the list ``expected`` the orders by each of ``weeks``."""
     return f"""(
         with histories as (select *, {PARAMETERS}, frequency as x from {rows}),
         points as (
@@ -143,7 +143,8 @@ def forecasts(rows: str, weeks: str) -> str:
                [orders * p_alive for orders in if_alive] as expected,
                p * (v + x * monetary_cltv_avg) / (p * x + q - 1) as exp_average_value
         from histories
-        join (select x, t_weekly, list(if_alive order by t) as if_alive from series group by all) using (x, t_weekly))"""
+        join (select x, t_weekly, list(if_alive order by t) as if_alive from series group by all)
+        using (x, t_weekly))"""
 
 
 def month_ends(months: int) -> str:

@@ -7,7 +7,7 @@ from patronlens.operators import backtest, diagnostics, valuation
 from patronlens.operators.features import FEATURES, lifetime_features
 from patronlens.plans import modelling
 from patronlens.plans.updates import changed_snapshot
-from patronlens.plans.valuation import valuation_job
+from patronlens.plans.valuation import order_valuation_job, valuation_job
 from patronlens.queries import inputs
 from patronlens.sources.scratch import materialize, scratch_location
 from patronlens.sources.tables import local_table
@@ -101,6 +101,11 @@ def forecast_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.order_forecast_job(spark, inputs.orders(spark, data_dir), scratch_location(spark))
 
 
+def cltv_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's six-month value and tier, from both models fitted to the order log."""
+    return order_valuation_job(spark, inputs.orders(spark, data_dir), scratch_location(spark)).customers
+
+
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten learned customer groups next to the ten rule-based segments."""
     return modelling.clustering_job(spark, inputs.snapshot(spark, data_dir), scratch_location(spark))

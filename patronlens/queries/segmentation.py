@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.operators import edges, insights, rfm
+from patronlens.operators import backtest, edges, insights, rfm
 from patronlens.operators.audiences import DISCOUNT, NEW_BRAND
 from patronlens.operators.prepare import prepare_customers
 from patronlens.plans import segmentation
@@ -91,7 +91,9 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_from_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and segments straight from a warehouse order table with its own column names."""
     orders = read_table(spark, inputs.location(data_dir, "orders"), ["o_custkey", "o_orderdate", "o_totalprice"])
-    metrics = rfm.rfm_metrics(orders, key="o_custkey", last_order="o_orderdate", orders=F.lit(1.0), spend="o_totalprice")
+    metrics = rfm.rfm_metrics(
+        orders, key="o_custkey", last_order="o_orderdate", orders=F.lit(1.0), spend="o_totalprice"
+    )
     customers = rfm.score_customers(metrics, key="o_custkey")
     return customers.withColumn("frequency", F.col("frequency").cast("long")).select("o_custkey", *_SCORED)
 
@@ -110,3 +112,9 @@ def segment_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that each segment follows more, or less, than customers do overall."""
     snapshot = inputs.snapshot(spark, data_dir)
     return insights.category_affinity(rfm.segment_snapshot(snapshot), snapshot)
+
+
+def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each segment's customers bought in the twelve weeks after the snapshot."""
+    customers = rfm.segment_snapshot(inputs.snapshot(spark, data_dir))
+    return backtest.segment_backtest(customers, inputs.orders(spark, data_dir))

@@ -4,10 +4,12 @@ from patronlens.queries.deliveries_sql import LOAD_SNAPSHOT_CSV
 from patronlens.queries.inputs_sql import (
     CUSTOMERS,
     METRICS,
+    ORDERS,
     PREPARED,
     each,
     metrics,
     scored,
+    total,
     with_segment,
     with_totals,
 )
@@ -121,10 +123,20 @@ SEGMENT_CATEGORY_AFFINITY = rf"""
         select master_id, segment, count(*) over (partition by segment) as in_segment, count(*) over () as in_all
         from {CUSTOMERS} where segment is not null),
     pieces as (
-        select master_id, unnest(string_split(regexp_replace(interested_in_categories_12, '[\[\]"]', '', 'g'), ',')) as piece
+        select master_id,
+               unnest(string_split(regexp_replace(interested_in_categories_12, '[\[\]"]', '', 'g'), ',')) as piece
         from customer_snapshot),
     tags as (select distinct master_id, regexp_replace(piece, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') as tag from pieces)
     select segment, tag, count(*) as n_customers, count(*) / in_segment as tag_share,
            tag_share / (sum(count(*)) over (partition by tag) / in_all) as lift
     from members join tags using (master_id) where tag != ''
     group by segment, tag, in_segment, in_all"""
+
+SEGMENT_BACKTEST = f"""
+    select segment, count(distinct known.master_id) as n_customers, count(distinct placed.master_id) as n_buyers,
+           count(order_id) as n_orders, {total("amount")} as revenue,
+           n_buyers / n_customers as buyer_share, revenue / n_customers as revenue_per_customer
+    from {CUSTOMERS} known
+    left join {ORDERS} placed on placed.master_id = known.master_id
+         and ordered_at > analysis_date and ordered_at <= analysis_date + interval 12 week
+    where segment is not null group by segment"""

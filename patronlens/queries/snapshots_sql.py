@@ -66,9 +66,11 @@ ADDITIONS = f"""(
     select master_id, ordered_at, ordered_at, ordered_at, is_online::double, (not is_online)::double,
            case when is_online then amount end, case when not is_online then amount end
     from {ORDERS})"""
-SUMMED = f"min(first_order_date) as first_order_date, max(last_order_date) as last_order_date, {each(total('@') + ' as @')}"
+SUMMED = f"""min(first_order_date) as first_order_date, max(last_order_date) as last_order_date,
+             {each(total("@") + " as @")}"""
 
-MERGE_ORDERS_INTO_SNAPSHOT = f"select master_id, {SUMMED} from {ADDITIONS} where master_id is not null group by master_id"
+MERGE_ORDERS_INTO_SNAPSHOT = f"""
+    select master_id, {SUMMED} from {ADDITIONS} where master_id is not null group by master_id"""
 
 WINNING_CHANGES = """(
     select * from snapshot_changes where master_id is not null and change_type in ('upsert', 'delete')

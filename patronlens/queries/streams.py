@@ -36,7 +36,9 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cltv_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each upserted record, from the snapshot's fences and the saved models."""
     fences = outlier_fences(inputs.snapshot(spark, data_dir))
-    store = _caught_up(changes.start_scoring, spark, data_dir, "snapshot_changes", models=inputs.SAVED_MODELS, fences=fences)
+    store = _caught_up(
+        changes.start_scoring, spark, data_dir, "snapshot_changes", models=inputs.SAVED_MODELS, fences=fences
+    )
     return store.read("values")
 
 
@@ -52,7 +54,9 @@ def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read_lapse_alerts(_caught_up(alerts.start_lapse_alerts, spark, data_dir, "order_log"))
 
 
-def _caught_up(start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, table: str, **options) -> Store:
+def _caught_up(
+    start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, table: str, **options
+) -> Store:
     output = scratch_location(spark)
     start(spark, inputs.location(data_dir, table), output=output, **options).awaitTermination()
     return Store(spark, output)

@@ -1,6 +1,6 @@
 """SQL definitions of what the jobs in :mod:`patronlens.queries.streams` have published once they are caught up."""
 
-from patronlens.queries.deliveries_sql import JUDGED_LINES
+from patronlens.queries.deliveries_sql import CLASSIFIED_LINES
 from patronlens.queries.inputs_sql import (
     CUSTOMERS,
     FEATURE_COLUMNS,
@@ -20,10 +20,10 @@ from patronlens.schema import SNAPSHOT_COLUMNS, SPENDS
 
 _LINE_SPEND = each("coalesce(try_cast(@ as decimal(28, 8)), 0)", SPENDS, " + ")
 STREAM_CSV_INGEST = f"""
-    select file_name, count(*) filter (line_no != 1) as n_lines, count(*) filter (verdict = 'empty') as n_empty,
-           count(*) filter (verdict = 'accepted') as n_accepted, n_lines - n_empty - n_accepted as n_refused,
-           round(coalesce(sum({_LINE_SPEND}) filter (verdict = 'accepted'), 0), 2)::double as accepted_spend
-    from {JUDGED_LINES} group by file_name"""
+    select file_name, count(*) filter (line_no != 1) as n_lines, count(*) filter (status = 'empty') as n_empty,
+           count(*) filter (status = 'accepted') as n_accepted, n_lines - n_empty - n_accepted as n_refused,
+           round(coalesce(sum({_LINE_SPEND}) filter (status = 'accepted'), 0), 2)::double as accepted_spend
+    from {CLASSIFIED_LINES} group by file_name"""
 
 _SINGLE_ORDERS = f"""(
     select master_id, ordered_at as last_order_date, 1.0 as total_order_num, amount as total_customer_value
@@ -46,7 +46,8 @@ STREAM_SNAPSHOT_UPSERT = f"""
            change_id, changed_at, change_type = 'delete' as is_deleted
     from {typed(WINNING_CHANGES)}"""
 
-_UPSERTS = "(select distinct on (change_id) * from snapshot_changes where change_type = 'upsert' and master_id is not null)"
+_UPSERTS = """(
+    select distinct on (change_id) * from snapshot_changes where change_type = 'upsert' and master_id is not null)"""
 STREAM_CLTV_SCORING = f"""
     with changed as {features(_UPSERTS, as_of="changed_at", carry="change_id,")},
     sales as (

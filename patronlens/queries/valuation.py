@@ -84,6 +84,15 @@ def cohort_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cohort_segment_mix(customers, valued)
 
 
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-month value that each segment stands to lose because its customers may have left."""
+    snapshot = inputs.snapshot(spark, data_dir)
+    customers, rows = run_together(
+        spark, lambda: segment_snapshot(snapshot), lambda: features.lifetime_features(snapshot)
+    )
+    return insights.value_at_risk(customers, rows, inputs.SAVED_MODELS)
+
+
 def _valued(snapshot: DataFrame) -> DataFrame:
     valued = valuation.with_values(features.lifetime_features(snapshot), inputs.SAVED_MODELS)
     return valued.drop(*valuation.FORECAST_WEEKS)

@@ -22,7 +22,8 @@ LIFETIME_FEATURES = f"select * from {FEATURES}"
 LIFETIME_FEATURE_PROFILE = described(
     FEATURES,
     ["recency_cltv_weekly", "t_weekly", "frequency", "monetary_cltv_avg"],
-    ", case when min(@) < max(@) and min(frequency) < max(frequency) then corr(@, frequency) end as corr_with_frequency",
+    """, case when min(@) < max(@) and min(frequency) < max(frequency)
+              then corr(@, frequency) end as corr_with_frequency""",
 )
 
 REPEAT_PURCHASE_FEATURES = f"""
@@ -93,3 +94,11 @@ COHORT_SEGMENT_MIX = f"""
            {total("monetary")} as total_monetary, coalesce(sum(cltv), 0) as total_cltv
     from {CUSTOMERS} join cohorts using (master_id) left join worth using (master_id)
     where segment is not null and cohort_month is not null group by cohort_month, segment"""
+
+VALUE_AT_RISK = f"""
+    with active as (
+        select customer_id as master_id, p_alive, {discounted_value()} as if_active
+        from (select * replace (if_alive as expected) from {forecasts(FEATURES, month_ends(6))}))
+    select segment, count(distinct master_id) as n_customers, sum(if_active) as value_if_active,
+           sum((1 - p_alive) * if_active) as value_at_risk, value_at_risk / value_if_active as share_at_risk
+    from active join {CUSTOMERS} using (master_id) where segment is not null group by segment"""

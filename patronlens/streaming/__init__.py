@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep published tables current as data arrives.
 
-Each ``start_*`` function takes a landing folder (or any streaming DataFrame) and an output location, and
-returns the running query. Without ``every`` it works through what has arrived and stops; with ``every="5 minutes"`` it keeps going.
-Starting it again on the same output resumes it.
+Each ``start_*`` function takes a landing folder (or any streaming DataFrame) and an output location, and returns
+the running query. Without ``every`` it works through what has arrived and stops; with ``every="5 minutes"`` it
+keeps going. Starting it again on the same output resumes it.
 
 None of the jobs sets a watermark: an order counts however late it comes, and once however often it comes.
 """

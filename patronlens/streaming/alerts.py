@@ -35,7 +35,9 @@ WINBACK_ALERTS = MergedTable("winback_alerts", _earliest_orders)
 _ACTIVITY = MergedTable("activity", _latest_periods)
 
 
-def start_winback_alerts(spark: SparkSession, orders: Source, snapshot: Source, output: str, *, every: str | None = None) -> StreamingQuery:
+def start_winback_alerts(
+    spark: SparkSession, orders: Source, snapshot: Source, output: str, *, every: str | None = None
+) -> StreamingQuery:
     """Keep ``winback_alerts`` current: the first paid order of each customer who had lapsed in the snapshot.
 
     The lapsed customers are stored on the first start, so the set stays the same across restarts.
@@ -54,7 +56,9 @@ def start_winback_alerts(spark: SparkSession, orders: Source, snapshot: Source,
     return publish_batches(paid.select(KEY, "order_id", "ordered_at", "amount"), output, write, every)
 
 
-def start_lapse_alerts(spark: SparkSession, orders: Source, output: str, *, days: int = 90, every: str | None = None) -> StreamingQuery:
+def start_lapse_alerts(
+    spark: SparkSession, orders: Source, output: str, *, days: int = 90, every: str | None = None
+) -> StreamingQuery:
     """Keep track of every silence of more than ``days`` after an order; read it with :func:`read_lapse_alerts`.
 
     Time is cut into periods of ``days``. No such silence fits inside one, so a customer's first and last order

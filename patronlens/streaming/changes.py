@@ -18,7 +18,7 @@ from patronlens.session import run_together
 from patronlens.sources.scratch import materialize
 from patronlens.sources.store import MergedTable, Release
 from patronlens.sources.tables import Source
-from patronlens.streaming.runner import open_stream, publish_batches
+from patronlens.streaming.runner import first_deliveries, open_stream, publish_batches
 
 LATEST_RECORDS = MergedTable("latest_records", latest_records)
 
@@ -62,4 +62,4 @@ def start_scoring(
         )
 
     upserts = open_stream(spark, changes, CHANGE_SCHEMA).where(f"change_type = 'upsert' and {KEY} is not null")
-    return publish_batches(upserts.dropDuplicates(["change_id"]), output, write, every)
+    return publish_batches(first_deliveries(upserts, "change_id"), output, write, every)

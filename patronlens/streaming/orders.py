@@ -11,7 +11,7 @@ from patronlens.session import run_together
 from patronlens.sources.scratch import materialize
 from patronlens.sources.store import MergedTable, Release
 from patronlens.sources.tables import Source
-from patronlens.streaming.runner import open_stream, publish_batches
+from patronlens.streaming.runner import first_deliveries, open_stream, publish_batches
 
 
 def _sum_customer_totals(totals: DataFrame) -> DataFrame:
@@ -46,12 +46,12 @@ def start_segments(spark: SparkSession, orders: Source, output: str, *, every: s
         singles = batch.selectExpr(KEY, "ordered_at as last_order_at", "1L as frequency", "amount as monetary")
         CUSTOMER_TOTALS.update(release, _sum_customer_totals(singles))
         totals = release.read(CUSTOMER_TOTALS.name)
-        customers = score_customers(rfm_metrics(totals, last_order="last_order_at", orders="frequency", spend="monetary"))
+        metrics = rfm_metrics(totals, last_order="last_order_at", orders="frequency", spend="monetary")
         columns = [KEY, "last_order_at", "recency", "bigint(frequency) as frequency", "monetary", *SCORES, "segment"]
-        release.replace("segments", customers.selectExpr(*columns))
+        release.replace("segments", score_customers(metrics).selectExpr(*columns))
 
-    stream = open_stream(spark, orders, ORDER_SCHEMA)
-    return publish_batches(_first_deliveries(stream, KEY, "ordered_at", "amount"), output, write, every)
+    stream = open_stream(spark, orders, ORDER_SCHEMA).select("order_id", KEY, "ordered_at", "amount")
+    return publish_batches(first_deliveries(stream, "order_id"), output, write, every)
 
 
 def start_channel_daily(
@@ -80,9 +80,5 @@ def start_channel_daily(
         )
 
     stream = open_stream(spark, orders, ORDER_SCHEMA).where(F.isnotnull(CHANNEL))
-    booked = _first_deliveries(stream, KEY, CHANNEL, "ordered_at", "received_at", "amount")
-    return publish_batches(booked, output, write, every)
-
-
-def _first_deliveries(orders: DataFrame, *columns: str) -> DataFrame:
-    return orders.select("order_id", *columns).dropDuplicates(["order_id"])
+    booked = stream.select("order_id", KEY, CHANNEL, "ordered_at", "received_at", "amount")
+    return publish_batches(first_deliveries(booked, "order_id"), output, write, every)

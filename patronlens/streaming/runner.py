@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,10 +16,11 @@ from patronlens.sources.store import Release, Store
 from patronlens.sources.tables import Source
 from patronlens.tuning import BATCH_BYTES
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,6 +38,20 @@ def open_stream(spark: SparkSession, source: Source, schema: StructType) -> Data
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(source)
 
 
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id's first delivery, however much later the others come.
+
+    Spark shuffles every copy of an id to one task before it drops any. So copies are thinned out where they are
+    read, one Arrow batch at a time, lest a record that a faulty sender repeats endlessly swamp that task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([id_column])
+
+
 def publish_batches(
     stream: DataFrame, output: str, write: Callable[[Release, DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
@@ -63,7 +80,7 @@ def publish_batches(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """The ids seen so far outgrow any heap, so keep them in RocksDB unless the session names its own store."""
-    unset = [] if spark.conf.get(_STATE_PROVIDER, None) else [key for key in _STATE_ON_DISK if not spark.conf.get(key, None)]
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _STATE_ON_DISK[key])
     try:

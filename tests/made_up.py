@@ -186,20 +186,25 @@ def _with_copies(draw: random.Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _lines(draw: random.Random, records: list[tuple]) -> list[tuple]:
+    def field(value) -> str:
+        text = "" if value is None else str(value).replace("\n", " ").replace("\r", " ")
+        return '"' + text.replace('"', '""') + '"' if "," in text or draw.random() < 0.2 else text
+
     def line(values) -> str:
-        texts = ["" if value is None else str(value).replace("\n", " ").replace("\r", " ") for value in values]
-        return ",".join('"' + text.replace('"', '""') + '"' if "," in text or draw.random() < 0.2 else text for text in texts)
+        return ",".join(map(field, values))
 
-    # Deliberately damaged lines.
+    # Deliberately damaged lines, and sound ones that look damaged.
     damaged = [
-        *("", " ", HEADER, ",,,,,,,,", '"","","","","","","","",""', "a,b", ",,,,,,,,,", 'a,"open,,,,,,,', '"a"b,,,,,,,,'),
-        *('a"b,,,,,,,,x"', 'a,,,,,,,,""""', 'a,,,,,,,,"""', "a,,,,1e3,,,,", "a,,,,.5,,,,", "a,,,, 1,,,,", "a,,,,-0,007,,,"),
-        *("a,,2022-02-30,,x,,,,", "a,,2022-02-30,,,,,,", "﻿a,,,,,,,,", "a,,,,,,,,\"" + 'x""' * 20000 + '"'),
+        *("", " ", HEADER, ",,,,,,,,", '"","","","","","","","",""', "a,b", ",,,,,,,,,"),
+        *('a,"open,,,,,,,', '"a"b,,,,,,,,', 'a"b,,,,,,,,x"', 'a,,,,,,,,""""', 'a,,,,,,,,"""'),
+        *("a,,,,1e3,,,,", "a,,,,.5,,,,", "a,,,, 1,,,,", "a,,,,-0,007,,,"),
+        *("a,,2022-02-30,,x,,,,", "a,,2022-02-30,,,,,,", "\ufeffa,,,,,,,,", 'a,,,,,,,,"' + 'x""' * 20000 + '"'),
     ]
+    padded = [(no, *row, None, 10**18) for no, row in enumerate(records[130:])]
     files = {
         "plain.csv": [HEADER, *map(line, records[:90]), *damaged],
-        "reversed.csv": ["﻿" + line(SNAPSHOT_COLUMNS[::-1]), *(line(row[::-1]) for row in records[90:130])],
-        "extra.csv": [f"store,{HEADER},,store", *(line((no, *row, None, 10**18)) for no, row in enumerate(records[130:]))],
+        "reversed.csv": ["\ufeff" + line(SNAPSHOT_COLUMNS[::-1]), *(line(row[::-1]) for row in records[90:130])],
+        "extra.csv": [f"store,{HEADER},,store", *map(line, padded)],
         "twice.csv": [f"{HEADER},master_id", "a,,,,,,,,,a", ""],
         "lacking.csv": [HEADER.partition(",")[2], ",,,,,,,"],
         "open.csv": ['"' + HEADER, ",,,,,,,,"],

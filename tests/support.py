@@ -1,11 +1,11 @@
 """Helpers that several test modules share."""
 
 import csv
-import importlib
-import inspect
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from importlib import import_module
+from importlib.util import find_spec
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from patronlens.queries.catalog import Query, all_queries
 from patronlens.sources import files
 from patronlens.sources.store import Store
 from patronlens.tuning import BROADCAST_ROWS, HOT_KEY_ROWS, WINDOW_ROWS
@@ -27,29 +28,14 @@ HUGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
-QUERY_MODULES = (
-    "campaigns",
-    "deliveries",
-    "exploration",
-    "history",
-    "modelling",
-    "segmentation",
-    "snapshots",
-    "streams",
-    "valuation",
-)
 
-
-def defined_queries() -> dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]]:
+def defined_queries() -> dict[str, tuple[Query, str]]:
     """Every ready-made analysis that has a SQL definition, with that definition."""
     found = {}
-    for module_name in QUERY_MODULES:
-        path = f"patronlens.queries.{module_name}"
-        if importlib.util.find_spec(f"{path}_sql"):
-            definitions = importlib.import_module(f"{path}_sql")
-            for name, query in inspect.getmembers(importlib.import_module(path), inspect.isfunction):
-                if query.__module__ == path and not name.startswith("_") and hasattr(definitions, name.upper()):
-                    found[name] = (query, getattr(definitions, name.upper()))
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            found[name] = (query, sql)
     return found
 
 

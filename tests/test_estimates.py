@@ -15,9 +15,9 @@ from patronlens.operators.orders import approx_active_customers
 from patronlens.operators.rfm import METRICS, approx_score_customers
 from patronlens.plans.campaigns import control_split_job
 from patronlens.plans.modelling import clustering_job, propensity_job
-from patronlens.queries import exploration, inputs, segmentation
+from patronlens.queries import campaigns, exploration, inputs, segmentation
 from patronlens.queries.campaigns_sql import CAMPAIGN_AUDIENCES
-from patronlens.queries.inputs_sql import CUSTOMERS
+from patronlens.queries.inputs_sql import CUSTOMERS, ORDERS, total
 from patronlens.sources.store import Store
 from patronlens.sources.tables import local_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -30,7 +30,8 @@ def test_estimated_fences_are_within_their_rank_error(spark, data_root):
         values = np.sort(snapshot[row.column_name].dropna())
         assert row.n_values == len(values)
         for p, estimate in ((0.01, row.p01), (0.99, row.p99)):
-            assert values[math.floor(len(values) * (p - 0.001))] <= estimate <= values[math.ceil(len(values) * (p + 0.001))]
+            first, last = math.floor(len(values) * (p - 0.001)), math.ceil(len(values) * (p + 0.001))
+            assert values[first] <= estimate <= values[last]
         margin = 1.5 * (row.p99 - row.p01)
         assert (row.low_limit, row.up_limit) == (round(round(row.p01 - margin, 6)), round(round(row.p99 + margin, 6)))
 
@@ -78,14 +79,16 @@ def test_control_groups_are_a_balanced_tenth_and_stay_out_of_the_contact_lists(s
     snapshot, plan = inputs.snapshot(spark, medium_data), inputs.campaigns(spark, medium_data)
     assignment = control_split_job(spark, snapshot, plan, output)
     assert_matches_sql(assignment.drop("arm"), medium_data, f"select * exclude (monetary) from ({CAMPAIGN_AUDIENCES})")
-    strata = assignment.groupBy("campaign_id", "segment").agg(F.expr("abs(count_if(arm = 'control') - count(*) / 10) as off"))
-    assert strata.agg(F.max("off")).first()[0] < 1
+    off = F.expr("abs(count_if(arm = 'control') - count(*) / 10) as off")
+    assert assignment.groupBy("campaign_id", "segment").agg(off).agg(F.max("off")).first()[0] < 1
     contacts = assignment.where("arm = 'contact'").select("campaign_id", "master_id")
     assert_same_rows(rows_of(Store(spark, output).read("contacts")), rows_of(contacts))
 
 
 def test_the_control_draw_is_repeatable_unbiased_and_independent(spark):
-    audiences = spark.range(20_000).selectExpr("id % 2 as campaign_id", "format_string('%05d', id div 2) as master_id", "'s' as segment")
+    audiences = spark.range(20_000).selectExpr(
+        "id % 2 as campaign_id", "format_string('%05d', id div 2) as master_id", "'s' as segment"
+    )
 
     def controls(rows, seed: int) -> list[set[int]]:
         drawn = rows_of(control_split(rows, seed).where("arm = 'control'"))
@@ -99,8 +102,26 @@ def test_the_control_draw_is_repeatable_unbiased_and_independent(spark):
     assert 60 < len(first & controls(audiences, seed=2)[0]) < 140
 
 
-def test_a_plan_may_use_more_words_than_one_mask_holds(spark, shop):
-    fillers = "|".join(f"A{no}" for no in range(70))
+def test_lift_compares_the_two_arms(spark, odd_data):
+    members = campaigns.audience_control_split(spark, odd_data).toArrow().to_pandas()
+    bought = f"""
+        select campaign_id, master_id, 1 as response, {total("amount")} as revenue
+        from {ORDERS} join campaigns on ordered_at::date between starts_on and ends_on group by all"""
+    outcomes = members.merge(run_sql(odd_data, bought).to_pandas(), how="left").fillna(0)
+    expected = []
+    for campaign, part in outcomes.groupby("campaign_id"):
+        contact, control = part[part.arm == "contact"], part[part.arm == "control"]
+        figures = []
+        for name in ("response", "revenue"):
+            error = math.hypot(contact[name].sem(), control[name].sem())
+            figures += [control[name].mean(), contact[name].mean() - control[name].mean(), error]
+        expected.append((campaign, len(contact), len(control), *(None if math.isnan(x) else x for x in figures)))
+    assert_same_rows(rows_of(campaigns.campaign_lift(spark, odd_data)), expected)
+
+
+@pytest.mark.parametrize("n_words", [70, 700])
+def test_a_plan_may_use_any_number_of_words(spark, shop, n_words):
+    fillers = "|".join(f"A{no}" for no in range(n_words))
     plan = local_table(
         spark,
         [(1, ["champions"], None, f"{fillers}|ERKEK"), (2, ["champions"], None, fillers)],
@@ -132,7 +153,9 @@ def test_clusters_are_settled_ordered_and_tighter_than_the_segments(spark, reque
         assert dict(rows_of(again)) == found.cluster_no.to_dict()
 
 
-@pytest.mark.parametrize(("spends", "clusters"), [([], 0), ([5], 1), ([5, 5, 9, 9.01, 700], 4), ([*range(1000, 1012), 1], 10)])
+@pytest.mark.parametrize(
+    ("spends", "clusters"), [([], 0), ([5], 1), ([5, 5, 9, 9.01, 700], 4), ([*range(1000, 1012), 1], 10)]
+)
 def test_there_are_as_many_clusters_as_distinct_points_allow(spark, spends, clusters):
     rows = [(STANDARD_RULES[no % 2][1], 3, 1.0, spend) for no, spend in enumerate(spends * 3)]
     customers = local_table(spark, rows, "segment string, recency long, frequency double, monetary double")
@@ -151,7 +174,8 @@ def test_propensity_beats_recency_on_held_out_customers(spark, medium_data, outp
     labels = f"""
         select master_id, master_id[1] in ('0', '1', '2', '3') as is_holdout,
                exists(from order_log where order_log.master_id = known.master_id
-                      and ordered_at > analysis_date and ordered_at <= analysis_date + interval 12 week) as bought, recency
+                      and ordered_at > analysis_date and ordered_at <= analysis_date + interval 12 week) as bought,
+               recency
         from {CUSTOMERS} known where recency is not null"""
     assert_matches_sql(scored.drop("propensity"), medium_data, f"select * exclude (recency) from ({labels})")
 
@@ -164,13 +188,14 @@ def test_propensity_beats_recency_on_held_out_customers(spark, medium_data, outp
     assert abs(held_out.propensity.mean() - held_out.bought.mean()) < 0.03
 
     saved = propensity.PropensityModel(**store.note("propensity_model"))
-    without_their_orders = orders.where("substring(master_id, 1, 1) > '3'")
-    blind = propensity.fit_propensity(propensity.with_labels(propensity.customer_signals(snapshot), without_their_orders))
+    signals, without_their_orders = propensity.customer_signals(snapshot), orders.where("left(master_id, 1) > '3'")
+    blind = propensity.fit_propensity(propensity.with_labels(signals, without_their_orders))
     assert blind.weights == pytest.approx(saved.weights, abs=1e-6)
 
 
 @pytest.mark.parametrize("with_orders", [True, False])
 def test_every_odd_customer_gets_a_propensity(spark, odd_data, output, with_orders):
     orders = inputs.orders(spark, odd_data).where(F.lit(with_orders))
-    chances = [row.propensity for row in propensity_job(spark, inputs.snapshot(spark, odd_data), orders, output).collect()]
+    scored = propensity_job(spark, inputs.snapshot(spark, odd_data), orders, output)
+    chances = [row.propensity for row in scored.collect()]
     assert chances and all(0 <= chance <= 1 for chance in chances)

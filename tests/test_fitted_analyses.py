@@ -99,13 +99,10 @@ def test_cltv_tier_summary_job(spark, data_dir, truth):
 
 
 def test_forecast_leaders(spark, data_dir, truth):
-    expected = [
-        (measure, place, *row)
-        for measure in PREDICTIONS[:3]
-        for place, row in enumerate(
-            tuples(truth.valued.sort_values([measure, "customer_id"], ascending=[False, True])[["customer_id", measure]][:10]), 1
-        )
-    ]
+    expected = []
+    for measure in PREDICTIONS[:3]:
+        leaders = truth.valued.sort_values([measure, "customer_id"], ascending=[False, True])[:10]
+        expected += [(measure, place, *row) for place, row in enumerate(tuples(leaders[["customer_id", measure]]), 1)]
     assert_same_rows(rows_of(modelling.forecast_leaders(spark, data_dir)), expected, 1e-3)
 
 
@@ -134,13 +131,15 @@ def test_penalizer_search(spark, data_dir, truth):
     held_out = truth.valued.customer_id.str[:1].isin(list("0123"))
     train, test = by_hand.histories(truth.valued[~held_out]), by_hand.histories(truth.valued[held_out])
     expected = []
-    for name, fit, ll in (("purchase", by_hand.fit_purchases, by_hand.purchase_ll), ("spend", by_hand.fit_spend, by_hand.spend_ll)):
+    for name, fit, ll in (
+        ("purchase", by_hand.fit_purchases, by_hand.purchase_ll),
+        ("spend", by_hand.fit_spend, by_hand.spend_ll),
+    ):
         models = {exponent: fit(train, 10.0**exponent) for exponent in (-4, -3, -2, -1)}
-        scores = {exponent: ll(model, *test).mean() for exponent, model in models.items()}
-        expected += [
-            (name, exponent, len(train[0]), len(test[0]), ll(models[exponent], *train).mean(), score, score == max(scores.values()))
-            for exponent, score in scores.items()
-        ]
+        best = max(ll(model, *test).mean() for model in models.values())
+        for exponent, model in models.items():
+            train_ll, test_ll = ll(model, *train).mean(), ll(model, *test).mean()
+            expected.append((name, exponent, len(train[0]), len(test[0]), train_ll, test_ll, test_ll == best))
     assert_same_rows(rows_of(modelling.penalizer_search(spark, data_dir)), expected, 1e-4)
 
 
@@ -180,6 +179,15 @@ def test_forecast_from_orders(spark, data_dir):
     assert_same_rows(rows_of(modelling.forecast_from_orders(spark, data_dir)), tuples(expected), 2e-3)
 
 
+def test_cltv_from_orders(spark, medium_data):
+    table = run_sql(medium_data, REPEAT_PURCHASE_FEATURES).to_pandas()
+    rows, repeaters = by_hand.histories(table), by_hand.histories(table[table.frequency > 0])
+    predictions = by_hand.predictions(by_hand.fit_purchases(rows), by_hand.fit_spend(repeaters, 0), rows)
+    found = modelling.cltv_from_orders(spark, medium_data).toArrow()
+    assert_same_rows(rows_of(found.drop("cltv_segment")), tuples(table.assign(**predictions)), 2e-3)
+    assert found["cltv_segment"].to_pylist() == list(tiers(found["cltv"]))
+
+
 def test_cltv_uncertainty(spark, data_dir, truth):
     found = modelling.cltv_uncertainty(spark, data_dir).toArrow().to_pandas().set_index("name")
     assert list(found.index) == "r alpha a b p q v A B C D".split()

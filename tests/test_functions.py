@@ -18,7 +18,8 @@ def check(spark):
     """Assert that a function of columns maps each case's leading values to its last one."""
 
     def run(function, types: list[str], cases: list[tuple]) -> None:
-        table = local_table(spark, [case[:-1] for case in cases], ", ".join(f"c{no} {kind}" for no, kind in enumerate(types)))
+        columns = ", ".join(f"c{no} {kind}" for no, kind in enumerate(types))
+        table = local_table(spark, [case[:-1] for case in cases], columns)
         found = table.select(function(*map(F.col, table.columns)))
         assert [row[0] for row in found.collect()] == [case[-1] for case in cases]
 
@@ -27,7 +28,8 @@ def check(spark):
 
 def test_only_two_date_shapes_are_read(check):
     readable = [("2020-02-29", datetime(2020, 2, 29)), ("2022-09-11 00:30:05", datetime(2022, 9, 11, 0, 30, 5))]
-    unreadable = ["", None, "2021-02-29", "2021", "2021-1-5", "2021-01-05T10:00:00", "2021-01-05 ", "2021-01-05 10:00:60"]
+    unreadable = ["", None, "2021-02-29", "2021", "2021-1-5"]
+    unreadable += ["2021-01-05T10:00:00", "2021-01-05 ", "2021-01-05 10:00:60"]
     check(dates.parse_timestamp, ["string"], readable + [(text, None) for text in unreadable])
 
 
@@ -76,7 +78,8 @@ def test_the_segment_grid(check):
 
 def test_the_first_custom_rule_wins_and_unnamed_codes_stay(check):
     rules = [("55", "best"), ("5[1-5]", "recent"), ("1", "covers no whole code")]
-    check(lambda r, f: segments.segment_label(r, f, rules), ["int"] * 2, [(5, 5, "best"), (5, 2, "recent"), (1, 1, "11")])
+    cases = [(5, 5, "best"), (5, 2, "recent"), (1, 1, "11")]
+    check(lambda r, f: segments.segment_label(r, f, rules), ["int"] * 2, cases)
 
 
 def test_categories(check):
@@ -89,7 +92,7 @@ def test_categories(check):
 def test_csv_lines(check):
     lines = [
         ('a,"b,""c""", d ,,""', ["a", 'b,"c"', " d ", None, None]),
-        ('﻿a"b,c"', ['a"b', 'c"']),
+        ('\ufeffa"b,c"', ['a"b', 'c"']),
         ('"a', None),
         ('"a"b', None),
         ('"a""', None),
@@ -106,7 +109,8 @@ def test_preparation_passes_further_columns_through(shop):
 
 
 def test_dates_may_be_typed_already_or_named_explicitly(spark):
-    table = local_table(spark, [(date(2022, 9, 11), "2022-01-02", "ann")], "birth_date date, joined string, updated_by string")
+    columns = "birth_date date, joined string, updated_by string"
+    table = local_table(spark, [(date(2022, 9, 11), "2022-01-02", "ann")], columns)
     converted = convert_date_columns(table, ["birth_date", "joined"])
     assert rows_of(converted) == [(datetime(2022, 9, 11), datetime(2022, 1, 2), "ann")]
 

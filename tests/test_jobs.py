@@ -12,7 +12,17 @@ from patronlens import cli
 from patronlens.errors import DataQualityError, FitError, StoreError
 from patronlens.models import fitting
 from patronlens.operators.audiences import DISCOUNT
-from patronlens.plans import campaigns, history, loading, modelling, refresh, segmentation, snapshots, updates, valuation
+from patronlens.plans import (
+    campaigns,
+    history,
+    loading,
+    modelling,
+    refresh,
+    segmentation,
+    snapshots,
+    updates,
+    valuation,
+)
 from patronlens.plans.registry import load_basis, load_models
 from patronlens.queries import campaigns_sql, deliveries_sql, history_sql, inputs, snapshots_sql
 from patronlens.schema import SNAPSHOT_COLUMNS
@@ -81,9 +91,10 @@ def test_the_campaign_export_always_shows_four_outputs_of_one_run(spark, shop, o
     assert rows_of(audit) == [("rfm", 12, 11), ("segment_summary", 9, 9), ("new_brand", 1, 1), ("discount", 2, 2)]
     store = Store(spark, output)
     assert (keys(store, "new_brand"), keys(store, "discount")) == (["c01"], ["c02", "c08"])
-    assert sorted(rows_of(store.read("report_channels"))) == [("app", 5, 32, 2470), ("store", 2, 19, 2050), ("web", 5, 10, 605)]
-    sizes = {name: store.read(f"report_{name}").count() for name in ("columns", "numeric", "top_by_spend", "top_by_orders")}
-    assert list(sizes.values()) == [9, 4, 10, 10]
+    channels = [("app", 5, 32, 2470), ("store", 2, 19, 2050), ("web", 5, 10, 605)]
+    assert sorted(rows_of(store.read("report_channels"))) == channels
+    for report, size in {"columns": 9, "numeric": 4, "top_by_spend": 10, "top_by_orders": 10}.items():
+        assert store.read(f"report_{report}").count() == size
 
 
 def test_an_audience_export_reports_its_size(spark, shop, output):
@@ -92,15 +103,21 @@ def test_an_audience_export_reports_its_size(spark, shop, output):
 
 
 def test_coinciding_edges_stop_a_strict_run(spark, shop, output):
+    same_day = shop.withColumn("last_order_date", F.lit("2021-06-01"))
     with pytest.raises(DataQualityError, match="recency"):
-        segmentation.score_edges_job(spark, shop.withColumn("last_order_date", F.lit("2021-06-01")), output, strict=True)
+        segmentation.score_edges_job(spark, same_day, output, strict=True)
 
 
 def test_validation_quarantines_failing_rows_even_when_it_stops(spark, shop, output):
+    flawed = with_value(shop, "order_num_total_ever_online", made_up.NAN)
     with pytest.raises(DataQualityError, match="null_count"):
-        snapshots.validation_job(spark, with_value(shop, "order_num_total_ever_online", made_up.NAN), output, strict=True)
+        snapshots.validation_job(spark, flawed, output, strict=True)
     quarantine = Store(spark, output).read("quarantine").select("master_id", "failed_checks")
-    assert sorted(rows_of(quarantine)) == [("c01", ["null_count"]), ("c09", ["null_channel"]), *[("c11", ["repeated_key"])] * 2]
+    assert sorted(rows_of(quarantine)) == [
+        ("c01", ["null_count"]),
+        ("c09", ["null_channel"]),
+        *[("c11", ["repeated_key"])] * 2,
+    ]
 
 
 def test_the_rollup_counts_orders_without_a_buyer(spark, odd, odd_data, output):
@@ -148,7 +165,8 @@ def test_a_failed_refit_keeps_the_old_version_and_the_next_one_resumes(spark, od
 
 
 def test_channels_that_are_too_small_or_do_not_converge_are_reported(spark, odd, output):
-    same_day = made_up.table(spark, "customer_snapshot", [("k", "kiosk", "2022-01-01", "2022-01-01", 1.0, 1.0, 5.0, 5.0, "")] * 70)
+    one_visit = ("k", "kiosk", "2022-01-01", "2022-01-01", 1.0, 1.0, 5.0, 5.0, "")
+    same_day = made_up.table(spark, "customer_snapshot", [one_visit] * 70)
     table = modelling.channel_models_job(spark, odd("customer_snapshot").union(same_day), output, min_rows=60)
     status = dict(rows_of(table.select("order_channel", "status")))
     assert (status["app"], status["kiosk"], status["mağaza"]) == ("fitted", "not_converged", "too_small")
@@ -179,7 +197,8 @@ def test_a_refresh_resumes_after_a_stop_and_starts_over_on_new_input(spark, shop
         return [Store(spark, f"{output}/{stage}").version for stage in ("load", "segments", "values", "")]
 
     first = rows_of(refresh.refresh_job(spark, str(shop_csv), output))
-    assert set(Store(spark, output).tables) == {"rfm", "segment_summary", "new_brand", "discount", "cltv", "cltv_summary"}
+    exports = {"rfm", "segment_summary", "new_brand", "discount", "cltv", "cltv_summary"}
+    assert set(Store(spark, output).tables) == exports
     assert load_basis(Store(spark, f"{output}/values")).analysis_date.date() == date(2021, 6, 2)
 
     (shop_csv / "more.csv").write_text("not,a,header\nnor,a,record\n")

@@ -23,7 +23,13 @@ SPEND = SpendModel(p=6.25, q=3.74, v=15.44)
 
 # Orders, weeks active, weeks of age, mean order value.
 ORDINARY = [(2, 30.43, 38.86, 22.35), (7, 29.43, 38.86, 73.74), (29, 37.71, 38.0, 50.0), (2, 0.0, 52.0, 100.0)]
-EXTREME = [(450, 1.0, 250.0, 0.01), (900, 128.0, 128.3, 9e6), (2, 0.0, 2 / 7, 5.0), (60, 0.0, 2 / 7, 5.0), (1, 3.0, 3.0, 1.0)]
+EXTREME = [
+    (450, 1.0, 250.0, 0.01),
+    (900, 128.0, 128.3, 9e6),
+    (2, 0.0, 2 / 7, 5.0),
+    (60, 0.0, 2 / 7, 5.0),
+    (1, 3.0, 3.0, 1.0),
+]
 
 
 def feature_table(rows) -> pa.Table:
@@ -67,7 +73,8 @@ def test_likelihood_and_derivatives(model):
     is_purchase = isinstance(model, PurchaseModel)
     cases = ORDINARY + EXTREME + [(0, 0.0, 10.0, 0.0)] * is_purchase
     rows = as_histories(cases)
-    published = (by_hand.purchase_ll if is_purchase else by_hand.spend_ll)(model, *by_hand.histories(feature_table(cases)))
+    formula = by_hand.purchase_ll if is_purchase else by_hand.spend_ll
+    published = formula(model, *by_hand.histories(feature_table(cases)))
     assert model.log_likelihood(rows) == pytest.approx(published, rel=1e-10)
 
     gradient, hessian = model.derivatives(rows)

@@ -67,7 +67,8 @@ def test_quantiles_equal_those_of_numpy(spark, values):
 def test_ranks_survive_a_hot_value_and_keys_with_a_common_start(spark, either_size, key_type):
     draw = random.Random(1)
     keys = [f"customer-{no}" if key_type == "string" else no * 10**15 for no in range(-150, 150)]
-    rows = [(key, draw.choice([1.0, 1.0, 0.0, -0.0, 32.0, 32.5, 33.0, 99.99, -32.0, draw.uniform(-40, 40)])) for key in keys]
+    tied = [1.0, 1.0, 0.0, -0.0, 32.0, 32.5, 33.0, 99.99, -32.0]
+    rows = [(key, draw.choice([*tied, draw.uniform(-40, 40)])) for key in keys]
     table = local_table(spark, rows, f"key {key_type}, value double").repartition(5)
     expected = [(*row, rank) for rank, row in enumerate(sorted(rows, key=lambda row: row[::-1]), start=1)]
     assert_same_rows(rows_of(with_ordinal_rank(table, "rank", "value", "key")), expected)
@@ -90,7 +91,8 @@ def test_fences_round_halves_to_even_and_capping_keeps_missing_values(spark):
     table = numbered(spark, [-50, 500, None, NAN, *[2] * 100, *[3] * 99])
     fences = outlier_fences(table, ["value"])
     assert fences == {"value": (2, 3, 0, 4)}
-    assert sorted(rows_of(cap_outliers(table, fences)))[:5] == [(0, 0, 1), (1, 4, 1), (2, None, 0), (3, None, 0), (4, 2, 0)]
+    capped = sorted(rows_of(cap_outliers(table, fences)))
+    assert capped[:5] == [(0, 0, 1), (1, 4, 1), (2, None, 0), (3, None, 0), (4, 2, 0)]
     assert outlier_fences(numbered(spark, range(9)), ["value"], FenceRule(0.25, 0.75, 3)) == {"value": (2, 6, -10, 18)}
 
 

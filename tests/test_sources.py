@@ -54,7 +54,8 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
 
 
 def test_other_tools_read_an_export_without_loss(spark, output):
-    texts = ["a,b", 'say "a"', "back\\", '\\"', " edge ", "a\nb", "a\r\nb", "a\rb", "#", "﻿ç", "NULL", "x" * 2_000_000]
+    texts = ["a,b", 'say "a"', "back\\", '\\"', " edge ", "a\nb", "a\r\nb", "a\rb", "#", "\ufeffç"]
+    texts += ["NULL", "x" * 2_000_000]
     moment = datetime(2022, 9, 11, 0, 30, 0, 123456)
     rows = [(text, moment, 12345678.91) for text in texts] + [(None, None, None)]
     store = Store(spark, output)
@@ -80,7 +81,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}):
         found = rows_of(read_delivery(spark, str(tmp_path)))
-    assert_same_rows(found, [(name, no, text) for name, lines in files.items() for no, text in enumerate(lines, start=1)])
+    expected = [(name, no, text) for name, lines in files.items() for no, text in enumerate(lines, start=1)]
+    assert_same_rows(found, expected)
 
 
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
