@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from patronlens.errors import FitError
 from patronlens.functions.expressions import constant
 from patronlens.models.bootstrap import resampled_models
-from patronlens.models.fitting import HISTORY_SOURCES, PURCHASE_OBJECTIVE, fit_models, history_columns
+from patronlens.models.fitting import (
+    HISTORY_SOURCES,
+    PURCHASE_OBJECTIVE,
+    fit_groups,
+    fit_models,
+    history_columns,
+    require_converged,
+)
 from patronlens.models.forecast import (
     Horizon,
     Models,
@@ -27,6 +34,15 @@ from patronlens.operators.valuation import with_tiers, with_values
 from patronlens.session import run_together
 from patronlens.sources.tables import local_table
 
+_SEARCH = (
+    "model_name string, penalizer_exp int, n_train bigint, n_holdout bigint, "
+    "train_ll double, holdout_ll double, is_best boolean"
+)
+_INTERVALS = (
+    "quantity string, name string, estimate double, std_error double, "
+    "lower_bound double, upper_bound double, n_resamples int"
+)
+
 
 def is_held_out(key: str) -> Column:
     """Keys that start with 0 to 3: a fixed quarter of all hexadecimal keys. A null key is not held out."""
@@ -46,27 +62,26 @@ def likelihood_by_age(features: DataFrame, models: Models, band_weeks: int = 13)
 
 def penalizer_search(features: DataFrame, exponents: Sequence[int] = (-4, -3, -2, -1)) -> DataFrame:
     """Fit both models with each penalizer 10 ** exponent, and compare them on customers that no fit has seen."""
+    spark = features.sparkSession
     families = {"purchase": PurchaseModel, "spend": SpendModel}
     settings = [(name, exponent) for name in families for exponent in exponents]
     held_out = is_held_out("customer_id")
-    fits = fit_models(features.where(~held_out), [Objective(families[name], 10.0**exp) for name, exp in settings])
-    likelihoods = [log_likelihood(fit.model).alias(f"ll_{no}") for no, fit in enumerate(fits)]
+    objectives = [Objective(families[name], 10.0**exponent) for name, exponent in settings]
+    fits = fit_groups(features.where(~held_out), objectives).get(0)
+    if not fits:
+        n_holdout = features.count()
+        return local_table(spark, [(*setting, 0, n_holdout, None, None, False) for setting in settings], _SEARCH)
+
+    likelihoods = [log_likelihood(fit.model).alias(f"ll_{no}") for no, fit in enumerate(require_converged(fits))]
     scores = features.where(held_out).select(*likelihoods)
     n_holdout, *holdout_lls = scores.agg(F.count("*"), *map(F.avg, scores.columns)).first()
-
-    def best_exponent(model_name: str) -> int | None:
-        scored = [(ll, exp) for (name, exp), ll in zip(settings, holdout_lls) if name == model_name]
-        return max(scored)[1] if n_holdout else None
-
-    return local_table(
-        features.sparkSession,
-        [
-            (name, exp, fit.n_rows, n_holdout, fit.mean_ll, ll, exp == best_exponent(name))
-            for (name, exp), fit, ll in zip(settings, fits, holdout_lls)
-        ],
-        "model_name string, penalizer_exp int, n_train bigint, n_holdout bigint, "
-        "train_ll double, holdout_ll double, is_best boolean",
-    )
+    # Settings go in from worst to best, so each model ends up with its best exponent.
+    best = dict(setting for _, setting in sorted(zip(holdout_lls, settings))) if n_holdout else {}
+    rows = [
+        (name, exponent, fit.n_rows, n_holdout, fit.mean_ll, ll, exponent == best.get(name))
+        for (name, exponent), fit, ll in zip(settings, fits, holdout_lls)
+    ]
+    return local_table(spark, rows, _SEARCH)
 
 
 def bootstrap_intervals(
@@ -102,10 +117,7 @@ def bootstrap_intervals(
     parameters = zip(*([*purchase, *spend] for purchase, spend in (models, *refits)))
     rows = [interval("parameter", name, estimate, draws) for name, (estimate, *draws) in zip(names, parameters)]
     rows += [interval("tier_total", tier, total, refit_totals[tier]) for tier, total in sorted(totals)]
-    bounds = "lower_bound double, upper_bound double"
-    return local_table(
-        spark, rows, f"quantity string, name string, estimate double, std_error double, {bounds}, n_resamples int"
-    )
+    return local_table(spark, rows, _INTERVALS)
 
 
 def _tier_totals(tiered: DataFrame, models: Sequence[Models], horizon: Horizon) -> dict[str, list[float]]:

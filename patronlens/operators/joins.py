@@ -34,20 +34,21 @@ def join_lookup(
     If ``rows`` is costly to compute, ``likely_hot`` names a cheaper table in which to look for those keys.
     """
     on = list(on)
-    hot_hashes = [] if _spark_will_broadcast(lookup) else _hot_key_hashes(likely_hot or rows, on)
+    sampled = rows if likely_hot is None else likely_hot
+    hot_hashes = [] if _spark_will_broadcast(lookup) else _hot_key_hashes(sampled, on)
     if not hot_hashes:
         return rows.join(lookup, on, how)
     is_hot = F.xxhash64(*on).isin(hot_hashes)
     hot_rows, hot_lookup = rows.where(is_hot), lookup.where(is_hot)
     few = as_broadcast(hot_lookup)
-    hot = hot_rows.join(few, on, how) if few else _join_salted(hot_rows, hot_lookup, on, how)
+    hot = _join_salted(hot_rows, hot_lookup, on, how) if few is None else hot_rows.join(few, on, how)
     return rows.where(~is_hot).join(lookup, on, how).unionByName(hot)
 
 
 def join_small(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table that is usually small: by broadcast if it is, and by :func:`join_lookup` if not."""
     small = as_broadcast(lookup)
-    return rows.join(small, list(on), how) if small else join_lookup(rows, lookup, on, how)
+    return join_lookup(rows, lookup, on, how) if small is None else rows.join(small, list(on), how)
 
 
 def _join_salted(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:

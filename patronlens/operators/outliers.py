@@ -58,7 +58,7 @@ def fence_report(rows: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:
 
 
 def approx_outlier_fences(
-    rows: DataFrame, columns: Sequence[str] = NUMBERS, rule: FenceRule = FenceRule(), rank_error: float = 0.0005
+    rows: DataFrame, columns: Sequence[str] = NUMBERS, rule: FenceRule = FenceRule(), rank_error: float = 0.0002
 ) -> DataFrame:
     """Fences in one pass, from mergeable sketches whose quantiles are off by at most ``rank_error`` in rank."""
     probabilities = [rule.low_quantile, rule.high_quantile]

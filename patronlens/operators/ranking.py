@@ -139,18 +139,19 @@ class _CellTable:
 
     def __init__(self, cells: DataFrame, key: Sequence[str]):
         self._key = list(key)
-        self._few = as_broadcast(cells)
-        self._cells = self._few or materialize(cells)
+        few = as_broadcast(cells)
+        self._is_small = few is not None
+        self._cells = few if self._is_small else materialize(cells)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Leave out the rows of other cells, if that can be done without a shuffle."""
-        return rows.join(self._few, self._key, "semi") if self._few else rows
+        return rows.join(self._cells, self._key, "semi") if self._is_small else rows
 
     def place(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Join rows with distinct keys to their cells, and add the count ``_before`` each in its group."""
         limit = WINDOW_ROWS.of(rows.sparkSession)
         within = self._key
-        rows = rows.join(self._few, within) if self._few else join_lookup(rows, self._cells, within)
+        rows = rows.join(self._cells, within) if self._is_small else join_lookup(rows, self._cells, within)
         if not self._cells.where(F.col("_keys") > limit).isEmpty():
             n_ranges = min(_MAX_RANGES, 1 + self._cells.agg(F.sum("_keys")).first()[0] // limit)
             rows, within = _split_by_range(rows, within, order, n_ranges), [*within, "_range"]

@@ -12,6 +12,7 @@ from patronlens.operators.history import monthly_segments, order_months, segment
 from patronlens.sources.store import Store
 from patronlens.sources.tables import Source, local_table, read_orders, read_snapshot
 
+_MONTHS_COMPUTED_TOGETHER = 36
 _MONTHLY_COLUMNS = "month_start date, master_id string, recency long, frequency double, monetary double, segment string"
 
 
@@ -22,23 +23,26 @@ def backfill_job(
     output: str,
     *,
     redo: Sequence[date] = (),
-    months_at_once: int = 24,
+    months_per_release: int = 6,
 ) -> DataFrame:
     """Publish every customer's segment at each month end of the order log, and return each segment's trend.
 
     ``monthly_segments`` is divided by month. Months that are there already are skipped unless ``redo`` names
     their first day, so a restart goes on where the last run stopped and a rerun replaces only its own months.
+    Redo a month if orders for it have come in since it was published.
     """
     store = Store(spark, output)
     rows, log_rows = read_snapshot(spark, snapshot), read_orders(spark, orders)
     finished = set(_months(store, "segmented_months"))
     pending = [month for month in order_months(log_rows) if month not in finished or month in redo]
-    for months in batched(pending, months_at_once):
-        finished.update(months)
-        segments = monthly_segments(rows, log_rows, months)
-        with store.publish() as release:
-            release.replace_partitions("monthly_segments", segments, "month_start", months)
-            release.notes["segmented_months"] = sorted(month.isoformat() for month in finished)
+    for computed in batched(pending, _MONTHS_COMPUTED_TOGETHER):
+        segments = monthly_segments(rows, log_rows, computed)
+        for months in batched(computed, months_per_release):
+            finished.update(months)
+            with store.publish() as release:
+                part = segments.where(F.col("month_start").between(months[0], months[-1]))
+                release.replace_partitions("monthly_segments", part, "month_start", months)
+                release.notes["segmented_months"] = sorted(month.isoformat() for month in finished)
     return segment_trend(_read_monthly(store))
 
 

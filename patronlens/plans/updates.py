@@ -77,16 +77,17 @@ def apply_changes_job(spark: SparkSession, snapshot: Source, changes: Source, ou
     store = Store(spark, output)
     delivered = read_changes(spark, changes)
     records = feed.latest_records(feed.change_records(delivered))
+    if "snapshot" not in store.tables:
+        with store.publish() as release:
+            release.replace("snapshot", feed.unchanged_snapshot(read_snapshot(spark, snapshot)))
     if _APPLIED_CHANGES.name in store.tables:
-        table, records = store.read("snapshot"), feed.newer_records(records, _APPLIED_CHANGES.read(store))
-    else:
-        table = feed.unchanged_snapshot(read_snapshot(spark, snapshot))
+        records = feed.newer_records(records, _APPLIED_CHANGES.read(store))
     ignored = delivered.where(f"not ({feed.IS_EFFECTIVE})").select("change_id").distinct()
     records, n_ignored = run_together(spark, partial(materialize, records), ignored.count)
     with store.publish() as release:
         run_together(
             spark,
-            lambda: release.replace("snapshot", feed.apply_records(table, records)),
+            lambda: release.replace("snapshot", feed.apply_records(store.read("snapshot"), records)),
             lambda: _APPLIED_CHANGES.update(release, records.select(KEY, "change_id", "changed_at")),
         )
         release.notes["ignored_changes"] = n_ignored

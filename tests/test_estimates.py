@@ -17,9 +17,11 @@ from patronlens.plans.campaigns import control_split_job
 from patronlens.plans.modelling import clustering_job, propensity_job
 from patronlens.queries import campaigns, exploration, inputs, segmentation
 from patronlens.queries.campaigns_sql import CAMPAIGN_AUDIENCES
+from patronlens.queries.catalog import all_queries
 from patronlens.queries.inputs_sql import CUSTOMERS, ORDERS, total
 from patronlens.sources.store import Store
 from patronlens.sources.tables import local_table
+from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -199,3 +201,21 @@ def test_every_odd_customer_gets_a_propensity(spark, odd_data, output, with_orde
     scored = propensity_job(spark, inputs.snapshot(spark, odd_data), orders, output)
     chances = [row.propensity for row in scored.collect()]
     assert chances and all(0 <= chance <= 1 for chance in chances)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [
+        ("approx_outlier_fences", 4),
+        ("approx_rfm_scores", 0),
+        ("approx_active_customers", 0),
+        ("audience_control_split", 0),
+        ("campaign_lift", 0),
+        ("models_by_channel", 0),
+        ("penalizer_search", 8),
+        ("rfm_clusters", 0),
+        ("repurchase_propensity", 0),
+    ],
+)
+def test_empty_tables_are_no_error(spark, tmp_path, name, n_rows):
+    assert len(all_queries()[name](spark, made_up.write_folder(tmp_path, {})).collect()) == n_rows

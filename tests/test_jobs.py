@@ -254,7 +254,7 @@ def test_audience_moves_and_action_lists_are_exported_apart(spark, odd, output):
 def test_a_backfill_resumes_redoes_single_months_and_feeds_the_history_step_by_step(spark, odd, odd_data, output):
     snapshot, orders = odd("customer_snapshot"), odd("order_log")
     with stopping_before_release(2):
-        history.backfill_job(spark, snapshot, orders, output, months_at_once=4)
+        history.backfill_job(spark, snapshot, orders, output, months_per_release=4)
     first_four = Store(spark, output).folders("monthly_segments")
     trend = history.backfill_job(spark, snapshot, orders, output, redo=[date(2023, 8, 1)])
     assert_matches_sql(trend, odd_data, history_sql.MONTHLY_SEGMENT_BACKFILL)

@@ -67,6 +67,15 @@ def test_other_tools_read_an_export_without_loss(spark, output):
     assert {(record["at"], float(record["amount"] or 0)) for record in records} == {(str(moment), 12345678.91), ("", 0)}
 
 
+def test_no_key_of_a_one_column_export_passes_for_a_blank_line_comment_or_header(spark, output):
+    keys = ["", " ", "\t", "#1", "key", "\n", "\x00a"]
+    store = Store(spark, output)
+    with store.publish() as release:
+        release.export("keys", local_table(spark, zip(keys), "key string").coalesce(1))
+    assert [record["key"] for record in csv_records(store, "keys")] == keys
+    assert rows_of(store.read("keys")) == [(key or None,) for key in keys]
+
+
 def test_an_export_without_rows_still_has_its_header(spark, output):
     store = Store(spark, output)
     with store.publish() as release:
