@@ -8,17 +8,20 @@ linear time and no stack, however long a line is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_FIELD = rf"\G({_FIELD}),"
+_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 _PLAIN_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 _WHOLE_NUMBER = r"\A-?\d{1,18}\z"
 
 
 def raw_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on; null if a quoted field is not closed properly."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(line.rlike(_SOUND_LINE), fields)
+    """The line's fields with their quotes still on, up to the first one whose quotes are not closed properly."""
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
+
+
+def field_count(line: Column, fields: Column) -> Column:
+    """The number of the line's :func:`raw_fields`; null if unsound quotes kept them from covering all of it."""
+    return F.when(F.concat_ws(",", fields) == line, F.size(fields))
 
 
 def field_value(raw: Column) -> Column:
@@ -30,7 +33,8 @@ def field_value(raw: Column) -> Column:
 def header_names(line: Column) -> Column:
     """The column names in a header line; null if the line is empty or its quotes are unsound."""
     text = F.regexp_replace(line, "\\A\ufeff", "")
-    return F.when(text != "", F.transform(raw_fields(text), field_value))
+    fields = raw_fields(text)
+    return F.when((text != "") & field_count(text, fields).isNotNull(), F.transform(fields, field_value))
 
 
 def is_plain_number(text: Column) -> Column:

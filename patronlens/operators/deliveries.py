@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.amounts import exact_sum
 from patronlens.functions.csv_fields import (
+    field_count,
     field_value,
     header_names,
     is_plain_number,
@@ -39,7 +40,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     texts = split.select(
         *line,
         "width",
-        F.array_size("fields").alias("n_fields"),
+        field_count(F.col("line_text"), F.col("fields")).alias("n_fields"),
         *(
             field_value(F.expr(f"try_element_at(fields, places[{no}])")).alias(name)
             for no, name in enumerate(SNAPSHOT_COLUMNS)
@@ -93,7 +94,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     fields = (
         join_small(lines.where("line_no != 1 and line_text != ''"), widths, ["file_name"])
         .withColumn("fields", computed_once(raw_fields(F.col("line_text"))))
-        .where("array_size(fields) = width")
+        .where(field_count(F.col("line_text"), F.col("fields")) == F.col("width"))
         .select("file_name", F.posexplode("fields").alias("place", "raw"))
         .withColumn("value", field_value(F.col("raw")))
     )

@@ -1,15 +1,17 @@
 """Reports that cross segments with value, categories and cohorts."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlens.functions.amounts import exact_sum, two_decimals
+from patronlens.functions.amounts import exact_sum
 from patronlens.functions.categories import category_tags
 from patronlens.functions.dates import month_start
 from patronlens.functions.expressions import constant
 from patronlens.models.forecast import Horizon, Models, alive_probability, expected_order_value, purchases_if_alive
 from patronlens.operators.history import NO_SEGMENT
-from patronlens.operators.joins import join_lookup, join_small
+from patronlens.operators.joins import join_lookup
 from patronlens.operators.ranking import order_statistics, with_count_below
 from patronlens.operators.rfm import segmented
 from patronlens.operators.valuation import TIERS, customer_values
@@ -89,38 +91,24 @@ def value_concentration(metrics: DataFrame) -> DataFrame:
     them, and whatever ties at a cut-off bring in beyond the wanted head count is taken off again.
     """
     head_count = "(n * target + 99) div 100"
-    cuts = order_statistics(
-        metrics, ["monetary"], F.sequence(F.lit(1), F.lit(100)), F.expr(f"n - {head_count}")
-    ).selectExpr("target", head_count, "monetary")
-    found = cuts.collect()
+    percents = F.sequence(F.lit(1), F.lit(100))
+    found = order_statistics(metrics, ["monetary"], percents, F.expr(f"n - {head_count}"))
+    cuts = sorted(found.selectExpr("target", head_count, "monetary").collect())
+
     # Band 0 reaches from the highest cut-off upward, band 1 from the next one up to that, and so on.
-    negated = sorted({-row.monetary for row in found})
-    wanted = local_table(
-        metrics.sparkSession,
-        [(*row, negated.index(-row.monetary)) for row in found],
-        "top_pct int, n_customers bigint, min_monetary double, band int",
-    )
-    banded = with_count_below(metrics, "band", F.negative("monetary"), constant(negated, "array<double>"), len(negated))
-    down_to_here = Window.orderBy("band")
-    everything = down_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        banded.groupBy("band")
-        .agg(F.count("*").alias("customers"), exact_sum("monetary").alias("spend"))
-        .select(
-            "band",
-            F.sum("customers").over(down_to_here).alias("reached"),
-            F.sum("spend").over(down_to_here).alias("reached_spend"),
-            two_decimals(F.sum("spend").over(everything)).alias("all_spend"),
-        )
-    )
-    total = two_decimals(F.expr("reached_spend - (reached - n_customers) * min_monetary"))
-    return join_small(bands, wanted, ["band"]).select(
-        "top_pct",
-        "n_customers",
-        total.alias("total_monetary"),
-        "min_monetary",
-        (total / F.col("all_spend")).alias("spend_share"),
-    )
+    negated = sorted({-cut.monetary for cut in cuts})
+    banded = with_count_below(metrics, "band", -F.col("monetary"), constant(negated, "array<double>"), len(negated))
+    bands = sorted(banded.groupBy("band").agg(F.count("*"), exact_sum("monetary")).collect())
+    heads_so_far = list(accumulate(heads for _, heads, _ in bands))
+    spend_so_far = list(accumulate(spend for _, _, spend in bands))
+
+    rows = []
+    for pct, heads, lowest in cuts:
+        band = negated.index(-lowest)
+        total = round(spend_so_far[band] - (heads_so_far[band] - heads) * lowest, 2)
+        rows.append((pct, heads, total, lowest, total / round(spend_so_far[-1], 2)))
+    columns = "top_pct int, n_customers bigint, total_monetary double, min_monetary double, spend_share double"
+    return local_table(metrics.sparkSession, rows, columns)
 
 
 def cohort_segment_mix(customers: DataFrame, valued: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ _SAMPLE_HITS = 50
 _SALTS = 64
 
 
-def as_broadcast(table: DataFrame) -> DataFrame | None:
-    """The table marked for broadcast if its measured rows and bytes allow that, else None."""
+def small_copy(table: DataFrame) -> DataFrame | None:
+    """An in-memory copy of the table if its measured rows and bytes are fit for broadcast, else None."""
     spark = table.sparkSession
     limit = BROADCAST_ROWS.of(spark)
     head = table.limit(limit + 1).toArrow()
     if head.num_rows > limit or head.nbytes > _BROADCAST_BYTES:
         return None
-    return F.broadcast(spark.createDataFrame(head, table.schema))
+    return spark.createDataFrame(head, table.schema)
 
 
 def join_lookup(
@@ -40,15 +40,15 @@ def join_lookup(
         return rows.join(lookup, on, how)
     is_hot = F.xxhash64(*on).isin(hot_hashes)
     hot_rows, hot_lookup = rows.where(is_hot), lookup.where(is_hot)
-    few = as_broadcast(hot_lookup)
-    hot = _join_salted(hot_rows, hot_lookup, on, how) if few is None else hot_rows.join(few, on, how)
+    few = small_copy(hot_lookup)
+    hot = _join_salted(hot_rows, hot_lookup, on, how) if few is None else hot_rows.join(F.broadcast(few), on, how)
     return rows.where(~is_hot).join(lookup, on, how).unionByName(hot)
 
 
 def join_small(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table that is usually small: by broadcast if it is, and by :func:`join_lookup` if not."""
-    small = as_broadcast(lookup)
-    return join_lookup(rows, lookup, on, how) if small is None else rows.join(small, list(on), how)
+    small = small_copy(lookup)
+    return join_lookup(rows, lookup, on, how) if small is None else rows.join(F.broadcast(small), list(on), how)
 
 
 def _join_salted(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.functions.expressions import computed_once
-from patronlens.operators.joins import as_broadcast, join_lookup, join_small
+from patronlens.operators.joins import join_lookup, join_small, small_copy
 from patronlens.sources.scratch import materialize
 from patronlens.tuning import WINDOW_ROWS
 
@@ -28,8 +28,8 @@ _LINEAR_SEARCH_LENGTH = 12
 
 def top_k(rows: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows in the given order, numbered by ``place``. No task passes on more than ``k``."""
-    leaders = rows.orderBy(*order).limit(k)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    leaders = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return leaders.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_by(rows: DataFrame, measure: str, key: str, k: int) -> DataFrame:
@@ -139,19 +139,22 @@ class _CellTable:
 
     def __init__(self, cells: DataFrame, key: Sequence[str]):
         self._key = list(key)
-        few = as_broadcast(cells)
+        few = small_copy(cells)
         self._is_small = few is not None
         self._cells = few if self._is_small else materialize(cells)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Leave out the rows of other cells, if that can be done without a shuffle."""
-        return rows.join(self._cells, self._key, "semi") if self._is_small else rows
+        return rows.join(F.broadcast(self._cells), self._key, "semi") if self._is_small else rows
 
     def place(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Join rows with distinct keys to their cells, and add the count ``_before`` each in its group."""
         limit = WINDOW_ROWS.of(rows.sparkSession)
         within = self._key
-        rows = rows.join(self._cells, within) if self._is_small else join_lookup(rows, self._cells, within)
+        if self._is_small:
+            rows = rows.join(F.broadcast(self._cells), within)
+        else:
+            rows = join_lookup(rows, self._cells, within)
         if not self._cells.where(F.col("_keys") > limit).isEmpty():
             n_ranges = min(_MAX_RANGES, 1 + self._cells.agg(F.sum("_keys")).first()[0] // limit)
             rows, within = _split_by_range(rows, within, order, n_ranges), [*within, "_range"]

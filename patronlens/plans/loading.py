@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.operators.deliveries import accepted_rows, file_ledger, classify_lines, refused_lines
+from patronlens.operators.deliveries import ACCEPTED, accepted_rows, classify_lines, file_ledger, refused_lines
 from patronlens.operators.joins import join_small
 from patronlens.session import run_together
 from patronlens.sources.lines import read_delivery
@@ -31,9 +31,8 @@ def check_job(spark: SparkSession, delivery: Source, output: str) -> DataFrame:
 
 
 def load_lines(release: Release, lines: DataFrame) -> None:
-    """Classify the lines once, and append the three results under the number of this load."""
-    classified = classify_lines(lines)
-    classified = materialize(classified.withColumn("line_text", F.expr("if(status = 'accepted', null, line_text)")))
+    """Append the accepted rows, the refused lines and the ledger under the number of this load."""
+    classified = classify_once(lines)
     load_no = F.lit(release.version)
     run_together(
         lines.sparkSession,
@@ -43,8 +42,14 @@ def load_lines(release: Release, lines: DataFrame) -> None:
     )
 
 
+def classify_once(lines: DataFrame) -> DataFrame:
+    """The classified lines as a stored table, without the text of accepted lines, which nothing needs any more."""
+    text = F.when(F.col("status") != ACCEPTED, F.col("line_text"))
+    return materialize(classify_lines(lines).withColumn("line_text", text))
+
+
 def read_loaded(store: Store, name: str) -> DataFrame:
-    """One of the three tables, with only the latest load of each file. No earlier load is ever rewritten."""
+    """One of the three tables, with only the latest load of each file."""
     rows = store.read(name)
     if len(store.folders("ledger")) > 1:
         latest = store.read("ledger").groupBy("file_name").agg(F.max("load_no").alias("load_no"))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from patronlens.models.forecast import Horizon
 from patronlens.operators.audiences import STANDING_AUDIENCES, segment_with_membership
-from patronlens.operators.deliveries import accepted_rows, classify_lines, refused_lines
+from patronlens.operators.deliveries import accepted_rows, refused_lines
 from patronlens.operators.rfm import METRICS
 from patronlens.operators.valuation import fit_and_value, tier_summary, with_tiers
+from patronlens.plans.loading import classify_once
 from patronlens.plans.registry import save_version
 from patronlens.plans.segmentation import segmentation_exports
 from patronlens.plans.valuation import set_aside
@@ -60,7 +61,7 @@ def refresh_job(spark: SparkSession, delivery: str, output: str, *, months: int
 
 
 def _load(spark: SparkSession, delivery: str, release: Release) -> None:
-    classified = classify_lines(read_delivery(spark, delivery))
+    classified = classify_once(read_delivery(spark, delivery))
     run_together(
         spark,
         lambda: release.replace("snapshot", accepted_rows(classified)),

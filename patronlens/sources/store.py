@@ -15,7 +15,7 @@ One run at a time may write to a location.
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +29,12 @@ from patronlens.session import run_together
 from patronlens.sources import files
 from patronlens.sources.csv import read_csv, write_csv
 
+# A table's folders, oldest first, each with the number of appended batches in it.
+type Folders = dict[str, int]
+type Merge = Callable[[DataFrame], DataFrame]
+
+_COMPACTED_TOGETHER = 8
+
 
 class Store:
     """The published tables of one output location, and the notes (plain JSON values) saved with them."""
@@ -44,16 +50,10 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table's current rows."""
-        if name not in self.tables:
-            raise StoreError(f"{self.location} has no published table {name!r}")
-        return [f"{self.location}/{name}/{folder}" for folder in self.tables[name]["folders"]]
+        return self._locations(name, self._table(name)["folders"])
 
     def read(self, name: str) -> DataFrame:
-        folders = self.folders(name)
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        if self.tables[name]["format"] == "csv":
-            return read_csv(self.spark, folders, schema, line_end="\n").select(*schema.names)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._read(name, self._table(name))
 
     def note(self, name: str) -> Any:
         if name not in self.notes:
@@ -89,6 +89,20 @@ class Store:
     def _manifest(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:06d}.json"
 
+    def _table(self, name: str) -> dict[str, Any]:
+        if name not in self.tables:
+            raise StoreError(f"{self.location} has no published table {name!r}")
+        return self.tables[name]
+
+    def _locations(self, name: str, folders: Iterable[str]) -> list[str]:
+        return [f"{self.location}/{name}/{folder}" for folder in folders]
+
+    def _read(self, name: str, table: dict[str, Any]) -> DataFrame:
+        locations, schema = self._locations(name, table["folders"]), StructType.fromJson(table["schema"])
+        if table["format"] == "csv":
+            return read_csv(self.spark, locations, schema, line_end="\n").select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*locations)
+
 
 class Release:
     """The next version of a store, while it is being written."""
@@ -101,17 +115,23 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         """A table as it will stand once this release is published."""
-        preview = copy.copy(self.store)
-        preview.tables = self.tables
-        return preview.read(name)
+        return self.store._read(name, self.tables[name])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table in place of the earlier one, and return the written rows."""
-        return self._write_parquet(name, rows, kept=[])
+        return self._write_parquet(name, rows, kept={}, batches=0)
+
+    def append(self, name: str, rows: DataFrame, merge: Merge = lambda rows: rows) -> DataFrame:
+        """Add a batch of rows to a Parquet table, and return the written rows.
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a Parquet table, and return the written rows."""
-        return self._write_parquet(name, rows, kept=self._folders(name))
+        Whenever the newest folders hold equally many batches and are numerous enough, they are first rewritten as
+        one, through ``merge``. So both the number of folders and the rewrites of a row grow only logarithmically.
+        """
+        while newest := _due_for_compaction(self._folders(name)):
+            older = {folder: batches for folder, batches in self._folders(name).items() if folder not in newest}
+            compacted = merge(self.store._read(name, {**self.tables[name], "folders": newest}))
+            self._write_parquet(name, compacted, kept=older, batches=sum(newest.values()))
+        return self._write_parquet(name, rows, kept=self._folders(name), batches=1)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence[Any]) -> None:
         """Replace the rows of a Parquet table whose ``column`` (a date or an integer) is in ``values``."""
@@ -120,13 +140,17 @@ class Release:
         replaced = {f"part={value}" for value in values}
         written = sorted(replaced.intersection(files.list_names(self.store.spark, location)))
         kept = [old for old in self._folders(name) if old.partition("/")[2] not in replaced]
-        self._record(name, "parquet", rows, [*kept, *(f"{folder}/{part}" for part in written)])
+        self._record(name, "parquet", rows, dict.fromkeys([*kept, *(f"{folder}/{part}" for part in written)], 0))
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Write headed CSV in place of the earlier export."""
         folder, location = self._new_folder(name)
         write_csv(rows, location)
-        self._record(name, "csv", rows, [folder])
+        self._record(name, "csv", rows, {folder: 0})
+
+    def export_all(self, **exports: DataFrame) -> None:
+        """Write several exports at the same time."""
+        run_together(self.store.spark, *(partial(self.export, name, rows) for name, rows in exports.items()))
 
     def export_lists(self, name: str, rows: DataFrame, column: str, values: Sequence[int]) -> None:
         """Export one subfolder per value of ``column``. One of the ``values`` without rows gets a bare header."""
@@ -136,48 +160,44 @@ class Release:
         header = ",".join(other for other in rows.columns if other != column) + "\n"
         for empty in {f"{column}={value}" for value in values} - written:
             files.create_text(self.store.spark, f"{location}/{empty}/part-00000.csv", header)
-        self._record(name, "csv", rows, [folder])
-
-    def export_all(self, **exports: DataFrame) -> None:
-        """Write several exports at the same time."""
-        run_together(self.store.spark, *(partial(self.export, name, rows) for name, rows in exports.items()))
+        self._record(name, "csv", rows, {folder: 0})
 
-    def _write_parquet(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write_parquet(self, name: str, rows: DataFrame, kept: Folders, batches: int) -> DataFrame:
         folder, location = self._new_folder(name)
         rows.write.parquet(location)
-        self._record(name, "parquet", rows, [*kept, folder])
+        self._record(name, "parquet", rows, {**kept, folder: batches})
         return self.store.spark.read.schema(rows.schema).parquet(location)
 
-    def _folders(self, name: str) -> list[str]:
-        return self.tables.get(name, {}).get("folders", [])
+    def _folders(self, name: str) -> Folders:
+        return self.tables.get(name, {}).get("folders", {})
 
     def _new_folder(self, name: str) -> tuple[str, str]:
         folder = f"{self.version:06d}-{uuid.uuid4().hex[:8]}"
         return folder, f"{self.store.location}/{name}/{folder}"
 
-    def _record(self, name: str, file_format: str, rows: DataFrame, folders: list[str]) -> None:
+    def _record(self, name: str, file_format: str, rows: DataFrame, folders: Folders) -> None:
         self.tables[name] = {"format": file_format, "folders": folders, "schema": rows.schema.jsonValue()}
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table with one row per key, which a batch updates at a cost that grows only with the batch.
+    """A table with one row per key, which a batch updates without rewriting it.
 
     Each update appends the batch's own rows, one per key, and ``merge`` (an associative grouped aggregate)
-    combines rows of the same key on reading. After ``max_folders`` updates the table is merged for good.
+    combines the rows of a key on reading and on compaction.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
-    max_folders: int = 16
+    merge: Merge
 
     def read(self, store: Store) -> DataFrame:
         rows = store.read(self.name)
         return self.merge(rows) if len(store.folders(self.name)) > 1 else rows
 
     def update(self, release: Release, rows: DataFrame) -> None:
-        store = release.store
-        if self.name in store.tables and len(store.folders(self.name)) >= self.max_folders:
-            release.replace(self.name, self.merge(store.read(self.name).unionByName(rows)))
-        else:
-            release.append(self.name, rows)
+        release.append(self.name, rows, self.merge)
+
+
+def _due_for_compaction(folders: Folders) -> Folders:
+    newest = dict(list(folders.items())[-_COMPACTED_TOGETHER:])
+    return newest if len(newest) == _COMPACTED_TOGETHER and len(set(newest.values())) == 1 else {}

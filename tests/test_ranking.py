@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from patronlens.errors import DataQualityError
-from patronlens.operators.joins import as_broadcast, join_lookup, join_small
+from patronlens.operators.joins import join_lookup, join_small, small_copy
 from patronlens.operators.outliers import FenceRule, cap_outliers, outlier_fences
 from patronlens.operators.quantiles import exact_quantiles, with_quantile_bins
 from patronlens.operators.ranking import shared_ranks, with_leading_flag, with_ordinal_rank
@@ -108,5 +108,5 @@ def test_balanced_joins_equal_plain_ones(spark, as_if_huge, join, how):
 
 
 def test_only_measured_small_tables_are_broadcast(spark, as_if_huge):
-    assert as_broadcast(spark.range(7)) is not None
-    assert as_broadcast(spark.range(8)) is None
+    assert small_copy(spark.range(7)) is not None
+    assert small_copy(spark.range(8)) is None

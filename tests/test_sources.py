@@ -140,10 +140,11 @@ def test_partitions_are_replaced_one_by_one(spark, output):
     assert_same_rows(rows_of(store.read("t")), [(days[0], 1), (days[1], 2)])
 
 
-def test_a_merged_table_reads_the_same_before_and_after_compaction(spark, output):
-    table = MergedTable("sums", lambda rows: rows.groupBy("id").agg(F.sum("x").alias("x")), max_folders=2)
+def test_a_merged_table_reads_the_same_before_and_after_compaction(spark, output, monkeypatch):
+    monkeypatch.setattr("patronlens.sources.store._COMPACTED_TOGETHER", 2)
+    table = MergedTable("sums", lambda rows: rows.groupBy("id").agg(F.sum("x").alias("x")))
     store = Store(spark, output)
-    for step, folders in enumerate([1, 2, 1, 2], start=1):
+    for step, folders in enumerate([1, 2, 2, 3, 2, 3], start=1):
         with store.publish() as release:
             table.update(release, spark.range(step).selectExpr("id", "1L as x"))
         assert len(store.folders("sums")) == folders
