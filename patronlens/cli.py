@@ -6,6 +6,7 @@ A job's options are the parameters of its function, so the two cannot drift apar
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -93,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "'")
+        description = re.sub(r"(:\w+:)?`+", "'", inspect.getdoc(job))
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)

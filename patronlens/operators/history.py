@@ -46,6 +46,11 @@ def monthly_segments(snapshot: DataFrame, orders: DataFrame, months: Sequence[da
     return score_customers(metrics, by=["month_no"]).select(month, KEY, *METRICS, "segment")
 
 
+def in_months(monthly: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The rows of some months. Given as one array, they leave the compiled code the same for any choice of them."""
+    return monthly.where(F.array_contains(_month_array(months), F.col("month_start")))
+
+
 def segment_trend(monthly: DataFrame) -> DataFrame:
     """Size, mean recency and total spend of each segment in each month."""
     return (

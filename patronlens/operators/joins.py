@@ -34,8 +34,7 @@ def join_lookup(
     If ``rows`` is costly to compute, ``likely_hot`` names a cheaper table in which to look for those keys.
     """
     on = list(on)
-    sampled = rows if likely_hot is None else likely_hot
-    hot_hashes = [] if _spark_will_broadcast(lookup) else _hot_key_hashes(sampled, on)
+    hot_hashes = _hot_key_hashes(rows if likely_hot is None else likely_hot, on)
     if not hot_hashes:
         return rows.join(lookup, on, how)
     is_hot = F.xxhash64(*on).isin(hot_hashes)
@@ -58,11 +57,6 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _spark_will_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def _hot_key_hashes(rows: DataFrame, on: list[str]) -> list[int]:
     """Hashes of the keys that a sample shows to be frequent. Any other key has under 0.1% of a large table."""
     hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)

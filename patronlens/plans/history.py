@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.errors import StoreError
-from patronlens.operators.history import monthly_segments, order_months, segment_stays, segment_trend
+from patronlens.operators.history import in_months, monthly_segments, order_months, segment_stays, segment_trend
 from patronlens.sources.store import Store
 from patronlens.sources.tables import Source, local_table, read_orders, read_snapshot
 
@@ -40,8 +40,7 @@ def backfill_job(
         for months in batched(computed, months_per_release):
             finished.update(months)
             with store.publish() as release:
-                part = segments.where(F.col("month_start").between(months[0], months[-1]))
-                release.replace_partitions("monthly_segments", part, "month_start", months)
+                release.replace_partitions("monthly_segments", in_months(segments, months), "month_start", months)
                 release.notes["segmented_months"] = sorted(month.isoformat() for month in finished)
     return segment_trend(_read_monthly(store))
 

@@ -19,7 +19,7 @@ from patronlens.models.search import Fit, Objective
 from patronlens.operators import propensity
 from patronlens.operators.clustering import fit_clusters, with_clusters
 from patronlens.operators.features import FEATURES, feature_basis, lifetime_features, repeat_purchase_features
-from patronlens.operators.rfm import segment_snapshot, segmented
+from patronlens.operators.rfm import METRICS, segment_snapshot, segmented
 from patronlens.operators.valuation import FORECAST_WEEKS, with_purchase_forecasts
 from patronlens.plans.registry import MODEL_NAMES, load_fit, save_version
 from patronlens.schema import CHANNEL, KEY
@@ -122,6 +122,7 @@ def order_forecast_job(spark: SparkSession, orders: Source, output: str) -> Data
 def clustering_job(spark: SparkSession, snapshot: Source, output: str, *, clusters: int = 10) -> DataFrame:
     """Learn customer groups, save their scaling and means as the note ``clustering``, and assign every customer."""
     customers = segmented(segment_snapshot(read_snapshot(spark, snapshot)))
+    customers = materialize(customers.select(KEY, "segment", *METRICS))
     clustering = fit_clusters(customers, clusters)
     Store(spark, output).save_notes(clustering=clustering._asdict())
     return with_clusters(customers, clustering).select(KEY, "segment", "cluster_no", "distance")

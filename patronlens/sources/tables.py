@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,13 +39,14 @@ def read_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Open a customer snapshot, which unlike the other inputs may also be headed CSV files.
 
     The nine declared columns must be there, in any order; further columns pass through. The four numbers
-    come back as doubles, and the dates as they are stored.
+    come back as doubles, and the dates as they are stored. Text that is no number stops the job; files that
+    may hold such lines should go through the load, which quarantines them.
     """
     if isinstance(source, str) and holds_parquet(spark, source) is False:
         source = read_csv(spark, source)
     stored = read_table(spark, source, SNAPSHOT_COLUMNS)
     types = dict(stored.dtypes)
-    casts = {name: F.col(name).cast("double") for name in NUMBERS if types[name] != "double"}
+    casts = {name: _as_number(name) for name in NUMBERS if types[name] != "double"}
     return stored.withColumns(casts) if casts else stored
 
 
@@ -77,3 +78,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _as_number(name: str) -> Column:
+    complaint = F.concat(F.lit(f"{name} is not a number: "), F.col(name).cast("string"))
+    return F.when(F.isnotnull(name), F.coalesce(F.col(name).try_cast("double"), F.raise_error(complaint)))

@@ -53,17 +53,18 @@ def start_winback_alerts(
         WINBACK_ALERTS.update(release, lapsed.join(_earliest_orders(batch), KEY))
 
     paid = open_stream(spark, orders, ORDER_SCHEMA).where(F.isnotnull(KEY) & (nan_to_null("amount") > 0))
-    return publish_batches(paid.select(KEY, "order_id", "ordered_at", "amount"), output, write, every)
+    return publish_batches("winback", paid.select(KEY, "order_id", "ordered_at", "amount"), output, write, every)
 
 
 def start_lapse_alerts(
     spark: SparkSession, orders: Source, output: str, *, days: int = 90, every: str | None = None
 ) -> StreamingQuery:
-    """Keep track of every silence of more than ``days`` after an order; read it with :func:`read_lapse_alerts`.
+    """Keep track of every silence of more than ``days`` after an order.
 
     Time is cut into periods of ``days``. No such silence fits inside one, so a customer's first and last order
     per period are all there is to remember, however often it buys. A batch rewrites only the customers who
     ordered in it and those whose silence has just grown long enough, by the stream's latest order time.
+    Read the result with :func:`read_lapse_alerts`.
     """
     if Store(spark, output).notes.get("lapse_days", days) != days:
         raise StoreError(f"{output} was started with another number of days")
@@ -94,7 +95,7 @@ def start_lapse_alerts(
     times = open_stream(spark, orders, ORDER_SCHEMA).selectExpr(
         KEY, f"floor(unix_date(date(ordered_at)) / {days}) as period", "ordered_at as first_at", "ordered_at as last_at"
     )
-    return publish_batches(times, output, write, every)
+    return publish_batches("lapses", times, output, write, every)
 
 
 def read_lapse_alerts(store: Store) -> DataFrame:

@@ -16,7 +16,7 @@ from patronlens.plans.registry import ModelSource, load_basis, open_models
 from patronlens.schema import CHANGE_SCHEMA, DATES, KEY
 from patronlens.session import run_together
 from patronlens.sources.scratch import materialize
-from patronlens.sources.store import MergedTable, Release
+from patronlens.sources.store import MergedTable, Release, Store
 from patronlens.sources.tables import Source
 from patronlens.streaming.runner import first_deliveries, open_stream, publish_batches
 
@@ -32,7 +32,7 @@ def start_upserts(spark: SparkSession, changes: Source, output: str, *, every: s
     def write(release: Release, batch: DataFrame) -> None:
         LATEST_RECORDS.update(release, convert_date_columns(latest_records(batch), DATES))
 
-    return publish_batches(change_records(open_stream(spark, changes, CHANGE_SCHEMA)), output, write, every)
+    return publish_batches("upserts", change_records(open_stream(spark, changes, CHANGE_SCHEMA)), output, write, every)
 
 
 def start_scoring(
@@ -62,4 +62,4 @@ def start_scoring(
         )
 
     upserts = open_stream(spark, changes, CHANGE_SCHEMA).where(f"change_type = 'upsert' and {KEY} is not null")
-    return publish_batches(first_deliveries(upserts, "change_id"), output, write, every)
+    return publish_batches("scoring", first_deliveries(upserts, "change_id"), output, write, every)

@@ -19,10 +19,10 @@ def start_ingest(spark: SparkSession, landing: Source, output: str, *, every: st
     ``landing`` may also hold numbered lines as Parquet, provided that all lines of a file arrive together.
     """
     if isinstance(landing, DataFrame) or holds_parquet(spark, landing):
-        return publish_batches(open_stream(spark, landing, LINE_SCHEMA), output, load_lines, every)
+        return publish_batches("ingest", open_stream(spark, landing, LINE_SCHEMA), output, load_lines, every)
 
     def write(release: Release, batch: DataFrame) -> None:
         load_lines(release, number_lines(batch))
 
     text = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).text(landing)
-    return publish_batches(with_origin(text), output, write, every)
+    return publish_batches("ingest", with_origin(text), output, write, every)

@@ -51,7 +51,7 @@ def start_segments(spark: SparkSession, orders: Source, output: str, *, every: s
         release.replace("segments", score_customers(metrics).selectExpr(*columns))
 
     stream = open_stream(spark, orders, ORDER_SCHEMA).select("order_id", KEY, "ordered_at", "amount")
-    return publish_batches(first_deliveries(stream, "order_id"), output, write, every)
+    return publish_batches("segments", first_deliveries(stream, "order_id"), output, write, every)
 
 
 def start_channel_daily(
@@ -81,4 +81,4 @@ def start_channel_daily(
 
     stream = open_stream(spark, orders, ORDER_SCHEMA).where(F.isnotnull(CHANNEL))
     booked = stream.select("order_id", KEY, CHANNEL, "ordered_at", "received_at", "amount")
-    return publish_batches(first_deliveries(booked, "order_id"), output, write, every)
+    return publish_batches("channel_daily", first_deliveries(booked, "order_id"), output, write, every)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from patronlens.errors import StoreError
 from patronlens.schema import require_columns
-from patronlens.sources.files import holds_parquet, is_file
+from patronlens.sources.files import holds_parquet, is_file, list_names
 from patronlens.sources.scratch import scratch_scope
 from patronlens.sources.store import Release, Store
 from patronlens.sources.tables import Source
@@ -53,7 +54,7 @@ def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
 
 
 def publish_batches(
-    stream: DataFrame, output: str, write: Callable[[Release, DataFrame], None], every: str | None = None
+    job: str, stream: DataFrame, output: str, write: Callable[[Release, DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
     """Start the stream, and let ``write`` turn each micro-batch into one release of the store at ``output``.
 
@@ -62,6 +63,11 @@ def publish_batches(
     """
     spark = stream.sparkSession
     store = Store(spark, output)
+    checkpoint = f"{store.location}/_checkpoint"
+    if store.notes.get("stream", job) != job:
+        raise StoreError(f"{output} belongs to the stream {store.notes['stream']!r}")
+    if "batch_no" in store.notes and not list_names(spark, checkpoint):
+        raise StoreError(f"{checkpoint} is gone, so new batches could not be told from published ones")
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= store.notes.get("batch_no", -1):
@@ -70,9 +76,9 @@ def publish_batches(
             return
         with scratch_scope(spark), store.publish() as release:
             write(release, batch)
-            release.notes["batch_no"] = batch_no
+            release.notes.update(stream=job, batch_no=batch_no)
 
-    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{store.location}/_checkpoint")
+    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     with _state_on_disk(spark):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

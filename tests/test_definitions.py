@@ -1,13 +1,22 @@
 """Every analysis that SQL can state is held to its SQL definition."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from patronlens.queries.catalog import all_queries
 from tests import made_up
-from tests.support import HUGE_TABLE_SETTINGS, assert_matches_sql, defined_queries
+from tests.support import HUGE_TABLE_SETTINGS, assert_matches_sql, defined_queries, physical_plan
 
 DEFINED = defined_queries()
+# These have no single right answer; test_fitted_analyses and test_estimates check them by other means.
+FITTED_OR_ESTIMATED = """
+    approx_active_customers approx_model_fit approx_outlier_fences approx_rfm_scores audience_control_split
+    campaign_lift cltv_from_orders cltv_prediction_job cltv_tier_backtest cltv_tier_summary_job cltv_uncertainty
+    forecast_from_orders forecast_leaders full_refresh_job model_refit_after_changes models_by_channel
+    penalizer_search purchase_forecast_backtest purchase_model_fit repurchase_propensity rfm_clusters spend_model_fit
+""".split()
 CASES = ("shop tables", "odd rows", "odd rows as if huge", "empty tables")
 
 
@@ -22,9 +31,11 @@ def comparisons(request, spark, medium_data, odd_data, tmp_path_factory):
 
     def compare(case: str, name: str) -> None:
         (session, data_dir), (query, sql) = inputs[case], DEFINED[name]
-        assert_matches_sql(query(session, data_dir), data_dir, sql)
+        result = query(session, data_dir)
+        assert_matches_sql(result, data_dir, sql)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(test["case"], test["name"]): pool.submit(compare, **test) for test in selected}
     pool.shutdown(cancel_futures=True)
@@ -34,3 +45,7 @@ def comparisons(request, spark, medium_data, odd_data, tmp_path_factory):
 @pytest.mark.parametrize("case", CASES)
 def test_matches_its_definition(comparisons, case, name):
     comparisons[case, name].result()
+
+
+def test_no_analysis_goes_unchecked():
+    assert sorted(all_queries()) == sorted([*DEFINED, *FITTED_OR_ESTIMATED])

@@ -132,8 +132,9 @@ def test_a_plan_may_use_any_number_of_words(spark, shop, n_words):
     assert rows_of(campaign_audiences(shop, plan)) == [(1, "c01", "champions", 1200.0)]
 
 
-@pytest.mark.parametrize("folder", ["medium_data", "odd_data"])
-def test_clusters_are_settled_ordered_and_tighter_than_the_segments(spark, request, output, folder):
+@pytest.mark.parametrize(("folder", "grid_steps"), [("medium_data", 100), ("odd_data", 100), ("odd_data", 0)])
+def test_clusters_are_settled_ordered_and_beat_the_segments(spark, request, output, monkeypatch, folder, grid_steps):
+    monkeypatch.setattr("patronlens.operators.clustering._GRID_STEPS", grid_steps)
     data_dir = request.getfixturevalue(folder)
     found = clustering_job(spark, inputs.snapshot(spark, data_dir), output).toArrow().to_pandas().set_index("master_id")
     customers = run_sql(data_dir, f"from {CUSTOMERS} where segment is not null")

@@ -280,6 +280,17 @@ def test_the_command_line_runs_a_job_from_csv_to_csv(spark, shop_csv, output, ca
     assert "no column order_channel" in capsys.readouterr().err
 
 
+def test_the_command_line_runs_analyses_and_streams_and_lists_old_folders(spark, odd_data, output, capsys):
+    analyse = ["analyse", "--data-dir", odd_data, "--output", output, "--name"]
+    assert [cli.main([*analyse, name]) for name in ("channel_summary", "channel_summary", "unknown")] == [0, 0, 1]
+    feed = inputs.location(odd_data, "snapshot_changes")
+    assert cli.main(["stream-upserts", "--changes", feed, "--output", output]) == 0
+    capsys.readouterr()
+    cli.main(["show", "--output", output, "--superseded"])
+    listed = [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == ["(superseded)", "channel_summary", "latest_records"]
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit):

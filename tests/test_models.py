@@ -13,7 +13,7 @@ from patronlens.models.fitting import PURCHASE_OBJECTIVE, STANDARD_OBJECTIVES, f
 from patronlens.models.forecast import Horizon, Models
 from patronlens.models.histories import Histories, log_gamma
 from patronlens.models.purchase import PurchaseModel
-from patronlens.models.search import Objective
+from patronlens.models.search import Objective, Search, likelihood_sums
 from patronlens.models.spend import SpendModel
 from patronlens.operators.valuation import with_purchase_forecasts, with_tiers, with_values
 from tests import by_hand
@@ -198,6 +198,18 @@ def test_a_fit_stops_without_rows_or_without_convergence(spark):
         fit_models(features, [PURCHASE_OBJECTIVE], max_passes=2, resume_from=[(0, 0, 52.0, [50.0] * 4)])
 
 
+def test_the_search_finds_the_optimum_from_far_away():
+    cases = [row for row in simulate(800, PURCHASE, seed=6) if row[0]]
+    rows, optima = as_histories(cases), []
+    for start in ([1e-3] * 4, [1.0] * 4, [300.0] * 4, [50.0, 0.5, 1e-4, 20.0]):
+        search = Search(PURCHASE_OBJECTIVE, 100.0, start)
+        while not search.finished:
+            search.advance(likelihood_sums(search.model, rows))
+        assert search.best.converged
+        optima.append(search.best.model)
+    assert np.array(optima) == pytest.approx(np.array([optima[0]] * 4), rel=3e-4)
+
+
 def test_resampled_fits_spread_like_those_of_a_plain_bootstrap(spark):
     table = feature_table([row for row in simulate(2500, PurchaseModel(2.0, 12.0, 0.8, 3.0), seed=5) if row[0]])
     rows, draw = np.array(by_hand.histories(table)), np.random.default_rng(0)

@@ -16,7 +16,7 @@ from patronlens.operators.quantiles import exact_quantiles, with_quantile_bins
 from patronlens.operators.ranking import shared_ranks, with_leading_flag, with_ordinal_rank
 from patronlens.sources.tables import local_table
 from tests.made_up import NAN
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def numbered(spark, values):
@@ -103,7 +103,7 @@ def test_balanced_joins_equal_plain_ones(spark, as_if_huge, join, how):
     rows = local_table(spark, [(key, 1) for key in keys], "key string, x int")
     lookup = local_table(spark, [("hot", 0), (None, 0), *((f"k{no}", no) for no in range(15, 45))], "key string, y int")
     joined = join(rows, lookup, ["key"], how)
-    assert "Union" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in physical_plan(joined)
     assert_same_rows(rows_of(joined), rows_of(rows.join(lookup, "key", how)))
 
 

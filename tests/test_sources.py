@@ -41,6 +41,12 @@ def test_a_csv_snapshot_without_a_column_is_refused_by_name(spark, tmp_path):
         read_snapshot(spark, write_file(tmp_path / "a.csv", [SNAPSHOT_COLUMNS[:-1]]))
 
 
+def test_a_bad_number_in_a_csv_snapshot_stops_the_job(spark, tmp_path):
+    location = write_file(tmp_path / "a.csv", [SNAPSHOT_COLUMNS, ("k", "web", "", "", "many", "", "1", "nan", "")])
+    with settings(spark, {"spark.sql.ansi.enabled": False}), pytest.raises(Exception, match="online is not a number"):
+        read_snapshot(spark, location).collect()
+
+
 def test_csv_files_of_different_layouts_are_not_mixed_up(spark, tmp_path):
     write_file(tmp_path / "a.csv", [("x", "y"), (1, 2)])
     write_file(tmp_path / "b.csv", [("y", "x"), (2, 1)])
