@@ -23,14 +23,6 @@ def exact_sum(amount: Column | str) -> Column:
     return F.rint(F.coalesce(F.sum(nan_to_null(amount) * 100), F.lit(0.0))) / 100 + 0.0
 
 
-def round_half_even(amount: Column | str) -> Column:
-    """The nearest whole number, with halves going to the even one.
-
-    Floating-point noise is removed first, so that 52.50000000000001 still counts as a half.
-    """
-    return F.bround(F.round(amount, 7)).try_cast("long")
-
-
 def whole_count(count: Column) -> Column:
     """An order count truncated toward zero."""
     return count.try_cast("long")

@@ -91,9 +91,8 @@ def snapshot_from_orders(orders: DataFrame) -> DataFrame:
     interests = (
         identified.where(F.col("ordered_at") > latest - F.make_ym_interval(months=F.lit(_INTEREST_MONTHS)))
         .select(KEY, F.explode("categories").alias("tag"))
-        .distinct()
         .groupBy(KEY)
-        .agg(F.collect_list("tag").alias("tags"))
+        .agg(F.collect_set("tag").alias("tags"))
     )
     return (
         sum_totals(each_order, extras=[first_channel])

@@ -6,20 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.amounts import nan_to_null, round_half_even
+from patronlens.functions.amounts import nan_to_null
 from patronlens.operators.quantiles import exact_quantiles
 from patronlens.schema import NUMBERS
 from patronlens.sources.tables import local_table
 
 
-class FenceRule(NamedTuple):
-    """The fences lie beyond two quantiles by ``reach`` times the distance between them."""
-
-    low_quantile: float = 0.01
-    high_quantile: float = 0.99
-    reach: float = 1.5
-
-
 class Fence(NamedTuple):
     """A column's two quantiles and the whole-number limits made from them; all None without values."""
 
@@ -29,15 +21,27 @@ class Fence(NamedTuple):
     up_limit: int | None
 
 
+class FenceRule(NamedTuple):
+    """The fences lie beyond two quantiles by ``reach`` times the distance between them."""
+
+    low_quantile: float = 0.01
+    high_quantile: float = 0.99
+    reach: float = 1.5
+
+    def fence(self, low: float | None, high: float | None) -> Fence:
+        """Limits are rounded half to even, after removing the noise that would make 52.5 a hair more or less."""
+        if low is None:
+            return Fence(None, None, None, None)
+        margin = (high - low) * self.reach
+        return Fence(low, high, *(round(round(limit, 7)) for limit in (low - margin, high + margin)))
+
+
 def outlier_fences(
     rows: DataFrame, columns: Sequence[str] = NUMBERS, rule: FenceRule = FenceRule()
 ) -> dict[str, Fence]:
     """Each column's fence, from its exact quantiles."""
     quantiles = exact_quantiles(rows, columns, [rule.low_quantile, rule.high_quantile])
-    table = local_table(
-        rows.sparkSession, [(name, *quantiles[name]) for name in columns], "name string, p01 double, p99 double"
-    )
-    return {name: Fence(*values) for name, *values in _with_limits(table, rule).collect()}
+    return {name: rule.fence(low, high) for name, (low, high) in quantiles.items()}
 
 
 def fence_report(rows: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:
@@ -63,15 +67,15 @@ def approx_outlier_fences(
     """Fences in one pass, from mergeable sketches whose quantiles are off by at most ``rank_error`` in rank."""
     probabilities = [rule.low_quantile, rule.high_quantile]
     sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(nan_to_null(name)).alias("n_values"),
-            F.percentile_approx(nan_to_null(name), probabilities, round(1 / rank_error)).alias("found"),
-        )
-        for name in columns
+        F.struct(F.count(value), F.percentile_approx(value, probabilities, round(1 / rank_error)))
+        for value in map(nan_to_null, columns)
+    ]
+    fences = [
+        (name, n_values, *rule.fence(*(quantiles or (None, None))))
+        for name, (n_values, quantiles) in zip(columns, rows.agg(*sketches).first())
     ]
-    estimates = rows.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
-    return _with_limits(estimates.selectExpr("column_name", "n_values", "found[0] p01", "found[1] p99"), rule)
+    layout = "column_name string, n_values bigint, p01 double, p99 double, low_limit bigint, up_limit bigint"
+    return local_table(rows.sparkSession, fences, layout)
 
 
 def cap_outliers(rows: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:
@@ -87,11 +91,3 @@ def cap_outliers(rows: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:
         capped[name] = F.when(below, fence.low_limit).when(above, fence.up_limit).otherwise(value)
         moved += F.when(below | above, 1).otherwise(0)
     return rows.withColumns({**capped, "n_capped": moved})
-
-
-def _with_limits(quantiles: DataFrame, rule: FenceRule) -> DataFrame:
-    low, high = F.col("p01"), F.col("p99")
-    margin = (high - low) * rule.reach
-    return quantiles.withColumns(
-        {"low_limit": round_half_even(low - margin), "up_limit": round_half_even(high + margin)}
-    )

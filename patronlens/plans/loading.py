@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.operators.deliveries import ACCEPTED, accepted_rows, classify_lines, file_ledger, refused_lines
-from patronlens.operators.joins import join_small
 from patronlens.session import run_together
 from patronlens.sources.lines import read_delivery
+from patronlens.sources.loaded import read_loaded
 from patronlens.sources.scratch import materialize
 from patronlens.sources.store import Release, Store
 from patronlens.sources.tables import Source
@@ -46,12 +46,3 @@ def classify_once(lines: DataFrame) -> DataFrame:
     """The classified lines as a stored table, without the text of accepted lines, which nothing needs any more."""
     text = F.when(F.col("status") != ACCEPTED, F.col("line_text"))
     return materialize(classify_lines(lines).withColumn("line_text", text))
-
-
-def read_loaded(store: Store, name: str) -> DataFrame:
-    """One of the three tables, with only the latest load of each file."""
-    rows = store.read(name)
-    if len(store.folders("ledger")) > 1:
-        latest = store.read("ledger").groupBy("file_name").agg(F.max("load_no").alias("load_no"))
-        rows = join_small(rows, latest, ["file_name", "load_no"], "semi")
-    return rows.drop("load_no")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.operators.outliers import outlier_fences
-from patronlens.plans.loading import read_loaded
 from patronlens.queries import inputs
+from patronlens.sources.loaded import read_loaded
 from patronlens.sources.scratch import scratch_location
 from patronlens.sources.store import Store
 from patronlens.streaming import alerts, changes, ingest, orders

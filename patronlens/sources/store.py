@@ -14,6 +14,7 @@ One run at a time may write to a location.
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -34,6 +35,7 @@ type Folders = dict[str, int]
 type Merge = Callable[[DataFrame], DataFrame]
 
 _COMPACTED_TOGETHER = 8
+_FOLDER_NAME = re.compile(r"(?P<version>\d{6,})-[0-9a-f]{8}")
 
 
 class Store:
@@ -63,11 +65,13 @@ class Store:
     def superseded(self) -> list[str]:
         """Folders of earlier or stopped runs, which a retention rule may remove once nobody reads them."""
         unused = []
-        for name, table in self.tables.items():
-            current = {folder.partition("/")[0] for folder in table["folders"]}
+        for name in sorted(files.list_names(self.spark, self.location)):
+            if name.startswith("_"):
+                continue
+            current = {folder.partition("/")[0] for folder in self.tables.get(name, {}).get("folders", ())}
             for folder in sorted(set(files.list_names(self.spark, f"{self.location}/{name}")) - current):
-                written_for = folder.partition("-")[0]
-                if written_for.isdigit() and int(written_for) <= self.version:
+                written = _FOLDER_NAME.fullmatch(folder)
+                if written and int(written["version"]) <= self.version:
                     unused.append(f"{self.location}/{name}/{folder}")
         return unused
 

@@ -18,6 +18,8 @@ from patronlens.schema import (
 )
 from patronlens.sources.csv import read_csv
 from patronlens.sources.files import holds_parquet
+from patronlens.sources.loaded import read_loaded
+from patronlens.sources.store import Store
 
 # An input: the location of Parquet files, the name of a catalog table, or a DataFrame.
 type Source = str | DataFrame
@@ -36,14 +38,18 @@ CAMPAIGN_COLUMNS = (
 
 
 def read_snapshot(spark: SparkSession, source: Source) -> DataFrame:
-    """Open a customer snapshot, which unlike the other inputs may also be headed CSV files.
+    """Open a customer snapshot, which unlike the other inputs may also be headed CSV or another job's output.
 
     The nine declared columns must be there, in any order; further columns pass through. The four numbers
     come back as doubles, and the dates as they are stored. Text that is no number stops the job; files that
     may hold such lines should go through the load, which quarantines them.
     """
-    if isinstance(source, str) and holds_parquet(spark, source) is False:
-        source = read_csv(spark, source)
+    if isinstance(source, str):
+        store = Store(spark, source)
+        if store.version:
+            source = read_loaded(store, "snapshot") if "ledger" in store.tables else store.read("snapshot")
+        elif holds_parquet(spark, source) is False:
+            source = read_csv(spark, source)
     stored = read_table(spark, source, SNAPSHOT_COLUMNS)
     types = dict(stored.dtypes)
     casts = {name: _as_number(name) for name in NUMBERS if types[name] != "double"}

@@ -1,12 +1,14 @@
 """The analyses that fit lifetime models, against the same work done by hand on features that SQL built."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from patronlens.queries import deliveries, modelling
+from patronlens.queries import modelling
+from patronlens.queries.catalog import all_queries
 from patronlens.queries.deliveries_sql import LOAD_SNAPSHOT_CSV
 from patronlens.queries.inputs_sql import ORDERS, features
 from patronlens.queries.segmentation_sql import AUDIENCE_DISCOUNT, AUDIENCE_NEW_BRAND, RFM_METRICS, RFM_SEGMENTATION_JOB
@@ -42,6 +44,22 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The analyses that the selected tests are named after, started a few at a time."""
+    queries = all_queries()
+    selected = [item for item in request.session.items if "running" in item.fixturenames]
+    names = [item.originalname.removeprefix("test_") for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(queries[name], spark, data_dir) for name in dict.fromkeys(names)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running):
+    return running[request.node.originalname.removeprefix("test_")].result()
+
+
 @pytest.fixture(scope="module")
 def truth(data_dir) -> Truth:
     return Truth(data_dir)
@@ -56,24 +74,24 @@ def followed_up(data_dir, truth) -> tuple[pd.DataFrame, pd.DataFrame]:
     return truth.valued[truth.valued.customer_id.isin(single[0].to_pylist())], orders[orders.after > timedelta(0)]
 
 
-def test_purchase_model_fit(spark, data_dir, truth):
-    *model, n_rows, mean_ll, objective = modelling.purchase_model_fit(spark, data_dir).first()
+def test_purchase_model_fit(result, truth):
+    *model, n_rows, mean_ll, objective = result.first()
     assert model == pytest.approx(truth.purchase, rel=2e-4)
     assert n_rows == len(truth.features)
     assert mean_ll == pytest.approx(by_hand.purchase_ll(model, *truth.rows).mean(), abs=1e-10)
     assert objective == pytest.approx(by_hand.purchase_objective(truth.purchase, truth.rows), abs=1e-7)
 
 
-def test_spend_model_fit(spark, data_dir, truth):
-    *model, q_above_one, n_rows, mean_ll, objective = modelling.spend_model_fit(spark, data_dir).first()
+def test_spend_model_fit(result, truth):
+    *model, q_above_one, n_rows, mean_ll, objective = result.first()
     assert model == pytest.approx(truth.spend, rel=2e-4)
     assert (q_above_one, n_rows) == (truth.spend[1] > 1, len(truth.features))
     assert mean_ll == pytest.approx(by_hand.spend_ll(model, *truth.rows).mean(), abs=1e-10)
     assert objective == pytest.approx(by_hand.spend_objective(truth.spend, truth.rows), abs=1e-7)
 
 
-def test_approx_model_fit(spark, data_dir, truth):
-    found = modelling.approx_model_fit(spark, data_dir).first()
+def test_approx_model_fit(result, truth):
+    found = result.first()
     assert found.n_rows == len(truth.features)
     assert found.purchase_objective == pytest.approx(by_hand.purchase_objective(found[:4], truth.rows), abs=1e-10)
     assert found.spend_objective == pytest.approx(by_hand.spend_objective(found[4:7], truth.rows), abs=1e-10)
@@ -81,42 +99,42 @@ def test_approx_model_fit(spark, data_dir, truth):
     assert found.spend_objective < by_hand.spend_objective(truth.spend, truth.rows) + 2e-4
 
 
-def test_cltv_prediction_job(spark, data_dir, truth):
-    found = modelling.cltv_prediction_job(spark, data_dir).toArrow()
+def test_cltv_prediction_job(result, truth):
+    found = result.toArrow()
     assert found.column_names == list(truth.valued.columns)
     assert_same_rows(rows_of(found.drop("cltv_segment")), tuples(truth.valued.drop(columns="cltv_segment")), 2e-3)
     assert found["cltv_segment"].to_pylist() == list(tiers(found["cltv"]))
 
 
-def test_cltv_tier_summary_job(spark, data_dir, truth):
+def test_cltv_tier_summary_job(result, truth):
     by_tier = truth.valued.groupby("cltv_segment")
     expected = by_tier.mean(numeric_only=True)
     expected.insert(0, "customer_count", by_tier.customer_id.count())
     expected.insert(0, "place", [1, 2, 3, 4])
-    found = rows_of(modelling.cltv_tier_summary_job(spark, data_dir))
+    found = rows_of(result)
     assert [row[0] for row in found] == list("ABCD")
     assert_same_rows(found, tuples(expected.reset_index()), 2e-3)
 
 
-def test_forecast_leaders(spark, data_dir, truth):
+def test_forecast_leaders(result, truth):
     expected = []
     for measure in PREDICTIONS[:3]:
         leaders = truth.valued.sort_values([measure, "customer_id"], ascending=[False, True])[:10]
         expected += [(measure, place, *row) for place, row in enumerate(tuples(leaders[["customer_id", measure]]), 1)]
-    assert_same_rows(rows_of(modelling.forecast_leaders(spark, data_dir)), expected, 1e-3)
+    assert_same_rows(rows_of(result), expected, 1e-3)
 
 
-def test_models_by_channel(spark, data_dir):
+def test_models_by_channel(result, data_dir):
     table = run_sql(data_dir, f"from {features(carry='order_channel,')}").to_pandas()
     expected = []
     for channel, part in table.groupby("order_channel"):
         rows = by_hand.histories(part)
         parameters = [*by_hand.fit_purchases(rows), *by_hand.fit_spend(rows)] if len(part) >= 100 else [None] * 7
         expected.append((channel, len(part), *parameters))
-    assert_same_rows(rows_of(modelling.models_by_channel(spark, data_dir)), expected, 3e-4)
+    assert_same_rows(rows_of(result), expected, 3e-4)
 
 
-def test_model_refit_after_changes(spark, data_dir, truth, tmp_path):
+def test_model_refit_after_changes(result, data_dir, truth, tmp_path):
     later = Truth(derived_folder(data_dir, APPLY_SNAPSHOT_CHANGES, tmp_path))
     expected = [
         (name, "purchase" if no < 4 else "spend", old, new, len(truth.features), len(later.features))
@@ -124,10 +142,10 @@ def test_model_refit_after_changes(spark, data_dir, truth, tmp_path):
             zip("r alpha a b p q v".split(), [*truth.purchase, *truth.spend], [*later.purchase, *later.spend])
         )
     ]
-    assert_same_rows(rows_of(modelling.model_refit_after_changes(spark, data_dir)), expected, 3e-4)
+    assert_same_rows(rows_of(result), expected, 3e-4)
 
 
-def test_penalizer_search(spark, data_dir, truth):
+def test_penalizer_search(result, truth):
     held_out = truth.valued.customer_id.str[:1].isin(list("0123"))
     train, test = by_hand.histories(truth.valued[~held_out]), by_hand.histories(truth.valued[held_out])
     expected = []
@@ -140,10 +158,10 @@ def test_penalizer_search(spark, data_dir, truth):
         for exponent, model in models.items():
             train_ll, test_ll = ll(model, *train).mean(), ll(model, *test).mean()
             expected.append((name, exponent, len(train[0]), len(test[0]), train_ll, test_ll, test_ll == best))
-    assert_same_rows(rows_of(modelling.penalizer_search(spark, data_dir)), expected, 1e-4)
+    assert_same_rows(rows_of(result), expected, 1e-4)
 
 
-def test_purchase_forecast_backtest(spark, data_dir, followed_up):
+def test_purchase_forecast_backtest(result, followed_up):
     customers, orders = followed_up
     expected = []
     for weeks, forecast in ((12, "exp_sales_3_month"), (24, "exp_sales_6_month")):
@@ -153,10 +171,10 @@ def test_purchase_forecast_backtest(spark, data_dir, followed_up):
             error = part[forecast] - actual
             means = actual.mean(), part[forecast].mean(), error.abs().mean(), (error**2).mean() ** 0.5
             expected.append((weeks, int(band), len(part), *means))
-    assert_same_rows(rows_of(modelling.purchase_forecast_backtest(spark, data_dir)), expected, 1e-3)
+    assert_same_rows(rows_of(result), expected, 1e-3)
 
 
-def test_cltv_tier_backtest(spark, data_dir, followed_up):
+def test_cltv_tier_backtest(result, followed_up):
     customers, orders = followed_up
     month = np.ceil(orders.after / timedelta(weeks=4.345))
     worth = (orders.amount / 1.01**month)[month <= 6].groupby(orders.master_id).sum()
@@ -164,10 +182,10 @@ def test_cltv_tier_backtest(spark, data_dir, followed_up):
     for tier, part in customers.groupby("cltv_segment"):
         realised = part.customer_id.map(worth).fillna(0)
         expected.append((tier, len(part), part.cltv.mean(), realised.mean(), (part.cltv - realised).abs().mean()))
-    assert_same_rows(rows_of(modelling.cltv_tier_backtest(spark, data_dir)), expected, 5e-3)
+    assert_same_rows(rows_of(result), expected, 5e-3)
 
 
-def test_forecast_from_orders(spark, data_dir):
+def test_forecast_from_orders(result, data_dir):
     table = run_sql(data_dir, REPEAT_PURCHASE_FEATURES).to_pandas()
     rows = by_hand.histories(table)
     model = by_hand.fit_purchases(rows)
@@ -176,7 +194,7 @@ def test_forecast_from_orders(spark, data_dir):
         short=by_hand.expected_purchases(model, *rows[:3], 12),
         long=by_hand.expected_purchases(model, *rows[:3], 24),
     )
-    assert_same_rows(rows_of(modelling.forecast_from_orders(spark, data_dir)), tuples(expected), 2e-3)
+    assert_same_rows(rows_of(result), tuples(expected), 2e-3)
 
 
 def test_cltv_from_orders(spark, medium_data):
@@ -188,8 +206,8 @@ def test_cltv_from_orders(spark, medium_data):
     assert found["cltv_segment"].to_pylist() == list(tiers(found["cltv"]))
 
 
-def test_cltv_uncertainty(spark, data_dir, truth):
-    found = modelling.cltv_uncertainty(spark, data_dir).toArrow().to_pandas().set_index("name")
+def test_cltv_uncertainty(result, truth):
+    found = result.toArrow().to_pandas().set_index("name")
     assert list(found.index) == "r alpha a b p q v A B C D".split()
     totals = truth.valued.groupby("cltv_segment").cltv.sum()
     assert list(found.estimate) == pytest.approx([*truth.purchase, *truth.spend, *totals], rel=1e-3)
@@ -197,7 +215,7 @@ def test_cltv_uncertainty(spark, data_dir, truth):
     assert (found.n_resamples == 40).all()
 
 
-def test_full_refresh_job(spark, data_dir, tmp_path):
+def test_full_refresh_job(result, data_dir, tmp_path):
     as_text = "first_order_date::text as first_order_date, last_order_date::text as last_order_date"
     loaded = derived_folder(data_dir, f"select * replace ({as_text}) from ({LOAD_SNAPSHOT_CSV})", tmp_path)
     values = Truth(loaded).valued.groupby("customer_id").cltv
@@ -207,4 +225,4 @@ def test_full_refresh_job(spark, data_dir, tmp_path):
                master_id in ({AUDIENCE_NEW_BRAND}) as in_new_brand, master_id in ({AUDIENCE_DISCOUNT}) as in_discount
         from ({RFM_SEGMENTATION_JOB})"""
     expected = [(*row, counts.get(row[0], 0), sums.get(row[0])) for row in rows_of(run_sql(loaded, segments))]
-    assert_same_rows(rows_of(deliveries.full_refresh_job(spark, data_dir)), expected, 2e-3)
+    assert_same_rows(rows_of(result), expected, 2e-3)

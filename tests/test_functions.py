@@ -49,8 +49,6 @@ def test_days_are_whole_periods_rounded_down(check):
 
 
 def test_amounts(check):
-    halves = [(0.5, 0), (1.5, 2), (52.5, 52), (52.50000000000001, 52), (-31.5, -32), (2.51, 3), (None, None)]
-    check(amounts.round_half_even, ["double"], halves)
     check(amounts.whole_count, ["double"], [(2.9, 2), (-0.9, 0), (None, None)])
     check(amounts.average_order_value, ["double", "long"], [(9.0, 2, 4.5), (9.0, 0, None)])
     check(lambda left, right: amounts.two_decimals(left + right), ["double"] * 2, [(0.1, 0.2, 0.3), (1.0, None, None)])

@@ -26,6 +26,7 @@ from patronlens.plans import (
 from patronlens.plans.registry import load_basis, load_models
 from patronlens.queries import campaigns_sql, deliveries_sql, history_sql, inputs, snapshots_sql
 from patronlens.schema import SNAPSHOT_COLUMNS
+from patronlens.sources.loaded import read_loaded
 from patronlens.sources.store import Store
 from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows, csv_records, rows_of, run_sql, stopping_before_release
@@ -189,7 +190,18 @@ def test_loading_a_file_again_replaces_its_rows(spark, odd, odd_data, shop_csv,
     loaded = loading.load_job(spark, odd("export_lines"), output)
     assert loaded.where("file_name = 'shop.csv'").count() == len(made_up.SHOP)
     assert_matches_sql(loaded.where("file_name != 'shop.csv'"), odd_data, deliveries_sql.LOAD_SNAPSHOT_CSV)
-    assert_matches_sql(loading.read_loaded(Store(spark, output), "quarantine"), odd_data, deliveries_sql.CSV_REJECTS)
+    assert_matches_sql(read_loaded(Store(spark, output), "quarantine"), odd_data, deliveries_sql.CSV_REJECTS)
+
+
+def test_one_job_reads_the_snapshot_that_another_has_published(spark, shop_csv, tmp_path, output):
+    loaded, consolidated = str(tmp_path / "loaded"), str(tmp_path / "consolidated")
+    for _ in range(2):
+        loading.load_job(spark, str(shop_csv), loaded)
+    assert segmentation.segmentation_job(spark, loaded, output, export=False).count() == 12
+    snapshots.consolidation_job(spark, loaded, consolidated)
+    assert segmentation.segmentation_job(spark, consolidated, output).count() == 11
+    with pytest.raises(StoreError, match="no published table 'snapshot'"):
+        segmentation.segmentation_job(spark, output, output)
 
 
 def test_a_refresh_resumes_after_a_stop_and_starts_over_on_new_input(spark, shop_csv, output, caplog):

@@ -87,6 +87,11 @@ def test_leading_rows_of_each_group(spark, either_size):
     assert_same_rows(rows_of(flagged), expected)
 
 
+@pytest.mark.parametrize(("low", "high", "limits"), [(0, 21, (-32, 52)), (0, 1, (-2, 2)), (0.85, 1.11, (0, 2))])
+def test_limits_that_are_halves_on_paper_go_to_the_even_number(low, high, limits):
+    assert FenceRule().fence(low, high)[2:] == limits
+
+
 def test_fences_round_halves_to_even_and_capping_keeps_missing_values(spark):
     table = numbered(spark, [-50, 500, None, NAN, *[2] * 100, *[3] * 99])
     fences = outlier_fences(table, ["value"])
