@@ -6,7 +6,7 @@ A fit takes about twenty Newton steps, and a pass over all rows for each would d
 2. From there two or three exact passes finish the fit. Each task sums the likelihood and its derivatives over
    its own rows, Spark adds the sums up, and only some twenty numbers per fit are collected.
 
-Any number of fits (groups, penalizers, resamples) share the same passes without influencing each other.
+Any number of fits (both models, several channels or penalizers) share the same passes without influencing each other.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence

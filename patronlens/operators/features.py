@@ -33,7 +33,6 @@ from patronlens.schema import (
 from patronlens.session import run_together
 
 FEATURES = ("recency_cltv_weekly", "t_weekly", "frequency", "monetary_cltv_avg")
-FEATURE_COLUMNS = ("customer_id", *FEATURES)
 
 # The checks that make a row unusable for the models. A row is reported under the first one that it fails.
 _UNUSABLE = ("null_count", "unreadable_date", "null_spend", "null_date", "first_after_last")

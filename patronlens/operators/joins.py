@@ -30,8 +30,9 @@ def join_lookup(
 
     Rows of the most frequent keys never enter the shuffle: they meet their lookup rows by broadcast, or by a
     salted join should those be too many. Which keys are picked changes the speed, never the result.
-    ``how`` is inner, left, semi or anti.
-    If ``rows`` is costly to compute, ``likely_hot`` names a cheaper table in which to look for those keys.
+
+    ``how`` is inner, left, semi or anti. If ``rows`` is costly to compute, ``likely_hot`` names a cheaper table in
+    which to look for the frequent keys.
     """
     on = list(on)
     hot_hashes = _hot_key_hashes(rows if likely_hot is None else likely_hot, on)

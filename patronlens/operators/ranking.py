@@ -42,9 +42,7 @@ def with_count_below(rows: DataFrame, name: str, value: Column, boundaries: Colu
     return with_count_passed(rows, name, lambda index: value > F.get(boundaries, index), length)
 
 
-def with_count_passed(
-    rows: DataFrame, name: str, passes: Callable[[Column | int], Column], length: int
-) -> DataFrame:
+def with_count_passed(rows: DataFrame, name: str, passes: Callable[[Column | int], Column], length: int) -> DataFrame:
     """Add how many of ``length`` ascending boundaries a row ``passes``; by bisection if there are many."""
     if length <= _LINEAR_SEARCH_LENGTH:
         return rows.withColumn(name, sum((F.when(passes(i), 1).otherwise(0) for i in range(length)), F.lit(0)))
@@ -199,6 +197,7 @@ def _split_by_range(rows: DataFrame, cell: Sequence[str], order: Sequence[str],
 
 
 def _with_offsets(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The only window over a whole group. It sees the group's histogram, never its rows."""
     group = Window.partitionBy(*by).orderBy(*order)
     size = F.sum("_count").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return counts.withColumns({"_offset": _count_before(by, order), "n": size})

@@ -46,7 +46,10 @@ def backfill_job(
 
 
 def history_job(spark: SparkSession, snapshot: Source, orders: Source, output: str) -> DataFrame:
-    """Bring the monthly segments up to date, fold the new months into the history, and return all stays."""
+    """Bring the monthly segments up to date, fold the new months into the history, and return all stays.
+
+    The history only moves forward: redoing a month that it has passed does not change it.
+    """
     backfill_job(spark, snapshot, orders, output)
     store = Store(spark, output)
     apply_months(store, _read_monthly(store), _months(store, "segmented_months"))

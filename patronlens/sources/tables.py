@@ -17,7 +17,7 @@ from patronlens.schema import (
     require_columns,
 )
 from patronlens.sources.csv import read_csv
-from patronlens.sources.files import holds_parquet
+from patronlens.sources.files import holds_parquet, is_file
 from patronlens.sources.loaded import read_loaded
 from patronlens.sources.store import Store
 
@@ -45,8 +45,7 @@ def read_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     may hold such lines should go through the load, which quarantines them.
     """
     if isinstance(source, str):
-        store = Store(spark, source)
-        if store.version:
+        if not is_file(spark, source) and (store := Store(spark, source)).version:
             source = read_loaded(store, "snapshot") if "ledger" in store.tables else store.read("snapshot")
         elif holds_parquet(spark, source) is False:
             source = read_csv(spark, source)

@@ -9,8 +9,7 @@ from patronlens.sources.files import holds_parquet
 from patronlens.sources.lines import number_lines, with_origin
 from patronlens.sources.store import Release
 from patronlens.sources.tables import Source
-from patronlens.streaming.runner import open_stream, publish_batches
-from patronlens.tuning import BATCH_BYTES
+from patronlens.streaming.runner import file_reader, open_stream, publish_batches
 
 
 def start_ingest(spark: SparkSession, landing: Source, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -19,10 +18,11 @@ def start_ingest(spark: SparkSession, landing: Source, output: str, *, every: st
     ``landing`` may also hold numbered lines as Parquet, provided that all lines of a file arrive together.
     """
     if isinstance(landing, DataFrame) or holds_parquet(spark, landing):
-        return publish_batches("ingest", open_stream(spark, landing, LINE_SCHEMA), output, load_lines, every)
+        # A batch must not end between two Parquet files that arrived together, or it could cut a CSV file in two.
+        lines = open_stream(spark, landing, LINE_SCHEMA, in_steps=False)
+        return publish_batches("ingest", lines, output, load_lines, every)
 
     def write(release: Release, batch: DataFrame) -> None:
         load_lines(release, number_lines(batch))
 
-    text = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).text(landing)
-    return publish_batches("ingest", with_origin(text), output, write, every)
+    return publish_batches("ingest", with_origin(file_reader(spark).text(landing)), output, write, every)

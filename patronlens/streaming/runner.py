@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from patronlens.errors import StoreError
@@ -25,7 +25,13 @@ _STATE_ON_DISK = {
 }
 
 
-def open_stream(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
+def file_reader(spark: SparkSession, in_steps: bool = True) -> DataStreamReader:
+    """A reader that works off a backlog ``in_steps`` and, unlike Spark's default, skips no file for being old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)) if in_steps else reader
+
+
+def open_stream(spark: SparkSession, source: Source, schema: StructType, in_steps: bool = True) -> DataFrame:
     """Stream the Parquet files that arrive at a location, or take any streaming DataFrame with those columns."""
     if isinstance(source, DataFrame):
         return require_columns(source, schema.names)
@@ -36,7 +42,7 @@ def open_stream(spark: SparkSession, source: Source, schema: StructType) -> Data
         # Spark streams only folders and patterns, so a single file is named by a pattern that matches just it.
         folder, slash, name = source.rpartition("/")
         source = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(source)
+    return file_reader(spark, in_steps).schema(schema).parquet(source)
 
 
 def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
