@@ -1,8 +1,8 @@
 """What fitted models say about each row of a feature table, as columns.
 
 Closed forms are plain Spark expressions. The two things that Spark has no function for, the hypergeometric
-series and the gamma function, run as vectorised Arrow functions; as interpreted higher-order expressions
-they are some forty times slower.
+series and the gamma function, run as vectorised Arrow functions. As an interpreted higher-order expression the
+series is more than ten times slower.
 """
 
 from collections.abc import Mapping, Sequence
