@@ -1,7 +1,7 @@
 """Holding forecasts and segments against the orders that really followed the snapshot."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +18,20 @@ from patronlens.schema import KEY
 _TOP_FREQUENCY_BAND = 10
 
 
-def placed_within(start: datetime, length: timedelta) -> Column:
+def placed_within(start: str, length: timedelta) -> Column:
     """Whether an order was placed after ``start`` and at most ``length`` later."""
     placed = F.col("ordered_at")
-    return (placed > timestamp_literal(start)) & (placed <= timestamp_literal(start + length))
+    return (placed > timestamp_literal(start)) & (placed <= timestamp_literal(start) + F.lit(length))
 
 
 def orders_following(customers: DataFrame, orders: DataFrame, weeks: int) -> DataFrame:
     """The orders of the weeks after the ``analysis_date`` that all the customers carry."""
-    dated = customers.select("analysis_date").first()
+    dated = customers.select(F.col("analysis_date").cast("string")).first()
     today = dated and dated.analysis_date
     return orders.where(placed_within(today, timedelta(weeks=weeks)) if today else F.lit(False))
 
 
-def purchase_backtest(valued: DataFrame, snapshot: DataFrame, orders: DataFrame, today: datetime) -> DataFrame:
+def purchase_backtest(valued: DataFrame, snapshot: DataFrame, orders: DataFrame, today: str) -> DataFrame:
     """Forecast against actual orders for each forecast horizon, by the customers' past order count."""
     spans = {name: timedelta(weeks=weeks) for name, weeks in FORECAST_WEEKS.items()}
     later = distinct_orders(orders.where(placed_within(today, max(spans.values()))), KEY, "ordered_at")
@@ -55,7 +55,7 @@ def purchase_backtest(valued: DataFrame, snapshot: DataFrame, orders: DataFrame,
 
 
 def tier_backtest(
-    tiered: DataFrame, snapshot: DataFrame, orders: DataFrame, today: datetime, horizon: Horizon = Horizon()
+    tiered: DataFrame, snapshot: DataFrame, orders: DataFrame, today: str, horizon: Horizon = Horizon()
 ) -> DataFrame:
     """Forecast against realised value per tier, with real orders discounted just as the forecast ones are."""
     month = timedelta(weeks=horizon.weeks_per_month)

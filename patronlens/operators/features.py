@@ -1,7 +1,6 @@
 """The input of the lifetime models: orders, weeks active, weeks of age and mean order value."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +41,7 @@ class FeatureBasis(NamedTuple):
     """What a row's features depend on besides the row itself."""
 
     fences: dict[str, Fence]
-    analysis_date: datetime | None
+    analysis_date: str | None
 
 
 def feature_basis(snapshot: DataFrame, rule: FenceRule = FenceRule()) -> FeatureBasis:

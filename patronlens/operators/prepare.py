@@ -1,13 +1,12 @@
 """From the raw snapshot to the typed table that the analyses start from."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.amounts import nan_to_null, two_decimals
-from patronlens.functions.dates import parse_timestamp
+from patronlens.functions.dates import add_days, parse_timestamp
 from patronlens.schema import (
     LAST_ORDER,
     OFFLINE_ORDERS,
@@ -68,7 +67,11 @@ def select_renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return require_columns(rows, names).select(*(F.col(old).alias(new) for old, new in names.items()))
 
 
-def analysis_date(prepared: DataFrame, column: str = LAST_ORDER) -> datetime | None:
+def analysis_date(prepared: DataFrame, column: str = LAST_ORDER) -> str | None:
     """The moment from which recency and age are measured; None if the table has no date."""
-    latest = prepared.agg(F.max(column)).first()[0]
-    return latest and latest + timedelta(days=ANALYSIS_LAG_DAYS)
+    return prepared.agg(analysis_date_of(column)).first()[0]
+
+
+def analysis_date_of(column: str) -> Column:
+    """Aggregate: the analysis date, as text, since a Python datetime cannot hold the days after 9999-12-31."""
+    return add_days(F.max(column), ANALYSIS_LAG_DAYS).cast("string")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from patronlens.functions.amounts import exact_sum
-from patronlens.functions.dates import add_days, elapsed_days, timestamp_literal
+from patronlens.functions.dates import elapsed_days, timestamp_literal
 from patronlens.functions.expressions import computed_once, constant
 from patronlens.functions.segments import (
     RF_CODES,
@@ -17,7 +17,7 @@ from patronlens.functions.segments import (
     segment_label,
 )
 from patronlens.operators.joins import join_lookup, join_small
-from patronlens.operators.prepare import ANALYSIS_LAG_DAYS, prepare_customers
+from patronlens.operators.prepare import analysis_date_of, prepare_customers
 from patronlens.operators.quantiles import with_quantile_bins
 from patronlens.operators.ranking import shared_ranks, with_ordinal_rank
 from patronlens.schema import CATEGORIES, KEY, LAST_ORDER, TOTAL_ORDERS, TOTAL_SPEND
@@ -57,9 +57,9 @@ def rfm_metrics(
         *extras,
     )
     everyone = Observation()
-    totals = totals.observe(everyone, F.max("last_order_at").cast("string").alias("latest"))
+    totals = totals.observe(everyone, analysis_date_of("last_order_at").alias("today"))
     paying = materialize(totals.dropna(subset=grain).where("monetary > 0"))
-    today = add_days(timestamp_literal(everyone.get["latest"]), ANALYSIS_LAG_DAYS)
+    today = timestamp_literal(everyone.get["today"])
     return paying.withColumns({"analysis_date": today, "recency": elapsed_days(F.col("last_order_at"), today)})
 
 

@@ -1,7 +1,6 @@
 """Saved models: numbered versions, each with the fences and analysis date that its features were built on."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +24,7 @@ def save_version(release: Release, fits: Sequence[Fit], basis: FeatureBasis | No
     version = {MODEL_NAMES[type(fit.model)]: {**fit._asdict(), "model": fit.model._asdict()} for fit in fits}
     if basis:
         version["fences"] = {name: fence._asdict() for name, fence in basis.fences.items()}
-        version["analysis_date"] = basis.analysis_date.isoformat()
+        version["analysis_date"] = basis.analysis_date
     release.notes.setdefault("model_versions", []).append(version)
 
 
@@ -45,7 +44,7 @@ def open_models(spark: SparkSession, models: ModelSource) -> Models:
 
 def load_basis(store: Store, version: int | None = None) -> FeatureBasis:
     fences = {name: Fence(**fence) for name, fence in _part(store, "fences", version).items()}
-    return FeatureBasis(fences, datetime.fromisoformat(_part(store, "analysis_date", version)))
+    return FeatureBasis(fences, _part(store, "analysis_date", version))
 
 
 def _part(store: Store, name: str, version: int | None):

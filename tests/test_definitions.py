@@ -47,5 +47,13 @@ def test_matches_its_definition(comparisons, case, name):
     comparisons[case, name].result()
 
 
+@pytest.mark.parametrize("name", ["rfm_segmentation_job", "cltv_with_saved_models", "segment_backtest"])
+def test_placeholder_dates_at_both_ends_of_the_calendar(spark, tmp_path, name):
+    placeholder = ("c13", "web", "0001-01-01", "9999-12-31 23:59:59", 2.0, 1.0, 10.0, 5.0, "[]")
+    data_dir = made_up.write_folder(tmp_path, {"customer_snapshot": [*made_up.SHOP, placeholder]})
+    query, sql = DEFINED[name]
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
 def test_no_analysis_goes_unchecked():
     assert sorted(all_queries()) == sorted([*DEFINED, *FITTED_OR_ESTIMATED])

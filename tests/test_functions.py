@@ -102,7 +102,7 @@ def test_csv_lines(check):
 def test_preparation_passes_further_columns_through(shop):
     prepared = prepare_customers(shop.selectExpr("*", "'2020-01-01' as signup_date", "7 as store"))
     assert rows_of(prepared.select("signup_date", "store").distinct()) == [(datetime(2020, 1, 1), 7)]
-    assert analysis_date(prepared) == datetime(2021, 6, 2)
+    assert analysis_date(prepared) == "2021-06-02 00:00:00"
     assert analysis_date(prepared.limit(0)) is None
 
 

@@ -211,7 +211,7 @@ def test_a_refresh_resumes_after_a_stop_and_starts_over_on_new_input(spark, shop
     first = rows_of(refresh.refresh_job(spark, str(shop_csv), output))
     exports = {"rfm", "segment_summary", "new_brand", "discount", "cltv", "cltv_summary"}
     assert set(Store(spark, output).tables) == exports
-    assert load_basis(Store(spark, f"{output}/values")).analysis_date.date() == date(2021, 6, 2)
+    assert load_basis(Store(spark, f"{output}/values")).analysis_date == "2021-06-02 00:00:00"
 
     (shop_csv / "more.csv").write_text("not,a,header\nnor,a,record\n")
     with stopping_before_release(4):
