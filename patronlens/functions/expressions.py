@@ -1,4 +1,4 @@
-"""Two small aids for keeping plans cheap."""
+"""Small aids for writing column expressions."""
 
 import json
 from typing import Any
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+def quoted(name: str) -> str:
+    """A column name that came from the data, safe to use even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def constant(value: Any, data_type: DataType | str) -> Column:
     """Nested lists and dicts as one literal, instead of one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

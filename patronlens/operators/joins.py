@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from patronlens.functions.expressions import quoted
 from patronlens.tuning import BROADCAST_ROWS, HOT_KEY_ROWS
 
 _BROADCAST_BYTES = 64 * 1024**2
@@ -13,14 +16,25 @@ _SAMPLE_HITS = 50
 _SALTS = 64
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's rows and bytes, measured on the executors, are few enough to be broadcast."""
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
+    return n_rows <= BROADCAST_ROWS.of(table.sparkSession) and (n_bytes or 0) <= _BROADCAST_BYTES
+
+
 def small_copy(table: DataFrame) -> DataFrame | None:
-    """An in-memory copy of the table if its measured rows and bytes are fit for broadcast, else None."""
+    """An in-memory copy of the table if its rows and bytes are fit for broadcast, else None.
+
+    A row wider than its share of the byte limit stays on the executors until the whole table has been measured.
+    """
     spark = table.sparkSession
     limit = BROADCAST_ROWS.of(spark)
-    head = table.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > _BROADCAST_BYTES:
+    narrow_row = F.when(_row_bytes(table) <= _BROADCAST_BYTES // (limit + 1), F.struct("*"))
+    head = table.select(narrow_row).limit(limit + 1).toArrow().column(0)
+    if len(head) > limit or (head.null_count and not fits_broadcast(table)):
         return None
-    return spark.createDataFrame(head, table.schema)
+    rows = table.toArrow() if head.null_count else pa.table(head.flatten(), names=table.columns)
+    return spark.createDataFrame(rows, table.schema)
 
 
 def join_lookup(
@@ -51,6 +65,33 @@ def join_small(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return join_lookup(rows, lookup, on, how) if small is None else rows.join(F.broadcast(small), list(on), how)
 
 
+def join_stored(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`join_small` for a stored table, which is cheap to measure and is broadcast from its files."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_lookup(rows, lookup, on, how)
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    return F.expr(" + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema))
+
+
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """About the bytes that a value takes in one of Spark's rows: a slot of eight, and whatever that points to."""
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case ArrayType(elementType=NumericType()):
+            content = f"8L * array_size({value})"
+        case ArrayType():
+            content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_sql('item', kind.elementType)})"
+        case StructType():
+            content = " + ".join(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        case _:
+            return "8L"
+    return f"8L + coalesce({content}, 0)"
+
+
 def _join_salted(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """The salt is the input partition, which spreads even identical rows and is the same when a task is rerun."""
     salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
