@@ -25,8 +25,11 @@ from patronlens.llm.surrogates import plant_surrogates
 
 LABELS = ("none", *PATTERN_KINDS, "name")
 
-_MIN_LEXICON_TEXTS = 3
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("certain", pa.bool_())]))
+# How sure the tagger must be of one mention, from its surroundings alone, to report it and those like it.
+MIN_EVIDENCE = 0.5
+
+_MIN_LEXICON_TEXTS = 10
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "certain": pa.bool_()}))
 
 
 @dataclass(frozen=True)
@@ -34,13 +37,12 @@ class Tagger:
     lexicon: Lexicon
     weights: skip_chain.Weights
 
-    def tag(self, texts: pa.Array, min_probability: float = 0.7) -> list[list[tuple[str, int, int, bool]]]:
+    def tag(self, texts: pa.Array, min_evidence: float = MIN_EVIDENCE) -> list[list[tuple[str, int, int, bool]]]:
         """Each text's (kind, start, end, certain): all pattern matches, and the field's spans that touch none."""
         mentions, matches = Mentions(texts), list(map(pattern_spans, texts.to_pylist()))
         matched = mentions.labels_from(_numbered(matches))
         graph = mentions.graph(self.lexicon, matched)
-        beliefs = skip_chain.marginals(graph, self.weights)
-        labels = np.where((beliefs.max(axis=1) >= min_probability) & (matched == 0), beliefs.argmax(axis=1), 0)
+        labels = np.where(matched, 0, skip_chain.decode(graph, self.weights, min_evidence))
         found = [[(*span, True) for span in spans] for spans in matches]
         for text, label, start, end in mentions.spans(graph, labels):
             found[text].append((LABELS[label], start, end, False))
@@ -54,7 +56,7 @@ def fit_tagger(annotated: DataFrame, sample_size: int = 2000, max_chars: int = 5
     return train([(text, [(span.kind, span.start, span.end) for span in spans]) for text, spans in rows])
 
 
-def fit_tagger_unlabelled(docs: DataFrame, sample_size: int = 1000, max_chars: int = 1500, seed: int = 0) -> Tagger:
+def fit_tagger_unlabelled(docs: DataFrame, sample_size: int = 1000, max_chars: int = 1000, seed: int = 0) -> Tagger:
     """Train without annotations, on ``sample_size`` texts of up to ``max_chars`` with made-up mentions planted.
 
     A smaller corpus lends its texts several times, and an empty one leaves the mentions to themselves.
@@ -75,7 +77,7 @@ def train(examples: Sequence[tuple[str, list[tuple[str, int, int]]]]) -> Tagger:
     return Tagger(lexicon, skip_chain.fit(graph, labels, lexicon.n_features, len(LABELS)))
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger, min_probability: float = 0.7) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger, min_evidence: float = MIN_EVIDENCE) -> DataFrame:
     """Every row with a column ``personal_data``, which replaces one of that name: its spans by kind, then start.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive), and is ``certain`` if a pattern found
@@ -86,7 +88,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, min_probability: float =
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, certain: boolean>>")
     def tag_personal_data(texts: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"text": texts})], 2 * 2**20)
-        return pa.array([spans for chunk in chunks for spans in tagger.tag(chunk["text"], min_probability)], _SPANS)
+        return pa.array([spans for chunk in chunks for spans in tagger.tag(chunk["text"], min_evidence)], _SPANS)
 
     return docs.withColumn("personal_data", computed_once(tag_personal_data(text_or_empty())))
 

@@ -1,93 +1,170 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004): loopy belief propagation and training.
 
-Every node is a token that takes one label. Chain edges join neighbours, skip edges join distant mentions of the
-same thing, and each kind of edge has one table of pairwise weights. The two kinds together form loops.
+Every node is a token that takes one label, where 0 is the background. Chain edges join neighbours, skip edges
+join distant mentions of the same thing, and each kind of edge has one table of pairwise weights. The two kinds
+together form loops. Arrays over nodes or edges have one row per label.
+
+Loops can amplify a faint hunch into certainty, so that any word repeated often enough would become a name. Hence
+a gate comes first: messages are passed only in those connected parts of the graph in which some node is telling
+by its own features. The other parts, nearly all of a corpus, stay background.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_ROUNDS = 50
+from patronlens.llm.batches import run_starts
+
+_MAX_ROUNDS = 200
 _SETTLED = 1e-3
-_TRAINING_ROUNDS = 6
-# Adam's step size and its decay rates for the mean and the square of the gradient.
-_STEP, _MEAN_DECAY, _SQUARE_DECAY = 0.3, 0.9, 0.9
+_TRAINING_ROUNDS = 3
+_GATE_STEPS, _FIELD_STEPS = 100, 40
+_PENALTY = 0.2
+_MAX_LOG_ODDS = 30
+# Adam's step size, and its decay rate for both the mean and the square of the gradient.
+_STEP, _DECAY = 0.5, 0.8
 
 
 @dataclass(frozen=True)
 class Graph:
     """``features`` has a row of feature numbers for each template and a column for each node.
 
-    ``edges`` holds the heads and the tails for each kind of edge. Within a kind, no node is head or tail twice.
+    ``edges`` holds the heads and the tails for each kind of edge. The edges of a kind form paths, and are listed
+    path by path from one end to the other.
     """
 
     features: np.ndarray
     edges: tuple[tuple[np.ndarray, np.ndarray], ...]
 
+    def components(self) -> np.ndarray:
+        """For each node, the first node of its connected part."""
+        firsts, total = np.arange(self.features.shape[1]), None
+        while total != (total := firsts.sum()):
+            for heads, tails in self.edges:
+                paths = np.cumsum(heads != np.roll(tails, 1)) - 1
+                least = np.minimum.reduceat(np.minimum(firsts[heads], firsts[tails]), run_starts(paths))
+                firsts[heads] = firsts[tails] = least[paths]
+        return firsts
+
+    def part(self, nodes: np.ndarray) -> "Graph":
+        """The graph of the marked nodes, which no edge may leave."""
+        numbers = np.cumsum(nodes) - 1
+        edges = tuple((numbers[heads[nodes[heads]]], numbers[tails[nodes[heads]]]) for heads, tails in self.edges)
+        return Graph(self.features[:, nodes], edges)
+
 
 @dataclass(frozen=True)
 class Weights:
-    """Log-potentials: ``unary`` by feature and label, ``pairwise`` by kind of edge, head label and tail label."""
+    """``gate`` is by feature, ``unary`` by label and feature, ``pairwise`` by kind of edge and the two labels."""
 
+    gate: np.ndarray
     unary: np.ndarray
     pairwise: np.ndarray
 
 
-def marginals(graph: Graph, weights: Weights) -> np.ndarray:
+def decode(graph: Graph, weights: Weights, min_evidence: float) -> np.ndarray:
+    """The most probable label of each node, in the parts with a node that is telling with ``min_evidence``."""
+    components = graph.components()
+    active = np.isin(components, components[_evidence(graph, weights.gate) >= min_evidence])
+    labels = np.zeros(len(active), int)
+    labels[active] = marginals(graph.part(active), weights.unary, weights.pairwise).argmax(axis=0)
+    return labels
+
+
+def marginals(graph: Graph, unary: np.ndarray, pairwise: np.ndarray) -> np.ndarray:
     """The probability of each label at each node. It is exact where the graph has no loop."""
-    return _pass_messages(graph, weights, _MAX_ROUNDS)[0]
+    return _pass_messages(graph, _local_beliefs(graph, unary), np.exp(pairwise), _MAX_ROUNDS)[0]
+
+
+def fit(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int) -> Weights:
+    """Fit the gate to all connected parts, and the field to those that hold a label."""
+    components = graph.components()
+    in_labelled_part = np.isin(components, components[labels > 0])
+    gate = _fit_gate(graph, components, in_labelled_part, n_features)
+    return Weights(gate, *_fit_field(graph.part(in_labelled_part), labels[in_labelled_part], n_features, n_labels))
+
+
+def _fit_gate(graph: Graph, components: np.ndarray, in_labelled_part: np.ndarray, n_features: int) -> np.ndarray:
+    """Logistic regression under a noisy OR: a part holds a label if at least one of its nodes is telling."""
+
+    def gradient(gate: np.ndarray) -> np.ndarray:
+        evidence = _evidence(graph, gate)
+        any_tells = -np.expm1(np.bincount(components, np.log1p(-evidence))[components])
+        errors = evidence * (in_labelled_part / any_tells - 1)
+        return np.bincount(graph.features.ravel(), np.tile(errors, len(graph.features)), n_features)
 
+    return _maximise(gradient, n_features, _GATE_STEPS)
 
-def fit(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int, n_steps: int = 80, l2: float = 0.02) -> Weights:
-    """Maximise the penalised conditional likelihood, with beliefs in place of the exact marginals."""
-    truth = np.eye(n_labels)[labels]
-    seen_pairs = np.stack([truth[heads].T @ truth[tails] for heads, tails in graph.edges])
-    n_unary = n_features * n_labels
-    flat, mean, square = np.zeros((3, n_unary + seen_pairs.size))
-    weights = Weights(flat[:n_unary].reshape(-1, n_labels), flat[n_unary:].reshape(seen_pairs.shape))
+
+def _fit_field(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int) -> tuple[np.ndarray, np.ndarray]:
+    """Maximise the conditional likelihood, with beliefs in place of the exact marginals."""
+    truth = np.eye(n_labels)[:, labels]
+    seen_pairs = np.stack([truth[:, heads] @ truth[:, tails].T for heads, tails in graph.edges])
+
+    def unpack(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return flat[seen_pairs.size :].reshape(n_labels, -1), flat[: seen_pairs.size].reshape(seen_pairs.shape)
+
+    def gradient(flat: np.ndarray) -> np.ndarray:
+        unary, pairwise = unpack(flat)
+        beliefs, at_edges = _pass_messages(graph, _local_beliefs(graph, unary), np.exp(pairwise), _TRAINING_ROUNDS)
+        errors = np.tile(truth - beliefs, len(graph.features))
+        by_feature = [np.bincount(graph.features.ravel(), error, n_features) for error in errors]
+        expected_pairs = [_pair_counts(*ends, table) for ends, table in zip(at_edges, np.exp(pairwise))]
+        return np.concatenate([(seen_pairs - expected_pairs).ravel(), *by_feature])
+
+    return unpack(_maximise(gradient, seen_pairs.size + n_labels * n_features, _FIELD_STEPS))
+
+
+def _maximise(gradient: Callable[[np.ndarray], np.ndarray], n_weights: int, n_steps: int) -> np.ndarray:
+    """Adam with a falling step size, on a log-likelihood with a quadratic penalty."""
+    weights, mean, square = np.zeros((3, n_weights))
     for step in range(n_steps):
-        beliefs, at_edges = _pass_messages(graph, weights, _TRAINING_ROUNDS)
-        errors = np.tile(truth - beliefs, (len(graph.features), 1))
-        by_feature = np.stack([np.bincount(graph.features.ravel(), error, n_features) for error in errors.T], axis=1)
-        expected_pairs = [_pair_counts(*ends, table) for ends, table in zip(at_edges, np.exp(weights.pairwise))]
-        gradient = np.concatenate([by_feature.ravel(), (seen_pairs - expected_pairs).ravel()]) - l2 * flat
-        mean += (1 - _MEAN_DECAY) * (gradient - mean)
-        square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
-        flat += _STEP * (1 - step / n_steps) * mean / (np.sqrt(square) + 1e-8)
+        slope = gradient(weights) - _PENALTY * weights
+        mean += (1 - _DECAY) * (slope - mean)
+        square += (1 - _DECAY) * (slope**2 - square)
+        weights += _STEP * (1 - step / n_steps) * mean / (np.sqrt(square) + 1e-8)
     return weights
 
 
-def _pass_messages(graph: Graph, weights: Weights, max_rounds: int) -> tuple[np.ndarray, list]:
-    """Sum-product until the beliefs settle. Also returns what both ends of each edge believe without that edge."""
-    scores = sum(weights.unary[template] for template in graph.features)
-    local = beliefs = _normalised(np.exp(scores - scores.max(axis=1, keepdims=True)))
-    tables = np.exp(weights.pairwise)
-    messages = [(1.0, 1.0)] * len(tables)
+def _evidence(graph: Graph, gate: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-gate[graph.features].sum(axis=0).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
+
+
+def _local_beliefs(graph: Graph, unary: np.ndarray) -> np.ndarray:
+    scores = sum(unary.take(template, axis=1) for template in graph.features)
+    return _normalised(np.exp(scores - scores.max(axis=0)))
+
+
+def _pass_messages(graph: Graph, local: np.ndarray, tables: np.ndarray, max_rounds: int) -> tuple[np.ndarray, list]:
+    """Sum-product until the messages settle. Also returns what both ends of each edge believe without that edge."""
+    beliefs, messages = local, [(1.0, 1.0)] * len(tables)
     for _ in range(max_rounds):
         at_edges = [
-            (beliefs[heads] / to_heads, beliefs[tails] / to_tails)
+            (beliefs.take(heads, axis=1) / to_heads, beliefs.take(tails, axis=1) / to_tails)
             for (heads, tails), (to_heads, to_tails) in zip(graph.edges, messages)
         ]
-        earlier, messages = messages, [
-            (_normalised(at_tails @ table.T), _normalised(at_heads @ table))
+        earlier = messages
+        messages = [
+            (_normalised(table @ at_tails), _normalised(table.T @ at_heads))
             for (at_heads, at_tails), table in zip(at_edges, tables)
         ]
         beliefs = local.copy()
         for (heads, tails), (to_heads, to_tails) in zip(graph.edges, messages):
-            beliefs[heads] *= to_heads
-            beliefs[tails] *= to_tails
+            for label, row in enumerate(beliefs):
+                row[heads] *= to_heads[label]
+                row[tails] *= to_tails[label]
         changes = (np.abs(new - old).max(initial=0) for pair in zip(messages, earlier) for new, old in zip(*pair))
-        if max(changes) < _SETTLED:
+        if all(change < _SETTLED for change in changes):
             break
     return _normalised(beliefs), at_edges
 
 
 def _pair_counts(at_heads: np.ndarray, at_tails: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The expected number of edges with each pair of labels."""
-    totals = (at_heads @ table * at_tails).sum(axis=1, keepdims=True)
-    return table * ((at_heads / totals).T @ at_tails)
+    totals = (table.T @ at_heads * at_tails).sum(axis=0)
+    return table * (at_heads / totals @ at_tails.T)
 
 
-def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / (rows @ np.ones((rows.shape[1], 1)))
+def _normalised(columns: np.ndarray) -> np.ndarray:
+    return columns / columns.sum(axis=0)

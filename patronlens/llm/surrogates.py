@@ -7,6 +7,7 @@ first mention, and from the others that a label carries over. All names and numb
 
 import random
 import re
+from collections import Counter
 from string import Formatter
 
 from patronlens.llm.personal_patterns import pattern_spans
@@ -46,28 +47,32 @@ _SCENES = (
     (_after(_NAMINGS, "{first} {last}"), ["{first}", "{last}", "{first} {last}"]),
     (["{email}", "<{email}>", "write to {email}"], ["{first}", "{first} {last}", "{email}"]),
     (["{masked_email}", "{ip}", "from {ip}"], []),
+    (_after("{place}", "{ip}", "{phone}", "{email}") + _after("{ip}|{phone}|{email}", "{place}", "{serial}"), []),
     (["{phone}", "call {phone}"], ["{area_phone}", "{local_phone}"]),
     (_after(_PHONE_WORDS, "{area_phone}", "{local_phone}"), ["{local_phone}"]),
     (_after(_CARD_WORDS, "{card}"), ["{card}", "ending {card_end}", "ending in {card_end}"]),
     (_after(_PLACE_WORDS, "{place}", "{place} {thing}"), ["{place}", "{place}'s", "{place} {thing}"]),
+    (_after(_PLACE_WORDS, "{place}"), ["{place}"]),
     (["{place}", "{place} {thing}", "{shout}"], ["{place}", "{thing}"]),
+    (["{place} {thing}", "{place} {thing} {brand}"], ["{place}", "{thing}", "{brand}"]),
+    (["{brand}"], ["{place}", "{thing}", "{brand}", "{brand}'s"]),
     (_after(_NUMBER_WORDS, "{code}", "{year}", "{serial}"), ["{code}", "{year}"]),
     (["{code}", "{year}", "{date}", "version {version}", "{amount}", "{tag}"], ["{year}", "{amount}"]),
     (_after("Dear|Hi|Hello", "Sir", "Customer", "Team", "All", "World"), []),
 )
-_SCENES_PER_PASSAGE = 5
+_SCENES_PER_PASSAGE = 9
 _WORD_START = re.compile(r"(?<=\s)(?=[^\W\d])")
 
 
 def plant_surrogates(passage: str, chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     """The passage with some scenes written into it, and (kind, start, end) of all that is personal in the result."""
     gaps = [0, *(match.start() for match in _WORD_START.finditer(passage))]
-    sentence_starts = [gap for gap in gaps if passage[gap : gap + 1].isupper()] or gaps
     insertions = []
     for openers, repeats in chance.sample(_SCENES, _SCENES_PER_PASSAGE):
         cast = _cast(chance)
-        for phrase in [chance.choice(openers), *chance.choices(repeats, k=chance.randrange(4) if repeats else 0)]:
-            insertions.append((chance.choice(chance.choice([gaps, gaps, sentence_starts])), phrase, cast))
+        phrases = [chance.choice(openers), *chance.choices(repeats, k=chance.randrange(4) if repeats else 0)]
+        insertions += [(chance.choice(gaps), phrase, cast) for phrase in phrases]
+    crowding = Counter(gap for gap, _, _ in insertions)
 
     text, spans, copied = "", [], 0
     for gap, phrase, cast in sorted(insertions, key=lambda insertion: insertion[0]):
@@ -77,7 +82,9 @@ def plant_surrogates(passage: str, chance: random.Random) -> tuple[str, list[tup
             if slot in _SLOT_KINDS:
                 spans.append((_SLOT_KINDS[slot], len(text), len(text) + len(cast[slot])))
             text += cast.get(slot, "")
-        text += chance.choice([". ", ",\n", "\n"] if gap in sentence_starts else [" ", " ", ", "])
+        # Only a word in lower case may follow directly; any other would seem to be part of the mention.
+        runs_on = crowding[gap] == 1 and passage[gap : gap + 1].islower() and chance.random() < 0.7
+        text += " " if runs_on else chance.choice([", ", ". ", ",\n", "\n"])
     text += passage[copied:]
     return text, spans + pattern_spans(text)
 
@@ -106,6 +113,7 @@ def _cast(chance: random.Random) -> dict[str, str]:
         "local_phone": local_phone,
         "place": word(),
         "thing": word(),
+        "brand": word(),
         "shout": word().upper(),
         "code": digits("###-####", "#######", "###", "(###)", "#####", "###.####", "####-####"),
         "serial": digits("#" * 16, "#" * 10, "#### ####"),
