@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
@@ -29,12 +28,13 @@ def small_copy(table: DataFrame) -> DataFrame | None:
     """
     spark = table.sparkSession
     limit = BROADCAST_ROWS.of(spark)
-    narrow_row = F.when(_row_bytes(table) <= _BROADCAST_BYTES // (limit + 1), F.struct("*"))
-    head = table.select(narrow_row).limit(limit + 1).toArrow().column(0)
-    if len(head) > limit or (head.null_count and not fits_broadcast(table)):
+    is_wide = _row_bytes(table) > _BROADCAST_BYTES // (limit + 1)
+    narrow_values = [F.when(~is_wide, F.col(quoted(name))).alias(name) for name in table.columns]
+    head = table.select(is_wide.alias("_is_wide"), *narrow_values).limit(limit + 1).toArrow()
+    has_wide_rows = head[0].to_numpy().any()
+    if len(head) > limit or (has_wide_rows and not fits_broadcast(table)):
         return None
-    rows = table.toArrow() if head.null_count else pa.table(head.flatten(), names=table.columns)
-    return spark.createDataFrame(rows, table.schema)
+    return spark.createDataFrame(table.toArrow() if has_wide_rows else head.remove_column(0), table.schema)
 
 
 def join_lookup(
