@@ -1,5 +1,6 @@
 """Small files and folders on whatever file system Spark itself can reach."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -12,6 +13,19 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = locate(spark, location)
+    return filesystem.exists(path)
+
+
+def root_depth(spark: SparkSession, location: str) -> int:
+    """How many names lead to the folder that holds all of a location: a file, a folder or a pattern."""
+    filesystem, path = locate(spark, location)
+    names = [name for name in filesystem.makeQualified(path).toUri().getPath().split("/") if name]
+    wildcards = (depth for depth, name in enumerate(names) if re.search(r"[*?\[{]", name))
+    return next(wildcards, len(names) - filesystem.isFile(path))
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     filesystem, path = locate(spark, location)
     return filesystem.isFile(path)

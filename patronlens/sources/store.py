@@ -8,24 +8,26 @@ Here every write goes to a fresh folder, and a run takes effect by adding one sm
     <location>/_manifests/000002.json
 
 The highest manifest names the current folders, so a finished run replaces the earlier output at once, and a
-stopped run leaves it as it was. Nothing is ever deleted; :meth:`Store.superseded` lists what may go.
-One run at a time may write to a location.
+stopped run leaves it as it was. Nothing is ever deleted; :meth:`Store.superseded` lists what may go, and
+the manifests must stay. One run at a time may write to a location.
 """
 
 import copy
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from patronlens.errors import StoreError
+from patronlens.functions.expressions import quoted
 from patronlens.session import run_together
 from patronlens.sources import files
 from patronlens.sources.csv import read_csv, write_csv
@@ -44,8 +46,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        names = files.list_names(spark, f"{self.location}/_manifests")
-        self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        self.version = self._latest_version()
         manifest = json.loads(files.read_text(spark, self._manifest(self.version))) if self.version else {}
         self.tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
         self.notes: dict[str, Any] = manifest.get("notes", {})
@@ -57,6 +58,15 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self._read(name, self._table(name))
 
+    def read_parts(self, name: str, values: Iterable[Any]) -> DataFrame:
+        """The rows in some parts of a divided table. No file of any other part is listed or opened."""
+        wanted, table, found = {f"part={value}" for value in values}, self._table(name), []
+        for folder in table["folders"]:
+            root, _, part = folder.partition("/")
+            parts = [part] if part else files.list_names(self.spark, f"{self.location}/{name}/{root}")
+            found += [f"{root}/{part}" for part in parts if part in wanted]
+        return self._read(name, {**table, "folders": found})
+
     def note(self, name: str) -> Any:
         if name not in self.notes:
             raise StoreError(f"{self.location} has no saved {name}")
@@ -90,6 +100,17 @@ class Store:
         with self.publish() as release:
             release.notes.update(notes)
 
+    def _latest_version(self) -> int:
+        """Manifests are numbered without gaps, so doubling and bisection find the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _manifest(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:06d}.json"
 
@@ -104,8 +125,8 @@ class Store:
     def _read(self, name: str, table: dict[str, Any]) -> DataFrame:
         locations, schema = self._locations(name, table["folders"]), StructType.fromJson(table["schema"])
         if table["format"] == "csv":
-            return read_csv(self.spark, locations, schema, line_end="\n").select(*schema.names)
-        return self.spark.read.schema(schema).parquet(*locations)
+            return read_csv(self.spark, locations, schema, line_end="\n").select(*map(quoted, schema.names))
+        return self.spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
 
 
 class Release:
@@ -125,8 +146,10 @@ class Release:
         """Write a Parquet table in place of the earlier one, and return the written rows."""
         return self._write_parquet(name, rows, kept={}, batches=0)
 
-    def append(self, name: str, rows: DataFrame, merge: Merge = lambda rows: rows) -> DataFrame:
-        """Add a batch of rows to a Parquet table, and return the written rows.
+    def append(
+        self, name: str, rows: DataFrame, merge: Merge = lambda rows: rows, part: Column | None = None
+    ) -> DataFrame:
+        """Add a batch of rows to a Parquet table, divided by ``part`` if given, and return the written rows.
 
         Whenever the newest folders hold equally many batches and are numerous enough, they are first rewritten as
         one, through ``merge``. So both the number of folders and the rewrites of a row grow only logarithmically.
@@ -134,8 +157,8 @@ class Release:
         while newest := _due_for_compaction(self._folders(name)):
             older = {folder: batches for folder, batches in self._folders(name).items() if folder not in newest}
             compacted = merge(self.store._read(name, {**self.tables[name], "folders": newest}))
-            self._write_parquet(name, compacted, kept=older, batches=sum(newest.values()))
-        return self._write_parquet(name, rows, kept=self._folders(name), batches=1)
+            self._write_parquet(name, compacted, kept=older, batches=sum(newest.values()), part=part)
+        return self._write_parquet(name, rows, kept=self._folders(name), batches=1, part=part)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence[Any]) -> None:
         """Replace the rows of a Parquet table whose ``column`` (a date or an integer) is in ``values``."""
@@ -166,11 +189,16 @@ class Release:
             files.create_text(self.store.spark, f"{location}/{empty}/part-00000.csv", header)
         self._record(name, "csv", rows, {folder: 0})
 
-    def _write_parquet(self, name: str, rows: DataFrame, kept: Folders, batches: int) -> DataFrame:
+    def _write_parquet(
+        self, name: str, rows: DataFrame, kept: Folders, batches: int, part: Column | None = None
+    ) -> DataFrame:
         folder, location = self._new_folder(name)
-        rows.write.parquet(location)
+        if part is None:
+            rows.write.parquet(location)
+        else:
+            rows.withColumn("part", part).hint("rebalance", "part").write.parquet(location, partitionBy="part")
         self._record(name, "parquet", rows, {**kept, folder: batches})
-        return self.store.spark.read.schema(rows.schema).parquet(location)
+        return self.store._read(name, {**self.tables[name], "folders": [folder]})
 
     def _folders(self, name: str) -> Folders:
         return self.tables.get(name, {}).get("folders", {})
@@ -198,8 +226,8 @@ class MergedTable:
         rows = store.read(self.name)
         return self.merge(rows) if len(store.folders(self.name)) > 1 else rows
 
-    def update(self, release: Release, rows: DataFrame) -> None:
-        release.append(self.name, rows, self.merge)
+    def update(self, release: Release, rows: DataFrame, part: Column | None = None) -> DataFrame:
+        return release.append(self.name, rows, self.merge, part)
 
 
 def _due_for_compaction(folders: Folders) -> Folders:
