@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pyspark.sql.types import ArrayType
 
 from patronlens.errors import DataQualityError
 from patronlens.functions.amounts import nan_to_null
-from patronlens.functions.expressions import constant
+from patronlens.functions.expressions import constant, quoted
 from patronlens.operators.joins import join_small
-from patronlens.operators.ranking import order_statistics, sorts_after, with_count_passed
+from patronlens.operators.ranking import order_statistics, sorts_after, with_count_below, with_count_passed
 from patronlens.sources.tables import local_table
 
 _MAX_DENOMINATOR = 1_000_000
@@ -66,7 +67,6 @@ def with_quantile_bins(
     *,
     by: Sequence[str] = (),
     split_ties: tuple[str, str] | None = None,
-    population: DataFrame | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Add each value's bin, from 1, among the right-closed bins between its column's exact quantiles.
@@ -74,26 +74,25 @@ def with_quantile_bins(
     ``columns`` maps each new column to the one it bins. Among n values, one with s smaller ones has the bin
     max(1, ceil(bins * s / (n - 1))). This is not ``ntile``: equal values share a bin, and a bin may stay
     empty. Null and NaN have no bin. ``split_ties`` names one binned column and a unique key that splits its
-    equal values instead. The quantiles are those of each ``by`` group of ``population``, by default ``rows``.
-    ``strict`` stops if a column whose ties are not split has coinciding edges over the whole population.
+    equal values instead. The quantiles are those of each ``by`` group.
+    ``strict`` stops if a column whose ties are not split has coinciding edges over the whole table.
 
     By that rule a row lies beyond bin j exactly if it sorts after the row at position (n - 1)j div bins.
     So only those few rows are looked for, and the table itself is neither sorted nor shuffled.
     """
     if bins < 2:
         raise ValueError("there must be at least two bins")
-    population = rows if population is None else population
     sources = list(columns.values())
     tied, tie_key = split_ties or (None, None)
     untied = [column for column in sources if column != tied]
     if strict and untied:
-        require_distinct_edges(exact_quantiles(population, untied, [j / bins for j in range(bins + 1)]))
+        require_distinct_edges(exact_quantiles(rows, untied, [j / bins for j in range(bins + 1)]))
 
     if split_ties:
         tie = F.when(F.col("series") == sources.index(tied), F.col(tie_key))
-        values, order = _stacked(population, sources, [*by, tie_key]).withColumn("tie", tie), ["value", "tie"]
+        values, order = _stacked(rows, sources, [*by, tie_key]).withColumn("tie", tie), ["value", "tie"]
     else:
-        values, order = _stacked(population, sources, by), ["value"]
+        values, order = _stacked(rows, sources, by), ["value"]
     cuts = order_statistics(
         values,
         order,
@@ -118,6 +117,23 @@ def with_quantile_bins(
     return binned.select(*rows.columns, *numbers)
 
 
+def with_estimated_bins(rows: DataFrame, columns: Mapping[str, str], bins: int, rank_error: float) -> DataFrame:
+    """Like :func:`with_quantile_bins`, with boundaries that may be off by ``rank_error`` of the values in rank.
+
+    Every row feeds a mergeable sketch of bounded size, so nothing is shuffled or sorted.
+    """
+    values = [nan_to_null(F.col(column).cast("double")) for column in columns.values()]
+    sizes = [max(n, 1) for n in rows.agg(*map(F.count, values)).first()]
+    sketches = [
+        F.percentile_approx(value, [((n - 1) * j // bins + 0.5) / n for j in range(1, bins)], ceil(4 / rank_error))
+        for value, n in zip(values, sizes)
+    ]
+    for name, value, cuts in zip(columns, values, rows.agg(*sketches).first()):
+        rows = with_count_below(rows, name, value, constant(cuts or [], "array<double>"), bins - 1)
+        rows = rows.withColumn(name, F.when(value.isNotNull(), F.col(name) + 1))
+    return rows
+
+
 def require_distinct_edges(edges: Mapping[str, Sequence[float | None]]) -> None:
     """Stop if two neighbouring quantiles of a column coincide, which leaves a bin without width."""
     for column, values in edges.items():
@@ -132,7 +148,8 @@ def bin_label(number: Column | str, labels: Sequence[str]) -> Column:
 
 def _stacked(rows: DataFrame, columns: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
     """The non-missing values of several columns below one another, numbered by ``series``."""
-    numbered = rows.select(*kept, *(F.col(name).cast("double").alias(str(no)) for no, name in enumerate(columns)))
+    values = [F.col(quoted(name)).cast("double").alias(str(no)) for no, name in enumerate(columns)]
+    numbered = rows.select(*kept, *values)
     stacked = numbered.unpivot(list(kept), None, "series", "value").where("value is not null and not isnan(value)")
     return stacked.withColumn("series", F.col("series").cast("int"))
 

@@ -18,7 +18,7 @@ from patronlens.functions.segments import (
 )
 from patronlens.operators.joins import join_lookup, join_small
 from patronlens.operators.prepare import analysis_date_of, prepare_customers
-from patronlens.operators.quantiles import with_quantile_bins
+from patronlens.operators.quantiles import with_estimated_bins, with_quantile_bins
 from patronlens.operators.ranking import shared_ranks, with_ordinal_rank
 from patronlens.schema import CATEGORIES, KEY, LAST_ORDER, TOTAL_ORDERS, TOTAL_SPEND
 from patronlens.session import run_together
@@ -64,39 +64,24 @@ def rfm_metrics(
 
 
 def score_customers(
-    metrics: DataFrame,
-    *,
-    key: str = KEY,
-    by: Sequence[str] = (),
-    rules: SegmentRules = STANDARD_RULES,
-    population: DataFrame | None = None,
+    metrics: DataFrame, *, key: str = KEY, by: Sequence[str] = (), rules: SegmentRules = STANDARD_RULES
 ) -> DataFrame:
     """Score each metric from 1 to 5 by its quintile within the ``by`` group, and name the segment.
 
     Order counts tie so heavily that their quintiles would collapse, so those ties are split by key.
     """
-    binned = with_quantile_bins(
-        metrics,
-        dict(zip(SCORES, METRICS)),
-        SCORE_LEVELS,
-        by=by,
-        split_ties=("frequency", key),
-        population=population,
-    )
+    binned = with_quantile_bins(metrics, dict(zip(SCORES, METRICS)), SCORE_LEVELS, by=by, split_ties=("frequency", key))
     return segments_from_bins(binned, rules)
 
 
 def approx_score_customers(metrics: DataFrame, *, key: str = KEY, rank_error: float = 0.005) -> DataFrame:
-    """Score every customer against quintiles that are estimated to within ``rank_error`` in rank.
+    """Score every customer against recency and spend quintiles that are estimated to within ``rank_error`` in rank.
 
-    The estimate comes from customers drawn in one pass by the hash of their key, so reruns agree. There are enough
-    of them for the error to equal six standard deviations, however large the table is.
+    The estimates are sketches of all customers. No sketch can split ties by key, so the frequency cuts are exact.
     """
-    share = (6 * 0.5 / rank_error) ** 2 / max(1, metrics.count())
-    if share > 0.5:
-        return score_customers(metrics, key=key)
-    is_drawn = F.xxhash64(F.lit("quintiles"), key) / 2.0**64 + 0.5 < share
-    return score_customers(metrics, key=key, population=materialize(metrics.where(is_drawn).select(key, *METRICS)))
+    binned = with_quantile_bins(metrics, {"frequency_score": "frequency"}, SCORE_LEVELS, split_ties=("frequency", key))
+    estimated = {"recency_score": "recency", "monetary_score": "monetary"}
+    return segments_from_bins(with_estimated_bins(binned, estimated, SCORE_LEVELS, rank_error))
 
 
 def segments_from_bins(binned: DataFrame, rules: SegmentRules = STANDARD_RULES) -> DataFrame:
