@@ -1,38 +1,73 @@
-"""Refitting the models on resampled customers, at the cost of one pass over the rows."""
+"""Refitting the models on resampled customers, with all refits sharing the same few passes over the rows.
+
+This is the Poisson bootstrap. Instead of drawing n customers with replacement, a resample holds each customer a
+Poisson(1) number of times. That number is a hash of customer and resample, so no resample is ever stored, and a
+task that is run again sees the same one.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.expressions import constant
-from patronlens.models.fitting import STANDARD_OBJECTIVES, history_columns
+from patronlens.models.fitting import STANDARD_OBJECTIVES, add_up, history_columns
 from patronlens.models.forecast import Models
-from patronlens.models.grid import build_grid, fit_grid, merge_cells
+from patronlens.models.histories import Histories
+from patronlens.models.search import Search, likelihood_sums
+
+_MAX_PASSES = 25
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(18)])
+
 
-_BLOCKS = 128
+def customer_hash(seed: int) -> Column:
+    """What a row is resampled by: its customer, whose rows so stay together, or without a key its features."""
+    keyless = F.xxhash64(F.lit(seed), *history_columns())
+    return F.when(F.isnull("customer_id"), keyless).otherwise(F.xxhash64(F.lit(seed), "customer_id"))
 
 
-def resampled_models(features: DataFrame, resamples: int, seed: int = 0) -> list[Models]:
-    """Both models for each of ``resamples`` draws, with replacement, of as many customers as there are.
+def copies_in_resample(customer_hashes: np.ndarray, resample: int) -> np.ndarray:
+    """How often a resample holds each customer. The uniform draws are those of SplitMix64, with its constants."""
+    bits = customer_hashes.view(np.uint64) + (resample + 1) * 0x9E3779B97F4A7C15 % 2**64
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return np.searchsorted(_POISSON_CDF, bits / 2.0**64).astype(float)
 
-    Customers are dealt into random blocks by the hash of their key (rows without one by their features), and a
-    resample draws whole blocks, which has the same variance as drawing customers. Its grid is then a weighted sum
-    of the blocks' grids. Fits on a grid sit a fraction of a percent off the exact ones, all in the same direction,
-    so use these for their spread and not for their level.
+
+def resampled_models(features: DataFrame, fitted: Models, resamples: int, seed: int = 0) -> dict[int, Models]:
+    """Both models, fitted exactly, for each resample on which both converge.
+
+    Every search starts from the ``fitted`` models of all customers, a few Newton steps from its own optimum.
     """
-    customer = F.when(F.isnull("customer_id"), F.xxhash64(*history_columns())).otherwise(F.xxhash64("customer_id"))
-    block = F.pmod(F.xxhash64(customer, F.lit(seed)), _BLOCKS).cast("int")
-    blocks = build_grid(features.select(block.alias("group"), *history_columns()), STANDARD_OBJECTIVES)
-
-    copies = np.random.default_rng(seed).multinomial(_BLOCKS, [1 / _BLOCKS] * _BLOCKS, resamples)
-    copies_of_block = constant(copies.T.tolist(), "array<array<int>>")[F.col("group")]
-    drawn = (
-        blocks.repartition("family", "cell")
-        .select("*", F.posexplode(copies_of_block).alias("resample", "copies"))
-        .where("copies > 0")
-        .withColumns({"group": F.col("resample"), "weight": F.col("weight") * F.col("copies")})
-    )
-    fitted: dict[int, list] = {}
-    for resample, no, _, parameters in sorted(fit_grid(merge_cells(drawn), STANDARD_OBJECTIVES, resamples)):
-        fitted.setdefault(resample, []).append(STANDARD_OBJECTIVES[no].family(*parameters))
-    return [Models(*pair) for pair in fitted.values()]
+    rows = features.select(customer_hash(seed).alias("customer"), *history_columns())
+    longest_age = rows.agg(F.max("age")).first()[0]
+    pairs = [
+        [Search(objective, longest_age, start) for objective, start in zip(STANDARD_OBJECTIVES, fitted)]
+        for _ in range(resamples)
+    ]
+    running = [(resample, search) for resample, pair in enumerate(pairs) for search in pair]
+    for _ in range(_MAX_PASSES):
+        measured = add_up(rows, partial(_measure, [(resample, search.model) for resample, search in running]))
+        for trial, sums in measured.items():
+            running[trial][1].advance(sums)
+        running = [running[trial] for trial in measured if not running[trial][1].finished]
+        if not running:
+            break
+    return {
+        resample: Models(*(search.best.model for search in pair))
+        for resample, pair in enumerate(pairs)
+        if all(search.best and search.best.converged for search in pair)
+    }
+
+
+def _measure(trials: Sequence[tuple], chunk: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """The likelihood sums of each (resample, model) over the chunk's rows in that resample, if it has any."""
+    histories, customers, drawn_for = Histories(chunk), chunk["customer"].to_numpy(), None
+    for trial, (resample, model) in enumerate(trials):
+        if resample != drawn_for:
+            drawn, drawn_for = histories.weighted(copies_in_resample(customers, resample)), resample
+        if len(drawn.weight):
+            yield trial, likelihood_sums(model, drawn)

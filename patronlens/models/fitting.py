@@ -9,7 +9,7 @@ A fit takes about twenty Newton steps, and a pass over all rows for each would d
 Any number of fits (both models, several channels or penalizers) share the same passes without influencing each other.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -82,8 +82,8 @@ def fit_groups(
 
     ``on_progress`` receives, before each exact pass, what ``resume_from`` needs to go on from there.
     """
-    rows = features.select((F.lit(0) if group is None else group).cast("int").alias("group"), *history_columns())
-    starts = resume_from or fit_grid(build_grid(rows, objectives), objectives, n_groups)
+    rows = features.select((F.lit(0) if group is None else group).cast("long").alias("group"), *history_columns())
+    starts = resume_from or fit_grid(build_grid(rows, objectives), objectives, n_groups).collect()
     ages = {group_no: age for group_no, _, age, _ in starts}
     searches = {(group_no, no): Search(objectives[no], age, start) for group_no, no, age, start in starts}
     for _ in range(max_passes):
@@ -103,6 +103,40 @@ def history_columns() -> list[Column]:
     return [*columns, F.lit(1.0).alias("weight")]
 
 
+def add_up(rows: DataFrame, measure: Callable[[pa.Table], Iterable[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
+    """One pass: ``measure`` gives numbered vectors for a chunk of rows, and these are summed over all chunks."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for chunk in chunks(batches):
+            for number, vector in measure(chunk):
+                totals[number] = totals.get(number, 0) + vector
+        for number, sums in totals.items():
+            yield pa.record_batch({"number": [number] * len(sums), "term": range(len(sums)), "value": sums})
+
+    partial = rows.mapInArrow(sum_partition, "number long, term long, value double")
+    totals: dict[int, list[float]] = {}
+    for number, _, value in sorted(partial.groupBy("number", "term").sum("value").collect()):
+        totals.setdefault(number, []).append(value)
+    return {number: np.array(values) for number, values in totals.items()}
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A partition's rows, a bounded number at a time."""
+    for first in batches:
+        held = [first]
+        while sum(map(len, held)) < _CHUNK_ROWS and (following := next(batches, None)) is not None:
+            held.append(following)
+        yield pa.Table.from_batches(held)
+
+
+def split_by_group(chunk: pa.Table) -> Iterator[tuple[int | str, pa.Table]]:
+    ordered, start = chunk.sort_by("group"), 0
+    for run in ordered["group"].value_counts().to_pylist():
+        yield run["values"], ordered.slice(start, run["counts"])
+        start += run["counts"]
+
+
 def _require_rows(fits: list[Fit] | None) -> list[Fit]:
     if not fits:
         raise FitError("no row is eligible for the models")
@@ -118,29 +152,10 @@ def _exact_sums(
     for trial, key in enumerate(keys):
         by_group.setdefault(key[0], []).append((trial, trials[key]))
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for group_no, histories in _grouped_chunks(batches):
+    def measure(chunk: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        for group_no, members in split_by_group(chunk):
+            histories = Histories(members)
             for trial, model in by_group[group_no]:
-                totals[trial] = totals.get(trial, 0) + likelihood_sums(model, histories)
-        for trial, sums in totals.items():
-            yield pa.record_batch({"trial": [trial] * len(sums), "term": range(len(sums)), "value": sums})
-
-    partial = rows.where(F.col("group").isin(*by_group)).mapInArrow(
-        sum_partition, "trial long, term long, value double"
-    )
-    totals: dict[tuple[int, int], list[float]] = {}
-    for trial, _, value in sorted(partial.groupBy("trial", "term").sum("value").collect()):
-        totals.setdefault(keys[trial], []).append(value)
-    return {key: np.array(values) for key, values in totals.items()}
+                yield trial, likelihood_sums(model, histories)
 
-
-def _grouped_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Histories]]:
-    """A partition's rows by group, a bounded chunk at a time."""
-    for first in batches:
-        held = [first]
-        while sum(map(len, held)) < _CHUNK_ROWS and (following := next(batches, None)) is not None:
-            held.append(following)
-        chunk = pa.Table.from_batches(held).sort_by("group")
-        for group_no, start, size in zip(*np.unique(chunk["group"], return_index=True, return_counts=True)):
-            yield group_no, Histories(chunk.slice(start, size))
+    return {keys[trial]: sums for trial, sums in add_up(rows.where(F.col("group").isin(*by_group)), measure).items()}

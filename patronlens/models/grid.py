@@ -32,34 +32,29 @@ def build_grid(rows: DataFrame, objectives: Sequence[Objective]) -> DataFrame:
     }
     families = dict.fromkeys(objective.family for objective in objectives)
     stacked = ", ".join(f"'{family.__name__}', {cell_of[family]}" for family in families)
-    return merge_cells(
-        rows.selectExpr("*", "age as longest_age", f"stack({len(families)}, {stacked}) as (family, cell)")
-    )
-
-
-def merge_cells(cells: DataFrame) -> DataFrame:
-    """Combine the rows that share a group, family and cell."""
+    cells = rows.selectExpr("*", f"stack({len(families)}, {stacked}) as (family, cell)")
     means = [F.expr(f"sum({name} * weight) / sum(weight) as {name}") for name in Histories.COLUMNS[:-1]]
-    totals = [F.sum("weight").alias("weight"), F.max("longest_age").alias("longest_age")]
+    totals = [F.sum("weight").alias("weight"), F.max("age").alias("longest_age")]
     return cells.groupBy("group", "family", "cell").agg(*means, *totals)
 
 
-def fit_grid(cells: DataFrame, objectives: Sequence[Objective], n_groups: int) -> list[Start]:
-    """Fit each objective to each group's grid, in the task that holds that grid."""
+def fit_grid(cells: DataFrame, objectives: Sequence[Objective], n_groups: int) -> DataFrame:
+    """Fit each objective to each group's grid, in the task that holds that grid. Each row is a ``Start``."""
 
     def fit_cells(key: tuple[pa.Scalar, ...], grid: pa.Table) -> pa.Table:
-        group_no, family = (part.as_py() for part in key)
+        group, family = (part.as_py() for part in key)
         histories, age = Histories(grid.sort_by("cell")), max(grid["longest_age"].to_pylist()) or 1.0
         return pa.Table.from_pylist(
             [
-                {"group": group_no, "no": no, "age": age, "start": _best_fit(objective, histories, age)}
+                {"group": group, "no": no, "age": age, "start": _best_fit(objective, histories, age)}
                 for no, objective in enumerate(objectives)
                 if objective.family.__name__ == family
             ]
         )
 
     spread = cells.repartition(1 + n_groups // _GROUPS_PER_TASK, "group", "family").groupBy("group", "family")
-    return spread.applyInArrow(fit_cells, "group long, no long, age double, start array<double>").collect()
+    group_type = dict(cells.dtypes)["group"]
+    return spread.applyInArrow(fit_cells, f"group {group_type}, no long, age double, start array<double>")
 
 
 def _best_fit(objective: Objective, cells: Histories, longest_age: float) -> list[float]:

@@ -1,5 +1,7 @@
 """A task's share of the model input, as arrays."""
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,6 +19,15 @@ class Histories:
         self.counts, self.count_of_row = np.unique(self.orders, return_inverse=True)
         self.count_weight = np.bincount(self.count_of_row, self.weight)
 
+    def weighted(self, weight: np.ndarray) -> "Histories":
+        """The same histories under other weights, without those whose weight is 0."""
+        kept, other = np.flatnonzero(weight), copy.copy(self)
+        for name in (*self.COLUMNS[:-1], "count_of_row"):
+            setattr(other, name, getattr(self, name)[kept])
+        other.weight = weight[kept]
+        other.count_weight = np.bincount(other.count_of_row, other.weight, len(self.counts))
+        return other
+
 
 def log_gamma(z: np.ndarray | float) -> np.ndarray:
     """ln Gamma(z) and its first two derivatives for positive z, as three rows.

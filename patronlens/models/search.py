@@ -56,6 +56,22 @@ class Search:
     def model(self) -> PurchaseModel | SpendModel:
         return self._family(*np.exp(self._point + self._step).tolist())
 
+    def state(self) -> list[float]:
+        """All that the search has learned, as numbers that a table can hold between passes."""
+        best = [*self.best.model, *self.best[1:]] if self.best else []
+        return [float(number) for number in (self.finished, *self._point, *self._step, *best)]
+
+    @classmethod
+    def resumed(cls, objective: Objective, longest_age: float, state: Sequence[float]) -> "Search":
+        size = len(objective.family._fields)
+        [finished], point, step, model, figures = np.split(np.array(state), [1, 1 + size, 1 + 2 * size, 1 + 3 * size])
+        search = cls(objective, longest_age, np.exp(point))
+        search.finished, search._point, search._step = bool(finished), point, step
+        if len(model):
+            n_rows, mean_ll, value, converged = figures.tolist()
+            search.best = Fit(objective.family(*model.tolist()), round(n_rows), mean_ll, value, bool(converged))
+        return search
+
     def advance(self, sums: np.ndarray) -> None:
         theta, size, means = np.array(self.model), len(self._point), sums / sums[0]
         objective = float(self._penalty @ theta**2 - means[1])

@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 from patronlens.errors import FitError
 from patronlens.functions.expressions import constant
 from patronlens.models.bootstrap import resampled_models
-from patronlens.models.fitting import (
-    HISTORY_SOURCES,
-    PURCHASE_OBJECTIVE,
-    fit_groups,
-    fit_models,
-    history_columns,
-    require_converged,
-)
+from patronlens.models.fitting import fit_groups, fit_models, require_converged
 from patronlens.models.forecast import (
     Horizon,
     Models,
@@ -25,13 +18,13 @@ from patronlens.models.forecast import (
     log_likelihood,
     purchases_if_alive,
 )
-from patronlens.models.grid import build_grid
 from patronlens.models.purchase import PurchaseModel
 from patronlens.models.search import Objective
 from patronlens.models.spend import SpendModel
 from patronlens.operators.features import FEATURES
 from patronlens.operators.valuation import with_tiers, with_values
 from patronlens.session import run_together
+from patronlens.sources.scratch import materialize
 from patronlens.sources.tables import local_table
 
 _SEARCH = (
@@ -85,27 +78,29 @@ def penalizer_search(features: DataFrame, exponents: Sequence[int] = (-4, -3, -2
 
 
 def bootstrap_intervals(
-    features: DataFrame, resamples: int = 40, level: float = 0.9, seed: int = 0, horizon: Horizon = Horizon()
+    features: DataFrame, resamples: int = 200, level: float = 0.9, seed: int = 0, horizon: Horizon = Horizon()
 ) -> DataFrame:
     """Intervals for the seven parameters and each tier's total value, from refits on resampled customers.
 
-    The estimates are exact. Each refit values the actual customers in their actual tiers, so a tier's interval
+    Each refit is exact, and values every actual customer in its actual tier, so a tier's interval
     shows what doubt about the parameters means for its budget. An interval is the estimate plus or minus the
     normal quantile times the deviation of the refits, which settles with far fewer resamples than their
-    percentiles would.
+    percentiles would: 200 give a standard error to about 5%.
     """
-
-    def exact() -> tuple[Models, DataFrame]:
-        fitted = Models(*(fit.model for fit in fit_models(features)))
-        return fitted, with_tiers(with_values(features, fitted, horizon).select(*FEATURES, "cltv"))
-
     spark = features.sparkSession
-    (models, tiered), refits = run_together(spark, exact, lambda: resampled_models(features, resamples, seed))
+    # Every row is measured hundreds of times, so even a table that would fit one task is worth spreading.
+    features = materialize(features.select("customer_id", *FEATURES).repartition(spark.sparkContext.defaultParallelism))
+    models = Models(*(fit.model for fit in fit_models(features)))
+    tiered, refits = run_together(
+        spark,
+        lambda: with_tiers(with_values(features, models, horizon).select(*FEATURES, "cltv")),
+        lambda: list(resampled_models(features, models, resamples, seed).values()),
+    )
     if len(refits) < 2:
         raise FitError("fewer than two resamples could be fitted")
     tiered = tiered.where("cltv is not null")
     totals, refit_totals = run_together(
-        spark, tiered.groupBy("cltv_segment").sum("cltv").collect, lambda: _tier_totals(tiered, refits, horizon)
+        spark, tiered.groupBy("cltv_segment").sum("cltv").collect, lambda: tier_totals(tiered, refits, horizon)
     )
 
     def interval(quantity: str, name: str, estimate: float, draws: Sequence[float]) -> tuple:
@@ -120,18 +115,16 @@ def bootstrap_intervals(
     return local_table(spark, rows, _INTERVALS)
 
 
-def _tier_totals(tiered: DataFrame, models: Sequence[Models], horizon: Horizon) -> dict[str, list[float]]:
-    """Each tier's total value under each pair of models. Only their spread is used, so the tier's grid will do."""
-    histories = tiered.select(F.col("cltv_segment").alias("group"), *history_columns())
-    cells = build_grid(histories, [PURCHASE_OBJECTIVE]).withColumnsRenamed(HISTORY_SOURCES)
+def tier_totals(tiered: DataFrame, models: Sequence[Models], horizon: Horizon) -> dict[str, list[float]]:
+    """Each tier's total value under each pair of models, summed over all its rows in one pass."""
     purchases = purchases_if_alive([(purchase, horizon.schedule()) for purchase, _ in models])
     table = constant([[*purchase, *spend] for purchase, spend in models], "array<array<double>>")
     r, alpha, a, b, p, q, v = (table[F.col("pair")][no] for no in range(7))
     value = alive_probability((r, alpha, a, b)) * F.col("purchases") * expected_order_value((p, q, v))
     sums = (
-        cells.select("*", F.posexplode(purchases).alias("pair", "purchases"))
-        .groupBy("group", "pair")
-        .agg(F.zeroifnull(F.sum(value * F.col("weight"))))
+        tiered.select("cltv_segment", *FEATURES, F.posexplode(purchases).alias("pair", "purchases"))
+        .groupBy("cltv_segment", "pair")
+        .agg(F.zeroifnull(F.sum(value)))
     )
     totals: dict[str, list[float]] = {}
     for tier, _, total in sorted(sums.collect()):

@@ -2,26 +2,21 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.functions.expressions import constant
-from patronlens.models.fitting import (
-    MAX_PASSES,
-    PURCHASE_OBJECTIVE,
-    STANDARD_OBJECTIVES,
-    fit_groups,
-    fit_models,
-)
+from patronlens.errors import StoreError
+from patronlens.models.fitting import MAX_PASSES, PURCHASE_OBJECTIVE, STANDARD_OBJECTIVES, fit_models
+from patronlens.models.grouped import fit_each_group
 from patronlens.models.search import Fit, Objective
 from patronlens.operators import propensity
 from patronlens.operators.clustering import fit_clusters, with_clusters
 from patronlens.operators.features import FEATURES, feature_basis, lifetime_features, repeat_purchase_features
+from patronlens.operators.joins import join_stored
 from patronlens.operators.rfm import METRICS, segment_snapshot, segmented
 from patronlens.operators.valuation import FORECAST_WEEKS, with_purchase_forecasts
-from patronlens.plans.registry import MODEL_NAMES, load_fit, save_version
+from patronlens.plans.registry import MODEL_NAMES, load_fit, save_version, versions_with
 from patronlens.schema import CHANNEL, KEY
 from patronlens.sources.scratch import materialize, materialize_observing
 from patronlens.sources.store import Store
@@ -29,9 +24,6 @@ from patronlens.sources.tables import Source, local_table, read_orders, read_sna
 
 log = logging.getLogger(__name__)
 
-_CHANNELS_AT_ONCE = 500
-_CHANNEL_FIT = f"{CHANNEL} string, r double, alpha double, a double, b double, p double, q double, v double"
-
 
 def fit_job(
     spark: SparkSession,
@@ -70,10 +62,12 @@ def fit_job(
 def parameter_changes(spark: SparkSession, models: str) -> DataFrame:
     """Every parameter of the version in use, next to that of the version before it."""
     store = Store(spark, models)
-    latest = len(store.note("model_versions"))
     rows = []
     for family, model_name in MODEL_NAMES.items():
-        old, new = load_fit(store, family, latest - 1), load_fit(store, family, latest)
+        last_two = versions_with(store, model_name)[-2:]
+        if len(last_two) < 2:
+            raise StoreError(f"{models} has no two versions of the {model_name} model to compare")
+        old, new = (load_fit(store, family, version) for version in last_two)
         rows += [
             (name, model_name, old_value, new_value, old.n_rows, new.n_rows)
             for name, old_value, new_value in zip(family._fields, old.model, new.model)
@@ -91,17 +85,17 @@ def channel_models_job(
     """
     features = lifetime_features(read_snapshot(spark, snapshot), carry=[CHANNEL])
     features = materialize(features.where(F.isnotnull(CHANNEL)).drop("customer_id"))
+    is_large = F.col("n_rows") >= min_rows
     sizes = features.groupBy(CHANNEL).agg(F.count("*").alias("n_rows"))
-    large = (row[0] for row in sizes.where(F.col("n_rows") >= min_rows).toLocalIterator())
-    fitted = []
-    for channels in batched(large, _CHANNELS_AT_ONCE):
-        fitted += _fit_channels(features, channels, max_passes)
+    sizes, seen = materialize_observing(sizes, n_large=F.count_if(is_large))
+    of_large = join_stored(features, sizes.where(is_large), [CHANNEL], "semi")
+    fitted = fit_each_group(of_large, CHANNEL, STANDARD_OBJECTIVES, seen["n_large"], max_passes)
     status = (
         F.when(F.col("n_rows") < min_rows, "too_small")
         .when(F.isnull("r") | F.isnull("p"), "not_converged")
         .otherwise("fitted")
     )
-    table = sizes.join(local_table(spark, fitted, _CHANNEL_FIT), CHANNEL, "left").withColumn("status", status)
+    table = sizes.join(fitted, CHANNEL, "left").withColumn("status", status)
     with Store(spark, output).publish() as release:
         table = release.replace("channel_models", table)
         release.notes["channel_status"] = dict(table.groupBy("status").count().collect())
@@ -138,18 +132,3 @@ def propensity_job(spark: SparkSession, snapshot: Source, orders: Source, output
     Store(spark, output).save_notes(propensity_model=model._asdict(), propensity_quality=quality)
     log.info("quality on held-out customers: %s", quality)
     return scored.select(KEY, "is_holdout", "bought", "propensity")
-
-
-def _fit_channels(features: DataFrame, channels: Sequence[str], max_passes: int) -> list[tuple]:
-    number = F.array_position(constant(list(channels), "array<string>"), F.col(CHANNEL)) - 1
-    fits = fit_groups(
-        features.where(F.col(CHANNEL).isin(*channels)),
-        STANDARD_OBJECTIVES,
-        group=number,
-        n_groups=len(channels),
-        max_passes=max_passes,
-    )
-    return [
-        (channels[no], *(value if fit.converged else None for fit in pair for value in fit.model))
-        for no, pair in fits.items()
-    ]

@@ -1,4 +1,7 @@
-"""Saved models: numbered versions, each with the fences and analysis date that its features were built on."""
+"""Saved models: numbered versions, each with the kind of features, and their basis, that it was fitted to.
+
+The two models may be fitted in separate runs. In use is the latest version that holds each.
+"""
 
 from collections.abc import Sequence
 
@@ -15,13 +18,17 @@ from patronlens.sources.store import Release, Store
 
 MODEL_NAMES = {PurchaseModel: "purchase", SpendModel: "spend"}
 
+# What ``frequency`` counts in features from a snapshot, and in those from an order log. A model fits only its own.
+ALL_ORDERS, REPEAT_DAYS = "all orders", "repeat purchase days"
+
 # Models as values, or the location at which a job saved them.
 type ModelSource = Models | str
 
 
 def save_version(release: Release, fits: Sequence[Fit], basis: FeatureBasis | None = None) -> None:
-    """Add a version, which becomes the one in use. Earlier versions stay."""
+    """Add a version, which becomes the one in use. Only fits to a snapshot have a ``basis``."""
     version = {MODEL_NAMES[type(fit.model)]: {**fit._asdict(), "model": fit.model._asdict()} for fit in fits}
+    version["frequency_counts"] = ALL_ORDERS if basis else REPEAT_DAYS
     if basis:
         version["fences"] = {name: fence._asdict() for name, fence in basis.fences.items()}
         version["analysis_date"] = basis.analysis_date
@@ -30,26 +37,39 @@ def save_version(release: Release, fits: Sequence[Fit], basis: FeatureBasis | No
 
 def load_fit(store: Store, family: type[PurchaseModel] | type[SpendModel], version: int | None = None) -> Fit:
     """One model of a version (counted from 1; by default the one in use) with the figures of its fit."""
-    saved = _part(store, MODEL_NAMES[family], version)
+    saved = _version_with(store, MODEL_NAMES[family], version)[MODEL_NAMES[family]]
     return Fit(**{**saved, "model": family(**saved["model"])})
 
 
-def load_models(store: Store, version: int | None = None) -> Models:
-    return Models(*(load_fit(store, family, version).model for family in MODEL_NAMES))
+def load_model[Model](store: Store, family: type[Model], counting: str, version: int | None = None) -> Model:
+    """One model to apply to features whose frequency is ``counting`` this. One fitted to the other kind is refused."""
+    saved = _version_with(store, MODEL_NAMES[family], version)
+    fitted_to = saved.get("frequency_counts", ALL_ORDERS if "fences" in saved else REPEAT_DAYS)
+    if fitted_to != counting:
+        raise StoreError(f"the {MODEL_NAMES[family]} model at {store.location} counts {fitted_to}, not {counting}")
+    return load_fit(store, family, version).model
+
 
+def load_models(store: Store, version: int | None = None, counting: str = ALL_ORDERS) -> Models:
+    return Models(*(load_model(store, family, counting, version) for family in MODEL_NAMES))
 
-def open_models(spark: SparkSession, models: ModelSource) -> Models:
-    return load_models(Store(spark, models)) if isinstance(models, str) else models
+
+def open_models(spark: SparkSession, models: ModelSource, counting: str = ALL_ORDERS) -> Models:
+    return load_models(Store(spark, models), counting=counting) if isinstance(models, str) else models
 
 
 def load_basis(store: Store, version: int | None = None) -> FeatureBasis:
-    fences = {name: Fence(**fence) for name, fence in _part(store, "fences", version).items()}
-    return FeatureBasis(fences, _part(store, "analysis_date", version))
+    saved = _version_with(store, "fences", version)
+    return FeatureBasis({name: Fence(**fence) for name, fence in saved["fences"].items()}, saved["analysis_date"])
+
+
+def versions_with(store: Store, name: str) -> list[int]:
+    """The numbers of the versions that hold a model or the fences, oldest first."""
+    return [number for number, saved in enumerate(store.note("model_versions"), start=1) if name in saved]
 
 
-def _part(store: Store, name: str, version: int | None):
-    versions = store.note("model_versions")
-    number = len(versions) if version is None else version
-    if not 1 <= number <= len(versions) or name not in versions[number - 1]:
-        raise StoreError(f"{store.location} has no {name} in model version {number}")
-    return versions[number - 1][name]
+def _version_with(store: Store, name: str, version: int | None) -> dict:
+    numbers = [number for number in versions_with(store, name) if version in (None, number)]
+    if not numbers:
+        raise StoreError(f"{store.location} has no {name} in model version {version or 'history'}")
+    return store.note("model_versions")[numbers[-1] - 1]

@@ -212,7 +212,7 @@ def test_cltv_uncertainty(result, truth):
     totals = truth.valued.groupby("cltv_segment").cltv.sum()
     assert list(found.estimate) == pytest.approx([*truth.purchase, *truth.spend, *totals], rel=1e-3)
     assert ((found.lower_bound < found.estimate) & (found.estimate < found.upper_bound)).all()
-    assert (found.n_resamples == 40).all()
+    assert (found.n_resamples == 200).all()
 
 
 def test_full_refresh_job(result, data_dir, tmp_path):

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlens.errors import FitError
-from patronlens.models.bootstrap import resampled_models
+from patronlens.models.bootstrap import copies_in_resample, customer_hash
 from patronlens.models.fitting import PURCHASE_OBJECTIVE, STANDARD_OBJECTIVES, fit_groups, fit_models
 from patronlens.models.forecast import Horizon, Models
 from patronlens.models.histories import Histories, log_gamma
 from patronlens.models.purchase import PurchaseModel
 from patronlens.models.search import Objective, Search, likelihood_sums
 from patronlens.models.spend import SpendModel
+from patronlens.operators.diagnostics import bootstrap_intervals
 from patronlens.operators.valuation import with_purchase_forecasts, with_tiers, with_values
 from tests import by_hand
 
@@ -210,10 +211,34 @@ def test_the_search_finds_the_optimum_from_far_away():
     assert np.array(optima) == pytest.approx(np.array([optima[0]] * 4), rel=3e-4)
 
 
-def test_resampled_fits_spread_like_those_of_a_plain_bootstrap(spark):
-    table = feature_table([row for row in simulate(2500, PurchaseModel(2.0, 12.0, 0.8, 3.0), seed=5) if row[0]])
-    rows, draw = np.array(by_hand.histories(table)), np.random.default_rng(0)
-    resamples = [rows[:, draw.integers(len(table), size=len(table))] for _ in range(30)]
-    plain = [[*by_hand.fit_purchases(drawn), *by_hand.fit_spend(drawn)] for drawn in resamples]
-    found = [[*purchase, *spend] for purchase, spend in resampled_models(spark.createDataFrame(table), 80)]
-    assert np.std(found, axis=0) == pytest.approx(np.std(plain, axis=0), rel=0.45)
+def test_a_search_goes_on_from_its_stored_state():
+    rows = as_histories([row for row in simulate(300, PURCHASE, seed=6) if row[0]])
+    straight, stored = (Search(PURCHASE_OBJECTIVE, 100.0, [300.0] * 4) for _ in range(2))
+    while not straight.finished:
+        stored = Search.resumed(PURCHASE_OBJECTIVE, 100.0, stored.state())
+        for search in (straight, stored):
+            search.advance(likelihood_sums(search.model, rows))
+    assert Search.resumed(PURCHASE_OBJECTIVE, 100.0, stored.state()).best == straight.best
+
+
+def test_resamples_hold_independent_poisson_numbers_of_copies():
+    one, other = (copies_in_resample(np.arange(200_000), resample) for resample in (0, 1))
+    assert np.bincount(one.astype(int))[:4] / len(one) == pytest.approx(np.array([6, 6, 3, 1]) / 6 / math.e, abs=0.004)
+    assert abs(np.corrcoef(one, other)[0, 1]) < 0.01
+
+
+def test_errors_equal_those_of_a_plain_bootstrap_with_the_same_draws(spark):
+    table = feature_table([row for row in simulate(1200, PurchaseModel(2.0, 12.0, 0.8, 3.0), seed=5) if row[0]])
+    features, rows = spark.createDataFrame(table), np.array(by_hand.histories(table))
+    customers = features.select(customer_hash(seed=3)).toArrow()[0].to_numpy()
+
+    def fit_and_value(drawn: np.ndarray) -> tuple[list, np.ndarray]:
+        purchase, spend = by_hand.fit_purchases(drawn), by_hand.fit_spend(drawn)
+        return [*purchase, *spend], by_hand.predictions(purchase, spend, rows)["cltv"]
+
+    tiers = by_hand.quantile_bins(fit_and_value(rows)[1], 4)
+    refits = [fit_and_value(rows.repeat(copies_in_resample(customers, no).astype(int), axis=1)) for no in range(12)]
+    plain = [[*parameters, *np.bincount(tiers, values)[:0:-1]] for parameters, values in refits]
+    found = bootstrap_intervals(features, resamples=12, seed=3).collect()
+    assert [row.std_error for row in found] == pytest.approx(np.std(plain, axis=0, ddof=1), rel=0.005)
+    assert [(row.upper_bound - row.estimate) / row.std_error for row in found] == pytest.approx([1.644854] * 11)
