@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.joins import join_small
 from patronlens.schema import LINE_SCHEMA
-from patronlens.sources.files import holds_parquet
+from patronlens.sources.files import holds_parquet, root_depth
 from patronlens.sources.scratch import materialize
 from patronlens.sources.tables import Source, read_table
 
@@ -13,14 +13,19 @@ from patronlens.sources.tables import Source, read_table
 def read_delivery(spark: SparkSession, source: Source) -> DataFrame:
     """Open a folder of CSV files, or a table that already holds their lines."""
     if isinstance(source, str) and holds_parquet(spark, source) is False:
-        return number_lines(with_origin(spark.read.text(source)))
+        return number_lines(with_origin(spark.read.text(source, recursiveFileLookup=True), source))
     return read_table(spark, source, LINE_SCHEMA.names).select(*LINE_SCHEMA.names)
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Tag the rows of Spark's text source, batch or stream, with the file and the block they were read from."""
+def with_origin(text: DataFrame, location: str) -> DataFrame:
+    """Tag the rows of Spark's text source, batch or stream, with the file and the block they were read from.
+
+    A file is named by its path below ``location``, or below the last folder before a wildcard, so files of the
+    same name in different folders stay apart.
+    """
+    root = f"^[^:/]+:(//[^/]*)?(/[^/]+){{{root_depth(text.sparkSession, location)}}}/"
     return text.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
+        f"url_decode(replace(regexp_replace(_metadata.file_path, '{root}', ''), '+', '%2B')) as file_name",
         "_metadata.file_block_start as block",
         "value as line_text",
     )

@@ -25,4 +25,5 @@ def start_ingest(spark: SparkSession, landing: Source, output: str, *, every: st
     def write(release: Release, batch: DataFrame) -> None:
         load_lines(release, number_lines(batch))
 
-    return publish_batches("ingest", with_origin(file_reader(spark).text(landing)), output, write, every)
+    text = file_reader(spark).text(landing, recursiveFileLookup=True)
+    return publish_batches("ingest", with_origin(text, landing), output, write, every)

@@ -100,6 +100,23 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("pattern", "prefix"), [("in ş", ""), ("in ş/*", ""), ("*/d?/*.csv", "in ş/")])
+def test_files_of_the_same_name_in_two_folders_stay_apart(spark, tmp_path, pattern, prefix):
+    (tmp_path / "in ş").mkdir()
+    for folder in ("d1", "d2"):
+        write_file(tmp_path / "in ş" / folder / "export.csv", [("x",), (folder,)])
+    expected = [(f"{prefix}{name}/export.csv", *line) for name in ("d1", "d2") for line in ((1, "x"), (2, name))]
+    assert sorted(rows_of(read_delivery(spark, f"{tmp_path}/{pattern}"))) == expected
+    assert read_delivery(spark, f"{tmp_path}/in ş/d1/export.csv").first().file_name == "export.csv"
+
+
+def test_the_latest_of_many_versions_is_found(spark, output):
+    store = Store(spark, output)
+    for version in range(20):
+        assert Store(spark, output).version == version
+        store.save_notes()
+
+
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
     write_file(tmp_path / "a.csv", [("x",)])
     first = fingerprint(spark, str(tmp_path))
