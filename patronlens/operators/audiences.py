@@ -28,6 +28,10 @@ class Audience:
     def wants_categories(self) -> Column:
         return mentions_any(F.col(CATEGORIES), self.category_words)
 
+    def keys_in(self, scored_table: DataFrame) -> DataFrame:
+        """The same keys as :func:`audience_keys`, from a table that has the category text attached already."""
+        return scored_table.where(self.wants_customer() & self.wants_categories()).select(KEY)
+
 
 # The two standing audiences. The category words mean women (KADIN), men (ERKEK) and children (COCUK).
 NEW_BRAND = Audience("new_brand", ("champions", "loyal_customers"), ("KADIN",), min_spend=250)

@@ -14,7 +14,7 @@ from patronlens.functions.amounts import (
     whole_count,
 )
 from patronlens.functions.dates import elapsed_weeks, timestamp_literal
-from patronlens.functions.expressions import computed_once
+from patronlens.functions.expressions import computed_once, quoted
 from patronlens.operators.orders import distinct_orders
 from patronlens.operators.outliers import Fence, FenceRule, cap_outliers, outlier_fences
 from patronlens.operators.prepare import analysis_date, convert_date_columns
@@ -95,7 +95,8 @@ def unusable_rows(records: DataFrame) -> DataFrame:
     """The rows that give no features because a number is missing or the dates cannot be used, with a reason."""
     checked, checks = row_checks(records)
     reason = F.coalesce(*(F.when(checks[name], name) for name in _UNUSABLE))
-    return checked.select(*records.columns, computed_once(reason).alias("reason")).where("reason is not null")
+    with_reason = checked.select(*map(quoted, records.columns), computed_once(reason).alias("reason"))
+    return with_reason.where("reason is not null")
 
 
 def repeat_purchase_features(orders: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.amounts import nan_to_null, two_decimals
 from patronlens.functions.dates import add_days, parse_timestamp
+from patronlens.functions.expressions import quoted
 from patronlens.schema import (
     LAST_ORDER,
+    NUMBERS,
     OFFLINE_ORDERS,
     OFFLINE_SPEND,
     ONLINE_ORDERS,
@@ -24,14 +26,30 @@ ANALYSIS_LAG_DAYS = 2
 
 
 def prepare_customers(snapshot: DataFrame) -> DataFrame:
-    """Type the dates, turn NaN into null and add all-channel totals. No row or text is changed or dropped."""
+    """Type the dates, turn NaN in the four numbers into null and add all-channel totals. All else stays as it is."""
     require_columns(snapshot, SNAPSHOT_COLUMNS)
-    return with_channel_totals(convert_date_columns(without_nan(snapshot)))
+    return with_channel_totals(convert_date_columns(without_nan(snapshot, NUMBERS)))
 
 
-def without_nan(rows: DataFrame) -> DataFrame:
-    """Turn NaN into null in every floating-point column."""
-    return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind in ("double", "float")})
+def without_nan(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Turn NaN into null in the columns, by default in every floating-point one."""
+    if columns is None:
+        columns = [name for name, kind in rows.dtypes if kind in ("double", "float")]
+    return rows.withColumns({name: nan_to_null(quoted(name)) for name in columns})
+
+
+def with_inferred_numbers(snapshot: DataFrame) -> DataFrame:
+    """Make numbers of the further text columns, as CSV gives them, whose values all are numbers. This takes a pass."""
+    further = [name for name, kind in snapshot.dtypes if kind == "string" and name not in SNAPSHOT_COLUMNS]
+    if not further:
+        return snapshot
+
+    def narrowest_type(text: Column) -> Column:
+        fits = {kind: F.count(text.try_cast(kind)) == F.nullifzero(F.count(text)) for kind in ("long", "double")}
+        return F.coalesce(*(F.when(holds, kind) for kind, holds in fits.items()))
+
+    kinds = snapshot.agg(*(narrowest_type(F.col(quoted(name))) for name in further)).first()
+    return snapshot.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in zip(further, kinds) if kind})
 
 
 def date_columns(rows: DataFrame, match: str = "date") -> list[str]:
@@ -48,8 +66,8 @@ def convert_date_columns(rows: DataFrame, columns: Sequence[str] | None = None)
 def as_timestamp(rows: DataFrame, name: str) -> Column:
     """One date column as a timestamp without zone, whether it is stored as text or typed already."""
     if dict(rows.dtypes)[name] in ("date", "timestamp", "timestamp_ntz"):
-        return F.col(name).cast("timestamp_ntz")
-    return parse_timestamp(F.col(name).cast("string"))
+        return F.col(quoted(name)).cast("timestamp_ntz")
+    return parse_timestamp(F.col(quoted(name)).cast("string"))
 
 
 def with_channel_totals(rows: DataFrame) -> DataFrame:
@@ -64,7 +82,7 @@ def with_channel_totals(rows: DataFrame) -> DataFrame:
 
 def select_renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the mapped columns under their new names, for instance to fit another system's table to ours."""
-    return require_columns(rows, names).select(*(F.col(old).alias(new) for old, new in names.items()))
+    return require_columns(rows, names).select(*(F.col(quoted(old)).alias(new) for old, new in names.items()))
 
 
 def analysis_date(prepared: DataFrame, column: str = LAST_ORDER) -> str | None:

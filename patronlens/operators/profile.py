@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from patronlens.functions.amounts import exact_sum
+from patronlens.functions.expressions import quoted
 from patronlens.operators.prepare import without_nan
 from patronlens.operators.quantiles import exact_quantiles
 from patronlens.operators.ranking import top_by, top_k
@@ -22,7 +23,7 @@ _NUMERIC_PROFILE = (
 
 def preview(rows: DataFrame, n: int = 10) -> DataFrame:
     """The first rows in the order of all columns, so that storage order does not matter."""
-    return top_k(without_nan(rows), n, *(F.asc_nulls_last(name) for name in rows.columns))
+    return top_k(without_nan(rows), n, *(F.asc_nulls_last(quoted(name)) for name in rows.columns))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.lit(kind).alias("data_type"),
             n_rows.alias("n_rows"),
             F.lit(len(rows.columns)).alias("n_columns"),
-            F.count(name).alias("n_present"),
-            (n_rows - F.count(name)).alias("n_missing"),
+            F.count(quoted(name)).alias("n_present"),
+            (n_rows - F.count(quoted(name))).alias("n_missing"),
         )
         for number, (name, kind) in enumerate(rows.dtypes, start=1)
     ]
@@ -54,7 +55,7 @@ def profile_numeric(
         columns = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     moments = []
     for name in columns:
-        value = F.col(name).cast("double")
+        value = F.col(quoted(name)).cast("double")
         statistics = [F.count(value), F.avg(value), F.stddev_samp(value), F.min(value), F.max(value)]
         if correlate_with:
             spread = F.sqrt(F.regr_sxx(value, correlate_with) * F.regr_syy(value, correlate_with))

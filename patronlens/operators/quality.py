@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronlens.errors import DataQualityError
 from patronlens.functions.amounts import exact_sum
 from patronlens.functions.dates import is_unreadable, timestamp_literal
-from patronlens.functions.expressions import computed_once
+from patronlens.functions.expressions import computed_once, quoted
 from patronlens.operators.joins import join_lookup
 from patronlens.operators.prepare import as_timestamp, convert_date_columns, date_columns, without_nan
 from patronlens.schema import (
@@ -53,7 +53,7 @@ def row_checks(snapshot: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         return F.expr(" or ".join(fails.format(name) for name in names))
 
     parsed = {f"_{name}": as_timestamp(snapshot, name) for name in DATES}
-    return without_nan(snapshot).withColumns(parsed), {
+    return without_nan(snapshot, NUMBERS).withColumns(parsed), {
         "null_key": F.isnull(KEY),
         "null_channel": F.isnull(CHANNEL),
         "null_date": either(DATES, "{} is null"),
@@ -78,7 +78,7 @@ def count_unreadable_dates(snapshot: DataFrame, strict: bool = False) -> dict[st
     texts = [name for name in date_columns(snapshot) if dict(snapshot.dtypes)[name] == "string"]
     if not texts:
         return {}
-    counts = snapshot.agg(*(F.count_if(is_unreadable(F.col(name))).alias(name) for name in texts)).first().asDict()
+    counts = dict(zip(texts, snapshot.agg(*(F.count_if(is_unreadable(F.col(quoted(name)))) for name in texts)).first()))
     if any(counts.values()):
         if strict:
             raise DataQualityError(f"unreadable dates: {counts}")

@@ -4,13 +4,13 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.operators import profile
 from patronlens.operators.audiences import STANDING_AUDIENCES, Audience, audience_keys
 from patronlens.operators.edges import edge_table, score_edges, score_with_edges
-from patronlens.operators.prepare import prepare_customers
+from patronlens.operators.prepare import prepare_customers, with_inferred_numbers
 from patronlens.operators.quality import count_unreadable_dates
 from patronlens.operators.rfm import (
     METRICS,
@@ -22,6 +22,7 @@ from patronlens.operators.rfm import (
 )
 from patronlens.schema import KEY
 from patronlens.session import run_together
+from patronlens.sources.scratch import materialize, materialize_observing
 from patronlens.sources.store import Release, Store
 from patronlens.sources.tables import Source, read_snapshot
 
@@ -39,6 +40,7 @@ def segmentation_job(
     unreadable, customers = _check_and_segment(rows, strict)
     table = attach_categories(customers, rows)
     if export:
+        table = materialize(table)
         with Store(spark, output).publish() as release:
             release.export("rfm", table)
             release.notes["unreadable_dates"] = unreadable
@@ -57,11 +59,10 @@ def segment_summary_job(spark: SparkSession, snapshot: Source, output: str) -> D
 def audience_job(spark: SparkSession, snapshot: Source, output: str, audience: Audience) -> DataFrame:
     """Export the keys of one audience under its name, and report its size."""
     rows = read_snapshot(spark, snapshot)
-    keys = audience_keys(segment_snapshot(rows), rows, audience)
-    written = Observation()
+    keys, written = materialize_observing(audience_keys(segment_snapshot(rows), rows, audience), size=F.count("*"))
     with Store(spark, output).publish() as release:
-        release.export(audience.name, keys.observe(written, F.count("*").alias("size")))
-        size = release.notes[f"{audience.name}_size"] = written.get["size"]
+        release.export(audience.name, keys)
+        size = release.notes[f"{audience.name}_size"] = written["size"]
     log.info("audience %s has %d rows", audience.name, size)
     return keys
 
@@ -96,11 +97,12 @@ def campaign_export_job(
 def segmentation_exports(
     customers: DataFrame, snapshot: DataFrame, audiences: Sequence[Audience] = STANDING_AUDIENCES
 ) -> dict[str, DataFrame]:
-    """The tables that one segmentation gives, by the names they are exported under."""
+    """The tables that one segmentation gives, by the names they are exported under. They share one join."""
+    table = materialize(attach_categories(customers, snapshot))
     return {
-        "rfm": attach_categories(customers, snapshot),
+        "rfm": table,
         "segment_summary": _one_file(segment_summary(customers)),
-        **{audience.name: audience_keys(customers, snapshot, audience) for audience in audiences},
+        **{audience.name: audience.keys_in(table) for audience in audiences},
     }
 
 
@@ -125,11 +127,11 @@ def _check_and_segment(snapshot: DataFrame, strict: bool) -> list:
 
 def _write_profile(release: Release, snapshot: DataFrame) -> None:
     """Shape, types, missing values, numeric statistics, channels and the ten leaders by spend and by orders."""
-    prepared = prepare_customers(snapshot)
+    prepared, typed = prepare_customers(snapshot), with_inferred_numbers(snapshot)
     run_together(
         snapshot.sparkSession,
-        lambda: release.replace("report_columns", profile.profile_columns(snapshot)),
-        lambda: release.replace("report_numeric", profile.profile_numeric(snapshot)),
+        lambda: release.replace("report_columns", profile.profile_columns(typed)),
+        lambda: release.replace("report_numeric", profile.profile_numeric(typed)),
         lambda: release.replace("report_channels", profile.channel_summary(prepared)),
         lambda: release.replace("report_top_by_spend", profile.top_by_spend(prepared)),
         lambda: release.replace("report_top_by_orders", profile.top_by_orders(prepared)),

@@ -1,10 +1,13 @@
 """Headed, comma-separated UTF-8 files in the dialect of RFC 4180."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patronlens.functions.expressions import quoted
+
 # Spark's defaults would escape quotes with backslashes, trim fields and cut times to milliseconds.
 _DIALECT = {
     "header": True,
@@ -17,9 +20,16 @@ _DIALECT = {
 _RECORDS_PER_FILE = 2_000_000
 
 
+@dataclass(frozen=True)
+class SingleLineCsv:
+    """The location of CSV files in which no field holds a line break, so that many tasks can share one file."""
+
+    location: str
+
+
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files. Null is an empty field and empty text is ``""``."""
-    times = {name: rows[name].cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    times = {name: rows[quoted(name)].cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
     writer = rows.withColumns(times).write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
     writer.partitionBy(*partition_by).csv(folder, lineSep="\n")
 
@@ -31,11 +41,13 @@ def read_csv(
     *,
     infer_types: bool = False,
     line_end: str | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read CSV files that share one header; a file with another header is an error.
 
     Columns have the types of ``schema``. Without one they are text, unless ``infer_types`` asks for an extra
-    pass to find them. Naming the ``line_end`` keeps carriage returns inside quoted fields as they are.
+    pass to find them. Naming the ``line_end`` keeps carriage returns inside quoted fields as they are. A file
+    is read by one task, unless its records are known to be ``single_line``.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=not single_line, enforceSchema=False, mode="FAILFAST")
     return reader.csv(location, schema=schema, inferSchema=infer_types, lineSep=line_end)

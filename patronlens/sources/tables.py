@@ -16,9 +16,10 @@ from patronlens.schema import (
     SNAPSHOT_COLUMNS,
     require_columns,
 )
-from patronlens.sources.csv import read_csv
+from patronlens.sources.csv import SingleLineCsv, read_csv
 from patronlens.sources.files import holds_parquet, is_file
 from patronlens.sources.loaded import read_loaded
+from patronlens.sources.scratch import materialize
 from patronlens.sources.store import Store
 
 # An input: the location of Parquet files, the name of a catalog table, or a DataFrame.
@@ -37,22 +38,23 @@ CAMPAIGN_COLUMNS = (
 )
 
 
-def read_snapshot(spark: SparkSession, source: Source) -> DataFrame:
+def read_snapshot(spark: SparkSession, source: Source | SingleLineCsv) -> DataFrame:
     """Open a customer snapshot, which unlike the other inputs may also be headed CSV or another job's output.
 
     The nine declared columns must be there, in any order; further columns pass through. The four numbers
     come back as doubles, and the dates as they are stored. Text that is no number stops the job; files that
     may hold such lines should go through the load, which quarantines them.
+
+    CSV is parsed once, here, into a stored table, since every job makes several passes over its snapshot.
     """
+    if isinstance(source, SingleLineCsv):
+        return materialize(_with_numbers(read_csv(spark, source.location, single_line=True)))
     if isinstance(source, str):
         if not is_file(spark, source) and (store := Store(spark, source)).version:
             source = read_loaded(store, "snapshot") if "ledger" in store.tables else store.read("snapshot")
         elif holds_parquet(spark, source) is False:
-            source = read_csv(spark, source)
-    stored = read_table(spark, source, SNAPSHOT_COLUMNS)
-    types = dict(stored.dtypes)
-    casts = {name: _as_number(name) for name in NUMBERS if types[name] != "double"}
-    return stored.withColumns(casts) if casts else stored
+            return materialize(_with_numbers(read_csv(spark, source)))
+    return _with_numbers(read_table(spark, source))
 
 
 def read_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,6 +87,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _with_numbers(snapshot: DataFrame) -> DataFrame:
+    types = dict(require_columns(snapshot, SNAPSHOT_COLUMNS).dtypes)
+    casts = {name: _as_number(name) for name in NUMBERS if types[name] != "double"}
+    return snapshot.withColumns(casts) if casts else snapshot
+
+
 def _as_number(name: str) -> Column:
     complaint = F.concat(F.lit(f"{name} is not a number: "), F.col(name).cast("string"))
     return F.when(F.isnotnull(name), F.coalesce(F.col(name).try_cast("double"), F.raise_error(complaint)))
