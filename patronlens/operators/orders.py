@@ -1,6 +1,7 @@
 """From an order log to customer totals."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from patronlens.schema import (
     ONLINE_SPEND,
     SNAPSHOT_COLUMNS,
 )
+from patronlens.sources.scratch import materialize_observing
 
 TOTALS_COLUMNS = (KEY, *DATES, *NUMBERS)
 
@@ -33,6 +35,11 @@ _INTEREST_MONTHS = 12
 _SKETCH_BITS = 15
 
 
+class RollUp(NamedTuple):
+    snapshot: DataFrame
+    orders_without_buyer: int
+
+
 def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
     """Each order once, with only the named columns. Deliveries of one order are copies of each other."""
     return orders.select("order_id", *columns).distinct()
@@ -60,16 +67,7 @@ def snapshot_as_totals(snapshot: DataFrame) -> DataFrame:
 
 def sum_totals(totals: DataFrame, by: Sequence[str] = (), extras: Sequence[Column] = ()) -> DataFrame:
     """Combine totals into one row per customer. The order and grouping in which that happens do not matter."""
-    return (
-        totals.where(F.isnotnull(KEY))
-        .groupBy(KEY, *by)
-        .agg(
-            F.min(FIRST_ORDER).alias(FIRST_ORDER),
-            F.max(LAST_ORDER).alias(LAST_ORDER),
-            *(exact_sum(name).alias(name) for name in NUMBERS),
-            *extras,
-        )
-    )
+    return totals.where(F.isnotnull(KEY)).groupBy(KEY, *by).agg(*_combined_totals(), *extras)
 
 
 def merged_totals(snapshot: DataFrame, orders: DataFrame) -> DataFrame:
@@ -78,28 +76,26 @@ def merged_totals(snapshot: DataFrame, orders: DataFrame) -> DataFrame:
     return sum_totals(snapshot_as_totals(snapshot).unionByName(added))
 
 
-def snapshot_from_orders(orders: DataFrame) -> DataFrame:
-    """Roll an order log up into a customer snapshot.
+def roll_up(orders: DataFrame) -> RollUp:
+    """Roll an order log up into a customer snapshot, in two scans and without sorting the orders.
 
     The channel is that of the customer's first order, and the categories are those bought in the log's last
-    twelve months.
+    twelve months. Spark can hash-aggregate only values of fixed width. So orders are first totalled per customer
+    and channel, with time and id packed into one number that tells which channel came first.
     """
-    latest = timestamp_literal(orders.agg(F.max("ordered_at")).first()[0])
-    identified = orders.where(F.isnotnull(KEY))
-    first_channel = F.min(F.struct(FIRST_ORDER, "order_id", CHANNEL))[CHANNEL].alias(CHANNEL)
-    each_order = orders_as_totals(distinct_orders(identified, *TOTALS_INPUT, CHANNEL), "order_id", CHANNEL)
-    interests = (
-        identified.where(F.col("ordered_at") > latest - F.make_ym_interval(months=F.lit(_INTEREST_MONTHS)))
-        .select(KEY, F.explode("categories").alias("tag"))
-        .groupBy(KEY)
-        .agg(F.collect_set("tag").alias("tags"))
-    )
-    return (
-        sum_totals(each_order, extras=[first_channel])
-        .join(interests, KEY, "left")
-        .withColumn(CATEGORIES, category_text(F.col("tags")))
-        .select(*SNAPSHOT_COLUMNS)
+    microseconds = F.timestamp_diff("MICROSECOND", timestamp_literal("1970-01-01"), F.col(FIRST_ORDER))
+    turn = microseconds.cast("decimal(18)") * F.lit(str(2**64)).cast("decimal(20)") + F.col("order_id")
+    each_order = orders_as_totals(distinct_orders(orders, *TOTALS_INPUT, CHANNEL), "order_id", CHANNEL)
+    by_channel, whole_log = materialize_observing(
+        each_order.groupBy(KEY, CHANNEL).agg(*_combined_totals(), F.min(turn).alias("turn"), F.count("*").alias("n")),
+        latest=F.max(LAST_ORDER).cast("string"),
+        without_buyer=F.sum(F.when(F.isnull(KEY), F.col("n"))),
     )
+    recent = timestamp_literal(whole_log["latest"]) - F.make_ym_interval(months=F.lit(_INTEREST_MONTHS))
+    interests = orders.where(F.col("ordered_at") > recent).select(KEY, F.explode("categories").alias("tag")).distinct()
+    extras = [F.min_by(CHANNEL, "turn").alias(CHANNEL), category_text(F.collect_list("tag")).alias(CATEGORIES)]
+    snapshot = sum_totals(by_channel.unionByName(interests, allowMissingColumns=True), extras=extras)
+    return RollUp(snapshot.select(*SNAPSHOT_COLUMNS), whole_log["without_buyer"] or 0)
 
 
 def approx_active_customers(orders: DataFrame, months: int = 12) -> DataFrame:
@@ -126,3 +122,8 @@ def approx_active_customers(orders: DataFrame, months: int = 12) -> DataFrame:
         )
         .where("n_orders is not null")
     )
+
+
+def _combined_totals() -> list[Column]:
+    sums = [exact_sum(name).alias(name) for name in NUMBERS]
+    return [F.min(FIRST_ORDER).alias(FIRST_ORDER), F.max(LAST_ORDER).alias(LAST_ORDER), *sums]

@@ -4,12 +4,10 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronlens.operators import quality
-from patronlens.operators.orders import distinct_orders, snapshot_from_orders
+from patronlens.operators.orders import roll_up
 from patronlens.operators.prepare import prepare_customers
-from patronlens.schema import KEY
 from patronlens.session import run_together
 from patronlens.sources.store import Store
 from patronlens.sources.tables import Source, local_table, read_orders, read_snapshot
@@ -56,13 +54,9 @@ def consolidation_job(spark: SparkSession, snapshot: Source, output: str) -> Dat
 
 def rollup_job(spark: SparkSession, orders: Source, output: str) -> DataFrame:
     """Publish the ``snapshot`` of an order log, and count the orders that no customer can be credited with."""
-    log_rows = read_orders(spark, orders)
+    rolled_up, anonymous = roll_up(read_orders(spark, orders))
     with Store(spark, output).publish() as release:
-        snapshot, anonymous = run_together(
-            spark,
-            lambda: release.replace("snapshot", snapshot_from_orders(log_rows)),
-            distinct_orders(log_rows.where(F.isnull(KEY))).count,
-        )
+        snapshot = release.replace("snapshot", rolled_up)
         release.notes["orders_without_buyer"] = anonymous
     log.info("%d orders have no buyer", anonymous)
     return snapshot

@@ -95,6 +95,21 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the plan of every query that ran in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        status = spark._jsparkSession.sharedState().statusStore()
+        recent = status.executionsList(max(0, status.executionsCount() - 200), 200)
+        return [recent.apply(number) for number in range(recent.size())]
+
+    plans, earlier = [], max((execution.executionId() for execution in executions()), default=-1)
+    yield plans
+    plans += filter(None, (run.physicalPlanDescription() for run in executions() if run.executionId() > earlier))
+
+
 def csv_records(store: Store, name: str) -> list[dict[str, str]]:
     """An export as Python's own CSV reader sees it."""
     csv.field_size_limit(2**30)

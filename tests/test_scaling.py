@@ -1,14 +1,24 @@
 """Properties of the plans that decide whether they hold up on huge tables."""
 
+import csv
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from patronlens.operators.joins import small_copy
 from patronlens.operators.ranking import with_ordinal_rank
 from patronlens.operators.rfm import attach_categories, segment_snapshot
+from patronlens.plans.segmentation import campaign_export_job, segmentation_job
+from patronlens.plans.snapshots import rollup_job
+from patronlens.plans.valuation import valuation_job
 from patronlens.queries import exploration, inputs, valuation
+from patronlens.schema import SNAPSHOT_COLUMNS
+from patronlens.sources.csv import SingleLineCsv
+from patronlens.sources.tables import read_snapshot
 from patronlens.tuning import HOT_KEY_ROWS, WINDOW_ROWS
-from tests.support import physical_plan, settings
+from tests import made_up
+from tests.support import assert_same_rows, executed_plans, physical_plan, rows_of, settings
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
@@ -47,3 +57,41 @@ def test_ranking_spreads_even_equal_values_whose_keys_start_alike(spark):
         ranked = with_ordinal_rank(rows, "rank", "value", "key").where("rank = id + 1")
         assert ranked.count() == 30_000
         assert busiest_task_share(ranked) < 0.3
+
+
+@pytest.fixture
+def shop_file(tmp_path) -> str:
+    with (tmp_path / "shop.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([SNAPSHOT_COLUMNS, *made_up.SHOP])
+    return str(tmp_path / "shop.csv")
+
+
+@pytest.mark.parametrize(("job", "n_joins"), [(segmentation_job, 1), (campaign_export_job, 1), (valuation_job, 0)])
+def test_a_job_parses_its_csv_once_and_attaches_categories_once(spark, shop_file, output, job, n_joins):
+    with executed_plans(spark) as plans:
+        job(spark, shop_file, output)
+    assert sum("Scan csv" in plan for plan in plans) == 1
+    assert sum(bool(re.search(r"Left keys \[1]: \[master_id", plan)) for plan in plans) == n_joins
+
+
+def test_tasks_share_a_csv_file_without_line_breaks_in_its_fields(spark, shop_file):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        parsed = read_snapshot(spark, SingleLineCsv(shop_file))
+    assert len(parsed.inputFiles()) >= 3
+    assert_same_rows(rows_of(parsed), made_up.SHOP)
+
+
+def test_the_rollup_scans_the_log_twice_and_never_sorts_the_orders(spark, small_data, output):
+    with settings(spark, NO_SHORTCUTS), executed_plans(spark) as plans:
+        rollup_job(spark, inputs.location(small_data, "order_log"), output)
+    assert [plan.count("order_log.parquet") for plan in plans] == [1, 1]
+    assert not any("Sort" in plan for plan in plans)
+    assert "ObjectHashAggregate" not in plans[0]
+
+
+def test_a_few_wide_rows_are_measured_before_they_are_collected(spark):
+    def texts(n_rows: int):
+        return spark.range(n_rows).selectExpr("array(named_struct('a.b', repeat('x', 1000000 + int(id)))) as wide")
+
+    assert small_copy(texts(70)) is None
+    assert small_copy(texts(2)).count() == 2
