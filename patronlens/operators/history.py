@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +15,36 @@ from patronlens.operators.prepare import ANALYSIS_LAG_DAYS
 from patronlens.operators.ranking import with_count_below
 from patronlens.operators.rfm import METRICS, score_customers, segmented
 from patronlens.schema import KEY, LAST_ORDER, ORDER_COUNTS, SPENDS
+from patronlens.session import run_together
 from patronlens.sources.scratch import materialize_observing
 
 NO_SEGMENT = "none"
 STAY_COLUMNS = (KEY, "valid_from", "valid_to", "segment", "n_months")
 
 
-def order_months(orders: DataFrame) -> list[date]:
-    """The first day of each calendar month in which an order was placed, oldest first."""
-    return sorted(row[0] for row in orders.select(month_start(F.col("ordered_at"))).distinct().collect())
+def month_digests(snapshot: DataFrame, orders: DataFrame) -> dict[date, str]:
+    """For each calendar month with an order, oldest first, a digest of all that its segments depend on.
+
+    That is the snapshot and the orders placed up to its end. An order that is delivered again changes nothing.
+    """
+
+    def digest_of(row_hash: Column) -> Column:
+        return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20)")))
+
+    totals = snapshot_as_totals(snapshot)
+    # A hash skips nulls, so each value is followed by whether it is one.
+    row_hash = F.xxhash64(*(part for name in totals.columns for part in (F.col(name), F.isnull(name))))
+    order_hash = F.xxhash64("order_id", *TOTALS_INPUT)
+    placed = orders.select(month_start(F.col("ordered_at")).alias("month"), order_hash.alias("hash"))
+    [so_far], months = run_together(
+        orders.sparkSession,
+        totals.agg(digest_of(row_hash)).first,
+        placed.distinct().groupBy("month").agg(digest_of(F.col("hash"))).collect,
+    )
+    digests = {}
+    for month, own in sorted(months):
+        so_far = digests[month] = sha256(f"{so_far},{own}".encode()).hexdigest()[:16]
+    return digests
 
 
 def monthly_segments(snapshot: DataFrame, orders: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -75,7 +97,7 @@ def segment_stays(monthly: DataFrame, months: Sequence[date], open_stays: DataFr
         KEY, "segment", month_no.alias("month_no"), F.col("month_start").alias("valid_from"), F.lit(1).alias("n_months")
     )
     if open_stays is not None:
-        steps = steps.unionByName(open_stays.drop("valid_to").withColumn("month_no", F.lit(-1)))
+        steps = steps.unionByName(open_stays.withColumn("month_no", F.lit(-1)))
     # Along an unbroken stay, the month number and the count of months in that segment rise in step.
     stay = F.col("month_no") - F.row_number().over(Window.partitionBy(KEY, "segment").orderBy("month_no"))
     return (
@@ -90,6 +112,13 @@ def segment_stays(monthly: DataFrame, months: Sequence[date], open_stays: DataFr
     )
 
 
+def stays_open_after(stays: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The stays that covered the last of the ascending ``months``, cut back to how they stood then."""
+    covering = (F.col("valid_from") <= months[-1]) & (F.isnull("valid_to") | (F.col("valid_to") > months[-1]))
+    n_months = len(months) + 1 - F.array_position(_month_array(months), F.col("valid_from"))
+    return stays.where(covering).select(KEY, "segment", "valid_from", n_months.cast("int").alias("n_months"))
+
+
 def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     """How many customers went from each segment to each other one; ``none`` stands for having no segment."""
     origin = segmented(before).select(KEY, F.col("segment").alias("from_segment"))

@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.errors import StoreError
-from patronlens.operators.history import in_months, monthly_segments, order_months, segment_stays, segment_trend
+from patronlens.operators.history import (
+    in_months,
+    month_digests,
+    monthly_segments,
+    segment_stays,
+    segment_trend,
+    stays_open_after,
+)
 from patronlens.sources.store import Store
 from patronlens.sources.tables import Source, local_table, read_orders, read_snapshot
 
 _MONTHS_COMPUTED_TOGETHER = 36
+_STILL_OPEN = date.max
 _MONTHLY_COLUMNS = "month_start date, master_id string, recency long, frequency double, monetary double, segment string"
 
 
@@ -27,59 +35,71 @@ def backfill_job(
 ) -> DataFrame:
     """Publish every customer's segment at each month end of the order log, and return each segment's trend.
 
-    ``monthly_segments`` is divided by month. Months that are there already are skipped unless ``redo`` names
-    their first day, so a restart goes on where the last run stopped and a rerun replaces only its own months.
-    Redo a month if orders for it have come in since it was published.
+    ``monthly_segments`` is divided by month, and each month is published with a digest of its input. A run computes
+    the months that are new, those whose input has changed (the running month, and all from a late order on), and
+    those whose first day ``redo`` names. So a restart goes on where the last run stopped, the other months keep
+    their folders, and the result always equals that of a fresh run.
     """
     store = Store(spark, output)
     rows, log_rows = read_snapshot(spark, snapshot), read_orders(spark, orders)
-    finished = set(_months(store, "segmented_months"))
-    pending = [month for month in order_months(log_rows) if month not in finished or month in redo]
+    digests, published = month_digests(rows, log_rows), _digests(store, "month_inputs")
+    pending = [month for month, digest in digests.items() if published.get(month) != digest or month in redo]
+
+    def publish(segments: DataFrame, months: Sequence[date]) -> None:
+        published.update({month: digests.get(month) for month in months})
+        with store.publish() as release:
+            release.replace_partitions("monthly_segments", in_months(segments, months), "month_start", months)
+            release.notes["month_inputs"] = {month.isoformat(): seen for month, seen in published.items() if seen}
+            release.notes["segmented_months"] = sorted(release.notes["month_inputs"])
+
+    if gone := [month for month in _months(store, "segmented_months") if month not in digests]:
+        publish(local_table(spark, [], _MONTHLY_COLUMNS), gone)
     for computed in batched(pending, _MONTHS_COMPUTED_TOGETHER):
         segments = monthly_segments(rows, log_rows, computed)
         for months in batched(computed, months_per_release):
-            finished.update(months)
-            with store.publish() as release:
-                release.replace_partitions("monthly_segments", in_months(segments, months), "month_start", months)
-                release.notes["segmented_months"] = sorted(month.isoformat() for month in finished)
+            publish(segments, months)
     return segment_trend(_read_monthly(store))
 
 
 def history_job(spark: SparkSession, snapshot: Source, orders: Source, output: str) -> DataFrame:
-    """Bring the monthly segments up to date, fold the new months into the history, and return all stays.
-
-    The history only moves forward: redoing a month that it has passed does not change it.
-    """
+    """Bring the monthly segments up to date, rebuild the stays from the first changed month on, and return all."""
     backfill_job(spark, snapshot, orders, output)
     store = Store(spark, output)
-    apply_months(store, _read_monthly(store), _months(store, "segmented_months"))
+    changes = _digests(store, "month_inputs").items() ^ _digests(store, "history_inputs").items()
+    redo_from = min((month for month, _ in changes), default=None)
+    apply_months(store, _read_monthly(store), _months(store, "segmented_months"), redo_from)
     return read_history(store)
 
 
-def apply_months(store: Store, monthly: DataFrame, months: Sequence[date]) -> None:
-    """Close the stays that the months end and open those they begin. Months applied before are ignored.
+def apply_months(store: Store, monthly: DataFrame, months: Sequence[date], redo_from: date | None = None) -> None:
+    """Close the stays that the months end and open those they begin.
 
-    Each step appends the stays that it closed and all that are open after it. So closed stays are written once,
-    and the open ones are those of the latest step.
+    Months applied before are ignored, except that everything from ``redo_from`` on is undone first. ``stays`` is
+    divided by the month that closed them, so only the open ones and those closed since then are read and written.
     """
-    applied = _months(store, "history_months")
-    new = sorted(set(months) - set(applied))
-    started = "stays" in store.tables
-    if started and not new:
+    before = _months(store, "history_months")
+    kept = [month for month in before if redo_from is None or month < redo_from]
+    new = sorted(set(months) - set(kept))
+    if "stays" in store.tables and not new and kept == before:
         return
-    if applied and new[0] < applied[-1]:
-        raise StoreError(f"the history has passed {new[0]} already; rebuild it in a new location")
-    open_stays = read_history(store).where("valid_to is null") if started else None
+    if kept and new and new[0] < kept[-1]:
+        raise StoreError(f"the history has passed {new[0]} already; redo it from there")
+    reopened = [*before[len(kept) :], _STILL_OPEN]
+    open_stays = stays_open_after(store.read_parts("stays", reopened), kept) if kept else None
+    stays = segment_stays(monthly, new, open_stays).withColumn("closed", F.coalesce("valid_to", F.lit(_STILL_OPEN)))
     with store.publish() as release:
-        release.append("stays", segment_stays(monthly, new, open_stays).withColumn("step", F.lit(release.version)))
-        release.notes["history_months"] = [month.isoformat() for month in applied + new]
-        release.notes["history_step"] = release.version
+        release.replace_partitions("stays", stays, "closed", [*new, *reopened])
+        applied = release.notes["history_months"] = [month.isoformat() for month in kept + new]
+        release.notes["history_inputs"] = {month: store.notes.get("month_inputs", {}).get(month) for month in applied}
 
 
 def read_history(store: Store) -> DataFrame:
     """Every stay of every customer."""
-    current = F.isnotnull("valid_to") | (F.col("step") == store.note("history_step"))
-    return store.read("stays").where(current).drop("step")
+    return store.read("stays").drop("closed")
+
+
+def _digests(store: Store, note: str) -> dict[date, str]:
+    return {date.fromisoformat(month): digest for month, digest in store.notes.get(note, {}).items()}
 
 
 def _months(store: Store, note: str) -> list[date]:
