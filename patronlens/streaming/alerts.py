@@ -14,7 +14,7 @@ from patronlens.schema import KEY, ORDER_SCHEMA
 from patronlens.sources.scratch import materialize_observing
 from patronlens.sources.store import MergedTable, Release, Store
 from patronlens.sources.tables import Source, read_snapshot
-from patronlens.streaming.runner import open_stream, publish_batches
+from patronlens.streaming.runner import open_stream, publish_batches, week_of
 
 LAPSED_SEGMENTS = ("hibernating", "at_risk", "cant_loose")
 
@@ -33,64 +33,63 @@ def _latest_periods(periods: DataFrame) -> DataFrame:
 
 WINBACK_ALERTS = MergedTable("winback_alerts", _earliest_orders)
 _ACTIVITY = MergedTable("activity", _latest_periods)
+_DEADLINES = "deadlines"
 
 
 def start_winback_alerts(
-    spark: SparkSession, orders: Source, snapshot: Source, output: str, *, every: str | None = None
+    spark: SparkSession, orders: Source, snapshot: Source, output: str, *, buckets: int = 16, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``winback_alerts`` current: the first paid order of each customer who had lapsed in the snapshot.
 
-    The lapsed customers are stored on the first start, so the set stays the same across restarts.
+    The lapsed customers are stored on the first start, so the set stays the same across restarts. They are divided
+    into ``buckets`` by key, and a batch reads only those of its buyers.
     """
     store = Store(spark, output)
+    _require_as_started(store, buckets=buckets)
     if "lapsed" not in store.tables:
-        customers = segment_snapshot(read_snapshot(spark, snapshot))
+        customers = segment_snapshot(read_snapshot(spark, snapshot)).select(KEY, "segment")
         with store.publish() as release:
-            release.replace("lapsed", customers.select(KEY, "segment").where(F.col("segment").isin(*LAPSED_SEGMENTS)))
-    lapsed = store.read("lapsed")
+            release.append("lapsed", customers.where(F.col("segment").isin(*LAPSED_SEGMENTS)), part=_bucket(buckets))
+            release.notes["buckets"] = buckets
 
     def write(release: Release, batch: DataFrame) -> None:
-        WINBACK_ALERTS.update(release, lapsed.join(_earliest_orders(batch), KEY))
+        earliest, seen = materialize_observing(_earliest_orders(batch), buckets=F.collect_set(_bucket(buckets)))
+        WINBACK_ALERTS.update(release, store.read_parts("lapsed", seen["buckets"]).join(earliest, KEY))
 
     paid = open_stream(spark, orders, ORDER_SCHEMA).where(F.isnotnull(KEY) & (nan_to_null("amount") > 0))
     return publish_batches("winback", paid.select(KEY, "order_id", "ordered_at", "amount"), output, write, every)
 
 
 def start_lapse_alerts(
-    spark: SparkSession, orders: Source, output: str, *, days: int = 90, every: str | None = None
+    spark: SparkSession, orders: Source, output: str, *, days: int = 90, buckets: int = 16, every: str | None = None
 ) -> StreamingQuery:
     """Keep track of every silence of more than ``days`` after an order.
 
     Time is cut into periods of ``days``. No such silence fits inside one, so a customer's first and last order
     per period are all there is to remember, however often it buys. A batch rewrites only the customers who
     ordered in it and those whose silence has just grown long enough, by the stream's latest order time.
-    Read the result with :func:`read_lapse_alerts`.
+    It finds the latter in a table of deadlines that is divided by week, and reads only the ``buckets`` of keys that
+    hold one of either. Read the result with :func:`read_lapse_alerts`.
     """
-    if Store(spark, output).notes.get("lapse_days", days) != days:
-        raise StoreError(f"{output} was started with another number of days")
-
-    def overdue(clock: str | None) -> Column:
-        return F.coalesce(add_days(F.col("last_at"), days) < timestamp_literal(clock), F.lit(False))
+    _require_as_started(Store(spark, output), lapse_days=days, buckets=buckets)
+    deadline = add_days(F.col("last_at"), days)
 
     def write(release: Release, batch: DataFrame) -> None:
         periods, seen = materialize_observing(_merge_periods(batch), clock=F.max("last_at").cast("string"))
         earlier_clock = release.notes.get("clock")
         clock = max(filter(None, (earlier_clock, seen["clock"])), key=datetime.fromisoformat, default=None)
-        if _ACTIVITY.name in release.store.tables:
-            # Earlier versions of a period lie within its latest one, so they need no merging here.
-            known = release.store.read(_ACTIVITY.name).select(*periods.columns)
-            affected = periods.unionByName(known.where(overdue(clock) & ~overdue(earlier_clock))).select(KEY)
+        if earlier_clock:
+            keys = periods.select(KEY).union(_come_due(release.store, earlier_clock, clock)).dropna().distinct()
+            affected, seen = materialize_observing(keys, buckets=F.collect_set(_bucket(buckets)))
+            known = release.store.read_parts(_ACTIVITY.name, seen["buckets"]).select(*periods.columns)
             periods = _merge_periods(periods.unionByName(known.join(affected, KEY, "semi")))
         returned_at = F.lead("first_at").over(Window.partitionBy(KEY).orderBy("period"))
-        deadline = add_days(F.col("last_at"), days)
-        lapsed = F.coalesce(F.col("returned_at") > deadline, overdue(clock))
-        _ACTIVITY.update(
-            release,
-            periods.where(F.isnotnull(KEY))
-            .withColumn("returned_at", returned_at)
-            .withColumns({"lapsed_at": F.when(lapsed, deadline), "version": F.lit(release.version)}),
-        )
-        release.notes.update(clock=clock, lapse_days=days)
+        lapsed = F.coalesce("returned_at", timestamp_literal(clock)) > deadline
+        judged = periods.where(F.isnotnull(KEY)).withColumn("returned_at", returned_at)
+        judged = judged.withColumns({"lapsed_at": F.when(lapsed, deadline), "version": F.lit(release.version)})
+        waiting = _ACTIVITY.update(release, judged, _bucket(buckets)).where("returned_at is null and lapsed_at is null")
+        release.append(_DEADLINES, waiting.select(KEY, deadline.alias("due_at")), part=week_of("due_at"))
+        release.notes.update(clock=clock, lapse_days=days, buckets=buckets)
 
     times = open_stream(spark, orders, ORDER_SCHEMA).selectExpr(
         KEY, f"floor(unix_date(date(ordered_at)) / {days}) as period", "ordered_at as first_at", "ordered_at as last_at"
@@ -104,5 +103,23 @@ def read_lapse_alerts(store: Store) -> DataFrame:
     return lapses.selectExpr(KEY, "last_at as last_order_at", "lapsed_at", "returned_at")
 
 
+def _come_due(store: Store, earlier_clock: str, clock: str) -> DataFrame:
+    """The customers with a deadline that the clock has just passed. Some will have ordered again since."""
+    first, last = ((datetime.fromisoformat(time) - datetime(1970, 1, 1)).days // 7 for time in (earlier_clock, clock))
+    passed = (F.col("due_at") >= timestamp_literal(earlier_clock)) & (F.col("due_at") < timestamp_literal(clock))
+    return store.read_parts(_DEADLINES, range(first, last + 1)).where(passed).select(KEY)
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(KEY), F.lit(n_buckets))
+
+
+def _require_as_started(store: Store, **settings: int) -> None:
+    """A stream's tables are laid out by its settings, so those cannot change on a restart."""
+    for name, value in settings.items():
+        if store.notes.get(name, None if "batch_no" in store.notes else value) != value:
+            raise StoreError(f"{store.location} was started with other {name}")
+
+
 def _merge_periods(periods: DataFrame) -> DataFrame:
     return periods.groupBy(KEY, "period").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))

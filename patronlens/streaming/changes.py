@@ -15,7 +15,6 @@ from patronlens.operators.valuation import with_values
 from patronlens.plans.registry import ModelSource, load_basis, open_models
 from patronlens.schema import CHANGE_SCHEMA, DATES, KEY
 from patronlens.session import run_together
-from patronlens.sources.scratch import materialize
 from patronlens.sources.store import MergedTable, Release, Store
 from patronlens.sources.tables import Source
 from patronlens.streaming.runner import first_deliveries, open_stream, publish_batches
@@ -53,7 +52,7 @@ def start_scoring(
     today = add_days(F.col("changed_at"), ANALYSIS_LAG_DAYS)
 
     def write(release: Release, batch: DataFrame) -> None:
-        records = materialize(batch)
+        records = first_deliveries(release, batch, "change_id", "changed_at")
         values = with_values(features_as_of(records, fences, today, carry=["change_id"]), models)
         run_together(
             batch.sparkSession,
@@ -62,4 +61,4 @@ def start_scoring(
         )
 
     upserts = open_stream(spark, changes, CHANGE_SCHEMA).where(f"change_type = 'upsert' and {KEY} is not null")
-    return publish_batches("scoring", first_deliveries(upserts, "change_id"), output, write, every)
+    return publish_batches("scoring", upserts, output, write, every)

@@ -1,5 +1,7 @@
 """Live customer totals, segments and channel figures from the order stream."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +10,8 @@ from patronlens.functions.amounts import exact_sum
 from patronlens.operators.rfm import SCORES, rfm_metrics, score_customers
 from patronlens.schema import CHANNEL, KEY, ORDER_SCHEMA
 from patronlens.session import run_together
-from patronlens.sources.scratch import materialize
-from patronlens.sources.store import MergedTable, Release
+from patronlens.sources.scratch import scratch_scope
+from patronlens.sources.store import MergedTable, Release, Store
 from patronlens.sources.tables import Source
 from patronlens.streaming.runner import first_deliveries, open_stream, publish_batches
 
@@ -36,22 +38,40 @@ CUSTOMER_TOTALS = MergedTable("customer_totals", _sum_customer_totals)
 CHANNEL_DAILY = MergedTable("channel_daily", _sum_daily_figures)
 
 
-def start_segments(spark: SparkSession, orders: Source, output: str, *, every: str | None = None) -> StreamingQuery:
-    """Keep ``customer_totals`` current, and publish fresh ``segments`` from them with every batch.
+def start_segments(
+    spark: SparkSession, orders: Source, output: str, *, every: str | None = None, segment_minutes: float = 60.0
+) -> StreamingQuery:
+    """Keep ``customer_totals`` current with every batch, and publish ``segments`` from them now and then.
 
-    Quintiles depend on all customers, so each batch rescans the totals, though never the earlier orders.
+    Quintiles depend on all customers, so segmenting costs a pass over all totals. A running stream does it with the
+    first batch after ``segment_minutes``. One without ``every`` does it once it has caught up, and only then returns.
     """
 
     def write(release: Release, batch: DataFrame) -> None:
-        singles = batch.selectExpr(KEY, "ordered_at as last_order_at", "1L as frequency", "amount as monetary")
+        new = first_deliveries(release, batch, "order_id", "ordered_at")
+        singles = new.selectExpr(KEY, "ordered_at as last_order_at", "1L as frequency", "amount as monetary")
         CUSTOMER_TOTALS.update(release, _sum_customer_totals(singles))
-        totals = release.read(CUSTOMER_TOTALS.name)
-        metrics = rfm_metrics(totals, last_order="last_order_at", orders="frequency", spend="monetary")
-        columns = [KEY, "last_order_at", "recency", "bigint(frequency) as frequency", "monetary", *SCORES, "segment"]
-        release.replace("segments", score_customers(metrics).selectExpr(*columns))
+        release.notes["segments_are_current"] = False
+        if every and time.time() >= release.notes.get("segmented_at", 0) + 60 * segment_minutes:
+            _segment(release)
 
     stream = open_stream(spark, orders, ORDER_SCHEMA).select("order_id", KEY, "ordered_at", "amount")
-    return publish_batches("segments", first_deliveries(stream, "order_id"), output, write, every)
+    query = publish_batches("segments", stream, output, write, every)
+    if not every:
+        query.awaitTermination()
+        store = Store(spark, output)
+        if not store.notes.get("segments_are_current", True):
+            with scratch_scope(spark), store.publish() as release:
+                _segment(release)
+    return query
+
+
+def _segment(release: Release) -> None:
+    totals = release.read(CUSTOMER_TOTALS.name)
+    metrics = rfm_metrics(totals, last_order="last_order_at", orders="frequency", spend="monetary")
+    columns = [KEY, "last_order_at", "recency", "bigint(frequency) as frequency", "monetary", *SCORES, "segment"]
+    release.replace("segments", score_customers(metrics).selectExpr(*columns))
+    release.notes.update(segments_are_current=True, segmented_at=time.time())
 
 
 def start_channel_daily(
@@ -64,7 +84,7 @@ def start_channel_daily(
     is_late = F.col("received_at") > F.col("ordered_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
 
     def write(release: Release, batch: DataFrame) -> None:
-        new = materialize(batch.withColumn("is_late", is_late))
+        new = first_deliveries(release, batch, "order_id", "ordered_at").withColumn("is_late", is_late)
         singles = new.selectExpr(
             "date(ordered_at) as order_day",
             CHANNEL,
@@ -81,4 +101,4 @@ def start_channel_daily(
 
     stream = open_stream(spark, orders, ORDER_SCHEMA).where(F.isnotnull(CHANNEL))
     booked = stream.select("order_id", KEY, CHANNEL, "ordered_at", "received_at", "amount")
-    return publish_batches("channel_daily", first_deliveries(booked, "order_id"), output, write, every)
+    return publish_batches("channel_daily", booked, output, write, every)

@@ -1,28 +1,21 @@
 """Opening streams, and publishing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from patronlens.errors import StoreError
 from patronlens.schema import require_columns
 from patronlens.sources.files import holds_parquet, is_file, list_names
-from patronlens.sources.scratch import scratch_scope
+from patronlens.sources.scratch import materialize, materialize_observing, scratch_scope
 from patronlens.sources.store import Release, Store
 from patronlens.sources.tables import Source
 from patronlens.tuning import BATCH_BYTES
 
-_STATE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+SEEN_IDS = "seen_ids"
 
 
 def file_reader(spark: SparkSession, in_steps: bool = True) -> DataStreamReader:
@@ -45,18 +38,25 @@ def open_stream(spark: SparkSession, source: Source, schema: StructType, in_step
     return file_reader(spark, in_steps).schema(schema).parquet(source)
 
 
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each id's first delivery, however much later the others come.
+def week_of(time: Column | str) -> Column:
+    """The number of the week since 1970, by which the streams divide their tables; 0 for a null time."""
+    return F.zeroifnull(F.floor(F.unix_date(F.to_date(time)) / 7))
 
-    Spark shuffles every copy of an id to one task before it drops any. So copies are thinned out where they are
-    read, one Arrow batch at a time, lest a record that a faulty sender repeats endlessly swamp that task.
-    """
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+def first_deliveries(release: Release, batch: DataFrame, id_column: str, time_column: str) -> DataFrame:
+    """The stored rows of a batch that no earlier batch held, each once. Their ids join the ledger in this release.
 
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([id_column])
+    Deliveries of a record are copies, so they share its time. The ledger is divided by the week of that time, and a
+    batch reads only the weeks that it touches, however long the stream has run and however late a copy comes.
+    """
+    week = week_of(time_column)
+    rows, seen = materialize_observing(batch.distinct(), weeks=F.collect_set(week))
+    if SEEN_IDS in release.store.tables:
+        rows = materialize(rows.join(release.store.read_parts(SEEN_IDS, seen["weeks"]), id_column, "anti"))
+    elif "batch_no" in release.notes:
+        raise StoreError(f"{release.store.location} has no ledger of ids; start the stream in a new location")
+    release.append(SEEN_IDS, rows.select(id_column, time_column), part=week)
+    return rows
 
 
 def publish_batches(
@@ -77,26 +77,10 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= store.notes.get("batch_no", -1):
-            # The rows still have to pass through the stream's own state, or it would forget them.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(spark), store.publish() as release:
             write(release, batch)
             release.notes.update(stream=job, batch_no=batch_no)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    with _state_on_disk(spark):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """The ids seen so far outgrow any heap, so keep them in RocksDB unless the session names its own store."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
