@@ -21,6 +21,7 @@ from patronlens.plans import (
     loading,
     modelling,
     refresh,
+    scoring,
     segmentation,
     snapshots,
     updates,
@@ -28,6 +29,7 @@ from patronlens.plans import (
 )
 from patronlens.queries.catalog import all_queries
 from patronlens.session import build_session
+from patronlens.sources.csv import SingleLineCsv
 from patronlens.sources.store import Store
 from patronlens.streaming import alerts, changes, ingest, orders
 
@@ -62,6 +64,7 @@ JOBS: dict[str, Callable] = {
     "campaign-audiences": campaigns.campaign_audiences_job,
     "contact-lists": campaigns.contact_lists_job,
     "control-split": campaigns.control_split_job,
+    "campaign-lift": campaigns.lift_job,
     "value": valuation.valuation_job,
     "revalue": valuation.revaluation_job,
     "value-orders": valuation.order_valuation_job,
@@ -71,6 +74,12 @@ JOBS: dict[str, Callable] = {
     "fit-orders": modelling.order_forecast_job,
     "fit-clusters": modelling.clustering_job,
     "fit-propensity": modelling.propensity_job,
+    "score-edges": scoring.edge_scoring_job,
+    "score-clusters": scoring.cluster_scoring_job,
+    "score-propensity": scoring.propensity_scoring_job,
+    "forecast": scoring.forecast_job,
+    "forecast-orders": scoring.order_reforecast_job,
+    "revalue-orders": scoring.order_revaluation_job,
     "merge-orders": updates.merge_orders_job,
     "apply-changes": updates.apply_changes_job,
     "audience-delta": updates.audience_delta_job,
@@ -98,6 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
+        if "snapshot" in inspect.signature(job).parameters:
+            promise = "the snapshot is CSV without line breaks in its fields, so that many tasks can share a file"
+            command.add_argument("--single-line-csv", action="store_true", help=promise)
     return parser
 
 
@@ -107,6 +119,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("patronlens").setLevel(logging.INFO)
     spark = build_session(options.pop("master"), dict(setting.split("=", 1) for setting in options.pop("conf")))
+    if options.pop("single_line_csv", False):
+        options["snapshot"] = SingleLineCsv(options["snapshot"])
     try:
         result = JOBS[options.pop("job")](spark, **options)
     except PatronLensError as error:

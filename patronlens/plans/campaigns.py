@@ -4,20 +4,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.operators.campaigns import campaign_audiences, contact_lists, control_split
+from patronlens.operators.campaigns import campaign_audiences, campaign_lift, contact_lists, control_split
 from patronlens.operators.features import lifetime_features
 from patronlens.operators.valuation import customer_values, with_values
 from patronlens.plans.registry import ModelSource, open_models
 from patronlens.schema import KEY
 from patronlens.session import run_together
+from patronlens.sources.scratch import materialize
 from patronlens.sources.store import Release, Store
-from patronlens.sources.tables import Source, read_campaigns, read_snapshot
+from patronlens.sources.tables import Source, read_campaigns, read_orders, read_snapshot
 
 
 def campaign_audiences_job(spark: SparkSession, snapshot: Source, campaigns: Source, output: str) -> DataFrame:
     """Export the whole audience of every planned campaign as ``audiences``."""
     plan = read_campaigns(spark, campaigns)
-    members = campaign_audiences(read_snapshot(spark, snapshot), plan)
+    members = materialize(campaign_audiences(read_snapshot(spark, snapshot), plan))
     with Store(spark, output).publish() as release:
         _export_key_lists(release, "audiences", members, plan)
     return members
@@ -30,7 +31,7 @@ def contact_lists_job(
     rows, plan = read_snapshot(spark, snapshot), read_campaigns(spark, campaigns)
     members, features = run_together(spark, partial(campaign_audiences, rows, plan), partial(lifetime_features, rows))
     values = customer_values(with_values(features, open_models(spark, models)), KEY)
-    chosen = contact_lists(members, plan, values)
+    chosen = materialize(contact_lists(members, plan, values))
     with Store(spark, output).publish() as release:
         _export_key_lists(release, "contacts", chosen, plan)
     return chosen
@@ -49,6 +50,14 @@ def control_split_job(
     return assignment
 
 
+def lift_job(spark: SparkSession, split: str, campaigns: Source, orders: Source, output: str) -> DataFrame:
+    """Publish each campaign's ``lift``: its contacts against its controls, as stored at ``split`` when it began."""
+    assignment = Store(spark, split).read("assignment")
+    lift = campaign_lift(assignment, read_campaigns(spark, campaigns), read_orders(spark, orders))
+    with Store(spark, output).publish() as release:
+        return release.replace("lift", lift)
+
+
 def _export_key_lists(release: Release, name: str, members: DataFrame, plan: DataFrame) -> None:
     planned = [row.campaign_id for row in plan.select("campaign_id").collect()]
     release.export_lists(name, members.select("campaign_id", KEY), "campaign_id", planned)

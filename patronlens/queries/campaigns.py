@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.operators import campaigns
-from patronlens.plans.campaigns import campaign_audiences_job, contact_lists_job, control_split_job
+from patronlens.plans.campaigns import campaign_audiences_job, contact_lists_job, control_split_job, lift_job
 from patronlens.queries import inputs
 from patronlens.sources.scratch import scratch_location
 
@@ -42,5 +42,6 @@ def audience_control_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each campaign's contacted customers bought than its control group."""
     snapshot, plan = inputs.snapshot(spark, data_dir), inputs.campaigns(spark, data_dir)
-    assignment = campaigns.control_split(campaigns.campaign_audiences(snapshot, plan))
-    return campaigns.campaign_lift(assignment, plan, inputs.orders(spark, data_dir))
+    split = scratch_location(spark)
+    control_split_job(spark, snapshot, plan, split)
+    return lift_job(spark, split, plan, inputs.orders(spark, data_dir), scratch_location(spark))

@@ -13,7 +13,7 @@ from patronlens.operators.campaigns import campaign_audiences, control_split
 from patronlens.operators.clustering import Clustering, fit_clusters, with_clusters
 from patronlens.operators.orders import approx_active_customers
 from patronlens.operators.rfm import METRICS, approx_score_customers
-from patronlens.plans.campaigns import control_split_job
+from patronlens.plans.campaigns import control_split_job, lift_job
 from patronlens.plans.modelling import clustering_job, propensity_job
 from patronlens.queries import campaigns, exploration, inputs, segmentation
 from patronlens.queries.campaigns_sql import CAMPAIGN_AUDIENCES
@@ -38,28 +38,41 @@ def test_estimated_fences_are_within_their_rank_error(spark, data_root):
         assert (row.low_limit, row.up_limit) == (round(round(row.p01 - margin, 6)), round(round(row.p99 + margin, 6)))
 
 
+def assert_scores_within(found: pd.DataFrame, rank_error: float) -> None:
+    """Each score is that of a position at most rank_error * n + 1 away, and follows the order of the values."""
+    found = found.sort_values("master_id")
+    assert (found.recency.isna() == found.segment.isna()).all()
+    for metric, ties in zip(METRICS, ("min", "first", "min")):
+        known = found.dropna(subset=metric)
+        smaller, last, reach = known[metric].rank(method=ties) - 1, len(known) - 1, int(rank_error * len(known)) + 1
+        lowest, highest = (np.ceil(5 * (smaller + shift).clip(0, last) / last).clip(1) for shift in (-reach, reach))
+        bins = 6 - known.recency_score if metric == "recency" else known[f"{metric}_score"]
+        assert bins.between(lowest, highest).all()
+        assert bins[smaller.sort_values().index].is_monotonic_increasing
+        assert (bins.groupby(smaller).nunique() == 1).all()
+
+
 def test_estimated_scores_are_within_their_rank_error(spark):
-    n, error = 60_000, 0.05
-    metrics = spark.range(n).selectExpr(
+    metrics = spark.range(300_000, numPartitions=40).selectExpr(
         "format_string('k%06d', id) as master_id",
         "nullif(pmod(hash(id), 400), 0) as recency",
         "double(greatest(1, pmod(hash(id, 1), 9) - 3)) as frequency",
-        "exp(pmod(hash(id, 2), 9000) / 1000) as monetary",
+        "exp(id / 30000 + pmod(hash(id, 2), 9000) / 1000) as monetary",
     )
-    found = approx_score_customers(metrics, rank_error=error).toArrow().to_pandas().sort_values("master_id")
-    assert (found.recency.isna() == found.segment.isna()).all()
-    for metric, ties in zip(METRICS, ("min", "first", "min")):
-        known = found.dropna(subset=metric)
-        share = (known[metric].rank(method=ties) - 1) / (len(known) - 1)
-        bins = 6 - known.recency_score if metric == "recency" else known[f"{metric}_score"]
-        assert bins.between(np.ceil(5 * (share - error)), np.ceil(5 * (share + error))).all()
-        assert bins[share.sort_values().index].is_monotonic_increasing
-    assert (found.frequency_score.value_counts() != n // 5).any()
+    found = approx_score_customers(metrics).toArrow().to_pandas()
+    assert_scores_within(found, 0.005)
+    assert (found.monetary_score.value_counts() != 60_000).any()
 
 
-def test_estimated_scores_of_a_small_table_are_exact(spark, odd_data):
-    found = segmentation.approx_rfm_scores(spark, odd_data)
-    assert_matches_sql(found, odd_data, f"select {', '.join(found.columns)} from {CUSTOMERS}")
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_estimated_scores_of_a_data_folder(spark, data_root, odd_data, folder):
+    data_dir = odd_data if folder == "odd" else str(data_root / folder)
+    scores = segmentation.approx_rfm_scores(spark, data_dir)
+    exact_metrics = f"select master_id, {', '.join(METRICS)} from {CUSTOMERS}"
+    assert_matches_sql(scores.select("master_id", *METRICS), data_dir, exact_metrics)
+    assert_scores_within(scores.toArrow().to_pandas(), 0.005)
+    names = f"select distinct recency_score, frequency_score, segment from {CUSTOMERS}"
+    assert_matches_sql(scores.select("recency_score", "frequency_score", "segment").distinct(), data_dir, names)
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.1"])
@@ -104,8 +117,10 @@ def test_the_control_draw_is_repeatable_unbiased_and_independent(spark):
     assert 60 < len(first & controls(audiences, seed=2)[0]) < 140
 
 
-def test_lift_compares_the_two_arms(spark, odd_data):
-    members = campaigns.audience_control_split(spark, odd_data).toArrow().to_pandas()
+@pytest.mark.parametrize("seed", [0, 5])
+def test_lift_compares_the_two_arms_as_they_were_stored(spark, odd_data, output, seed):
+    plan = inputs.campaigns(spark, odd_data)
+    members = control_split_job(spark, inputs.snapshot(spark, odd_data), plan, output, seed=seed).toArrow().to_pandas()
     bought = f"""
         select campaign_id, master_id, 1 as response, {total("amount")} as revenue
         from {ORDERS} join campaigns on ordered_at::date between starts_on and ends_on group by all"""
@@ -118,7 +133,15 @@ def test_lift_compares_the_two_arms(spark, odd_data):
             error = math.hypot(contact[name].sem(), control[name].sem())
             figures += [control[name].mean(), contact[name].mean() - control[name].mean(), error]
         expected.append((campaign, len(contact), len(control), *(None if math.isnan(x) else x for x in figures)))
-    assert_same_rows(rows_of(campaigns.campaign_lift(spark, odd_data)), expected)
+    assert_same_rows(rows_of(lift_job(spark, output, plan, inputs.orders(spark, odd_data), output)), expected)
+    if not seed:
+        assert_same_rows(rows_of(campaigns.campaign_lift(spark, odd_data)), expected)
+
+
+def test_a_plan_with_too_many_words_for_masks_gives_the_same_audiences(spark, odd_data, monkeypatch):
+    monkeypatch.setattr("patronlens.operators.campaigns._MAX_MASKED_WORDS", 0)
+    audiences = campaign_audiences(inputs.snapshot(spark, odd_data), inputs.campaigns(spark, odd_data))
+    assert_matches_sql(audiences, odd_data, CAMPAIGN_AUDIENCES)
 
 
 @pytest.mark.parametrize("n_words", [70, 700])

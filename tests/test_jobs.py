@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import math
 from datetime import date
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from patronlens.plans import (
     loading,
     modelling,
     refresh,
+    scoring,
     segmentation,
     snapshots,
     updates,
@@ -282,6 +284,69 @@ def test_a_backfill_resumes_redoes_single_months_and_feeds_the_history_step_by_s
         history.apply_months(store, monthly, [date(2023, 11, 1)])
 
 
+def test_backfill_and_history_follow_a_growing_log(spark, odd, odd_data, output):
+    snapshot, orders = odd("customer_snapshot"), odd("order_log")
+    history.history_job(spark, snapshot, orders.where("ordered_at < '2023-09-20' or month(ordered_at) = 12"), output)
+    earlier = {name: Store(spark, output).folders(name) for name in ("monthly_segments", "stays")}
+    assert_matches_sql(history.history_job(spark, snapshot, orders, output), odd_data, history_sql.SEGMENT_HISTORY)
+    store = Store(spark, output)
+    kept = {name: [folder[-10:] for folder in store.folders(name) if folder in earlier[name]] for name in earlier}
+    assert kept == {"monthly_segments": ["2023-07-01", "2023-08-01"], "stays": ["2023-08-01"]}
+
+    trend = history.backfill_job(spark, snapshot, orders.union(orders), output)
+    assert_matches_sql(trend, odd_data, history_sql.MONTHLY_SEGMENT_BACKFILL)
+    assert Store(spark, output).version == store.version
+    july = history.history_job(spark, snapshot, orders.where("ordered_at < '2023-08-01'"), output)
+    assert set(rows_of(july.select("valid_from", "valid_to", "n_months"))) == {(date(2023, 7, 1), None, 1)}
+
+
+def test_further_columns_pass_through_and_are_profiled(spark, shop, output):
+    further = {"avg.basket": F.lit(made_up.NAN), "visits`": F.lit("3"), "zip": F.lit("A1"), "x.date": F.lit("never")}
+    wide = shop.withColumns(further)
+    assert all(math.isnan(row["avg.basket"]) for row in snapshots.open_prepared(spark, wide).collect())
+    segmentation.campaign_export_job(spark, wide, output)
+    means = dict(rows_of(Store(spark, output).read("report_numeric").select("column_name", "mean_value")))
+    assert (means["avg.basket"], means["visits`"], "zip" in means) == (None, 3, False)
+    assert valuation.features_job(spark, wide, output).count() == 11
+    assert snapshots.export_table_job(spark, wide, output).count() == len(made_up.SHOP)
+
+
+def test_models_fitted_in_separate_runs_are_scored_together(spark, odd, output, tmp_path):
+    snapshot, saved = odd("customer_snapshot"), str(tmp_path / "models")
+    modelling.fit_job(spark, snapshot, saved, objectives=[fitting.PURCHASE_OBJECTIVE])
+    forecasts = scoring.forecast_job(spark, snapshot, saved, output).drop("p_alive")
+    with pytest.raises(StoreError, match="no spend"):
+        valuation.revaluation_job(spark, snapshot, saved, output)
+    modelling.fit_job(spark, snapshot, saved, objectives=[fitting.SPEND_OBJECTIVE])
+    values = valuation.revaluation_job(spark, snapshot, saved, output).customers
+    assert_same_rows(rows_of(values.select(forecasts.columns)), rows_of(forecasts))
+    with pytest.raises(StoreError, match="counts all orders, not repeat"):
+        scoring.order_reforecast_job(spark, odd("order_log"), saved, output)
+
+
+def test_models_of_an_order_log_score_only_order_logs(spark, odd, output, tmp_path):
+    orders, saved = odd("order_log"), str(tmp_path / "models")
+    values = valuation.order_valuation_job(spark, orders, saved).customers
+    assert_same_rows(rows_of(scoring.order_revaluation_job(spark, orders, saved, output).customers), rows_of(values))
+    with pytest.raises(StoreError, match="counts repeat purchase days, not all"):
+        valuation.revaluation_job(spark, odd("customer_snapshot"), saved, output)
+    forecasts = modelling.order_forecast_job(spark, orders, output)
+    assert_same_rows(rows_of(scoring.order_reforecast_job(spark, orders, output, output)), rows_of(forecasts))
+
+
+def test_saved_edges_clusters_and_propensities_score_again(spark, odd, shop, output):
+    snapshot = odd("customer_snapshot")
+    for fitted, score in (
+        (modelling.clustering_job(spark, snapshot, output), scoring.cluster_scoring_job),
+        (modelling.propensity_job(spark, snapshot, odd("order_log"), output), scoring.propensity_scoring_job),
+    ):
+        again = score(spark, snapshot, output, output)
+        assert_same_rows(rows_of(again), rows_of(fitted.select(again.columns)))
+    segmentation.score_edges_job(spark, shop, output)
+    scores = scoring.edge_scoring_job(spark, shop.where("master_id in ('c05', 'c12')"), output, output)
+    assert rows_of(scores) == [("c05", 62, 4, 400, 4, 2, 3, "potential_loyalists")]
+
+
 def test_the_command_line_runs_a_job_from_csv_to_csv(spark, shop_csv, output, capsys):
     assert cli.main(["segment", "--snapshot", str(shop_csv), "--output", output, "--strict"]) == 0
     assert capsys.readouterr().out == f"rfm\t{Store(spark, output).folders('rfm')[0]}\n"
