@@ -99,16 +99,13 @@ def calibrate(
     targeted = cells
     for i, margin in enumerate(margins):
         targets = _targets(cells, margin, budget).withColumnRenamed("target", f"target_{i}")
-        targeted = join_stored(targeted.withColumn("level", _level_key(margin)), targets, ["level"]).drop("level")
+        targeted = _with_levels(targeted, margin, targets)
 
+    is_small = whole["n"] <= WINDOW_ROWS.of(docs.sparkSession)
     raked, gap = targeted.withColumn("factor", F.lit(float(share))), math.inf
     for done in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        # Few cells are raked in one partition, which spares a shuffle for every step.
-        raked = raked.coalesce(1) if whole["n"] <= WINDOW_ROWS.of(docs.sparkSession) else raked
-        for _ in range(min(_SWEEPS_PER_JOB, max_sweeps - done)):
-            raked = _sweep(raked, margins)
-        gaps = [F.abs(_expected_tokens(margin) - F.col(f"target_{i}")) for i, margin in enumerate(margins)]
-        raked, worst = materialize_observing(raked.withColumn("gap", F.greatest(F.lit(0.0), *gaps)), gap=F.max("gap"))
+        swept = _sweep(raked, margins, min(_SWEEPS_PER_JOB, max_sweeps - done), is_small)
+        raked, worst = materialize_observing(swept, gap=F.max("gap"))
         earlier_gap, gap = gap, worst["gap"] or 0
         if gap <= tolerance * budget or gap > _STALLED * earlier_gap:
             break
@@ -142,7 +139,7 @@ def _targets(cells: DataFrame, margin: Margin, budget: float) -> DataFrame:
     else:
         named = F.try_element_at(constant(dict(margin.weights), "map<string, double>"), F.col("level.value"))
         weight = F.coalesce(named, F.lit(0.0))
-    totals = cells.groupBy(_level_key(margin).alias("level")).agg(F.sum("tokens").alias("tokens"))
+    totals = cells.groupBy(_level_key(margin)).agg(F.sum("tokens").alias("tokens"))
     levels = materialize(totals.withColumn("weight", weight))
 
     per_weight = 0.0
@@ -154,15 +151,28 @@ def _targets(cells: DataFrame, margin: Margin, budget: float) -> DataFrame:
         per_weight += (budget - given) / open_weight
 
 
-def _sweep(cells: DataFrame, margins: Sequence[Margin]) -> DataFrame:
-    for i, margin in enumerate(margins):
-        correction = F.coalesce(F.try_divide(f"target_{i}", _expected_tokens(margin)), F.lit(0.0))
-        cells = cells.withColumn("factor", F.least(F.col("factor") * correction, F.lit(_MAX_FACTOR)))
+def _sweep(cells: DataFrame, margins: Sequence[Margin], n_sweeps: int, is_small: bool) -> DataFrame:
+    """Scale the factors to each margin in turn. ``gap`` is how far off a cell's levels were in the last sweep.
+
+    Few cells are raked in one partition, which spares a shuffle and a job for every step.
+    """
+    expected = F.sum(F.col("tokens") * _probability())
+    cells = cells.coalesce(1) if is_small else cells
+    for _, (i, margin) in product(range(n_sweeps), enumerate(margins)):
+        if is_small:
+            cells = cells.withColumn("expected", expected.over(Window.partitionBy(_level(margin))))
+        else:
+            totals = cells.groupBy(_level_key(margin)).agg(expected.alias("expected"))
+            cells = materialize(_with_levels(cells, margin, totals))
+        target = F.col(f"target_{i}")
+        factor = F.least(F.col("factor") * F.zeroifnull(F.try_divide(target, "expected")), F.lit(_MAX_FACTOR))
+        gap = F.greatest(F.abs(F.col("expected") - target), F.col("gap") if i else F.lit(0.0))
+        cells = cells.withColumns({"factor": factor, "gap": gap}).drop("expected")
     return cells
 
 
-def _expected_tokens(margin: Margin) -> Column:
-    return F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(_level(margin)))
+def _with_levels(cells: DataFrame, margin: Margin, levels: DataFrame) -> DataFrame:
+    return join_stored(cells.select("*", _level_key(margin)), levels, ["level"]).drop("level")
 
 
 def _probability() -> Column:
@@ -180,4 +190,4 @@ def _level(margin: Margin) -> Column:
 
 def _level_key(margin: Margin) -> Column:
     """The level inside a struct, where null matches null."""
-    return F.struct(_level(margin).alias("value"))
+    return F.struct(_level(margin).alias("value")).alias("level")
