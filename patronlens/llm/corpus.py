@@ -10,7 +10,8 @@ _DRAW_BITS = 53
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text"), F.lit("")).alias("text")
+    """The text, empty if null. Bytes that are not UTF-8, which Python could not decode, become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def doc_id() -> Column:

@@ -73,7 +73,8 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     )
     findings = linked.where("certain or linked_to is not null").groupBy("doc").agg(in_order.alias("secrets"))
     joined = join_stored(docs.select(document_key(), whole_row()), materialize(findings), ["doc"], "left")
-    return joined.select(F.col("row").withField("secrets", F.coalesce("secrets", F.array())).alias("row")).select("row.*")
+    scanned = F.col("row").withField("secrets", F.coalesce("secrets", F.array()))
+    return joined.select(scanned.alias("row")).select("row.*")
 
 
 def _locate_parts(docs: DataFrame) -> DataFrame:
@@ -82,9 +83,10 @@ def _locate_parts(docs: DataFrame) -> DataFrame:
     Spark's regular expressions tell no positions. They follow from the lengths of the matches and the gaps.
     """
     text = F.col("text")
-    suspects = docs.where(reduce(or_, (text.rlike(part.pattern) for part in PARTS if part.certain or part.role == SECRET)))
+    is_suspect = reduce(or_, (text.rlike(part.pattern) for part in PARTS if part.certain or part.role == SECRET))
+    suspects = docs.where(is_suspect).select(document_key(), text)
     matches = F.concat(*(_matches(text, order, part) for order, part in enumerate(PARTS)))
-    steps = suspects.select(document_key(), F.inline(matches)).distinct().repartition("doc")
+    steps = suspects.select("doc", F.inline(matches)).distinct().repartition("doc")
 
     end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("doc", "order").orderBy("number")).cast("int")
     placed = steps.withColumn("end", end).withColumn("start", F.col("end") - F.col("size")).where("valid")
@@ -94,7 +96,8 @@ def _locate_parts(docs: DataFrame) -> DataFrame:
 
 
 def _matches(text: Column, order: int, part: Part) -> Column:
-    found = F.arrays_zip(F.regexp_extract_all(text, F.lit(part.pattern), 0).alias("hit"), F.split(text, part.pattern).alias("gap"))
+    hits, gaps = F.regexp_extract_all(text, F.lit(part.pattern), 0), F.split(text, part.pattern)
+    found = F.arrays_zip(hits.alias("hit"), gaps.alias("gap"))
 
     def describe(step: Column, number: Column) -> Column:
         return F.struct(

@@ -47,10 +47,10 @@ def fingerprints(
     rows with equal keys and terms give one row. If ``docs`` is partitioned by a key, no term is shuffled.
     """
     texts = docs.select(*keys, _terms().alias("_terms"))
-    all_terms = F.xxhash64(F.sort_array("_terms")).alias("_all_terms")
-    terms = texts.select(*keys, all_terms, "_terms").withColumn("_term", F.explode(F.array_append("_terms", _EVERY_TEXT)))
+    hashed = texts.withColumn("_all_terms", F.xxhash64(F.sort_array("_terms")))
+    terms = hashed.select(*keys, "_all_terms", F.explode(F.array_append("_terms", _EVERY_TEXT)).alias("_term"))
     wanted = lexicon.select(F.col("term").alias("_term")).union(docs.sparkSession.range(_EVERY_TEXT, _EVERY_TEXT + 1))
-    kept = join_stored(terms.drop("_terms"), wanted, ["_term"], "semi").groupBy("_all_terms", *keys)
+    kept = join_stored(terms, wanted, ["_term"], "semi").groupBy("_all_terms", *keys)
     in_order = kept.agg(F.sort_array(F.collect_set(F.nullif("_term", F.lit(_EVERY_TEXT)))).alias("_terms"))
 
     chance = random.Random(seed)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from patronlens.errors import FitError
 from patronlens.functions.expressions import computed_once
 from patronlens.llm.batches import run_starts, text_chunks
-from patronlens.llm.corpus import whole_row
+from patronlens.llm.corpus import text_or_empty, whole_row
 
 UNDETERMINED = "und"
 
@@ -61,7 +61,7 @@ def fit_languages(labelled: DataFrame, profile_size: int = 1000, document_size:
     A language keeps its first ``profile_size`` n-grams, and a document will be judged by its first
     ``document_size``. Tasks count their own rows first, so a dominant language burdens no single task.
     """
-    rows = labelled.select("lang", "text").dropna()
+    rows = labelled.dropna(subset="lang").select(F.col("lang").cast("string"), text_or_empty())
     counts = rows.mapInArrow(partial(_count_by_language, _character_kinds()), "lang string, gram long, n long")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     ranked = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).select("lang", "gram", rank.alias("rank"))
@@ -101,13 +101,13 @@ def _guess(model: LanguageModel) -> Column:
         chunks = text_chunks([pa.record_batch({"text": texts})])
         return pa.array([guess for chunk in chunks for guess in _classify(model, kinds, chunk["text"])], _GUESS)
 
-    return computed_once(guess_language("text")).alias("guess")
+    return computed_once(guess_language(text_or_empty())).alias("guess")
 
 
 def _classify(model: LanguageModel, kinds: np.ndarray, texts: pa.Array) -> list[tuple[str, float]]:
     if not model.profiles:
         return [(UNDETERMINED, 0.0)] * len(texts)
-    leading = [_leading_grams(kinds, text or "", model.document_size) for text in texts.to_pylist()]
+    leading = [_leading_grams(kinds, text, model.document_size) for text in texts.to_pylist()]
     sizes = np.array([len(grams) for grams in leading])
     owners = np.repeat(np.arange(len(sizes)), sizes)
     own_ranks = np.concatenate([np.arange(size) for size in sizes])

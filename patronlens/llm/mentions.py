@@ -52,7 +52,8 @@ class Mentions:
         folded = pc.utf8_lower(self._cores)
         is_candidate = pc.or_(pc.not_equal(folded, self._cores), pc.match_substring_regex(self._cores, _TELLING))
         self._is_candidate = is_candidate.to_numpy(zero_copy_only=False)
-        self._shapes = pc.replace_with_mask(pa.repeat("a", len(folded)), is_candidate, _shapes(self._cores.filter(is_candidate)))
+        shapes = _shapes(self._cores.filter(is_candidate))
+        self._shapes = pc.replace_with_mask(pa.repeat("a", len(folded)), is_candidate, shapes)
         self._keys = pc.replace_with_mask(folded, is_candidate, _likeness_keys(folded.filter(is_candidate)))
         self.nodes = np.flatnonzero(self._is_candidate[tokens.codes])
         self._owners = tokens.owners(self.nodes)
@@ -61,7 +62,8 @@ class Mentions:
         """The words and shapes that occur in at least ``min_texts`` of the texts."""
         codes = self._tokens.codes
         owners = self._tokens.owners(np.arange(len(codes)))
-        uses = pa.concat_tables(pa.table({"entry": values.take(codes), "text": owners}) for values in (self._words, self._cores, self._shapes))
+        forms = self._words, self._cores, self._shapes
+        uses = pa.concat_tables(pa.table({"entry": form.take(codes), "text": owners}) for form in forms)
         spread = uses.group_by("entry").aggregate([("text", "count_distinct")])
         return Lexicon(spread.filter(pc.field("text_count_distinct") >= min_texts)["entry"].combine_chunks().sort())
 
@@ -106,8 +108,8 @@ class Mentions:
         found = []
         for first, last in zip(np.setdiff1d(labelled, goes_on + 1), np.setdiff1d(labelled, goes_on)):
             owner, position = self._owners[first], self.nodes[first]
-            covered = "".join(self._tokens.distinct.take(self._tokens.codes[position : self.nodes[last] + 1]).to_pylist())
-            covered = covered.rstrip(_AROUND_WORDS)
+            run = self._tokens.distinct.take(self._tokens.codes[position : self.nodes[last] + 1])
+            covered = "".join(run.to_pylist()).rstrip(_AROUND_WORDS)
             inner = covered.lstrip(_AROUND_WORDS.replace("(", "") if ")" in covered else _AROUND_WORDS)
             end = int(self._starts[position] - self._starts[self._tokens.offsets[owner]]) + len(covered)
             found.append((owner, labels[first], end - len(inner), end))

@@ -8,7 +8,8 @@ The groups are those that verifying every pair of every bucket would give, but a
 3. A bucket whose other nodes still lie in several groups is divided into blocks of bounded size. Tasks compare
    block with block, except within the bucket's largest group, and report only the links that join two groups.
 
-Texts are read twice and never shuffled; shingle sets are stored only for the nodes that share a bucket.
+Texts are read twice, and shuffled once only if the nodes that share a bucket are too many to broadcast. Shingle
+sets are stored for just those nodes.
 """
 
 from collections.abc import Iterator

@@ -22,8 +22,9 @@ def _is_phone(match: str) -> bool:
 
 # A match begins where a run of its first characters begins, or where the last match ended (\G). Saying so does not
 # change what is found, and keeps the search linear in a long run.
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _RULES = {
-    "email": (regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"), bool),
+    "email": (regex.compile(_EMAIL), bool),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_address),
     "card": (regex.compile(r"[0-9]++(?:[ -][0-9]++)*+"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),

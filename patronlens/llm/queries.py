@@ -48,7 +48,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_mixture(docs: DataFrame) -> mixing.Mixture:
     """60% of the words, with topics, languages and sources evened out. Without a ``topic`` column one is derived."""
     topic = mixing.Margin("topic", None if "topic" in docs.columns else mixing.keyword_topic(F.col("text")))
-    return mixing.calibrate(docs, [topic, mixing.Margin("lang"), mixing.Margin("source")], mixing.word_count(F.col("text")))
+    margins = [topic, mixing.Margin("lang"), mixing.Margin("source")]
+    return mixing.calibrate(docs, margins, mixing.word_count(F.col("text")))
 
 
 def window_manifest(docs: DataFrame) -> DataFrame:

@@ -26,10 +26,11 @@ _SLOT_KINDS = {
     "local_phone": "phone",
 }
 
+# Words that announce a name, a phone or a card, and words that stand before harmless look-alikes.
 _TITLES = "Mr|Mr.|Mrs|Mrs.|Ms|Ms.|Miss|Dr|Dr.|Prof.|Professor|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr.|Sra."
 _ADDRESSES = "Dear|Hi|Hello|Regards,|Sincerely,|Hallo|Liebe|Lieber|Bonjour|Cher|Chère|Hola|Estimado|Estimada"
 _NAMINGS = "My name is|my name is|Name:|Author:|Contact:|Patient:|Signed:|ich heiße|je m'appelle|me llamo|Nom:|Nombre:"
-_PHONE_WORDS = "Tel:|Tel.|tel.|Phone:|phone|phone number|Mobile:|Fax:|call|Call|call me at|Telefon:|Téléphone:|Teléfono:"
+_PHONE_WORDS = "Tel:|Tel.|Phone:|phone|phone number|Mobile:|Fax:|call|Call|reach me at|Telefon:|Téléphone:|Teléfono:"
 _CARD_WORDS = "card|Card:|card number|credit card|Visa|Mastercard|Kreditkarte|carte|tarjeta"
 _PLACE_WORDS = "in|to|near|from|the|is|at|and|by|city of|Lake|Project|nach|dans|desde"
 _NUMBER_WORDS = "order|Order|order number|invoice|ticket|part|serial number|page|in|is|at"

@@ -53,9 +53,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int = 1
     frequent = vocabulary.where(is_frequent).select("pretoken", "pieces").toArrow()
     rare = vocabulary.where(~is_frequent).select("pretoken", "pieces")
 
-    frequencies = docs.select(doc_id(), F.hash("text").alias("version"), text_or_empty()).mapInArrow(
+    frequencies = docs.select(doc_id(), F.xxhash64("text").alias("version"), text_or_empty()).mapInArrow(
         partial(_join_frequent, docs.sparkSession.sparkContext.broadcast(frequent)),
-        "doc_id long, version int, pretoken string, frequency long, n_bytes long",
+        "doc_id long, version long, pretoken string, frequency long, n_bytes long",
     )
     # A document's subtotal has no pre-token to match; a second key spreads those rows over the tasks.
     spread = F.when(F.isnull("pretoken"), F.hash("doc_id", "version")).otherwise(0)

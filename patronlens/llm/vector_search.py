@@ -29,6 +29,10 @@ _LOWEST = -(2**62)
 # Bounds are widened by this share of the magnitudes involved, far more than rounding can cost.
 _SLACK = 1e-9
 
+_ENTRY = "vec_id long, vector array<long>, pivot long, distance double"
+_VISIT = "query_id long, vector array<long>, floor long, pivot long, distance double"
+_HIT = "query_id long, vec_id long, score long"
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -49,8 +53,8 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     usable = F.isnotnull("vec_id") & (_square(scaled) < 0.99 * -_LOWEST)
-    rows = embeddings.where(usable).select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
-    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    vector = F.transform(scaled, lambda x: F.floor(x))
+    return embeddings.where(usable).groupBy(F.col("vec_id").cast("long")).agg(F.min(vector)).toDF("vec_id", "vector")
 
 
 def build_index(vectors: DataFrame, n_pivots: int = 64, sample_size: int = 8192) -> PivotIndex:
@@ -61,7 +65,7 @@ def build_index(vectors: DataFrame, n_pivots: int = 64, sample_size: int = 8192)
     stored, whole = materialize_observing(vectors.select("vec_id", "vector"), width=F.max(F.size("vector")))
     sampled = bounded_sample(stored, sample_size, "vec_id").toArrow()["vector"]
     pivots = _fit_pivots(_matrix(sampled, whole["width"] or 1).astype(float), n_pivots)
-    keyed = stored.mapInArrow(partial(_key_by_pivot, pivots), "vec_id long, vector array<long>, pivot long, distance double")
+    keyed = stored.mapInArrow(partial(_key_by_pivot, pivots), _ENTRY)
     entries = materialize(keyed.sortWithinPartitions("pivot", "distance"))
     cells = np.zeros((3, len(pivots)))
     extent = F.count("*"), F.max("distance"), F.max(_square(F.col("vector")))
@@ -77,13 +81,12 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int = 10, skip_own_id: bool
     cell of its nearest pivot, and then visits just those other cells whose bound reaches the k-th score found.
     """
     asked = queries.select(F.col("vec_id").alias("query_id"), "vector", F.lit(_LOWEST).alias("floor"))
-    visit = "query_id long, vector array<long>, floor long, pivot long, distance double"
-    at_home = materialize(asked.mapInArrow(partial(_key_by_pivot, index.pivots), visit))
+    at_home = materialize(asked.mapInArrow(partial(_key_by_pivot, index.pivots), _VISIT))
     near = materialize(_best(_search_cells(index, at_home, k, skip_own_id), k))
 
     floors = near.where(F.col("rank") == k).select("query_id", "score")
     raised = at_home.join(floors, "query_id", "left").withColumn("floor", F.coalesce("score", "floor")).drop("score")
-    away = raised.mapInArrow(partial(_route, index.pivots, index.sizes, index.radii, index.max_squares), visit)
+    away = raised.mapInArrow(partial(_route, index.pivots, index.sizes, index.radii, index.max_squares), _VISIT)
     far = _search_cells(index, away, k, skip_own_id)
     return _best(near.drop("rank").unionByName(far), k)
 
@@ -113,7 +116,7 @@ def _search_cells(index: PivotIndex, visits: DataFrame, k: int, skip_own_id: boo
         return _search_shard(shard, block, width, k, skip_own_id)
 
     width, tile = index.pivots.shape[1], ("pivot", "shard", "block")
-    return entries.groupBy(*tile).cogroup(visits.groupBy(*tile)).applyInArrow(search, "query_id long, vec_id long, score long")
+    return entries.groupBy(*tile).cogroup(visits.groupBy(*tile)).applyInArrow(search, _HIT)
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, width: int, k: int, skip_own_id: bool) -> pa.Table:
@@ -164,7 +167,8 @@ def _route(
         squares, floors, homes = _squares(queries), batch["floor"].to_numpy(), batch["pivot"].to_numpy()
         for pivot in np.flatnonzero(sizes):
             distances = np.linalg.norm(queries - pivots[pivot], axis=1)
-            worth_it = (_score_bound(squares + max_squares[pivot], distances, 0, radii[pivot]) >= floors) & (homes != pivot)
+            bounds = _score_bound(squares + max_squares[pivot], distances, 0, radii[pivot])
+            worth_it = (bounds >= floors) & (homes != pivot)
             visitors = batch.drop_columns(["pivot", "distance"]).filter(worth_it)
             yield _with_key(visitors, np.full(len(visitors), pivot), distances[worth_it])
 

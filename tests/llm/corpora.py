@@ -24,7 +24,7 @@ CLASHING = """
     version pretoken length start offset sequence_id ids serial pool kind order role _term _terms fingerprint a.b
 """.split()
 
-ODD_TEXTS = [None, "", " ", "\n\n", "\t \r\n", "12 34 !?", "a", "Ａ İ ǅ ß", "\U0001f600 x\x00y", "é é", "a\xa0b c"]
+ODD_TEXTS = [None, "", " ", "\n\n", "\t \r\n", "12 34 !?", "a", "Ａ İ ǅ ß", "\U0001f600 x\x00y", "é e\u0301", "a\xa0b c"]
 
 
 def prose(draw: random.Random, n_words: int, language: str = "en") -> str:

@@ -34,8 +34,8 @@ def test_probabilities_are_those_of_textbook_raking(spark, either_size):
 
 def test_a_level_with_too_few_tokens_is_taken_whole_and_an_unnamed_one_left_out(spark):
     mixture = calibrate(cell_rows(spark), [Margin("lang", weights={"l0": 1, "l1": 9, "absent": 5})], F.col("n"), 0.5)
-    expected = [("lang", "l0", 6000.0, 10_000, 6000.0), ("lang", "l1", 4000.0, 4000, 4000.0), ("lang", "l2", 0.0, 6000, 0.0)]
-    assert_same_rows(rows_of(mixture.report()), expected)
+    expected = [("l0", 6000.0, 10_000, 6000.0), ("l1", 4000.0, 4000, 4000.0), ("l2", 0.0, 6000, 0.0)]
+    assert_same_rows(rows_of(mixture.report().drop("margin")), expected)
 
 
 def test_contradictory_targets_serve_the_last_margin(spark):
@@ -57,7 +57,8 @@ def test_a_draw_from_a_hot_source_meets_all_three_margins_however_it_is_partitio
     mixture = calibrate(docs, margins, word_count(F.col("text")), share=0.3)
     drawn = sample(docs, mixture).toArrow().to_pandas().assign(n=lambda rows: 1 + rows.doc_id % 7)
     for name, n_levels in (("topic", 3), ("lang", 2), ("source", 6)):
-        assert list(drawn.groupby(name, dropna=False).n.sum()) == pytest.approx([72_000 / n_levels] * n_levels, rel=0.05)
+        tokens = drawn.groupby(name, dropna=False).n.sum()
+        assert list(tokens) == pytest.approx([72_000 / n_levels] * n_levels, rel=0.05)
     assert {no for (no,) in rows_of(sample(docs.repartition(3), mixture).select("doc_id"))} == set(drawn.doc_id)
     assert {no for (no,) in rows_of(sample(docs, mixture, seed=1).select("doc_id"))} != set(drawn.doc_id)
 

@@ -42,7 +42,7 @@ def awkward_rows() -> list[tuple]:
     for _ in range(25):
         texts.append(edited(draw, texts[-1], 1))
     texts += [long_text, edited(draw, long_text, 100), long_text[: len(long_text) // 2], *[prose(draw, 30)] * 40]
-    texts += [" ".join(f"{name}{no}" for no in range(n + 4)) for name, n in (("a", 100), ("a", 85), ("b", 100), ("b", 84))]
+    texts += [" ".join(f"{name}{no}" for no in range(n + 4)) for name, n in zip("aabb", (100, 85, 100, 84))]
     texts += ["Two WORDS", "two\n\twords ", "É", "é", *ODD_TEXTS, *ODD_TEXTS]
     rows = list(zip(draw.sample(range(-50, 1000), len(texts)), texts))
     return [*rows, *rows[:3], (None, crowd), (2**62, texts[70])]

@@ -35,7 +35,7 @@ def plain_spans(text: str) -> list[tuple]:
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(digits(match))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *hit.span()) for kind, pattern, valid in rules for hit in re.finditer(pattern, text) if valid(hit[0])]
+    return [(kind, *hit.span()) for kind, rule, valid in rules for hit in re.finditer(rule, text) if valid(hit[0])]
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +92,7 @@ def test_without_skip_weights_the_field_loses_mentions(tagger):
     ("text", "expected"),
     [
         ("Dear Mara Lind, we saw Oslo and then Lind left.", [("name", "Mara Lind"), ("name", "Lind")]),
-        ("ask jonas.berg@mail.example or wait for Jonas here", [("email", "jonas.berg@mail.example"), ("name", "Jonas")]),
+        ("ask jonas.berg@a.example or wait for Jonas here", [("email", "jonas.berg@a.example"), ("name", "Jonas")]),
         ("+1 (202) 555-0199 or just 555-0199, order 555-0123", [("phone", "+1 (202) 555-0199"), ("phone", "555-0199")]),
         ("Tel: (202) 555-0142.", [("phone", "(202) 555-0142")]),
         ("In 2019 the Harbour Bridge cost 1,200 and had version 1.2.3 of it.", []),
@@ -105,7 +105,7 @@ def test_similar_mentions_share_their_evidence(tagger, text, expected):
 def f1_score(tagger, examples: list[tuple]) -> float:
     def covered(spans_by_text) -> set:
         spans = [(no, *span[:3]) for no, own in enumerate(spans_by_text) for span in own]
-        return {(no, kind, at) for no, kind, start, end in spans for at in range(start, end) if examples[no][0][at] != " "}
+        return {(no, kind, at) for no, kind, start, end in spans for at in range(start, end)}
 
     found = covered(tagger.tag(pa.array([text for text, _ in examples])))
     planted = covered(spans for _, spans in examples)

@@ -23,8 +23,8 @@ from tests.llm.corpora import ODD_TEXTS, corpus, prose, stored_documents
 from tests.support import assert_same_rows, rows_of
 
 PIECES, WORDS, BYTES = "piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t\r.,;'▁\xa0 　\x85\x00\x1ćßΣ漢\U0001f600", "  ", "the", "A", "'s", "12", "..."]
-FRAGMENTS += ["<s>", "</s>", "<unk>", "<|endoftext|>", "<0x0A>"]
+FRAGMENTS = [*" \n\t\r.,;'▁\xa0\u2003\u3000\x85\x00\x1c\u0301ßΣ漢\U0001f600", "  ", "the", "A"]
+FRAGMENTS += ["'s", "12", "...", "<s>", "</s>", "<unk>", "<|endoftext|>", "<0x0A>"]
 DRAW = random.Random(2)
 ROWS = [*enumerate([*ODD_TEXTS, "".join(FRAGMENTS), prose(DRAW, 30_000), "漢字" * 3000, prose(DRAW, 40, "ru")])]
 
@@ -66,13 +66,15 @@ def test_counts_are_exact_wherever_the_join_is_split(spark, broadcast_bytes):
 
 
 def test_each_distinct_pretoken_is_counted_once(spark):
-    counted = piece_counts(corpus(spark, [(no, "the cat, the unfathomable cat") for no in range(9)]), load_tokenizer(PIECES))
+    docs = corpus(spark, [(no, "the cat, the unfathomable cat") for no in range(9)])
+    counted = piece_counts(docs, load_tokenizer(PIECES))
     assert sorted(rows_of(counted))[1:] == [(" cat", 18, 1), (" the", 9, 1), (" unfathomable", 9, 4), (",", 9, 1)]
 
 
 def test_the_count_report_on_stored_documents(spark, small_data):
     encode = library_encoder(PIECES)
-    sizes = [(row["doc_id"], len(row["text"].encode()), len(encode(row["text"]))) for row in stored_documents(small_data)]
+    texts = {row["doc_id"]: row["text"] for row in stored_documents(small_data)}
+    sizes = [(no, len(text.encode()), len(encode(text))) for no, text in texts.items()]
     assert_same_rows(rows_of(queries.document_token_counts(spark, small_data)), [(*s, s[2] > 4096) for s in sizes])
 
 
