@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,20 +79,19 @@ def campaign_export_job(
     """Profile the snapshot, then export the scored table, the summary and the audiences of one segmentation.
 
     The profile is published as the five tables ``report_*``. Returns the number of records and of distinct keys
-    that stand in each written export.
+    in each export, counted on the stored rows that it was written from.
     """
     rows = read_snapshot(spark, snapshot)
-    store = Store(spark, output)
-    with store.publish() as release:
+    with Store(spark, output).publish() as release:
 
-        def segment_and_export() -> list[str]:
+        def segment_and_export() -> dict[str, DataFrame]:
             release.notes["unreadable_dates"], customers = _check_and_segment(rows, strict)
             exports = segmentation_exports(customers, rows, audiences)
             release.export_all(**exports)
-            return list(exports)
+            return exports
 
         exported, _ = run_together(spark, segment_and_export, partial(_write_profile, release, rows))
-    return reduce(DataFrame.unionByName, (_audit(name, store.read(name)) for name in exported))
+    return reduce(DataFrame.unionByName, starmap(_audit, exported.items()))
 
 
 def segmentation_exports(
