@@ -55,6 +55,7 @@ JOBS: dict[str, Callable] = {
     "export-table": snapshots.export_table_job,
     "roll-up": snapshots.rollup_job,
     "check-delivery": loading.check_job,
+    "profile-delivery": loading.profile_job,
     "load": loading.load_job,
     "refresh": refresh.refresh_job,
     "segment": segmentation.segmentation_job,
@@ -74,6 +75,8 @@ JOBS: dict[str, Callable] = {
     "fit-orders": modelling.order_forecast_job,
     "fit-clusters": modelling.clustering_job,
     "fit-propensity": modelling.propensity_job,
+    "learn": modelling.learning_job,
+    "score-delivery": scoring.delivery_scoring_job,
     "score-edges": scoring.edge_scoring_job,
     "score-clusters": scoring.cluster_scoring_job,
     "score-propensity": scoring.propensity_scoring_job,

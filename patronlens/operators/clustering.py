@@ -81,6 +81,13 @@ def with_clusters(customers: DataFrame, clustering: Clustering) -> DataFrame:
     )
 
 
+def with_nearest_clusters(customers: DataFrame, clustering: Clustering) -> DataFrame:
+    """Assign customers that the clustering has not seen to the nearest mean. Without a recency there is none."""
+    assigned = with_clusters(customers, clustering._replace(centres=clustering.means))
+    is_dated = F.isnotnull("recency")
+    return assigned.withColumns({name: F.when(is_dated, F.col(name)) for name in ("cluster_no", "distance")})
+
+
 def _log_metric(metric: str) -> Column:
     return F.log1p(F.greatest(metric, F.lit(0.0)))
 

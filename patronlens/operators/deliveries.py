@@ -22,11 +22,17 @@ from patronlens.functions.csv_fields import (
 from patronlens.functions.dates import parse_timestamp
 from patronlens.functions.expressions import computed_once
 from patronlens.operators.joins import join_small
+from patronlens.operators.quantiles import grouped_quantiles
 from patronlens.schema import DATES, LINE_SCHEMA, NUMBERS, SNAPSHOT_COLUMNS, SPENDS
+from patronlens.sources.scratch import materialize
 
 ACCEPTED, HEADER, EMPTY = "accepted", "header", "empty"
 REFUSALS = ("bad_header", "bad_quotes", "field_count", "bad_number", "bad_date")
 
+_COLUMN = ["file_name", "column_no"]
+_MOMENTS = {"mean_value": F.avg, "std_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+_QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` and the nine typed snapshot columns, which are valid if it is accepted.
@@ -89,32 +95,59 @@ def file_ledger(classified: DataFrame) -> DataFrame:
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The narrowest of bigint, double and string that holds all of a column's values, per file and column."""
-    headers = _headers(lines)
-    widths = headers.select("file_name", F.size("names").alias("width"))
-    fields = (
+    columns = _describe_columns(_headers(lines), _fields(lines))
+    return columns.select(*_COLUMN, "column_name", "n_values", "n_nulls", "inferred_type")
+
+
+def profile_files(lines: DataFrame) -> DataFrame:
+    """Per file and column, with no declared schema: shape, inferred type, missing values and numeric statistics.
+
+    The lines are split once. A column with a single field that is no number has no statistics.
+    """
+    fields = materialize(_fields(lines))
+    quartiles = grouped_quantiles(fields, "number", _QUARTILES, _COLUMN)
+    columns = _describe_columns(_headers(lines), fields).join(quartiles, _COLUMN, "left")
+    statistics = [
+        F.when(F.col("inferred_type") != "string", F.col(name)).alias(name)
+        for name in ("mean_value", "std_value", "min_value", *_QUARTILES, "max_value")
+    ]
+    counts = "n_records", "n_columns", "n_values", "n_nulls"
+    return columns.select(*_COLUMN, "column_name", "inferred_type", *counts, *statistics)
+
+
+def _fields(lines: DataFrame) -> DataFrame:
+    """What each field holds, in the lines that have sound quotes and as many fields as their header."""
+    widths = _headers(lines).select("file_name", F.size("names").alias("width"))
+    value = F.col("value")
+    return (
         join_small(lines.where("line_no != 1 and line_text != ''"), widths, ["file_name"])
         .withColumn("fields", computed_once(raw_fields(F.col("line_text"))))
         .where(field_count(F.col("line_text"), F.col("fields")) == F.col("width"))
         .select("file_name", F.posexplode("fields").alias("place", "raw"))
         .withColumn("value", field_value(F.col("raw")))
+        .select(
+            "file_name",
+            (F.col("place") + 1).alias("column_no"),
+            value.isNotNull().alias("is_present"),
+            is_whole_number(value).alias("is_whole"),
+            F.when(is_plain_number(value), value.cast("double")).alias("number"),
+        )
     )
-    seen = fields.groupBy("file_name", "place").agg(
+
+
+def _describe_columns(headers: DataFrame, fields: DataFrame) -> DataFrame:
+    seen = fields.groupBy(_COLUMN).agg(
         F.count("*").alias("n_records"),
-        F.count("value").alias("n_values"),
-        F.count_if(is_whole_number(F.col("value"))).alias("n_whole"),
-        F.count_if(is_plain_number(F.col("value"))).alias("n_plain"),
-    )
-    columns = headers.select("file_name", F.posexplode("names").alias("place", "column_name"))
-    return columns.join(seen, ["file_name", "place"], "left").selectExpr(
-        "file_name",
-        "place + 1 as column_no",
-        "column_name",
-        "coalesce(n_values, 0) as n_values",
-        "coalesce(n_records - n_values, 0) as n_nulls",
-        """case when n_whole = n_records then 'bigint'
-                when n_plain = n_values then 'double'
-                else 'string' end as inferred_type""",
+        F.count_if("is_present").alias("n_values"),
+        F.count_if("is_whole").alias("n_whole"),
+        F.count("number").alias("n_plain"),
+        *(moment("number").alias(name) for name, moment in _MOMENTS.items()),
     )
+    names = headers.select("file_name", F.size("names").alias("n_columns"), F.posexplode("names"))
+    columns = names.selectExpr("file_name", "n_columns", "pos + 1 as column_no", "col as column_name")
+    kind = "case when n_whole = n_records then 'bigint' when n_plain = n_values then 'double' else 'string' end"
+    typed = columns.join(seen, _COLUMN, "left").withColumn("inferred_type", F.expr(kind))
+    return typed.fillna(0, ["n_records", "n_values"]).withColumn("n_nulls", F.expr("n_records - n_values"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

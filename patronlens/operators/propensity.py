@@ -42,17 +42,22 @@ class PropensityModel(NamedTuple):
     weights: dict[str, float]
 
 
-def customer_signals(snapshot: DataFrame) -> DataFrame:
-    """The signals and the analysis date of every paying customer with a known last order."""
+def metrics_with_signals(snapshot: DataFrame) -> DataFrame:
+    """Every paying customer's metrics and, from the same shuffle, its signals. Some are null without a last order."""
     extras = [F.min(FIRST_ORDER).alias(FIRST_ORDER), exact_sum(ONLINE_ORDERS).alias("online_orders")]
     age = F.greatest(elapsed_days(F.col(FIRST_ORDER), F.col("analysis_date")), "recency")
     return (
-        segmented(rfm_metrics(prepare_customers(snapshot), extras=extras))
+        rfm_metrics(prepare_customers(snapshot), extras=extras)
         .withColumns({"age": age, "orders": F.greatest("frequency", F.lit(0.0))})
-        .selectExpr(KEY, "analysis_date", *(f"{formula} as {name}" for name, formula in SIGNALS.items()))
+        .withColumns({name: F.expr(formula) for name, formula in SIGNALS.items()})
     )
 
 
+def customer_signals(snapshot: DataFrame) -> DataFrame:
+    """The signals and the analysis date of every paying customer with a known last order."""
+    return segmented(metrics_with_signals(snapshot)).select(KEY, "analysis_date", *SIGNALS)
+
+
 def with_labels(signals: DataFrame, orders: DataFrame, weeks: int = 12) -> DataFrame:
     """Add whether the customer ``bought`` in the weeks after the analysis date, and whether it is held out."""
     buyers = orders_following(signals, orders, weeks).select(KEY).distinct().withColumn("bought", F.lit(True))

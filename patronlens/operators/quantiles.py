@@ -1,6 +1,6 @@
 """Exact quantiles and quantile bins, however many distinct values a column has."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -27,22 +27,8 @@ def exact_quantiles(
 
     Null and NaN are ignored, and a column without values gives None. All columns share the same two passes.
     """
-    if not all(0 <= p <= 1 for p in probabilities):
-        raise ValueError("probabilities must lie between 0 and 1")
-    shares = [Fraction(p).limit_denominator(_MAX_DENOMINATOR) for p in probabilities]
-    # Each probability asks for two neighbours: its position rounded down, and rounded up.
-    targets = [
-        {"no": no, "part": share.numerator, "whole": share.denominator, "lift": lift}
-        for no, share in enumerate(shares)
-        for lift in {0, share.denominator - 1}
-    ]
-    found = order_statistics(
-        _stacked(rows, columns),
-        order=["value"],
-        targets=constant(targets, "array<struct<no: int, part: long, whole: long, lift: long>>"),
-        position=F.expr("((n - 1) * target.part + target.lift) div target.whole"),
-        by=["series"],
-    )
+    shares = _as_fractions(probabilities)
+    found = _neighbours(_stacked(rows, columns), "value", shares, ["series"])
     neighbours: dict[tuple[int, int, int], list[float]] = {}
     for series, no, n, value in found.select("series", "target.no", "n", "value").collect():
         neighbours.setdefault((series, no, n), []).append(value)
@@ -53,6 +39,16 @@ def exact_quantiles(
     return quantiles
 
 
+def grouped_quantiles(rows: DataFrame, column: str, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    """Like :func:`exact_quantiles` for any number of groups: a row for each with values, a column per probability."""
+    found = _neighbours(rows.where(nan_to_null(column).isNotNull()), column, _as_fractions(probabilities.values()), by)
+    beyond_lower = F.max(F.expr("(n - 1) * target.part % target.whole / target.whole"))
+    low, high = F.min(column), F.max(column)
+    points = found.groupBy(*by, "target.no").agg(F.least(high, low + (high - low) * beyond_lower).alias(column))
+    named = [F.max(F.when(F.col("no") == no, F.col(column))).alias(name) for no, name in enumerate(probabilities)]
+    return points.groupBy(*by).agg(*named)
+
+
 def percentile_curves(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every whole percentile of each column, from the minimum (0) to the maximum (100)."""
     curves = exact_quantiles(rows, columns, [pct / 100 for pct in range(101)])
@@ -146,6 +142,28 @@ def bin_label(number: Column | str, labels: Sequence[str]) -> Column:
     return F.try_element_at(constant(list(labels), "array<string>"), number)
 
 
+def _as_fractions(probabilities: Collection[float]) -> list[Fraction]:
+    if not all(0 <= p <= 1 for p in probabilities):
+        raise ValueError("probabilities must lie between 0 and 1")
+    return [Fraction(p).limit_denominator(_MAX_DENOMINATOR) for p in probabilities]
+
+
+def _neighbours(rows: DataFrame, column: str, shares: Sequence[Fraction], by: Sequence[str]) -> DataFrame:
+    """The two values around each share's position: at that position rounded down, and rounded up."""
+    targets = [
+        {"no": no, "part": share.numerator, "whole": share.denominator, "lift": lift}
+        for no, share in enumerate(shares)
+        for lift in {0, share.denominator - 1}
+    ]
+    return order_statistics(
+        rows,
+        order=[column],
+        targets=constant(targets, "array<struct<no: int, part: long, whole: long, lift: long>>"),
+        position=F.expr("((n - 1) * target.part + target.lift) div target.whole"),
+        by=by,
+    )
+
+
 def _stacked(rows: DataFrame, columns: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
     """The non-missing values of several columns below one another, numbered by ``series``."""
     values = [F.col(quoted(name)).cast("double").alias(str(no)) for no, name in enumerate(columns)]

@@ -108,9 +108,9 @@ def forecast_leaders(valued: DataFrame, k: int = 10) -> DataFrame:
 
 
 def customer_values(valued: DataFrame, key: str) -> DataFrame:
-    """Each customer's lifetime value over all its rows, with the customer in a column named ``key``."""
+    """Each customer's number of valued rows and their lifetime value, with the customer in a column ``key``."""
     keyed = valued.where("customer_id is not null").groupBy(F.col("customer_id").alias(key))
-    return keyed.agg(F.sum("cltv").alias("cltv"))
+    return keyed.agg(F.count("*").alias("n_valued_rows"), F.sum("cltv").alias("cltv"))
 
 
 def value_scenarios(

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.operators.deliveries import ACCEPTED, accepted_rows, classify_lines, file_ledger, refused_lines
+from patronlens.operators.deliveries import (
+    ACCEPTED,
+    accepted_rows,
+    classify_lines,
+    file_ledger,
+    profile_files,
+    refused_lines,
+)
 from patronlens.session import run_together
 from patronlens.sources.lines import read_delivery
 from patronlens.sources.loaded import read_loaded
@@ -30,6 +37,12 @@ def check_job(spark: SparkSession, delivery: Source, output: str) -> DataFrame:
         return release.replace("refused_lines", refused_lines(classify_lines(read_delivery(spark, delivery))))
 
 
+def profile_job(spark: SparkSession, delivery: Source, output: str) -> DataFrame:
+    """Publish a ``profile`` of any headed CSV files: each column's inferred type, missing values and statistics."""
+    with Store(spark, output).publish() as release:
+        return release.replace("profile", profile_files(read_delivery(spark, delivery)))
+
+
 def load_lines(release: Release, lines: DataFrame) -> None:
     """Append the accepted rows, the refused lines and the ledger under the number of this load."""
     classified = classify_once(lines)

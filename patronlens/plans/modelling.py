@@ -11,13 +11,15 @@ from patronlens.models.fitting import MAX_PASSES, PURCHASE_OBJECTIVE, STANDARD_O
 from patronlens.models.grouped import fit_each_group
 from patronlens.models.search import Fit, Objective
 from patronlens.operators import propensity
-from patronlens.operators.clustering import fit_clusters, with_clusters
+from patronlens.operators.clustering import Clustering, fit_clusters, with_clusters
+from patronlens.operators.edges import ScoreEdges, score_edges
 from patronlens.operators.features import FEATURES, feature_basis, lifetime_features, repeat_purchase_features
 from patronlens.operators.joins import join_stored
 from patronlens.operators.rfm import METRICS, segment_snapshot, segmented
-from patronlens.operators.valuation import FORECAST_WEEKS, with_purchase_forecasts
+from patronlens.operators.valuation import FORECAST_WEEKS, fit_and_value, with_purchase_forecasts
 from patronlens.plans.registry import MODEL_NAMES, load_fit, save_version, versions_with
 from patronlens.schema import CHANNEL, KEY
+from patronlens.session import run_together
 from patronlens.sources.scratch import materialize, materialize_observing
 from patronlens.sources.store import Store
 from patronlens.sources.tables import Source, local_table, read_orders, read_snapshot
@@ -132,3 +134,21 @@ def propensity_job(spark: SparkSession, snapshot: Source, orders: Source, output
     Store(spark, output).save_notes(propensity_model=model._asdict(), propensity_quality=quality)
     log.info("quality on held-out customers: %s", quality)
     return scored.select(KEY, "is_holdout", "bought", "propensity")
+
+
+def learning_job(spark: SparkSession, snapshot: Source, orders: Source, output: str) -> None:
+    """Learn all that scoring a delivery needs, and save it together: fences, edges, clusters and three models."""
+    rows = read_snapshot(spark, snapshot)
+
+    def learn_groups() -> tuple[ScoreEdges, Clustering]:
+        customers = materialize(segment_snapshot(rows).select("segment", *METRICS))
+        return score_edges(customers), fit_clusters(segmented(customers))
+
+    def learn_propensity() -> propensity.PropensityModel:
+        labelled = propensity.with_labels(propensity.customer_signals(rows), read_orders(spark, orders))
+        return propensity.fit_propensity(materialize(labelled))
+
+    valuation, (edges, groups), model = run_together(spark, lambda: fit_and_value(rows), learn_groups, learn_propensity)
+    with Store(spark, output).publish() as release:
+        save_version(release, valuation.fits, valuation.basis)
+        release.notes.update(score_edges=edges, clustering=groups._asdict(), propensity_model=model._asdict())

@@ -5,13 +5,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronlens.models.forecast import Horizon
 from patronlens.operators.audiences import STANDING_AUDIENCES, segment_with_membership
 from patronlens.operators.deliveries import accepted_rows, refused_lines
 from patronlens.operators.rfm import METRICS
-from patronlens.operators.valuation import fit_and_value, tier_summary, with_tiers
+from patronlens.operators.valuation import customer_values, fit_and_value, tier_summary, with_tiers
 from patronlens.plans.loading import classify_once
 from patronlens.plans.registry import save_version
 from patronlens.plans.segmentation import segmentation_exports
@@ -52,9 +51,7 @@ def refresh_job(spark: SparkSession, delivery: str, output: str, *, months: int
     )
     stage(output, settings, partial(_export, snapshot, customers, tiered))
 
-    values = tiered.groupBy(F.col("customer_id").alias(KEY)).agg(
-        F.count("*").alias("n_valued_rows"), F.sum("cltv").alias("cltv")
-    )
+    values = customer_values(tiered, KEY)
     memberships = [f"in_{audience.name}" for audience in STANDING_AUDIENCES]
     overview = customers.select(KEY, *METRICS, "segment", *memberships).join(values, KEY, "left")
     return overview.fillna(0, "n_valued_rows")

@@ -65,11 +65,11 @@ def load_basis(store: Store, version: int | None = None) -> FeatureBasis:
 
 def versions_with(store: Store, name: str) -> list[int]:
     """The numbers of the versions that hold a model or the fences, oldest first."""
-    return [number for number, saved in enumerate(store.note("model_versions"), start=1) if name in saved]
+    return [number for number, saved in enumerate(store.notes.get("model_versions", ()), start=1) if name in saved]
 
 
 def _version_with(store: Store, name: str, version: int | None) -> dict:
     numbers = [number for number in versions_with(store, name) if version in (None, number)]
     if not numbers:
-        raise StoreError(f"{store.location} has no {name} in model version {version or 'history'}")
+        raise StoreError(f"{store.location} has no {name} in {f'model version {version}' if version else 'any version'}")
     return store.note("model_versions")[numbers[-1] - 1]

@@ -4,20 +4,66 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.models.forecast import Horizon
 from patronlens.models.purchase import PurchaseModel
-from patronlens.operators.clustering import Clustering, with_clusters
-from patronlens.operators.features import lifetime_features, repeat_purchase_features
-from patronlens.operators.prepare import prepare_customers
-from patronlens.operators.propensity import PropensityModel, customer_signals, with_propensity
+from patronlens.operators.clustering import Clustering, with_nearest_clusters
+from patronlens.operators.deliveries import accepted_rows, refused_lines
+from patronlens.operators.edges import score_with_edges
+from patronlens.operators.features import FeatureBasis, lifetime_features, repeat_purchase_features
+from patronlens.operators.prepare import analysis_date, prepare_customers
+from patronlens.operators.propensity import PropensityModel, customer_signals, metrics_with_signals, with_propensity
 from patronlens.operators.rfm import rfm_metrics, segmented
-from patronlens.operators.valuation import FORECAST_WEEKS, with_purchase_forecasts, with_tiers, with_values
-from patronlens.plans.registry import ALL_ORDERS, REPEAT_DAYS, ModelSource, load_model, open_models
+from patronlens.operators.valuation import (
+    FORECAST_WEEKS,
+    customer_values,
+    with_purchase_forecasts,
+    with_tiers,
+    with_values,
+)
+from patronlens.plans.loading import classify_once
+from patronlens.plans.registry import (
+    ALL_ORDERS,
+    REPEAT_DAYS,
+    ModelSource,
+    load_basis,
+    load_model,
+    load_models,
+    open_models,
+)
 from patronlens.plans.segmentation import score_with_saved_edges
 from patronlens.plans.valuation import ValueTables, export_values
 from patronlens.schema import KEY
+from patronlens.sources.lines import read_delivery
+from patronlens.sources.scratch import materialize
 from patronlens.sources.store import Store
 from patronlens.sources.tables import Source, read_orders, read_snapshot
 
 
+def delivery_scoring_job(spark: SparkSession, delivery: Source, saved: str, output: str) -> DataFrame:
+    """Export a CSV delivery's ``scored_customers`` with segment, value, cluster and propensity, fitting nothing.
+
+    ``saved`` holds the fences, edges and models, as the learning job leaves them; if one is absent or was fitted to
+    an order log, the job stops before it reads the delivery. Refused lines are published as ``quarantine``.
+    """
+    learned = Store(spark, saved)
+    models, fences, edges = load_models(learned), load_basis(learned).fences, learned.note("score_edges")
+    clustering = Clustering(**learned.note("clustering"))
+    propensity = PropensityModel(**learned.note("propensity_model"))
+
+    classified = classify_once(read_delivery(spark, delivery))
+    rows = accepted_rows(classified)
+    customers = with_nearest_clusters(score_with_edges(metrics_with_signals(rows), edges), clustering)
+    valued = with_values(lifetime_features(rows, FeatureBasis(fences, analysis_date(rows))), models)
+    scored = materialize(
+        with_propensity(customers, propensity)
+        .join(customer_values(valued, KEY), KEY, "left")
+        .select(KEY, "segment", "n_valued_rows", "cltv", "cluster_no", "propensity")
+        .fillna(0, "n_valued_rows")
+    )
+    with Store(spark, output).publish() as release:
+        release.replace("quarantine", refused_lines(classified))
+        release.export("scored_customers", scored)
+    return scored
+
+
 def edge_scoring_job(spark: SparkSession, snapshot: Source, saved: str, output: str) -> DataFrame:
     """Publish ``scores`` and segments against saved quintile edges, so that they compare with the earlier ones."""
     return _publish(output, "scores", score_with_saved_edges(spark, snapshot, saved))
@@ -27,7 +73,8 @@ def cluster_scoring_job(spark: SparkSession, snapshot: Source, saved: str, outpu
     """Publish ``clusters``: each customer's group in a saved clustering, and the distance to its mean."""
     clustering = Clustering(**Store(spark, saved).note("clustering"))
     customers = segmented(rfm_metrics(prepare_customers(read_snapshot(spark, snapshot))))
-    return _publish(output, "clusters", with_clusters(customers, clustering).select(KEY, "cluster_no", "distance"))
+    assigned = with_nearest_clusters(customers, clustering)
+    return _publish(output, "clusters", assigned.select(KEY, "cluster_no", "distance"))
 
 
 def propensity_scoring_job(spark: SparkSession, snapshot: Source, saved: str, output: str) -> DataFrame:

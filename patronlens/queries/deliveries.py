@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.operators.deliveries import infer_column_types
-from patronlens.plans.loading import check_job, load_job
+from patronlens.plans.loading import check_job, load_job, profile_job
+from patronlens.plans.modelling import learning_job
 from patronlens.plans.refresh import refresh_job
+from patronlens.plans.scoring import delivery_scoring_job
 from patronlens.queries import inputs
 from patronlens.sources.lines import read_delivery
 from patronlens.sources.scratch import scratch_location
@@ -28,3 +30,15 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that all values of each file's columns fit."""
     return infer_column_types(read_delivery(spark, inputs.location(data_dir, "export_lines")))
+
+
+def csv_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape, inferred types, missing values and numeric statistics of every delivered file."""
+    return profile_job(spark, inputs.location(data_dir, "export_lines"), scratch_location(spark))
+
+
+def score_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered customers, scored by nothing but what was learned from the main snapshot and saved."""
+    saved = scratch_location(spark)
+    learning_job(spark, inputs.snapshot(spark, data_dir), inputs.orders(spark, data_dir), saved)
+    return delivery_scoring_job(spark, inputs.location(data_dir, "export_lines"), saved, scratch_location(spark))

@@ -44,7 +44,7 @@ CSV_REJECTS = f"""
     select file_name, line_no, line_text, status as reason from {CLASSIFIED_LINES}
     where status not in ('header', 'empty', 'accepted')"""
 
-INFER_CSV_TYPES = f"""
+_DESCRIBED_COLUMNS = f"""(
     with {_SPLIT},
     header_fields as (
         select file_name, len(header) as width, generate_subscripts(header, 1)::int as column_no,
@@ -58,5 +58,18 @@ INFER_CSV_TYPES = f"""
            case when count(line_no) = 0 then 'string'
                 when n_nulls = 0 and bool_and(regexp_full_match(cell, {_WHOLE})) then 'bigint'
                 when coalesce(bool_and(regexp_full_match(cell, {_PLAIN})), true) then 'double'
-                else 'string' end as inferred_type
-    from cells group by file_name, column_no, column_name"""
+                else 'string' end as inferred_type,
+           count(line_no) as n_records, any_value(width)::int as n_columns,
+           avg(x) as mean_value, stddev_samp(x) as std_value, min(x) as min_value, quantile_cont(x, 0.25) as p25,
+           quantile_cont(x, 0.5) as p50, quantile_cont(x, 0.75) as p75, max(x) as max_value
+    from (select *, case when regexp_full_match(cell, {_PLAIN}) then cell::double end as x from cells)
+    group by file_name, column_no, column_name)"""
+
+INFER_CSV_TYPES = f"""
+    select file_name, column_no, column_name, n_values, n_nulls, inferred_type from {_DESCRIBED_COLUMNS}"""
+
+_STATISTICS = ("mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value")
+CSV_PROFILE_JOB = f"""
+    select file_name, column_no, column_name, inferred_type, n_records, n_columns, n_values, n_nulls,
+           {each("case when inferred_type != 'string' then @ end as @", _STATISTICS)}
+    from {_DESCRIBED_COLUMNS}"""

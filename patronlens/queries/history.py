@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.operators import history
+from patronlens.operators import cohorts, history
 from patronlens.operators.orders import merged_totals
 from patronlens.operators.prepare import with_channel_totals
 from patronlens.operators.rfm import rfm_metrics, score_customers, segment_snapshot
@@ -40,3 +40,8 @@ def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's stays in a segment, with validity dates."""
     snapshot, orders = inputs.snapshot(spark, data_dir), inputs.orders(spark, data_dir)
     return history_job(spark, snapshot, orders, scratch_location(spark))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers won in each month keep buying, and what they bring in."""
+    return cohorts.cohort_retention(inputs.snapshot(spark, data_dir), inputs.orders(spark, data_dir))

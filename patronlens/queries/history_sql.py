@@ -1,6 +1,6 @@
 """SQL definitions of the analyses in :mod:`patronlens.queries.history`."""
 
-from patronlens.queries.inputs_sql import CUSTOMERS, metrics, scored, total, typed, with_totals
+from patronlens.queries.inputs_sql import CUSTOMERS, ORDERS, metrics, scored, total, typed, with_totals
 from patronlens.queries.segmentation_sql import AUDIENCE_CONDITIONS
 from patronlens.queries.snapshots_sql import ADDITIONS, APPLY_SNAPSHOT_CHANGES, MERGE_ORDERS_INTO_SNAPSHOT, SUMMED
 
@@ -58,3 +58,21 @@ SEGMENT_HISTORY = f"""
     select master_id, min(month_start) as valid_from, last(next_month order by month_no) as valid_to, segment,
            count(*)::int as n_months
     from numbered group by master_id, segment, stay_no"""
+
+COHORT_RETENTION = f"""
+    with members as (
+        select master_id, date_trunc('month', first_order_date)::date as cohort_month
+        from ({MERGE_ORDERS_INTO_SNAPSHOT})),
+    placed as (select *, date_trunc('month', ordered_at)::date as month_start from {ORDERS}),
+    figures as (
+        select cohort_month, month_start, date_diff('month', cohort_month, month_start)::int as months_since,
+               count(distinct master_id) as n_customers,
+               count(distinct master_id) filter (order_id is not null) as n_buyers,
+               count(order_id) as n_orders, {total("amount")} as revenue
+        from members
+        join (select distinct month_start from placed) on month_start >= cohort_month
+        left join placed using (master_id, month_start)
+        group by cohort_month, month_start)
+    select *, n_buyers / n_customers as retention,
+           sum(revenue) over (partition by cohort_month order by month_start) / n_customers as cumulative_value
+    from figures"""

@@ -15,7 +15,8 @@ FITTED_OR_ESTIMATED = """
     approx_active_customers approx_model_fit approx_outlier_fences approx_rfm_scores audience_control_split
     campaign_lift cltv_from_orders cltv_prediction_job cltv_tier_backtest cltv_tier_summary_job cltv_uncertainty
     forecast_from_orders forecast_leaders full_refresh_job model_refit_after_changes models_by_channel
-    penalizer_search purchase_forecast_backtest purchase_model_fit repurchase_propensity rfm_clusters spend_model_fit
+    penalizer_search purchase_forecast_backtest purchase_model_fit repurchase_propensity rfm_clusters score_delivery_job
+    spend_model_fit
 """.split()
 CASES = ("shop tables", "odd rows", "odd rows as if huge", "empty tables")
 

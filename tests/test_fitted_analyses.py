@@ -11,7 +11,13 @@ from patronlens.queries import modelling
 from patronlens.queries.catalog import all_queries
 from patronlens.queries.deliveries_sql import LOAD_SNAPSHOT_CSV
 from patronlens.queries.inputs_sql import ORDERS, features
-from patronlens.queries.segmentation_sql import AUDIENCE_DISCOUNT, AUDIENCE_NEW_BRAND, RFM_METRICS, RFM_SEGMENTATION_JOB
+from patronlens.queries.segmentation_sql import (
+    AUDIENCE_DISCOUNT,
+    AUDIENCE_NEW_BRAND,
+    RFM_METRICS,
+    RFM_SEGMENTATION_JOB,
+    RFM_WITH_SAVED_EDGES,
+)
 from patronlens.queries.snapshots_sql import APPLY_SNAPSHOT_CHANGES
 from patronlens.queries.valuation_sql import LIFETIME_FEATURES, REPEAT_PURCHASE_FEATURES
 from tests import by_hand
@@ -226,3 +232,15 @@ def test_full_refresh_job(result, data_dir, tmp_path):
         from ({RFM_SEGMENTATION_JOB})"""
     expected = [(*row, counts.get(row[0], 0), sums.get(row[0])) for row in rows_of(run_sql(loaded, segments))]
     assert_same_rows(rows_of(result), expected, 2e-3)
+
+
+def test_score_delivery_job(result, data_dir, truth):
+    as_text = "first_order_date::text as first_order_date, last_order_date::text as last_order_date"
+    delivered = run_sql(data_dir, "from " + features(f"(select * replace ({as_text}) from ({LOAD_SNAPSHOT_CSV}))"))
+    cltv = by_hand.predictions(truth.purchase, truth.spend, by_hand.histories(delivered))["cltv"]
+    values = delivered.to_pandas().assign(cltv=cltv).groupby("customer_id").cltv
+    counts, sums = values.size().to_dict(), values.sum().to_dict()
+    customers = rows_of(run_sql(data_dir, f"select master_id, segment, recency is null from ({RFM_WITH_SAVED_EDGES})"))
+    expected = [(key, name, counts.get(key, 0), sums.get(key), *[undated] * 2) for key, name, undated in customers]
+    found = result.selectExpr(*result.columns[:4], "cluster_no is null", "propensity is null")
+    assert_same_rows(rows_of(found), expected, 2e-3)

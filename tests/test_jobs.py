@@ -336,17 +336,48 @@ def test_models_of_an_order_log_score_only_order_logs(spark, odd, output, tmp_pa
 
 def test_saved_edges_clusters_and_propensities_score_again(spark, odd, shop, output):
     snapshot = odd("customer_snapshot")
-    for fitted, score in (
-        (modelling.clustering_job(spark, snapshot, output), scoring.cluster_scoring_job),
-        (modelling.propensity_job(spark, snapshot, odd("order_log"), output), scoring.propensity_scoring_job),
-    ):
-        again = score(spark, snapshot, output, output)
-        assert_same_rows(rows_of(again), rows_of(fitted.select(again.columns)))
+    fitted = modelling.propensity_job(spark, snapshot, odd("order_log"), output).select("master_id", "propensity")
+    assert_same_rows(rows_of(scoring.propensity_scoring_job(spark, snapshot, output, output)), rows_of(fitted))
+    fitted = {row.master_id: row for row in modelling.clustering_job(spark, snapshot, output).collect()}
+    again = scoring.cluster_scoring_job(spark, snapshot, output, output).collect()
+    assert all(row.distance <= fitted[row.master_id].distance for row in again)
+    assert sum(row.cluster_no == fitted[row.master_id].cluster_no for row in again) >= 0.98 * len(fitted)
     segmentation.score_edges_job(spark, shop, output)
     scores = scoring.edge_scoring_job(spark, shop.where("master_id in ('c05', 'c12')"), output, output)
     assert rows_of(scores) == [("c05", 62, 4, 400, 4, 2, 3, "potential_loyalists")]
 
 
+def test_a_delivery_is_scored_only_once_everything_is_saved(spark, shop, odd, shop_csv, output, tmp_path):
+    saved = str(tmp_path / "learned")
+    with pytest.raises(StoreError, match="no purchase"):
+        scoring.delivery_scoring_job(spark, str(shop_csv), saved, output)
+    modelling.learning_job(spark, odd("customer_snapshot"), odd("order_log"), saved)
+    (shop_csv / "cut.csv").write_text(f"{made_up.HEADER}\ncut,off\n")
+    scored = scoring.delivery_scoring_job(spark, str(shop_csv), saved, output)
+    store = Store(spark, output)
+    assert len(keys(store, "scored_customers")) == 11 and store.read("quarantine").first().reason == "field_count"
+    for job, column in ((scoring.propensity_scoring_job, "propensity"), (scoring.cluster_scoring_job, "cluster_no")):
+        alone = job(spark, shop, saved, output)
+        assert_same_rows(*(rows_of(table.select("master_id", column)) for table in (scored, alone)))
+
+    with Store(spark, saved).publish() as release:
+        del release.notes["propensity_model"]
+    with pytest.raises(StoreError, match="no saved propensity_model"):
+        scoring.delivery_scoring_job(spark, str(shop_csv), saved, output)
+
+
+def test_csv_files_of_any_layout_are_profiled(spark, tmp_path, output):
+    (tmp_path / "any.csv").write_text('n,n,note\n1,,a\n"2",0.5,7\n3,,8\n4,,9\ncut,off\n')
+    assert_same_rows(
+        rows_of(loading.profile_job(spark, str(tmp_path / "any.csv"), output).drop("file_name")),
+        [
+            (1, "n", "bigint", 4, 3, 4, 0, 2.5, math.sqrt(5 / 3), 1.0, 1.75, 2.5, 3.25, 4.0),
+            (2, "n", "double", 4, 3, 1, 3, 0.5, None, 0.5, 0.5, 0.5, 0.5, 0.5),
+            (3, "note", "string", 4, 3, 4, 0, *[None] * 7),
+        ],
+    )
+
+
 def test_the_command_line_runs_a_job_from_csv_to_csv(spark, shop_csv, output, capsys):
     assert cli.main(["segment", "--snapshot", str(shop_csv), "--output", output, "--strict"]) == 0
     assert capsys.readouterr().out == f"rfm\t{Store(spark, output).folders('rfm')[0]}\n"

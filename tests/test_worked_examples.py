@@ -82,6 +82,14 @@ def valued_shop() -> pd.DataFrame:
 
 SCENARIOS = [(months, pct) for months in (3, 6, 12, 24) for pct in (0, 1, 2)]
 VALUED = valued_shop()
+# Every customer is a cohort of its own. By month of 2021: buyers, orders, revenue, retention and value so far.
+BOUGHT = {
+    ("c10", 6): (1, 2, 40, 1, 40),
+    ("c10", 7): (0, 0, 0, 0, 40),
+    ("c10", 9): (0, 0, 0, 0, 40),
+    ("c01", 7): (1, 1, 100, 1, 100),
+    ("c01", 9): (0, 0, 0, 0, 100),
+}
 EXPECTED = {
     "preview_customers": [(place, *row) for place, row in enumerate(made_up.SHOP[:10], start=1)],
     "profile_columns": [
@@ -179,6 +187,14 @@ EXPECTED = {
         ("hibernating", 1, 1, 2, 40, 1, 40),
         *((name, SEGMENTS.count(name), 0, 0, 0, 0, 0) for name in set(SEGMENTS) - {"champions", "hibernating"}),
     ],
+    "cohort_retention": [
+        *(
+            (won, date(2021, no, 1), (2021 - won.year) * 12 + no - won.month, 1, *BOUGHT.get((key, no), [0] * 5))
+            for key, won in {row[0]: date.fromisoformat(row[2]).replace(day=1) for row in made_up.SHOP}.items()
+            for no in (6, 7, 9)
+        ),
+        (date(2021, 9, 1), date(2021, 9, 1), 0, 1, 1, 1, 20, 1, 20),
+    ],
     "audience_overlap": [(1, 2, 3, 2, 1, 1 / 4, True), (2, 3, 2, 2, 1, 1 / 3, False)],
     "campaign_results": [(1, 3, 1, 2, 40, 1 / 3), (2, 2, 1, 1, 100, 0.5), (3, 2, 0, 0, 0, 0), (4, 0, 0, 0, 0, None)],
     "cltv_scenarios": [
