@@ -27,8 +27,6 @@ from patronlens.sources.scratch import materialize
 _ID = np.dtype("<u4")
 _CHUNK_BYTES = 4 * 2**20
 _WINDOW_BITS = 24
-# A window at least this full is not partitioned again.
-_GOOD_FILL = 0.98
 _load = itemgetter(0)
 
 
@@ -90,26 +88,17 @@ def assemble_windows(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Divide pieces, named by their position, into few windows of at most ``capacity``.
 
-    Differencing starts with the fewest windows that could hold everything. Those that come out nearly full are
-    closed and the rest is partitioned again. Whenever that closes none and capacity is exceeded, the count rises.
+    Differencing starts with the fewest windows that could hold everything, so they all come out close to capacity.
+    Those that exceed it are partitioned again, and since together they hold too much, into at least one more.
     """
     if not all(0 < length <= capacity for length in lengths):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
     closed = [[piece] for piece, length in enumerate(lengths) if length == capacity]
     waiting = {piece: length for piece, length in enumerate(lengths) if length < capacity}
-    spare = 0
     while waiting:
-        n_windows = ceil(sum(waiting.values()) / capacity) + spare
-        windows = balanced_partition(waiting, n_windows)
-        if _load(windows[-1]) <= capacity:
-            return closed + [pieces for _, pieces in windows]
-        good = [pieces for load, pieces in windows if _GOOD_FILL * capacity <= load <= capacity]
-        for pieces in good:
-            closed.append(pieces)
-            for piece in pieces:
-                del waiting[piece]
-        if not good:
-            spare += ceil(n_windows * (1 - _GOOD_FILL) / 2)
+        windows = balanced_partition(waiting, ceil(sum(waiting.values()) / capacity))
+        closed += [pieces for load, pieces in windows if load <= capacity]
+        waiting = {piece: lengths[piece] for load, pieces in windows if load > capacity for piece in pieces}
     return closed
 
 
