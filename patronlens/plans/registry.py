@@ -71,5 +71,6 @@ def versions_with(store: Store, name: str) -> list[int]:
 def _version_with(store: Store, name: str, version: int | None) -> dict:
     numbers = [number for number in versions_with(store, name) if version in (None, number)]
     if not numbers:
-        raise StoreError(f"{store.location} has no {name} in {f'model version {version}' if version else 'any version'}")
+        where = f"model version {version}" if version else "any model version"
+        raise StoreError(f"{store.location} has no {name} in {where}")
     return store.note("model_versions")[numbers[-1] - 1]
