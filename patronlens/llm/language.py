@@ -58,7 +58,7 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, profile_size: int = 1000, document_size: int = 300) -> LanguageModel:
     """Rank the n-grams of each ``lang`` over all of its ``text``. Rows that lack either one teach nothing.
 
-    A language keeps its first ``profile_size`` n-grams, and a document will be judged by its first
+    A language keeps its first ``profile_size`` n-grams, and a document will be compared by its first
     ``document_size``. Tasks count their own rows first, so a dominant language burdens no single task.
     """
     rows = labelled.dropna(subset="lang").select(F.col("lang").cast("string"), text_or_empty())
@@ -87,8 +87,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
     """The rows that resemble a known language, with all their columns. A null ``lang`` gets the prediction."""
-    judged = docs.select(whole_row(), _guess(model))
-    kept = judged.where((F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score))
+    guessed = docs.select(whole_row(), _guess(model))
+    kept = guessed.where((F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score))
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "guess.lang_pred"))
     return kept.select(labelled.alias("row")).select("row.*")
 

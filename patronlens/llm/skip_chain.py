@@ -16,9 +16,9 @@ import numpy as np
 
 from patronlens.llm.batches import run_starts
 
-_MAX_ROUNDS = 200
+_MAX_SWEEPS = 200
 _SETTLED = 1e-3
-_TRAINING_ROUNDS = 3
+_TRAINING_SWEEPS = 3
 _GATE_STEPS, _FIELD_STEPS = 100, 40
 _PENALTY = 0.2
 _MAX_LOG_ODDS = 30
@@ -74,7 +74,7 @@ def decode(graph: Graph, weights: Weights, min_evidence: float) -> np.ndarray:
 
 def marginals(graph: Graph, unary: np.ndarray, pairwise: np.ndarray) -> np.ndarray:
     """The probability of each label at each node. It is exact where the graph has no loop."""
-    return _pass_messages(graph, _local_beliefs(graph, unary), np.exp(pairwise), _MAX_ROUNDS)[0]
+    return _pass_messages(graph, _local_beliefs(graph, unary), np.exp(pairwise), _MAX_SWEEPS)[0]
 
 
 def fit(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int) -> Weights:
@@ -107,7 +107,7 @@ def _fit_field(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int)
 
     def gradient(flat: np.ndarray) -> np.ndarray:
         unary, pairwise = unpack(flat)
-        beliefs, at_edges = _pass_messages(graph, _local_beliefs(graph, unary), np.exp(pairwise), _TRAINING_ROUNDS)
+        beliefs, at_edges = _pass_messages(graph, _local_beliefs(graph, unary), np.exp(pairwise), _TRAINING_SWEEPS)
         errors = np.tile(truth - beliefs, len(graph.features))
         by_feature = [np.bincount(graph.features.ravel(), error, n_features) for error in errors]
         expected_pairs = [_pair_counts(*ends, table) for ends, table in zip(at_edges, np.exp(pairwise))]
@@ -136,10 +136,10 @@ def _local_beliefs(graph: Graph, unary: np.ndarray) -> np.ndarray:
     return _normalised(np.exp(scores - scores.max(axis=0)))
 
 
-def _pass_messages(graph: Graph, local: np.ndarray, tables: np.ndarray, max_rounds: int) -> tuple[np.ndarray, list]:
+def _pass_messages(graph: Graph, local: np.ndarray, tables: np.ndarray, max_sweeps: int) -> tuple[np.ndarray, list]:
     """Sum-product until the messages settle. Also returns what both ends of each edge believe without that edge."""
     beliefs, messages = local, [(1.0, 1.0)] * len(tables)
-    for _ in range(max_rounds):
+    for _ in range(max_sweeps):
         at_edges = [
             (beliefs.take(heads, axis=1) / to_heads, beliefs.take(tails, axis=1) / to_tails)
             for (heads, tails), (to_heads, to_tails) in zip(graph.edges, messages)
