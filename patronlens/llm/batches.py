@@ -30,9 +30,9 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def list_column(values: np.ndarray, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
+def list_column(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
     """``values`` divided into consecutive lists."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
 @dataclass(frozen=True)

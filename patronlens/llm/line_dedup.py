@@ -1,18 +1,23 @@
 """Deleting the blocks of lines that a document shares with an earlier one, found by pairwise alignment.
 
-Each line names the first document that holds it, and only that one, so the pairs to align are never more than
-the lines, even in a group of a million copies. Pairs are aligned on line hashes; texts are not shuffled for it.
+Each line's hash names the first document that holds it, and only that one, so the pairs to align are never more
+than the lines, even in a group of a million copies. A line too short to be a block is hashed together with those
+after it. So every block that an earlier document holds names a partner, however common its single lines are.
+Pairs are aligned on line hashes; texts are not shuffled for it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.expressions import computed_once
+from patronlens.llm.batches import list_column, offsets_of
 from patronlens.llm.corpus import document_key, whole_row
 from patronlens.llm.patience import common_blocks
 from patronlens.operators.joins import join_lookup, join_stored
@@ -44,11 +49,12 @@ def repeated_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_MARGINS)))
     split = docs.dropna(subset=["doc_id", "text"]).select(document_key(), lines.alias("lines"))
     hashes, sizes = F.transform("lines", lambda line: F.xxhash64(line)), F.transform("lines", F.length)
-    layouts = materialize(split.select("doc", hashes.alias("hashes"), sizes.alias("sizes")).distinct())
+    layouts = split.select("doc", hashes.alias("hashes"), sizes.alias("sizes")).distinct()
+    layouts = materialize(layouts.withColumn("anchors", _anchors(overlap.min_block_chars)))
 
     pairs = materialize(_overlapping_pairs(layouts, overlap))
     sources = layouts.select(F.col("doc.doc_id").alias("source_id"), F.col("hashes").alias("source_hashes"))
-    return join_lookup(pairs, sources, ["source_id"]).join(layouts, "doc").mapInArrow(
+    return join_lookup(pairs, sources, ["source_id"]).join(layouts.drop("anchors"), "doc").mapInArrow(
         partial(_align, overlap.min_block_chars),
         "doc struct<doc_id: long, text_hash: long>, first_line int, n_lines int, source_id long, source_line int",
     )
@@ -76,14 +82,32 @@ def delete_repeated_blocks(
     return rewritten.select(row.alias("row")).select("row.*")
 
 
+def _anchors(min_chars: int) -> Column:
+    """For each line, the hash of the shortest run from it that has ``min_chars``; null if blank or too near the end."""
+
+    @F.arrow_udf("array<long>")
+    def hash_runs(line_hashes: pa.Array, line_sizes: pa.Array) -> pa.Array:
+        hashes, sizes = line_hashes.flatten().to_numpy(), line_sizes.flatten().to_numpy()
+        n_lines, chars_before = line_sizes.value_lengths().to_numpy(), offsets_of(sizes)
+        ends = np.searchsorted(chars_before, chars_before[:-1] + min_chars)
+        has_run = (sizes > 0) & (ends <= np.repeat(np.cumsum(n_lines), n_lines))
+        anchors = hashes.astype(np.uint64)
+        for start in np.flatnonzero(has_run & (sizes < min_chars)):
+            anchors[start] = xxhash.xxh3_64_intdigest(hashes[start : ends[start]])
+        return list_column(pa.array(anchors.view(np.int64), mask=~has_run), n_lines)
+
+    return hash_runs("hashes", "sizes")
+
+
 def _overlapping_pairs(layouts: DataFrame, overlap: Overlap) -> DataFrame:
     """Each later ``doc`` with the ``source_id`` of every document that it is to be aligned with."""
-    texts = layouts.groupBy("hashes").agg(F.min("doc.doc_id").alias("first_id"), F.count("*").alias("copies"))
-    holders = texts.select("first_id", "copies", F.explode(F.array_distinct("hashes")).alias("line"))
+    texts = layouts.groupBy(F.xxhash64("hashes"), "anchors")
+    texts = texts.agg(F.min("doc.doc_id").alias("first_id"), F.count("*").alias("copies"))
+    holders = texts.select("first_id", "copies", F.explode(F.array_distinct("anchors")).alias("line")).dropna()
     shared = holders.groupBy("line").agg(
         F.min("first_id").alias("source_id"), F.count("*").alias("n_texts"), F.sum("copies").alias("n_docs")
     )
-    lines = layouts.select("doc", F.inline(F.arrays_zip("hashes", "sizes")).alias("line", "size")).where("size > 0")
+    lines = layouts.select("doc", F.inline(F.arrays_zip("anchors", "sizes")).alias("line", "size")).dropna()
     named = join_lookup(lines, materialize(shared.where("n_docs > 1").drop("n_docs")), ["line"])
     evidence = named.where("source_id < doc.doc_id").groupBy("doc", "source_id")
     evidence = evidence.agg(F.min("n_texts").alias("rarest"), F.sum("size").alias("chars"))

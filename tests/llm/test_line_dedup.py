@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, islice, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -20,6 +20,14 @@ def fresh_line() -> str:
     return prose(DRAW, 30)[:70].strip()
 
 
+def shortest_runs(lines: tuple[str, ...]) -> list[tuple[str, ...]]:
+    def long_runs(start: int):
+        runs = (lines[start : end + 1] for end in range(start, len(lines)))
+        return (run for run in runs if sum(map(len, run)) >= 50)
+
+    return [run for start, line in enumerate(lines) if line for run in islice(long_runs(start), 1)]
+
+
 @given(st.lists(st.integers(0, 9), max_size=25), st.lists(st.integers(0, 9), max_size=25))
 def test_blocks_are_equal_ordered_and_maximal(old, new):
     blocks = common_blocks(old, new)
@@ -64,6 +72,13 @@ def test_blocks_go_from_the_later_document(spark, either_size):
     assert passed_through(found)
 
 
+def test_a_block_of_short_lines_is_found_although_each_first_occurs_elsewhere(spark):
+    lines = [f"short line {no}" for no in range(6)]
+    block = "\n".join(lines)
+    found = repeated_blocks(corpus(spark, enumerate([*lines, f"{block}\none end", f"another start\n{block}"])))
+    assert rows_of(found.select("doc.doc_id", "first_line", "n_lines", "source_id", "source_line")) == [(7, 1, 6, 6, 0)]
+
+
 def test_a_large_group_of_copies_is_aligned_with_its_first_member_only(spark):
     line = fresh_line()
     blocks = repeated_blocks(corpus(spark, [(no, line) for no in range(500)]))
@@ -75,22 +90,22 @@ def test_stored_documents_lose_what_a_plain_implementation_deletes(spark, medium
     bare = {no: tuple(line.strip(" \t\r") for line in lines) for no, lines in texts.items()}
     holders = defaultdict(set)
     for no, lines in bare.items():
-        for line in filter(None, lines):
-            holders[line].add(no)
+        for run in shortest_runs(lines):
+            holders[run].add(no)
     expected = []
     for no, lines in bare.items():
         deleted, named = set(), defaultdict(list)
-        for line in filter(None, lines):
-            named[min(holders[line])].append(line)
+        for run in shortest_runs(lines):
+            named[min(holders[run])].append(run)
         for source, shared in named.items():
-            rare = any(len({bare[holder] for holder in holders[line]}) <= 100 for line in shared)
-            if source < no and (rare or sum(map(len, shared)) >= 200):
+            rare = any(len({bare[holder] for holder in holders[run]}) <= 100 for run in shared)
+            if source < no and (rare or sum(len(run[0]) for run in shared) >= 200):
                 blocks = [range(j, j + n) for _, j, n in common_blocks(bare[source], lines)]
                 deleted.update(*(block for block in blocks if sum(len(lines[at]) for at in block) >= 50))
         expected.append((no, "\n".join(line for at, line in enumerate(texts[no]) if at not in deleted), len(deleted)))
     found = rows_of(queries.deduplicate_lines(spark, medium_data))
     assert_same_rows(found, expected)
-    assert {line.strip(" \t\r") for _, text, _ in found for line in text.split("\n")} >= set(holders)
+    assert {line.strip(" \t\r") for _, text, _ in found for line in text.split("\n")} >= set().union(*bare.values())
 
 
 def test_an_empty_table(spark):
