@@ -85,9 +85,9 @@ def start_lapse_alerts(
             periods = _merge_periods(periods.unionByName(known.join(affected, KEY, "semi")))
         returned_at = F.lead("first_at").over(Window.partitionBy(KEY).orderBy("period"))
         lapsed = F.coalesce("returned_at", timestamp_literal(clock)) > deadline
-        updated = periods.where(F.isnotnull(KEY)).withColumn("returned_at", returned_at)
-        updated = updated.withColumns({"lapsed_at": F.when(lapsed, deadline), "version": F.lit(release.version)})
-        waiting = _ACTIVITY.update(release, updated, _bucket(buckets)).where("returned_at is null and lapsed_at is null")
+        fresh = periods.where(F.isnotnull(KEY)).withColumn("returned_at", returned_at)
+        fresh = fresh.withColumns({"lapsed_at": F.when(lapsed, deadline), "version": F.lit(release.version)})
+        waiting = _ACTIVITY.update(release, fresh, _bucket(buckets)).where("returned_at is null and lapsed_at is null")
         release.append(_DEADLINES, waiting.select(KEY, deadline.alias("due_at")), part=week_of("due_at"))
         release.notes.update(clock=clock, lapse_days=days, buckets=buckets)
 
