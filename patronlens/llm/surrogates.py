@@ -59,6 +59,7 @@ _SCENES = (
     (["{brand}"], ["{place}", "{thing}", "{brand}", "{brand}'s"]),
     (_after(_NUMBER_WORDS, "{code}", "{year}", "{serial}"), ["{code}", "{year}"]),
     (["{code}", "{year}", "{date}", "version {version}", "{amount}", "{tag}"], ["{year}", "{amount}"]),
+    (_after("{place}", "{tag}", "{thing}={tag}", "{code}", "{date}", "{serial}"), ["{thing} {tag}", "{tag} {brand}"]),
     (_after("Dear|Hi|Hello", "Sir", "Customer", "Team", "All", "World"), []),
 )
 _SCENES_PER_PASSAGE = 9
