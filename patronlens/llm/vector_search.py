@@ -4,17 +4,24 @@ Every vector is keyed by its nearest pivot and its distance to it. A vector x at
 least |d - r| away from a query q at distance d, and 2<q, x> = |q|^2 + |x|^2 - |q - x|^2. That bounds the scores in
 a whole annulus around the pivot, so a search expands from the query's own distance and stops at the first annulus
 that cannot reach its k-th best score. Vectors are integers, so scores and ties are exact.
+
+The bound works at two levels. Wide annuli, called rings here, decide which tasks a query is sent to at all, and
+thin ones decide where it stops inside a task.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronlens.functions.expressions import constant
 from patronlens.llm.corpus import bounded_sample
 from patronlens.sources.scratch import materialize, materialize_observing
 from patronlens.tuning import Limit
@@ -23,6 +30,7 @@ from patronlens.tuning import Limit
 SHARD_VECTORS = Limit("spark.patronlens.shardVectors", 16_384)
 BLOCK_QUERIES = Limit("spark.patronlens.blockQueries", 4096)
 
+_MAX_RINGS = 64
 _ANNULUS_VECTORS = 128
 _LLOYD_STEPS = 8
 _LOWEST = -(2**62)
@@ -34,15 +42,28 @@ _VISIT = "query_id long, vector array<long>, floor long, pivot long, distance do
 _HIT = "query_id long, vec_id long, score long"
 
 
+class Ring(NamedTuple):
+    """The vectors between two distances from a pivot: how many there are, and what bounds their scores."""
+
+    number: int
+    pivot: int
+    size: int
+    inner: float
+    outer: float
+    max_square: float
+
+
 @dataclass(frozen=True)
 class PivotIndex:
-    """Stored ``entries`` (``pivot``, ``distance``, ``vec_id``, ``vector``) and, per pivot, what bounds its cell."""
+    """Stored ``entries`` (``vec_id``, ``vector``, ``pivot``, ``distance``, ``ring``) and their bounded directory.
+
+    ``cuts`` are, for each pivot, the distances at which one ring ends and the next begins.
+    """
 
     entries: DataFrame
     pivots: np.ndarray
-    sizes: np.ndarray
-    radii: np.ndarray
-    max_squares: np.ndarray
+    cuts: list[list[float]]
+    rings: list[Ring]
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -67,28 +88,43 @@ def build_index(vectors: DataFrame, n_pivots: int = 64, sample_size: int = 8192)
     pivots = _fit_pivots(_matrix(sampled, whole["width"] or 1).astype(float), n_pivots)
     keyed = stored.mapInArrow(partial(_key_by_pivot, pivots), _ENTRY)
     entries = materialize(keyed.sortWithinPartitions("pivot", "distance"))
-    cells = np.zeros((3, len(pivots)))
-    extent = F.count("*"), F.max("distance"), F.max(_square(F.col("vector")))
-    for pivot, *figures in entries.groupBy("pivot").agg(*extent).collect():
-        cells[:, pivot] = figures
-    return PivotIndex(entries, pivots, *cells)
+    cuts = _ring_cuts(entries, len(pivots))
+    entries = entries.withColumn("ring", _ring_number(cuts))
+    extent = F.count("*"), F.min("distance"), F.max("distance"), F.max(_square(F.col("vector")))
+    rings = sorted(Ring(*row) for row in entries.groupBy("ring", "pivot").agg(*extent).collect())
+    return PivotIndex(entries, pivots, cuts, rings)
 
 
 def top_k(index: PivotIndex, queries: DataFrame, k: int = 10, skip_own_id: bool = True) -> DataFrame:
     """The ``k`` best scores of each query (``vec_id``, ``vector``): ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Ties go to the smaller id, and a query has fewer rows only if there are fewer candidates. It first searches the
-    cell of its nearest pivot, and then visits just those other cells whose bound reaches the k-th score found.
+    ring in which it lies itself, and then visits just those other rings whose bound reaches the k-th score found.
     """
     asked = queries.select(F.col("vec_id").alias("query_id"), "vector", F.lit(_LOWEST).alias("floor"))
-    at_home = materialize(asked.mapInArrow(partial(_key_by_pivot, index.pivots), _VISIT))
-    near = materialize(_best(_search_cells(index, at_home, k, skip_own_id), k))
+    keyed = asked.mapInArrow(partial(_key_by_pivot, index.pivots), _VISIT)
+    at_home = materialize(keyed.withColumn("ring", _ring_number(index.cuts)))
+    near = materialize(_best(_search_rings(index, at_home, k, skip_own_id), k))
 
     floors = near.where(F.col("rank") == k).select("query_id", "score")
     raised = at_home.join(floors, "query_id", "left").withColumn("floor", F.coalesce("score", "floor")).drop("score")
-    away = raised.mapInArrow(partial(_route, index.pivots, index.sizes, index.radii, index.max_squares), _VISIT)
-    far = _search_cells(index, away, k, skip_own_id)
-    return _best(near.drop("rank").unionByName(far), k)
+    away = raised.mapInArrow(partial(_route, index.pivots, index.rings), f"{_VISIT}, ring long")
+    return _best(near.drop("rank").unionByName(_search_rings(index, away, k, skip_own_id)), k)
+
+
+def _ring_cuts(entries: DataFrame, n_pivots: int) -> list[list[float]]:
+    """Divide each pivot's vectors into about equally full rings of one shard each, as far as the directory allows."""
+    shard_size, cuts = SHARD_VECTORS.of(entries.sparkSession), [[] for _ in range(n_pivots)]
+    quantiles = F.percentile_approx("distance", [step / _MAX_RINGS for step in range(_MAX_RINGS)], 1000)
+    for pivot, size, distances in entries.groupBy("pivot").agg(F.count("*"), quantiles).collect():
+        n_rings = min(_MAX_RINGS, ceil(size / shard_size))
+        cuts[pivot] = [distances[ring * _MAX_RINGS // n_rings] for ring in range(1, n_rings)]
+    return cuts
+
+
+def _ring_number(cuts: list[list[float]]) -> Column:
+    own_cuts = F.get(constant(cuts, "array<array<double>>"), F.col("pivot").cast("int"))
+    return F.col("pivot") * _MAX_RINGS + F.size(F.filter(own_cuts, lambda cut: cut < F.col("distance")))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -96,16 +132,16 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_cells(index: PivotIndex, visits: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
-    """Search each visited cell. A crowded cell is split into shards, and its visitors into blocks."""
-    spark = visits.sparkSession
-    n_visits = np.zeros(len(index.pivots))
-    for pivot, count in visits.groupBy("pivot").count().collect():
-        n_visits[pivot] = count
-    n_shards, n_blocks = (
-        F.get(F.lit(np.ceil(rows / limit.of(spark)).astype(np.int64)), F.col("pivot").cast("int"))
-        for rows, limit in ((index.sizes, SHARD_VECTORS), (n_visits, BLOCK_QUERIES))
-    )
+def _search_rings(index: PivotIndex, visits: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    """Search each visited ring. A crowded one is split into shards, and its visitors into blocks."""
+
+    def parts_of_ring(sizes: dict[int, int], limit: Limit) -> Column:
+        part_size = limit.of(visits.sparkSession)
+        parts = [ceil(sizes.get(ring, 0) / part_size) for ring in range(len(index.pivots) * _MAX_RINGS)]
+        return F.get(constant(parts, "array<long>"), F.col("ring").cast("int"))
+
+    n_shards = parts_of_ring({ring.number: ring.size for ring in index.rings}, SHARD_VECTORS)
+    n_blocks = parts_of_ring(dict(visits.groupBy("ring").count().collect()), BLOCK_QUERIES)
     in_use = (n_shards > 0) & (n_blocks > 0)
     entries = index.entries.where(in_use).withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards))
     entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
@@ -115,7 +151,7 @@ def _search_cells(index: PivotIndex, visits: DataFrame, k: int, skip_own_id: boo
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, width, k, skip_own_id)
 
-    width, tile = index.pivots.shape[1], ("pivot", "shard", "block")
+    width, tile = index.pivots.shape[1], ("ring", "shard", "block")
     return entries.groupBy(*tile).cogroup(visits.groupBy(*tile)).applyInArrow(search, _HIT)
 
 
@@ -158,19 +194,18 @@ def _score_bound(squares: np.ndarray, distances: np.ndarray, inner: float, outer
     return (squares - gaps**2) / 2 + _SLACK * (squares + (distances + outer) ** 2)
 
 
-def _route(
-    pivots: np.ndarray, sizes: np.ndarray, radii: np.ndarray, max_squares: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send each query to the cells, other than its own, that may hold a score as high as its floor."""
+def _route(pivots: np.ndarray, rings: list[Ring], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each query to the rings, other than its own, that may hold a score as high as its floor."""
     for batch in batches:
         queries = _matrix(batch["vector"], pivots.shape[1])
-        squares, floors, homes = _squares(queries), batch["floor"].to_numpy(), batch["pivot"].to_numpy()
-        for pivot in np.flatnonzero(sizes):
+        squares, floors, homes = _squares(queries), batch["floor"].to_numpy(), batch["ring"].to_numpy()
+        for pivot, around_it in groupby(rings, key=lambda ring: ring.pivot):
             distances = np.linalg.norm(queries - pivots[pivot], axis=1)
-            bounds = _score_bound(squares + max_squares[pivot], distances, 0, radii[pivot])
-            worth_it = (bounds >= floors) & (homes != pivot)
-            visitors = batch.drop_columns(["pivot", "distance"]).filter(worth_it)
-            yield _with_key(visitors, np.full(len(visitors), pivot), distances[worth_it])
+            keyed = _with_key(batch.drop_columns(["pivot", "distance", "ring"]), np.full(len(batch), pivot), distances)
+            for ring in around_it:
+                bounds = _score_bound(squares + ring.max_square, distances, ring.inner, ring.outer)
+                visitors = keyed.filter((bounds >= floors) & (homes != ring.number))
+                yield visitors.append_column("ring", pa.repeat(ring.number, len(visitors)))
 
 
 def _key_by_pivot(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,6 +49,21 @@ def test_results_equal_brute_force(spark, vectors, monkeypatch):
         assert sorted(rows_of(found)) == brute_force(rows, asked, 10)
 
 
+def test_queries_are_sent_to_few_rings_of_clustered_vectors(spark, monkeypatch):
+    n_visits, search_rings = [], vector_search._search_rings
+
+    def counting(index, visits, *options):
+        n_visits.append(visits.count())
+        return search_rings(index, visits, *options)
+
+    monkeypatch.setattr(vector_search, "_search_rings", counting)
+    rows = list(enumerate(clustered(3000)))
+    with settings(spark, {SHARD_VECTORS.key: 50}):
+        index = build_index(vector_table(spark, rows), n_pivots=12)
+        assert sorted(rows_of(top_k(index, vector_table(spark, rows[:20])))) == brute_force(rows, rows[:20], 10)
+    assert len(index.rings) > 50 and sum(n_visits) < 0.25 * 20 * len(index.rings)
+
+
 def test_a_search_stops_after_a_few_annuli(monkeypatch):
     angles = CHANCE.uniform(0, math.pi, 20_000)
     vectors = np.rint(1e6 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(np.int64)
