@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 _DRAW_BITS = 53
 
 
-def text_or_empty() -> Column:
+def text_or_empty(column: str = "text") -> Column:
     """The text, empty if null. Bytes that are not UTF-8, which Python could not decode, become U+FFFD."""
-    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+    return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias("text")
 
 
 def doc_id() -> Column:

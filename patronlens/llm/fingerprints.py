@@ -8,21 +8,24 @@ more two texts share, the more of these agree. Only built-in Spark functions are
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.corpus import text_or_empty
-from patronlens.operators.joins import join_stored
+from patronlens.functions.expressions import constant
+from patronlens.llm.corpus import text_or_empty, whole_row
+from patronlens.operators.joins import fits_broadcast, join_lookup
 from patronlens.sources.scratch import materialize
 
-# How often the lexicon is halved at random for each subset. The first is the whole lexicon.
-SUBSET_HALVINGS = (0, 1, 2, 3, 4, 4, *[5] * 4, *[6] * 6, *[7] * 8, *[8] * 8)
+# How often the lexicon is halved at random for each of its subsets.
+SUBSET_HALVINGS = (1, 2, 3, 4, 4, *[5] * 4, *[6] * 6, *[7] * 8, *[8] * 8)
+
+# A text with fewer lexicon terms would match unrelated ones, so its first hash is taken of all its terms.
+MIN_TERMS = 5
 
-# Added to every text and to the lexicon, to carry the texts without lexicon terms through the join.
-_EVERY_TEXT = 0
 _SEPARATOR = "-"
+_TERMS_PER_BUCKET = 2
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = math.log(5), max_idf: float = math.log(1000)) -> DataFrame:
@@ -31,36 +34,36 @@ def build_lexicon(docs: DataFrame, min_idf: float = math.log(5), max_idf: float
     Terms are lower-cased runs of letters and digits, counted over all rows. The lexicon does not grow with the
     corpus: it has at most e^``max_idf`` times the mean number of distinct terms in a document.
     """
-    terms = docs.select(F.explode(_terms()).alias("term"))
+    terms = docs.select(F.explode(_terms("text")).alias("term"))
     idf = F.log(docs.count() / F.col("count"))
     in_band = terms.groupBy("term").count().where(idf.between(min_idf, max_idf))
     return materialize(in_band.select("term", idf.alias("idf")))
 
 
-def fingerprints(
-    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), min_terms: int = 5, seed: int = 0
+def with_fingerprints(
+    docs: DataFrame, lexicon: DataFrame, text: str = "text", name: str = "fingerprint", seed: int = 0
 ) -> DataFrame:
-    """The ``keys`` and the ``fingerprint`` of each text: one hexadecimal hash per subset, joined by dashes.
+    """Every row with the fingerprint of its column ``text`` in column ``name``, which replaces one of that name.
 
-    A subset that holds none of the text's terms leaves its place empty. A text with fewer than ``min_terms`` lexicon
-    terms would match unrelated ones, so its first hash is that of all its terms. A null text counts as empty, and
-    rows with equal keys and terms give one row. If ``docs`` is partitioned by a key, no term is shuffled.
+    A fingerprint is the hexadecimal hashes of the whole lexicon and of each subset, joined by dashes. A subset that
+    holds none of the text's terms leaves its place empty. A null text counts as empty, and equal texts get equal
+    fingerprints. Nothing is shuffled, unless the lexicon measures too large to send to every task.
     """
-    texts = docs.select(*keys, _terms().alias("_terms"))
-    hashed = texts.withColumn("_all_terms", F.xxhash64(F.sort_array("_terms")))
-    terms = hashed.select(*keys, "_all_terms", F.explode(F.array_append("_terms", _EVERY_TEXT)).alias("_term"))
-    wanted = lexicon.select(F.col("term").alias("_term")).union(docs.sparkSession.range(_EVERY_TEXT, _EVERY_TEXT + 1))
-    kept = join_stored(terms, wanted, ["_term"], "semi").groupBy("_all_terms", *keys)
-    in_order = kept.agg(F.sort_array(F.collect_set(F.nullif("_term", F.lit(_EVERY_TEXT)))).alias("_terms"))
+    terms = F.sort_array(_terms(text))
+    if fits_broadcast(lexicon):
+        in_lexicon = _membership(lexicon)
+        fingerprint = _using(terms, lambda own: _hashes(F.xxhash64(own), F.filter(own, in_lexicon), seed))
+        return docs.withColumn(name, fingerprint)
 
-    chance = random.Random(seed)
-    hashes = [_subset_hash(F.col("_terms"), halvings, chance) for halvings in SUBSET_HALVINGS]
-    hashes[0] = F.when(F.size("_terms") >= max(min_terms, 1), hashes[0]).otherwise(F.hex("_all_terms"))
-    return in_order.select(*keys, F.lower(F.array_join(F.array(*hashes), _SEPARATOR, "")).alias("fingerprint"))
+    rows = docs.select(whole_row(), terms.alias("terms")).withColumn("whole", F.xxhash64("terms"))
+    each_term = join_lookup(rows.select("whole", F.explode("terms").alias("term")), lexicon, ["term"], "semi")
+    kept = materialize(each_term.groupBy("whole").agg(F.sort_array(F.collect_set("term")).alias("kept")))
+    printed = F.col("row").withField(name, _hashes(F.col("whole"), F.coalesce("kept", F.array()), seed))
+    return join_lookup(rows.drop("terms"), kept, ["whole"], "left").select(printed.alias("row")).select("row.*")
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1: the share of subsets on which two fingerprints agree, of those where either has a hash."""
+    """From 0 to 1: the share of places at which two fingerprints agree, of those where either has a hash."""
     pairs = F.zip_with(
         F.split(one, _SEPARATOR),
         F.split(other, _SEPARATOR),
@@ -69,14 +72,40 @@ def likeness(one: Column, other: Column) -> Column:
     return F.try_divide(F.array_size(F.filter(pairs, lambda agree: agree)), F.array_size(F.array_compact(pairs)))
 
 
-def _terms() -> Column:
-    words = F.regexp_extract_all(text_or_empty(), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def _terms(column: str) -> Column:
+    words = F.regexp_extract_all(text_or_empty(column), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(F.lower(word))))
 
 
-def _subset_hash(terms: Column, halvings: int, chance: random.Random) -> Column:
-    """The hash of the terms that show a random pattern in ``halvings`` random bits; null if there is none."""
+def _membership(lexicon: DataFrame) -> Callable[[Column], Column]:
+    """A test in constant time. Spark searches an array from end to end, so the terms go into many short ones."""
+    terms = sorted(row.term for row in lexicon.select("term").collect())
+    buckets = [[] for _ in range(1 + len(terms) // _TERMS_PER_BUCKET)]
+    for term in terms:
+        buckets[term % len(buckets)].append(term)
+    table = constant(buckets, "array<array<long>>")
+    return lambda term: F.array_contains(table[F.pmod(term, len(buckets))], term)
+
+
+def _hashes(of_all_terms: Column, kept: Column, seed: int) -> Column:
+    """The fingerprint, from the hash of all of a text's terms and the ascending ones that the lexicon has kept."""
+
+    def of_subsets(terms: Column) -> Column:
+        chance = random.Random(seed)
+        subsets = F.array(*(_random_subset(terms, halvings, chance) for halvings in SUBSET_HALVINGS))
+        first = F.when(F.size(terms) >= MIN_TERMS, F.xxhash64(terms)).otherwise(of_all_terms)
+        return F.array_prepend(F.transform(subsets, lambda part: F.when(F.size(part) > 0, F.xxhash64(part))), first)
+
+    return F.lower(F.array_join(F.transform(_using(kept, of_subsets), F.hex), _SEPARATOR, ""))
+
+
+def _random_subset(terms: Column, halvings: int, chance: random.Random) -> Column:
+    """The terms whose hash shows a random pattern in ``halvings`` random bits."""
     bits = sum(1 << bit for bit in chance.sample(range(63), halvings))
     pattern = chance.getrandbits(63) & bits
-    subset = F.filter(terms, lambda term: term.bitwiseAND(F.lit(bits).cast("long")) == pattern)
-    return F.when(F.size(subset) > 0, F.hex(F.xxhash64(subset)))
+    return F.filter(terms, lambda term: term.bitwiseAND(F.lit(bits).cast("long")) == pattern)
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

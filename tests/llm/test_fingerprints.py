@@ -8,9 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from patronlens.llm.fingerprints import SUBSET_HALVINGS, build_lexicon, fingerprints, likeness
-from tests.llm.corpora import ODD_TEXTS, corpus
-from tests.support import assert_same_rows, physical_plan, rows_of
+from patronlens.llm.fingerprints import SUBSET_HALVINGS, build_lexicon, likeness, with_fingerprints
+from tests.llm.corpora import ODD_TEXTS, corpus, passed_through
+from tests.support import HUGE_TABLE_SETTINGS, assert_same_rows, physical_plan, rows_of, settings
 
 DRAW = random.Random(8)
 TERMS = [f"w{no}" for no in range(3000)]
@@ -24,7 +24,8 @@ def lexicon(spark):
 
 
 def prints_of(spark, lexicon, texts: list) -> list[str]:
-    return [value for _, value in sorted(rows_of(fingerprints(corpus(spark, enumerate(texts)), lexicon)))]
+    printed = with_fingerprints(corpus(spark, enumerate(texts)), lexicon)
+    return [value for _, value in sorted(rows_of(printed.select("doc_id", "fingerprint")))]
 
 
 def likenesses(spark, ones: list[str], others: list[str]) -> list[float]:
@@ -39,13 +40,13 @@ def test_the_lexicon_holds_the_terms_of_the_band(spark, lexicon):
     assert_same_rows(rows_of(lexicon), rows_of(hashed))
 
 
-def test_only_the_set_of_lexicon_terms_matters(spark, lexicon, either_size):
+def test_only_the_set_of_lexicon_terms_matters(spark, lexicon):
     words = TEXTS[0].split()
     alike = [TEXTS[0], " ".join(words[::-1]).upper(), "\n".join(words * 100), f"{TEXTS[0]} the the typo only7"]
     prints = prints_of(spark, lexicon, [*alike, " ".join(words[:5] + words[6:])])
     assert len(set(prints[:-1])) == 1
     before, after = (value.split("-") for value in prints[-2:])
-    assert len(before) == len(SUBSET_HALVINGS) and before[0] != after[0]
+    assert len(before) == 1 + len(SUBSET_HALVINGS) and before[0] != after[0]
     assert sum(one == other for one, other in zip(before, after)) > 25
 
 
@@ -66,9 +67,24 @@ def test_texts_without_lexicon_terms_match_only_their_like(spark, lexicon):
     assert likenesses(spark, prints[:3], prints[1:4]) == [0.0, 0.0, 1.0]
 
 
+def test_the_first_hash_is_that_of_the_sorted_lexicon_terms(spark, lexicon):
+    own = spark.createDataFrame(zip(re.findall(r"\w+", TEXTS[0].lower())), "word string")
+    in_lexicon = own.select(F.xxhash64("word").alias("term")).join(lexicon, "term")
+    [expected] = in_lexicon.agg(F.hex(F.xxhash64(F.sort_array(F.collect_list("term"))))).first()
+    assert prints_of(spark, lexicon, TEXTS[:1])[0].startswith(expected.lower() + "-")
+
+
+def test_a_lexicon_too_large_to_send_gives_the_same_fingerprints(spark, lexicon):
+    texts = [*TEXTS[:9], *[TEXTS[0]] * 20, *ODD_TEXTS]
+    with settings(spark, HUGE_TABLE_SETTINGS):
+        joined = prints_of(spark, lexicon, texts)
+    assert joined == prints_of(spark, lexicon, texts)
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark, lexicon):
-    found = fingerprints(corpus(spark, [(1, TEXTS[0]), (1, TEXTS[0]), (1, TEXTS[1]), (None, TEXTS[0])]), lexicon)
-    assert not re.search("Python|Arrow|Pandas", physical_plan(found))
-    rows = rows_of(found)
-    assert len(rows) == 3 and len({value for _, value in rows}) == 2
-    assert fingerprints(corpus(spark, []), build_lexicon(corpus(spark, []))).count() == 0
+    docs = corpus(spark, [(1, TEXTS[0]), (1, TEXTS[0]), (1, TEXTS[1]), (None, TEXTS[0])])
+    found = with_fingerprints(docs, lexicon, name="print")
+    assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(found))
+    assert sorted(Counter(rows_of(found.select("print"))).values()) == [1, 3]
+    assert passed_through(found)
+    assert with_fingerprints(corpus(spark, []), build_lexicon(corpus(spark, []))).count() == 0
