@@ -16,6 +16,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 2**20) ->
         starts = run_starts((np.cumsum(sizes) - sizes) // chunk_bytes)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and would otherwise sit on this memory while others work.
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -7,6 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _DRAW_BITS = 53
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of a few megabytes, unless it has named a size itself.
+
+    Texts fill Spark's default of 64 MB, and every task holds several copies of a batch outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def text_or_empty(column: str = "text") -> Column:

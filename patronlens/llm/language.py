@@ -14,13 +14,13 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronlens.errors import FitError
 from patronlens.functions.expressions import computed_once
 from patronlens.llm.batches import run_starts, text_chunks
-from patronlens.llm.corpus import text_or_empty, whole_row
+from patronlens.llm.corpus import text_or_empty, use_small_batches, whole_row
 
 UNDETERMINED = "und"
 
@@ -61,6 +61,7 @@ def fit_languages(labelled: DataFrame, profile_size: int = 1000, document_size:
     A language keeps its first ``profile_size`` n-grams, and a document will be compared by its first
     ``document_size``. Tasks count their own rows first, so a dominant language burdens no single task.
     """
+    use_small_batches(labelled.sparkSession)
     rows = labelled.dropna(subset="lang").select(F.col("lang").cast("string"), text_or_empty())
     counts = rows.mapInArrow(partial(_count_by_language, _character_kinds()), "lang string, gram long, n long")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
@@ -82,18 +83,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language that sorts first. A text that is null or has no letter is ``und`` with score 0, and so is every text
     if the model knows no language. Nothing is shuffled.
     """
-    return docs.select("doc_id", _guess(model)).select("doc_id", "guess.*")
+    return docs.select("doc_id", _guess(docs.sparkSession, model)).select("doc_id", "guess.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
     """The rows that resemble a known language, with all their columns. A null ``lang`` gets the prediction."""
-    guessed = docs.select(whole_row(), _guess(model))
+    guessed = docs.select(whole_row(), _guess(docs.sparkSession, model))
     kept = guessed.where((F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score))
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "guess.lang_pred"))
     return kept.select(labelled.alias("row")).select("row.*")
 
 
-def _guess(model: LanguageModel) -> Column:
+def _guess(spark: SparkSession, model: LanguageModel) -> Column:
+    use_small_batches(spark)
     kinds = _character_kinds()
 
     @F.arrow_udf("lang_pred string, score double")

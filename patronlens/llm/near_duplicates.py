@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.batches import list_column, text_chunks
 from patronlens.llm.components import UnionFind, connected_components
-from patronlens.llm.corpus import doc_id, text_or_empty, whole_row
+from patronlens.llm.corpus import doc_id, text_or_empty, use_small_batches, whole_row
 from patronlens.llm.superminhash import band_buckets, shingle_set, signatures
 from patronlens.operators.joins import join_lookup, join_stored
 from patronlens.sources.scratch import materialize
@@ -63,6 +63,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A text that is null or has no words is linked with nothing. Rows that share an id are one node, linked through
     any of their texts. A row without an id takes no part: it has no component and is kept.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(doc_id(), text_or_empty().cast("binary").alias("text"))
     sketches = materialize(texts.mapInArrow(partial(_sketch, similarity), _SKETCH))
     nodes = materialize(sketches.dropna().groupBy("digest", "n_shingles", "buckets").agg(F.min("doc_id").alias("node")))
@@ -72,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sets = materialize(candidates.mapInArrow(partial(_shingle, similarity), _SET).distinct())
 
     early = connected_components(_links_to_leaders(members, sets, similarity))
-    late = _links_across_groups(members, early, sets, similarity)
+    late = materialize(_links_across_groups(members, early, sets, similarity))
     copies = join_lookup(sketches.select("digest", "doc_id"), nodes.select("digest", "node"), ["digest"])
     links = early.union(late).union(copies.where("doc_id != node").select("doc_id", "node"))
     components = connected_components(links).withColumnRenamed("node", "doc_id")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronlens.llm.batches import offsets_of, text_chunks
-from patronlens.llm.corpus import broadcast_with_code, doc_id, text_or_empty, whole_row
+from patronlens.llm.corpus import broadcast_with_code, doc_id, text_or_empty, use_small_batches, whole_row
 from patronlens.llm.tokenizer import TextEncoder, Tokenizer
 from patronlens.sources.scratch import materialize
 
@@ -36,6 +36,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and ``ids``. A null
     or empty text is the end id alone, and a repeated row gives its pieces again.
     """
+    use_small_batches(docs.sparkSession)
     encoder = broadcast_with_code(docs.sparkSession, TextEncoder(tokenizer))
     return docs.select(doc_id(), text_or_empty()).mapInArrow(
         partial(_cut, encoder, capacity, end_id), "doc_id long, start long, length long, doc_tokens long, ids binary"

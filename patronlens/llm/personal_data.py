@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from patronlens.functions.expressions import computed_once
 from patronlens.llm import skip_chain
 from patronlens.llm.batches import text_chunks
-from patronlens.llm.corpus import bounded_sample, text_or_empty
+from patronlens.llm.corpus import bounded_sample, text_or_empty, use_small_batches
 from patronlens.llm.mentions import Lexicon, Mentions
 from patronlens.llm.personal_patterns import PATTERN_KINDS, pattern_spans
 from patronlens.llm.surrogates import plant_surrogates
@@ -84,6 +84,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, min_evidence: float = MI
     it. The field sees each text whole. A null or empty text has no spans, and repeated rows get the same ones.
     Nothing is shuffled.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, certain: boolean>>")
     def tag_personal_data(texts: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.batches import text_chunks
-from patronlens.llm.corpus import broadcast_with_code, doc_id, text_or_empty
+from patronlens.llm.corpus import broadcast_with_code, doc_id, text_or_empty, use_small_batches
 from patronlens.llm.tokenizer import Tokenizer, split_pretokens
 from patronlens.sources.scratch import materialize
 
@@ -26,6 +26,7 @@ _ENTRY_OVERHEAD_BYTES = 8
 
 def piece_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Every distinct ``pretoken`` of the corpus with its ``occurrences`` and its number of ``pieces``."""
+    use_small_batches(docs.sparkSession)
     shared = broadcast_with_code(docs.sparkSession, tokenizer)
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

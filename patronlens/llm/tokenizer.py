@@ -20,6 +20,7 @@ import tokenizers
 from patronlens.errors import ConfigurationError
 from patronlens.llm.batches import Tokens, list_column, split_texts
 
+_ENCODED_AT_ONCE = 10_000
 # Leads the first pre-token of a text, which some tokenizers encode differently.
 _TEXT_START = "\x00"
 # Unicode's spaces beyond ASCII, and the block that SentencePiece writes for a space.
@@ -56,6 +57,9 @@ class Tokenizer:
 
     def encode_pretokens(self, pretokens: pa.Array) -> pa.ListArray:
         """The ids that each pre-token has where it stands in its text."""
+        if len(pretokens) > _ENCODED_AT_ONCE:
+            parts = (pretokens.slice(start, _ENCODED_AT_ONCE) for start in range(0, len(pretokens), _ENCODED_AT_ONCE))
+            return pa.concat_arrays(map(self.encode_pretokens, parts))
         words, skipped = pretokens.to_pylist(), len(self.encode([self._lead_in])[0])
         encoded = self.encode([word[1:] if word[0] == _TEXT_START else self._lead_in + word for word in words])
         if skipped:
