@@ -92,8 +92,10 @@ def roll_up(orders: DataFrame) -> RollUp:
         without_buyer=F.sum(F.when(F.isnull(KEY), F.col("n"))),
     )
     recent = timestamp_literal(whole_log["latest"]) - F.make_ym_interval(months=F.lit(_INTEREST_MONTHS))
-    interests = orders.where(F.col("ordered_at") > recent).select(KEY, F.explode("categories").alias("tag")).distinct()
-    extras = [F.min_by(CHANNEL, "turn").alias(CHANNEL), category_text(F.collect_list("tag")).alias(CATEGORIES)]
+    tags = orders.where(F.isnotnull(KEY) & (F.col("ordered_at") > recent)).select(KEY, F.explode("categories"))
+    interests = tags.groupBy(KEY).agg(F.collect_set("col").alias("tags"))
+    categories = category_text(F.flatten(F.collect_list("tags")))
+    extras = [F.min_by(CHANNEL, "turn").alias(CHANNEL), categories.alias(CATEGORIES)]
     snapshot = sum_totals(by_channel.unionByName(interests, allowMissingColumns=True), extras=extras)
     return RollUp(snapshot.select(*SNAPSHOT_COLUMNS), whole_log["without_buyer"] or 0)
 
