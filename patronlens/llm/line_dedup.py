@@ -1,29 +1,38 @@
 """Deleting the blocks of lines that a document shares with an earlier one, found by pairwise alignment.
 
-Each line's hash names the first document that holds it, and only that one, so the pairs to align are never more
-than the lines, even in a group of a million copies. A line too short to be a block is hashed together with those
-after it. So every block that an earlier document holds names a partner, however common its single lines are.
-Pairs are aligned on line hashes; texts are not shuffled for it.
+A line's anchor is its hash, or, if it is too short to be a block, that of the line together with those after it.
+Each anchor names the first document that holds it, and only that one, so the pairs to align are never more than
+the lines, even in a group of a million copies. Pairs are aligned on hashes; texts are not shuffled for it.
+
+A long document is aligned in pages, each against just those pages of its partners that its anchors name. An
+anthology that quotes a million documents, or that a million quote, thus costs work in proportion to its lines.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.functions.expressions import computed_once
 from patronlens.llm.batches import list_column, offsets_of
-from patronlens.llm.corpus import document_key, whole_row
+from patronlens.llm.corpus import document_key, use_small_batches, whole_row
 from patronlens.llm.patience import common_blocks
 from patronlens.operators.joins import join_lookup, join_stored
 from patronlens.sources.scratch import materialize
 
 _MARGINS = " \t\r"
+_NO_ANCHOR = 0
+
+_DOC = "doc struct<doc_id: long, text_hash: long>"
+_LINES = "hashes array<long>, anchors array<long>, sizes array<int>, repeats array<boolean>"
+_PAGE = f"{_DOC}, layout long, page int, {_LINES}"
+_BLOCK = f"{_DOC}, first_line int, n_lines int, source_id long, source_line int"
 
 
 @dataclass(frozen=True)
@@ -33,11 +42,22 @@ class Overlap:
     They are aligned if they share a rare line, one that at most ``rare_line_texts`` different texts hold. Frequent
     lines, such as a greeting or a closing brace, are no sign of copying unless they add up to ``frequent_chars``,
     as a passage or a page that was copied thousands of times does. Blocks under ``min_block_chars`` stay.
+    One alignment takes ``page_lines`` lines of either document; blocks are found across the page breaks too.
     """
 
     rare_line_texts: int = 100
     frequent_chars: int = 200
     min_block_chars: int = 50
+    page_lines: int = 256
+
+    def __post_init__(self):
+        if self.min_block_chars < 1 or self.page_lines < 1:
+            raise ValueError("a block needs at least one character and a page at least one line")
+
+
+class _Page(NamedTuple):
+    hashes: list[int]
+    anchors: list[int]
 
 
 def repeated_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -45,19 +65,22 @@ def repeated_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
 
     Lines end at line feeds and are compared without blanks at either end; blank lines go only as part of a block.
     Earlier means a smaller id, so rows that share an id are not compared, and rows without id or text take no part.
+    A block is found also if it has moved or is quoted several times. Blocks may overlap.
     """
+    use_small_batches(docs.sparkSession)
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_MARGINS)))
     split = docs.dropna(subset=["doc_id", "text"]).select(document_key(), lines.alias("lines"))
     hashes, sizes = F.transform("lines", lambda line: F.xxhash64(line)), F.transform("lines", F.length)
     layouts = split.select("doc", hashes.alias("hashes"), sizes.alias("sizes")).distinct()
-    layouts = materialize(layouts.withColumn("anchors", _anchors(overlap.min_block_chars)))
+    layouts = layouts.withColumn("layout", F.xxhash64("hashes"))
+    pages = materialize(layouts.mapInArrow(partial(_paginate, overlap), _PAGE))
 
-    pairs = materialize(_overlapping_pairs(layouts, overlap))
-    sources = layouts.select(F.col("doc.doc_id").alias("source_id"), F.col("hashes").alias("source_hashes"))
-    return join_lookup(pairs, sources, ["source_id"]).join(layouts.drop("anchors"), "doc").mapInArrow(
-        partial(_align, overlap.min_block_chars),
-        "doc struct<doc_id: long, text_hash: long>, first_line int, n_lines int, source_id long, source_line int",
-    )
+    pairs = materialize(_overlapping_pages(pages, overlap))
+    later = pages.select("doc", "page", "hashes", "anchors")
+    earlier = pages.select("doc.doc_id", "page", "hashes", "anchors")
+    earlier = earlier.toDF("source_id", "source_page", "source_hashes", "source_anchors")
+    facing = join_lookup(pairs, earlier, ["source_id", "source_page"]).join(later, ["doc", "page"])
+    return facing.mapInArrow(_align, _BLOCK)
 
 
 def delete_repeated_blocks(
@@ -82,55 +105,119 @@ def delete_repeated_blocks(
     return rewritten.select(row.alias("row")).select("row.*")
 
 
-def _anchors(min_chars: int) -> Column:
-    """For each line, the hash of the shortest run from it that has ``min_chars``; null if blank or too near the end."""
-
-    @F.arrow_udf("array<long>")
-    def hash_runs(line_hashes: pa.Array, line_sizes: pa.Array) -> pa.Array:
-        hashes, sizes = line_hashes.flatten().to_numpy(), line_sizes.flatten().to_numpy()
-        n_lines, chars_before = line_sizes.value_lengths().to_numpy(), offsets_of(sizes)
-        ends = np.searchsorted(chars_before, chars_before[:-1] + min_chars)
-        has_run = (sizes > 0) & (ends <= np.repeat(np.cumsum(n_lines), n_lines))
-        anchors = hashes.astype(np.uint64)
-        for start in np.flatnonzero(has_run & (sizes < min_chars)):
-            anchors[start] = xxhash.xxh3_64_intdigest(hashes[start : ends[start]])
-        return list_column(pa.array(anchors.view(np.int64), mask=~has_run), n_lines)
-
-    return hash_runs("hashes", "sizes")
-
-
-def _overlapping_pairs(layouts: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each later ``doc`` with the ``source_id`` of every document that it is to be aligned with."""
-    texts = layouts.groupBy(F.xxhash64("hashes"), "anchors")
+def _overlapping_pages(pages: DataFrame, overlap: Overlap) -> DataFrame:
+    """The pages to align: ``doc``, ``page``, ``source_id``, ``source_page``. Evidence counts over whole documents."""
+    texts = pages.groupBy("layout", "page", "anchors", "repeats")
     texts = texts.agg(F.min("doc.doc_id").alias("first_id"), F.count("*").alias("copies"))
-    holders = texts.select("first_id", "copies", F.explode(F.array_distinct("anchors")).alias("line")).dropna()
-    shared = holders.groupBy("line").agg(
-        F.min("first_id").alias("source_id"), F.count("*").alias("n_texts"), F.sum("copies").alias("n_docs")
+    held = F.inline(F.arrays_zip("anchors", "repeats")).alias("anchor", "is_repeat")
+    is_anchor = F.col("anchor") != _NO_ANCHOR
+    holders = texts.select("first_id", "page", "copies", held).where(is_anchor & ~F.col("is_repeat"))
+    shared = holders.groupBy("anchor").agg(
+        F.min("first_id").alias("source_id"),
+        F.min_by("page", "first_id").alias("source_page"),
+        F.count("*").alias("n_texts"),
+        F.sum("copies").alias("n_docs"),
     )
-    lines = layouts.select("doc", F.inline(F.arrays_zip("anchors", "sizes")).alias("line", "size")).dropna()
-    named = join_lookup(lines, materialize(shared.where("n_docs > 1").drop("n_docs")), ["line"])
-    evidence = named.where("source_id < doc.doc_id").groupBy("doc", "source_id")
+    lines = pages.select("doc", "page", F.inline(F.arrays_zip("anchors", "sizes")).alias("anchor", "size"))
+    named = join_lookup(lines.where(is_anchor), materialize(shared.where("n_docs > 1").drop("n_docs")), ["anchor"])
+
+    pair, documents = ("doc", "page", "source_id", "source_page"), Window.partitionBy("doc", "source_id")
+    evidence = named.where("source_id < doc.doc_id").groupBy(*pair)
     evidence = evidence.agg(F.min("n_texts").alias("rarest"), F.sum("size").alias("chars"))
-    overlaps = (F.col("rarest") <= overlap.rare_line_texts) | (F.col("chars") >= overlap.frequent_chars)
-    return evidence.where(overlaps).select("doc", "source_id")
+    is_rare = F.min("rarest").over(documents) <= overlap.rare_line_texts
+    is_long = F.sum("chars").over(documents) >= overlap.frequent_chars
+    return evidence.withColumn("overlap", is_rare | is_long).where("overlap").select(*pair)
+
 
+def _paginate(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages that hold an anchor, each named by its first line. ``repeats`` marks anchors that the text had before.
+
+    A page's ``hashes`` go on past its end for one shortest block, which is as far as a block can go without an anchor.
+    """
+    for batch in filter(len, batches):
+        hashes, sizes = batch["hashes"].flatten().to_numpy(), batch["sizes"].flatten().to_numpy()
+        n_lines = batch["sizes"].value_lengths().to_numpy()
+        owners, bounds, chars_before = np.repeat(np.arange(len(batch)), n_lines), offsets_of(n_lines), offsets_of(sizes)
+        numbers, text_ends = np.arange(len(owners)) - bounds[owners], bounds[owners + 1]
+        run_ends = np.searchsorted(chars_before, chars_before + overlap.min_block_chars)
+        anchors = _anchors(hashes, run_ends, has_run=(sizes > 0) & (run_ends[:-1] <= text_ends))
+
+        starts = np.flatnonzero(numbers % overlap.page_lines == 0)
+        ends = np.append(starts[1:], len(owners))
+        reaches = np.minimum(run_ends[ends], text_ends[starts])
+        reached = np.concatenate([hashes[start:reach] for start, reach in zip(starts, reaches)])
+        yield pa.record_batch(
+            {
+                "doc": batch["doc"].take(owners[starts]),
+                "layout": batch["layout"].take(owners[starts]),
+                "page": numbers[starts].astype(np.int32),
+                "hashes": list_column(reached, reaches - starts),
+                "anchors": list_column(anchors, ends - starts),
+                "sizes": list_column(sizes, ends - starts),
+                "repeats": list_column(_repeats(owners, anchors), ends - starts),
+            }
+        ).filter(np.logical_or.reduceat(anchors != _NO_ANCHOR, starts))
+
+
+def _anchors(hashes: np.ndarray, run_ends: np.ndarray, has_run: np.ndarray) -> np.ndarray:
+    """For each line the hash of the shortest block from it. A blank line, or one too near the end, has none."""
+    anchors = np.where(has_run, hashes, _NO_ANCHOR).view(np.uint64)
+    for start in np.flatnonzero(has_run & (run_ends[:-1] > np.arange(len(hashes)) + 1)):
+        anchors[start] = xxhash.xxh3_64_intdigest(hashes[start : run_ends[start]])
+    return anchors.view(np.int64)
+
+
+def _repeats(owners: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    order = np.argsort(anchors, kind="stable")
+    repeats = np.zeros(len(order), bool)
+    repeats[order[1:]] = (np.diff(anchors[order]) == 0) & (np.diff(owners[order]) == 0)
+    return repeats
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pages(*columns: pa.ListArray) -> Iterator[_Page]:
+        return (_Page(*(lines.values.to_numpy().tolist() for lines in row)) for row in zip(*columns))
 
-def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for pair, (earlier, later, sizes) in enumerate(zip(batch["source_hashes"], batch["hashes"], batch["sizes"])):
-            earlier, later, sizes = (column.values.to_numpy().tolist() for column in (earlier, later, sizes))
-            for source_line, first_line, n_lines in common_blocks(earlier, later):
-                if sum(sizes[first_line : first_line + n_lines]) >= min_block_chars:
-                    found.append((pair, first_line, n_lines, source_line))
-        if found:
-            pairs, first_lines, n_lines, source_lines = (pa.array(column, pa.int32()) for column in zip(*found))
-            yield pa.record_batch(
-                {
-                    "doc": batch["doc"].take(pairs),
-                    "first_line": first_lines,
-                    "n_lines": n_lines,
-                    "source_id": batch["source_id"].take(pairs),
-                    "source_line": source_lines,
-                }
-            )
+        facing = zip(pages(batch["source_hashes"], batch["source_anchors"]), pages(batch["hashes"], batch["anchors"]))
+        found = [(pair, *block) for pair, both in enumerate(facing) for block in _shared_blocks(*both)]
+        pairs, source_lines, first_lines, n_lines = np.array(found, np.int32).reshape(-1, 4).T
+        yield pa.record_batch(
+            {
+                "doc": batch["doc"].take(pairs),
+                "first_line": batch["page"].to_numpy()[pairs] + first_lines,
+                "n_lines": n_lines,
+                "source_id": batch["source_id"].take(pairs),
+                "source_line": batch["source_page"].to_numpy()[pairs] + source_lines,
+            }
+        )
+
+
+def _shared_blocks(earlier: _Page, later: _Page) -> Iterator[tuple[int, int, int]]:
+    """(line in ``earlier``, line in ``later``, length): the aligned anchors, grown over the equal lines around them.
+
+    A diff keeps the order and uses each line once. So whatever it leaves of the later page is aligned again.
+    """
+    common = set(earlier.anchors).intersection(later.anchors) - {_NO_ANCHOR}
+    held, waiting = ([at for at, anchor in enumerate(page.anchors) if anchor in common] for page in (earlier, later))
+    old = [earlier.anchors[at] for at in held]
+    while waiting:
+        aligned = set()
+        for in_old, in_new, n_anchors in common_blocks(old, [later.anchors[at] for at in waiting]):
+            for i, j in zip(held[in_old : in_old + n_anchors], waiting[in_new : in_new + n_anchors]):
+                if j not in aligned:
+                    source_line, first_line, n_lines = _grow(earlier.hashes, later.hashes, i, j)
+                    sides = zip(earlier.anchors[source_line:], later.anchors[first_line : first_line + n_lines])
+                    aligned.update(at for at, (one, other) in enumerate(sides, first_line) if one == other)
+                    yield source_line, first_line, n_lines
+        waiting = [at for at in waiting if at not in aligned]
+
+
+def _grow(old: list[int], new: list[int], i: int, j: int) -> tuple[int, int, int]:
+    """The longest run of equal lines through line ``i`` of ``old`` and line ``j`` of ``new``."""
+    length = 1
+    while i and j and old[i - 1] == new[j - 1]:
+        i, j, length = i - 1, j - 1, length + 1
+    while i + length < len(old) and j + length < len(new) and old[i + length] == new[j + length]:
+        length += 1
+    return i, j, length

@@ -7,7 +7,10 @@ from itertools import pairwise
 
 
 def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int, int]]:
-    """The aligned runs as (start in ``old``, start in ``new``, length), ascending in both."""
+    """The aligned runs as (start in ``old``, start in ``new``, length), ascending in both.
+
+    There is at least one whenever the sequences have an item in common.
+    """
     blocks = []
     for i, j in sorted(_aligned_pairs(old, new)):
         if blocks and i - blocks[-1][0] == j - blocks[-1][1] == blocks[-1][2]:
@@ -30,8 +33,8 @@ def _aligned_pairs(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tup
             pairs.append((old_end, new_end))
         if old_start == old_end or new_start == new_end:
             continue
-        in_old, in_new = _unique_items(old, old_start, old_end), _unique_items(new, new_start, new_end)
-        anchors = _longest_rising([(i, in_new[item]) for item, i in in_old.items() if item in in_new])
+        matches = _anchor_candidates(old[old_start:old_end], new[new_start:new_end])
+        anchors = _longest_rising([(old_start + i, new_start + j) for i, j in matches])
         if anchors:
             pairs += anchors
             fences = [(old_start - 1, new_start - 1), *anchors, (old_end, new_end)]
@@ -39,9 +42,18 @@ def _aligned_pairs(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tup
     return pairs
 
 
-def _unique_items(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
-    counts = Counter(items[start:end])
-    return {items[place]: place for place in range(start, end) if counts[items[place]] == 1}
+def _anchor_candidates(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int]]:
+    """The places of the common items that are unique on both sides; if none is, the first places of all of them."""
+    in_old, in_new, counts = _first_places(old), _first_places(new), Counter([*old, *new])
+    common = [(i, in_new[item]) for item, i in in_old.items() if item in in_new]
+    return [(i, j) for i, j in common if counts[old[i]] == 2] or common
+
+
+def _first_places(items: Sequence[Hashable]) -> dict[Hashable, int]:
+    places = {}
+    for place, item in enumerate(items):
+        places.setdefault(item, place)
+    return places
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

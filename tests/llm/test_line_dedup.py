@@ -2,8 +2,9 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, islice, pairwise
+from itertools import combinations, groupby, islice, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -20,17 +21,37 @@ def fresh_line() -> str:
     return prose(DRAW, 30)[:70].strip()
 
 
-def shortest_runs(lines: tuple[str, ...]) -> list[tuple[str, ...]]:
+def shortest_runs(lines: tuple[str, ...]) -> dict[int, tuple[str, ...]]:
     def long_runs(start: int):
         runs = (lines[start : end + 1] for end in range(start, len(lines)))
         return (run for run in runs if sum(map(len, run)) >= 50)
 
-    return [run for start, line in enumerate(lines) if line for run in islice(long_runs(start), 1)]
+    return {start: run for start, line in enumerate(lines) if line for run in islice(long_runs(start), 1)}
+
+
+def common_lines(source: tuple[str, ...], lines: tuple[str, ...]) -> set[int]:
+    """The lines in any common block of 50 characters, found by sliding one text along the other."""
+    found = set()
+    for shift in {i - j for i, old in enumerate(source) for j, new in enumerate(lines) if old == new != ""}:
+        facing = range(max(0, -shift), min(len(lines), len(source) - shift))
+        for equal, places in groupby(facing, lambda at: lines[at] == source[at + shift]):
+            block = list(places)
+            if equal and sum(len(lines[at]) for at in block) >= 50:
+                found.update(block)
+    return found
+
+
+def deleted_lines(blocks) -> dict[int, set[int]]:
+    deleted = defaultdict(set)
+    for no, first, n in rows_of(blocks.select("doc.doc_id", "first_line", "n_lines")):
+        deleted[no].update(range(first, first + n))
+    return deleted
 
 
 @given(st.lists(st.integers(0, 9), max_size=25), st.lists(st.integers(0, 9), max_size=25))
 def test_blocks_are_equal_ordered_and_maximal(old, new):
     blocks = common_blocks(old, new)
+    assert bool(blocks) == bool(set(old) & set(new))
     assert all(old[i : i + n] == new[j : j + n] != [] for i, j, n in blocks)
     for (i, j, n), (next_i, next_j, _) in pairwise(blocks):
         assert next_i >= i + n and next_j >= j + n and (next_i, next_j) != (i + n, j + n)
@@ -48,13 +69,16 @@ def test_unique_items_win_over_a_longer_match_of_repeated_ones():
 
 
 def test_blocks_go_from_the_later_document(spark, either_size):
-    a, b, c, d, own, footer = (fresh_line() for _ in range(6))
+    a, b, c, d, own, footer, refrain = (fresh_line() for _ in range(7))
     passage = prose(DRAW, 60)
     long_text = "\n".join(f"{no} {passage[:50]}" for no in range(5000))
     cases = [
         (f"{a}\n\n{b}\n{c}\n{d}\nShort.", 0, None),
         (f"{own}\r\n  {a} \r\n\n{b}\nnew\n{d}\n", 4, f"{own}\r\nnew\n"),
-        (f"{c}\n{d}\n{a}", 2, a),
+        (f"{c}\n{d}\n{a}", 3, ""),
+        (f"once\n{b}\ntwice\n{b}\nend", 2, "once\ntwice\nend"),
+        (f"first\n{refrain}\nsecond\n{refrain}\nthird", 0, None),
+        (f"before\n{refrain}\nafter", 1, "before\nafter"),
         (f"{a}\n\n{b}\n{c}\n{d}\nShort.", 6, ""),
         (f"{fresh_line()}\nShort.", 0, None),
         *((f"{fresh_line()}\n{footer}", 0, None) for _ in range(8)),
@@ -85,23 +109,51 @@ def test_a_large_group_of_copies_is_aligned_with_its_first_member_only(spark):
     assert sorted(rows_of(blocks.select("doc.doc_id", "source_id"))) == [(no, 0) for no in range(1, 500)]
 
 
+@pytest.mark.parametrize("page_lines", [1, 7, 256])
+def test_every_repeated_run_goes_and_nothing_else_wherever_the_pages_break(spark, page_lines):
+    draw = random.Random(page_lines)
+    stock = ["", *(f"line {no} " + "x" * draw.choice([1, 15, 30, 60]) for no in range(12))]
+    texts = [tuple(draw.choices(stock, k=draw.randint(1, 40))) for _ in range(30)]
+    docs = corpus(spark, enumerate(map("\n".join, texts)))
+    deleted, seen = deleted_lines(repeated_blocks(docs, Overlap(page_lines=page_lines))), set()
+    for no, lines in enumerate(texts):
+        runs = shortest_runs(lines)
+        repeated = {start + step for start, run in runs.items() if run in seen for step in range(len(run))}
+        assert repeated <= deleted[no] <= set().union(*(common_lines(source, lines) for source in texts[:no]))
+        seen.update(runs.values())
+
+
+def test_frequent_lines_add_up_across_pages(spark):
+    passage = "\n".join([*(fresh_line() for _ in range(3)), "Short."])
+    docs = corpus(spark, [(no, f"{passage}\n{fresh_line()}") for no in range(4)])
+    blocks = repeated_blocks(docs, Overlap(rare_line_texts=2, page_lines=1))
+    assert deleted_lines(blocks) == {no: {0, 1, 2, 3} for no in (1, 2, 3)}
+
+
+def test_anthologies_with_very_many_partners(spark):
+    n = 20_000
+    quoted, quoting = ([f"{kind} {no} {'x' * 50}" for no in range(n)] for kind in ("quoted", "quoting"))
+    texts = ["\n".join(quoted), *map("\n".join, zip(quoted, quoting)), "\n".join(quoting[::-1])]
+    deleted = deleted_lines(repeated_blocks(corpus(spark, enumerate(texts))))
+    assert deleted == {no: {0} for no in range(1, n + 1)} | {n + 1: set(range(n))}
+
+
 def test_stored_documents_lose_what_a_plain_implementation_deletes(spark, medium_data):
     texts = {row["doc_id"]: row["text"].split("\n") for row in stored_documents(medium_data)}
     bare = {no: tuple(line.strip(" \t\r") for line in lines) for no, lines in texts.items()}
     holders = defaultdict(set)
     for no, lines in bare.items():
-        for run in shortest_runs(lines):
+        for run in shortest_runs(lines).values():
             holders[run].add(no)
     expected = []
     for no, lines in bare.items():
         deleted, named = set(), defaultdict(list)
-        for run in shortest_runs(lines):
+        for run in shortest_runs(lines).values():
             named[min(holders[run])].append(run)
         for source, shared in named.items():
             rare = any(len({bare[holder] for holder in holders[run]}) <= 100 for run in shared)
             if source < no and (rare or sum(len(run[0]) for run in shared) >= 200):
-                blocks = [range(j, j + n) for _, j, n in common_blocks(bare[source], lines)]
-                deleted.update(*(block for block in blocks if sum(len(lines[at]) for at in block) >= 50))
+                deleted |= common_lines(bare[source], lines)
         expected.append((no, "\n".join(line for at, line in enumerate(texts[no]) if at not in deleted), len(deleted)))
     found = rows_of(queries.deduplicate_lines(spark, medium_data))
     assert_same_rows(found, expected)
