@@ -1,13 +1,15 @@
 """Deleting the blocks of lines that a document shares with an earlier one, found by pairwise alignment.
 
-A line's anchor is its hash, or, if it is too short to be a block, that of the line together with those after it.
-Each anchor names the first document that holds it, and only that one, so the pairs to align are never more than
-the lines, even in a group of a million copies. Pairs are aligned on hashes; texts are not shuffled for it.
+An anchor is the hash of a shortest block: a line alone, or a line that is too short together with those after it, and
+again with those before it. So every line of a common block, unless it is blank, lies in an anchor inside that block.
+Each anchor names the first document that holds it, and every pair so named is aligned. That makes at most two pairs
+for a line, even in a group of a million copies. Pairs are aligned on hashes; texts are not shuffled for it.
 
 A long document is aligned in pages, each against just those pages of its partners that its anchors name. An
 anthology that quotes a million documents, or that a million quote, thus costs work in proportion to its lines.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,37 +18,31 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.expressions import computed_once
 from patronlens.llm.batches import list_column, offsets_of
 from patronlens.llm.corpus import document_key, use_small_batches, whole_row
 from patronlens.llm.patience import common_blocks
-from patronlens.operators.joins import join_lookup, join_stored
+from patronlens.operators.joins import join_lookup
 from patronlens.sources.scratch import materialize
 
 _MARGINS = " \t\r"
-_NO_ANCHOR = 0
 
 _DOC = "doc struct<doc_id: long, text_hash: long>"
-_LINES = "hashes array<long>, anchors array<long>, sizes array<int>, repeats array<boolean>"
-_PAGE = f"{_DOC}, layout long, page int, {_LINES}"
+_LINES = "hashes array<long>, anchors array<long>, starts array<int>, ends array<int>, repeats array<boolean>"
+_PAGE = f"{_DOC}, page int, {_LINES}"
 _BLOCK = f"{_DOC}, first_line int, n_lines int, source_id long, source_line int"
 
 
 @dataclass(frozen=True)
 class Overlap:
-    """When two documents are aligned, and which of their common blocks go.
+    """Which common blocks go: those of at least ``min_block_chars``, however many documents hold them.
 
-    They are aligned if they share a rare line, one that at most ``rare_line_texts`` different texts hold. Frequent
-    lines, such as a greeting or a closing brace, are no sign of copying unless they add up to ``frequent_chars``,
-    as a passage or a page that was copied thousands of times does. Blocks under ``min_block_chars`` stay.
     One alignment takes ``page_lines`` lines of either document; blocks are found across the page breaks too.
     """
 
-    rare_line_texts: int = 100
-    frequent_chars: int = 200
     min_block_chars: int = 50
     page_lines: int = 256
 
@@ -58,6 +54,8 @@ class Overlap:
 class _Page(NamedTuple):
     hashes: list[int]
     anchors: list[int]
+    starts: list[int]
+    ends: list[int]
 
 
 def repeated_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -72,13 +70,12 @@ def repeated_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     split = docs.dropna(subset=["doc_id", "text"]).select(document_key(), lines.alias("lines"))
     hashes, sizes = F.transform("lines", lambda line: F.xxhash64(line)), F.transform("lines", F.length)
     layouts = split.select("doc", hashes.alias("hashes"), sizes.alias("sizes")).distinct()
-    layouts = layouts.withColumn("layout", F.xxhash64("hashes"))
     pages = materialize(layouts.mapInArrow(partial(_paginate, overlap), _PAGE))
 
-    pairs = materialize(_overlapping_pages(pages, overlap))
-    later = pages.select("doc", "page", "hashes", "anchors")
-    earlier = pages.select("doc.doc_id", "page", "hashes", "anchors")
-    earlier = earlier.toDF("source_id", "source_page", "source_hashes", "source_anchors")
+    pairs = materialize(_overlapping_pages(pages))
+    later = pages.select("doc", "page", *_Page._fields)
+    earlier = pages.select("doc.doc_id", "page", *_Page._fields)
+    earlier = earlier.toDF("source_id", "source_page", *(f"source_{name}" for name in _Page._fields))
     facing = join_lookup(pairs, earlier, ["source_id", "source_page"]).join(later, ["doc", "page"])
     return facing.mapInArrow(_align, _BLOCK)
 
@@ -94,7 +91,7 @@ def delete_repeated_blocks(
     doomed = repeated_blocks(docs, overlap).select("doc", numbers.alias("number"))
     deletions = materialize(doomed.groupBy("doc").agg(F.collect_set("number").alias("deleted")))
 
-    marked = join_stored(docs.select(document_key(), whole_row()), deletions, ["doc"], "left")
+    marked = join_lookup(docs.select(document_key(), whole_row()), deletions, ["doc"], "left")
     lines = F.when(F.isnotnull("deleted"), F.split("row.text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "deleted")
     shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
@@ -105,65 +102,68 @@ def delete_repeated_blocks(
     return rewritten.select(row.alias("row")).select("row.*")
 
 
-def _overlapping_pages(pages: DataFrame, overlap: Overlap) -> DataFrame:
-    """The pages to align: ``doc``, ``page``, ``source_id``, ``source_page``. Evidence counts over whole documents."""
-    texts = pages.groupBy("layout", "page", "anchors", "repeats")
-    texts = texts.agg(F.min("doc.doc_id").alias("first_id"), F.count("*").alias("copies"))
+def _overlapping_pages(pages: DataFrame) -> DataFrame:
+    """The pages to align: ``doc``, ``page``, ``source_id``, ``source_page``."""
     held = F.inline(F.arrays_zip("anchors", "repeats")).alias("anchor", "is_repeat")
-    is_anchor = F.col("anchor") != _NO_ANCHOR
-    holders = texts.select("first_id", "page", "copies", held).where(is_anchor & ~F.col("is_repeat"))
+    holders = pages.select("doc.doc_id", "page", held).where("not is_repeat")
     shared = holders.groupBy("anchor").agg(
-        F.min("first_id").alias("source_id"),
-        F.min_by("page", "first_id").alias("source_page"),
-        F.count("*").alias("n_texts"),
-        F.sum("copies").alias("n_docs"),
+        F.min("doc_id").alias("source_id"),
+        F.min_by("page", "doc_id").alias("source_page"),
+        F.count("*").alias("n_docs"),
     )
-    lines = pages.select("doc", "page", F.inline(F.arrays_zip("anchors", "sizes")).alias("anchor", "size"))
-    named = join_lookup(lines.where(is_anchor), materialize(shared.where("n_docs > 1").drop("n_docs")), ["anchor"])
-
-    pair, documents = ("doc", "page", "source_id", "source_page"), Window.partitionBy("doc", "source_id")
-    evidence = named.where("source_id < doc.doc_id").groupBy(*pair)
-    evidence = evidence.agg(F.min("n_texts").alias("rarest"), F.sum("size").alias("chars"))
-    is_rare = F.min("rarest").over(documents) <= overlap.rare_line_texts
-    is_long = F.sum("chars").over(documents) >= overlap.frequent_chars
-    return evidence.withColumn("overlap", is_rare | is_long).where("overlap").select(*pair)
+    anchors = pages.select("doc", "page", F.explode("anchors").alias("anchor"))
+    named = join_lookup(anchors, materialize(shared.where("n_docs > 1").drop("n_docs")), ["anchor"])
+    return named.where("source_id < doc.doc_id").select("doc", "page", "source_id", "source_page").distinct()
 
 
 def _paginate(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pages that hold an anchor, each named by its first line. ``repeats`` marks anchors that the text had before.
+    """The pages on which an anchor starts, each named by its first line, from which ``starts`` and ``ends`` count.
 
-    A page's ``hashes`` go on past its end for one shortest block, which is as far as a block can go without an anchor.
+    ``repeats`` marks anchors that the text had before. A page's ``hashes`` go on past its end for one shortest block,
+    which is as far as its anchors can reach.
     """
     for batch in filter(len, batches):
         hashes, sizes = batch["hashes"].flatten().to_numpy(), batch["sizes"].flatten().to_numpy()
         n_lines = batch["sizes"].value_lengths().to_numpy()
         owners, bounds, chars_before = np.repeat(np.arange(len(batch)), n_lines), offsets_of(n_lines), offsets_of(sizes)
-        numbers, text_ends = np.arange(len(owners)) - bounds[owners], bounds[owners + 1]
-        run_ends = np.searchsorted(chars_before, chars_before + overlap.min_block_chars)
-        anchors = _anchors(hashes, run_ends, has_run=(sizes > 0) & (run_ends[:-1] <= text_ends))
-
-        starts = np.flatnonzero(numbers % overlap.page_lines == 0)
-        ends = np.append(starts[1:], len(owners))
-        reaches = np.minimum(run_ends[ends], text_ends[starts])
-        reached = np.concatenate([hashes[start:reach] for start, reach in zip(starts, reaches)])
+        numbers = np.arange(len(owners)) - bounds[owners]
+        starts, ends = _shortest_blocks(chars_before, owners, overlap.min_block_chars)
+        anchors = _anchors(hashes, starts, ends)
+
+        tops = np.flatnonzero(numbers % overlap.page_lines == 0)
+        bottoms = np.append(tops[1:], len(owners))
+        reaches = np.searchsorted(chars_before, chars_before[bottoms] + overlap.min_block_chars)
+        reaches = np.minimum(reaches, bounds[owners[tops] + 1])
+        reached = np.concatenate([hashes[top:reach] for top, reach in zip(tops, reaches)])
+        n_anchors = np.searchsorted(starts, bottoms) - np.searchsorted(starts, tops)
+        origins = np.repeat(tops, n_anchors)
         yield pa.record_batch(
             {
-                "doc": batch["doc"].take(owners[starts]),
-                "layout": batch["layout"].take(owners[starts]),
-                "page": numbers[starts].astype(np.int32),
-                "hashes": list_column(reached, reaches - starts),
-                "anchors": list_column(anchors, ends - starts),
-                "sizes": list_column(sizes, ends - starts),
-                "repeats": list_column(_repeats(owners, anchors), ends - starts),
+                "doc": batch["doc"].take(owners[tops]),
+                "page": numbers[tops].astype(np.int32),
+                "hashes": list_column(reached, reaches - tops),
+                "anchors": list_column(anchors, n_anchors),
+                "starts": list_column((starts - origins).astype(np.int32), n_anchors),
+                "ends": list_column((ends - origins).astype(np.int32), n_anchors),
+                "repeats": list_column(_repeats(owners[starts], anchors), n_anchors),
             }
-        ).filter(np.logical_or.reduceat(anchors != _NO_ANCHOR, starts))
+        ).filter(n_anchors > 0)
+
+
+def _shortest_blocks(chars_before: np.ndarray, owners: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and exclusive ends, both ascending, of the shortest blocks from and up to each line that is not blank."""
+    lines, n_bounds = np.flatnonzero(np.diff(chars_before)), len(chars_before)
+    starts = np.append(lines, np.searchsorted(chars_before, chars_before[lines + 1] - min_chars, "right") - 1)
+    ends = np.append(np.searchsorted(chars_before, chars_before[lines] + min_chars), lines + 1)
+    in_one_text = owners.take(starts, mode="clip") == owners.take(ends - 1, mode="clip")
+    fits = in_one_text & (starts >= 0) & (ends < n_bounds)
+    return np.divmod(np.unique(starts[fits] * n_bounds + ends[fits]), n_bounds)
 
 
-def _anchors(hashes: np.ndarray, run_ends: np.ndarray, has_run: np.ndarray) -> np.ndarray:
-    """For each line the hash of the shortest block from it. A blank line, or one too near the end, has none."""
-    anchors = np.where(has_run, hashes, _NO_ANCHOR).view(np.uint64)
-    for start in np.flatnonzero(has_run & (run_ends[:-1] > np.arange(len(hashes)) + 1)):
-        anchors[start] = xxhash.xxh3_64_intdigest(hashes[start : run_ends[start]])
+def _anchors(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    anchors = hashes[starts].view(np.uint64)
+    for at in np.flatnonzero(ends > starts + 1):
+        anchors[at] = xxhash.xxh3_64_intdigest(hashes[starts[at] : ends[at]])
     return anchors.view(np.int64)
 
 
@@ -175,11 +175,12 @@ def _repeats(owners: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def pages(*columns: pa.ListArray) -> Iterator[_Page]:
+    def pages(batch: pa.RecordBatch, prefix: str = "") -> Iterator[_Page]:
+        columns = (batch[prefix + name] for name in _Page._fields)
         return (_Page(*(lines.values.to_numpy().tolist() for lines in row)) for row in zip(*columns))
 
     for batch in batches:
-        facing = zip(pages(batch["source_hashes"], batch["source_anchors"]), pages(batch["hashes"], batch["anchors"]))
+        facing = zip(pages(batch, "source_"), pages(batch))
         found = [(pair, *block) for pair, both in enumerate(facing) for block in _shared_blocks(*both)]
         pairs, source_lines, first_lines, n_lines = np.array(found, np.int32).reshape(-1, 4).T
         yield pa.record_batch(
@@ -198,7 +199,7 @@ def _shared_blocks(earlier: _Page, later: _Page) -> Iterator[tuple[int, int, int
 
     A diff keeps the order and uses each line once. So whatever it leaves of the later page is aligned again.
     """
-    common = set(earlier.anchors).intersection(later.anchors) - {_NO_ANCHOR}
+    common = set(earlier.anchors).intersection(later.anchors)
     held, waiting = ([at for at, anchor in enumerate(page.anchors) if anchor in common] for page in (earlier, later))
     old = [earlier.anchors[at] for at in held]
     while waiting:
@@ -206,9 +207,10 @@ def _shared_blocks(earlier: _Page, later: _Page) -> Iterator[tuple[int, int, int
         for in_old, in_new, n_anchors in common_blocks(old, [later.anchors[at] for at in waiting]):
             for i, j in zip(held[in_old : in_old + n_anchors], waiting[in_new : in_new + n_anchors]):
                 if j not in aligned:
-                    source_line, first_line, n_lines = _grow(earlier.hashes, later.hashes, i, j)
-                    sides = zip(earlier.anchors[source_line:], later.anchors[first_line : first_line + n_lines])
-                    aligned.update(at for at, (one, other) in enumerate(sides, first_line) if one == other)
+                    in_source, in_later = earlier.starts[i], later.starts[j]
+                    source_line, first_line, n_lines = _grow(earlier.hashes, later.hashes, in_source, in_later)
+                    beyond = bisect_right(later.ends, first_line + n_lines)
+                    aligned.update([j], range(bisect_left(later.starts, first_line), beyond))
                     yield source_line, first_line, n_lines
         waiting = [at for at in waiting if at not in aligned]
 

@@ -81,7 +81,8 @@ def test_blocks_go_from_the_later_document(spark, either_size):
         (f"before\n{refrain}\nafter", 1, "before\nafter"),
         (f"{a}\n\n{b}\n{c}\n{d}\nShort.", 6, ""),
         (f"{fresh_line()}\nShort.", 0, None),
-        *((f"{fresh_line()}\n{footer}", 0, None) for _ in range(8)),
+        (f"{fresh_line()}\n{footer}", 0, None),
+        *((f"page {no}\n{footer}", 1, f"page {no}") for no in range(120)),
         (passage, 0, None),
         *((f"{no}\n{passage}", 1, str(no)) for no in range(8)),
         (long_text, 0, None),
@@ -90,7 +91,7 @@ def test_blocks_go_from_the_later_document(spark, either_size):
     ]
     rows = [(no, text) for no, (text, _, _) in enumerate(cases)]
     expected = [(no, left if n else text, n) for no, (text, n, left) in enumerate(cases)]
-    found = delete_repeated_blocks(corpus(spark, [*rows[::-1], *rows[:2], (None, a)]), Overlap(rare_line_texts=5))
+    found = delete_repeated_blocks(corpus(spark, [*rows[::-1], *rows[:2], (None, a)]))
     found_rows = rows_of(found.select("doc_id", "text", "lines_deleted"))
     assert_same_rows(found_rows, [*expected, *expected[:2], (None, a, 0)])
     assert passed_through(found)
@@ -119,15 +120,32 @@ def test_every_repeated_run_goes_and_nothing_else_wherever_the_pages_break(spark
     for no, lines in enumerate(texts):
         runs = shortest_runs(lines)
         repeated = {start + step for start, run in runs.items() if run in seen for step in range(len(run))}
-        assert repeated <= deleted[no] <= set().union(*(common_lines(source, lines) for source in texts[:no]))
+        common = set().union(*(common_lines(source, lines) for source in texts[:no]))
+        assert repeated | {at for at in common if lines[at]} <= deleted[no] <= common
         seen.update(runs.values())
 
 
-def test_frequent_lines_add_up_across_pages(spark):
+def test_a_frequent_passage_goes_across_pages(spark):
     passage = "\n".join([*(fresh_line() for _ in range(3)), "Short."])
-    docs = corpus(spark, [(no, f"{passage}\n{fresh_line()}") for no in range(4)])
-    blocks = repeated_blocks(docs, Overlap(rare_line_texts=2, page_lines=1))
-    assert deleted_lines(blocks) == {no: {0, 1, 2, 3} for no in (1, 2, 3)}
+    docs = corpus(spark, [(no, f"{passage}\n{fresh_line()}") for no in range(120)])
+    blocks = repeated_blocks(docs, Overlap(page_lines=1))
+    assert deleted_lines(blocks) == {no: {0, 1, 2, 3} for no in range(1, 120)}
+
+
+@pytest.mark.parametrize("n_holders", [90, 1000])
+def test_a_passage_goes_although_its_lines_have_different_first_holders(spark, n_holders):
+    passage = [fresh_line() for _ in range(4)]
+    texts = [passage[:2], *([f"page {no}", *passage] for no in range(n_holders))]
+    deleted = deleted_lines(repeated_blocks(corpus(spark, enumerate(map("\n".join, texts)))))
+    assert deleted == {1: {1, 2}} | {no: {1, 2, 3, 4} for no in range(2, n_holders + 1)}
+
+
+@pytest.mark.parametrize("changed", [2, 5], ids=["long line inside", "short line at the end"])
+def test_a_line_that_the_first_of_many_near_copies_has_edited_goes_too(spark, changed):
+    lines = [*(fresh_line() for _ in range(5)), "Short."]
+    texts = [[*lines[:changed], "edited", *lines[changed + 1 :]], *([*lines, f"page {no}"] for no in range(150))]
+    deleted = deleted_lines(repeated_blocks(corpus(spark, enumerate(map("\n".join, texts)))))
+    assert deleted == {1: set(range(6)) - {changed}} | {no: set(range(6)) for no in range(2, 151)}
 
 
 def test_anthologies_with_very_many_partners(spark):
@@ -141,19 +159,19 @@ def test_anthologies_with_very_many_partners(spark):
 def test_stored_documents_lose_what_a_plain_implementation_deletes(spark, medium_data):
     texts = {row["doc_id"]: row["text"].split("\n") for row in stored_documents(medium_data)}
     bare = {no: tuple(line.strip(" \t\r") for line in lines) for no, lines in texts.items()}
-    holders = defaultdict(set)
+    holders, closers = defaultdict(set), defaultdict(set)
     for no, lines in bare.items():
         for run in shortest_runs(lines).values():
             holders[run].add(no)
+        for run in shortest_runs(lines[::-1]).values():
+            closers[run].add(no)
     expected = []
     for no, lines in bare.items():
-        deleted, named = set(), defaultdict(list)
-        for run in shortest_runs(lines).values():
-            named[min(holders[run])].append(run)
-        for source, shared in named.items():
-            rare = any(len({bare[holder] for holder in holders[run]}) <= 100 for run in shared)
-            if source < no and (rare or sum(len(run[0]) for run in shared) >= 200):
-                deleted |= common_lines(bare[source], lines)
+        sharing = [holders[run] for run in shortest_runs(lines).values()]
+        sharing += [closers[run] for run in shortest_runs(lines[::-1]).values()]
+        common = {source: common_lines(bare[source], lines) for source in set().union(*sharing) if source < no}
+        deleted = set().union(*(common.get(min(group), ()) for group in sharing))
+        assert deleted >= {at for block in common.values() for at in block if lines[at]}
         expected.append((no, "\n".join(line for at, line in enumerate(texts[no]) if at not in deleted), len(deleted)))
     found = rows_of(queries.deduplicate_lines(spark, medium_data))
     assert_same_rows(found, expected)
