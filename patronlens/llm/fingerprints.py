@@ -4,6 +4,9 @@ Very common terms say nothing about a document, and very rare ones are mostly ty
 hashes the sorted distinct terms in between, so it ignores word order and edits to all other words. One changed
 lexicon term would still change that hash, so more are taken, of ever smaller random subsets of the lexicon: the
 more two texts share, the more of these agree. Only built-in Spark functions are used.
+
+A large group of near copies makes its own words too common for the lexicon, which then holds just their edits. So
+where the lexicon covers little of a text, the subsets that it leaves empty are drawn from all of the text's terms.
 """
 
 import math
@@ -24,6 +27,9 @@ SUBSET_HALVINGS = (1, 2, 3, 4, 4, *[5] * 4, *[6] * 6, *[7] * 8, *[8] * 8)
 # A text with fewer lexicon terms would match unrelated ones, so its first hash is taken of all its terms.
 MIN_TERMS = 5
 
+# The lexicon alone describes a text only if it holds at least this share of the text's terms.
+MIN_COVERAGE = 1 / 3
+
 _SEPARATOR = "-"
 _TERMS_PER_BUCKET = 2
 
@@ -46,20 +52,21 @@ def with_fingerprints(
     """Every row with the fingerprint of its column ``text`` in column ``name``, which replaces one of that name.
 
     A fingerprint is the hexadecimal hashes of the whole lexicon and of each subset, joined by dashes. A subset that
-    holds none of the text's terms leaves its place empty. A null text counts as empty, and equal texts get equal
-    fingerprints. Nothing is shuffled, unless the lexicon measures too large to send to every task.
+    holds none of the text's terms leaves its place empty; under ``MIN_COVERAGE`` it is first drawn again from all of
+    them, if they are ``MIN_TERMS`` or more. A null text counts as empty, and equal texts get equal fingerprints.
+    Nothing is shuffled, unless the lexicon measures too large to send to every task.
     """
     terms = F.sort_array(_terms(text))
     if fits_broadcast(lexicon):
         in_lexicon = _membership(lexicon)
-        fingerprint = _using(terms, lambda own: _hashes(F.xxhash64(own), F.filter(own, in_lexicon), seed))
+        fingerprint = _using(terms, lambda own: _hashes(own, F.filter(own, in_lexicon), seed))
         return docs.withColumn(name, fingerprint)
 
     rows = docs.select(whole_row(), terms.alias("terms")).withColumn("whole", F.xxhash64("terms"))
     each_term = join_lookup(rows.select("whole", F.explode("terms").alias("term")), lexicon, ["term"], "semi")
     kept = materialize(each_term.groupBy("whole").agg(F.sort_array(F.collect_set("term")).alias("kept")))
-    printed = F.col("row").withField(name, _hashes(F.col("whole"), F.coalesce("kept", F.array()), seed))
-    return join_lookup(rows.drop("terms"), kept, ["whole"], "left").select(printed.alias("row")).select("row.*")
+    printed = F.col("row").withField(name, _hashes(F.col("terms"), F.coalesce("kept", F.array()), seed))
+    return join_lookup(rows, kept, ["whole"], "left").select(printed.alias("row")).select("row.*")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -87,16 +94,21 @@ def _membership(lexicon: DataFrame) -> Callable[[Column], Column]:
     return lambda term: F.array_contains(table[F.pmod(term, len(buckets))], term)
 
 
-def _hashes(of_all_terms: Column, kept: Column, seed: int) -> Column:
-    """The fingerprint, from the hash of all of a text's terms and the ascending ones that the lexicon has kept."""
+def _hashes(own: Column, kept: Column, seed: int) -> Column:
+    """The fingerprint, from all of a text's terms and those that the lexicon has kept, both ascending."""
 
     def of_subsets(terms: Column) -> Column:
         chance = random.Random(seed)
         subsets = F.array(*(_random_subset(terms, halvings, chance) for halvings in SUBSET_HALVINGS))
-        first = F.when(F.size(terms) >= MIN_TERMS, F.xxhash64(terms)).otherwise(of_all_terms)
-        return F.array_prepend(F.transform(subsets, lambda part: F.when(F.size(part) > 0, F.xxhash64(part))), first)
+        return F.transform(subsets, lambda part: F.when(F.size(part) > 0, F.xxhash64(part)))
+
+    def places(terms: Column) -> Column:
+        is_thin = (F.size(own) >= MIN_TERMS) & (F.size(terms) < MIN_COVERAGE * F.size(own))
+        spare = F.when(is_thin, of_subsets(own)).otherwise(F.array())
+        filled = F.zip_with(of_subsets(terms), spare, lambda of_lexicon, of_all: F.coalesce(of_lexicon, of_all))
+        return F.array_prepend(filled, F.xxhash64(F.when(F.size(terms) >= MIN_TERMS, terms).otherwise(own)))
 
-    return F.lower(F.array_join(F.transform(_using(kept, of_subsets), F.hex), _SEPARATOR, ""))
+    return F.lower(F.array_join(F.transform(_using(kept, places), F.hex), _SEPARATOR, ""))
 
 
 def _random_subset(terms: Column, halvings: int, chance: random.Random) -> Column:

@@ -61,6 +61,16 @@ def test_likeness_falls_with_the_share_of_changed_terms(spark, lexicon):
     assert means[0] == 1 and means[1] > 0.6 and means[3] > 0.04 and means[4] < 0.02
 
 
+@pytest.mark.parametrize(("n_copies", "n_changed", "least"), [(100, 3, 0.6), (400, 3, 0.6), (100, 12, 0.4)])
+def test_near_copies_match_although_they_are_a_third_of_the_rows_or_more(spark, n_copies, n_changed, least):
+    draw = random.Random(n_copies)
+    words = draw.sample(TERMS, 300)
+    copies = [" ".join(draw.sample(words, 300 - n_changed) + draw.sample(TERMS, n_changed)) for _ in range(n_copies)]
+    prints = prints_of(spark, build_lexicon(corpus(spark, enumerate(TEXTS + copies))), copies[:41] + TEXTS[:40])
+    values = likenesses(spark, prints[:40] * 2, prints[1:])
+    assert sum(values[:40]) / 40 > least and sum(values[40:]) / 40 < 0.02
+
+
 def test_texts_without_lexicon_terms_match_only_their_like(spark, lexicon):
     prints = prints_of(spark, lexicon, ["some rare words", "other rare words", *ODD_TEXTS])
     assert likenesses(spark, prints, prints) == [1.0] * len(prints)
@@ -75,7 +85,7 @@ def test_the_first_hash_is_that_of_the_sorted_lexicon_terms(spark, lexicon):
 
 
 def test_a_lexicon_too_large_to_send_gives_the_same_fingerprints(spark, lexicon):
-    texts = [*TEXTS[:9], *[TEXTS[0]] * 20, *ODD_TEXTS]
+    texts = [*TEXTS[:9], *[TEXTS[0]] * 20, *ODD_TEXTS, "w1 and six words outside the lexicon"]
     with settings(spark, HUGE_TABLE_SETTINGS):
         joined = prints_of(spark, lexicon, texts)
     assert joined == prints_of(spark, lexicon, texts)
