@@ -2,7 +2,7 @@
 
 A usable credential is a secret together with the account or the endpoint that it opens. Some parts give
 themselves away and are always reported. Others, such as a user name, an address or a random-looking string, are
-harmless alone; they are reported only if a complementary part stands nearby in the same scope. A scope ends at a
+harmless alone; they are reported only if a complementary part stands anywhere in the same scope. A scope ends at a
 blank line or a section header. Only built-in Spark functions are used.
 """
 
@@ -57,21 +57,21 @@ PARTS = (
 CERTAIN_KINDS = tuple(part.kind for part in PARTS if part.certain)
 
 
-def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Every row with a column ``secrets``, which replaces one of that name: its spans by start, then kind as listed.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive), ``certain``, and ``linked_to``: the kinds
-    of the complementary parts within ``reach`` characters. A null or empty text has no spans, and repeated rows get
-    the same ones. Only matches are shuffled, and a long text is linked in stretches, not all pairs at once.
+    of the complementary parts in its scope that do not overlap it. A null or empty text has no spans, and repeated
+    rows get the same ones. Only matches are shuffled, and linking costs work in proportion to their number.
     """
     parts = materialize(_locate_parts(docs))
-    linked = parts.join(_partners(parts, reach), ["doc", "order", "start"], "left")
-    span = F.struct("start", "order", "kind", "end", "certain", F.coalesce("linked_to", F.array()).alias("linked_to"))
+    linked = _with_partners(parts)
+    span = F.struct("start", "order", "kind", "end", "certain", "linked_to")
     in_order = F.transform(
         F.array_sort(F.collect_list(span)),
         lambda found: F.struct(found.kind, found.start, found.end, found.certain, found.linked_to),
     )
-    findings = linked.where("certain or linked_to is not null").groupBy("doc").agg(in_order.alias("secrets"))
+    findings = linked.where("certain or size(linked_to) > 0").groupBy("doc").agg(in_order.alias("secrets"))
     joined = join_stored(docs.select(document_key(), whole_row()), materialize(findings), ["doc"], "left")
     scanned = F.col("row").withField("secrets", F.coalesce("secrets", F.array()))
     return joined.select(scanned.alias("row")).select("row.*")
@@ -114,16 +114,19 @@ def _matches(text: Column, order: int, part: Part) -> Column:
     return F.transform(F.filter(found, lambda step: step.hit.isNotNull()), describe)
 
 
-def _partners(parts: DataFrame, reach: int) -> DataFrame:
-    """The interval join: for each part that has any, the kinds of complementary parts near it in its scope."""
+def _with_partners(parts: DataFrame) -> DataFrame:
+    """The interval join: each part with ``linked_to``, the kinds of complementary parts beside it in its scope.
 
-    def stretches(margin: int) -> Column:
-        first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
-        return F.explode(F.sequence(first, last)).alias("stretch")
+    A kind has a part wholly before or after another exactly if its first end or its last start lies there.
+    """
+    kinds = parts.groupBy("doc", "scope", "kind", "role")
+    kinds = kinds.agg(F.min("end").alias("first_end"), F.max("start").alias("last_start"))
+    extent = F.struct("kind", "role", "first_end", "last_start")
+    scopes = kinds.groupBy("doc", "scope").agg(F.collect_list(extent).alias("kinds"))
+
+    def is_partner(other: Column) -> Column:
+        complementary = (F.col("role") == SECRET) != (other.role == SECRET)
+        return complementary & ((other.first_end <= F.col("start")) | (other.last_start >= F.col("end")))
 
-    own = parts.select("*", stretches(reach))
-    others = parts.select("doc", "scope", F.struct("kind", "role", "start", "end").alias("other"), stretches(0))
-    distance = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
-    complementary = (F.col("role") == SECRET) != (F.col("other.role") == SECRET)
-    near = own.join(others, ["doc", "scope", "stretch"]).where(complementary & distance.between(0, reach))
-    return near.groupBy("doc", "order", "start").agg(F.array_sort(F.collect_set("other.kind")).alias("linked_to"))
+    partners = F.array_sort(F.filter("kinds", is_partner).kind)
+    return parts.join(scopes, ["doc", "scope"]).withColumn("linked_to", partners)

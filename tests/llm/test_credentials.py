@@ -29,7 +29,7 @@ LINKING = {
     "user=ann\n\npwd=tiny1": [],
     "[one]\nuser=ann\n[two]\npwd=tiny1\nlogin=bob": [("passcode", "pwd=tiny1"), ("account", "login=bob")],
     f"user=ann{' ' * 200}pwd=tiny1": [("account", "user=ann"), ("passcode", "pwd=tiny1")],
-    f"user=ann{' ' * 201}pwd=tiny1": [],
+    f"user=ann{' ' * 201}pwd=tiny1": [("account", "user=ann"), ("passcode", "pwd=tiny1")],
     f"https://api.example token={HEX}": [("url", "https://api.example"), ("assign", f"token={HEX}"), ("hex", HEX)],
     "postgres://ann:tiny1@db.example/x": [("url_user", "ann"), ("url_password", "tiny1")],
     f"https://docs.example/view?id={OPAQUE}": [],
@@ -61,6 +61,14 @@ def test_weak_parts_are_reported_only_next_to_their_complement(scanned):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(scanned))
 
 
+def test_parts_are_linked_over_their_whole_scope_and_no_further(spark):
+    filler = "retries=3\n" * 2000
+    texts = [f"[db]\nuser=ann\n{filler}pwd=tiny1", f"[db]\nuser=ann\n{filler}[mail]\npwd=tiny1"]
+    rows = find_secrets(corpus(spark, enumerate(texts))).collect()
+    links = {row.doc_id: [(span.kind, span.linked_to) for span in row.secrets] for row in rows}
+    assert links == {0: [("account", ["passcode"]), ("passcode", ["account"])], 1: []}
+
+
 def test_findings_can_be_redacted(scanned):
     texts = dict(rows_of(scanned.select("doc_id", redact(F.col("text"), F.col("secrets")))))
     assert (texts[0], texts[2]) == ("\U0001f600 <access> and <opaque>", list(LINKING)[2])
