@@ -1,7 +1,8 @@
 """Turning texts into the graph of a skip-chain field: tokens, their features, and the edges between them.
 
-A token is a word with the punctuation around it. One in lower case, without a digit or an at sign, is taken to be
-nobody's data. Such a token has a fixed label, so it needs no node and enters only as a feature of its neighbours.
+A token is a word with the punctuation around it. It is a candidate if it has a capital, a digit, an at sign or a
+letter of a script without case. Candidates get nodes, and so do the lower-case tokens that are like one in their text.
+The others enter as features of their neighbours, and get nodes too if ``every_word`` is set.
 """
 
 import string
@@ -15,7 +16,7 @@ from patronlens.llm.batches import offsets_of, split_texts
 from patronlens.llm.skip_chain import Graph
 
 _AROUND_WORDS = string.whitespace + string.punctuation + "«»“”„‘’¿¡…"
-_TELLING = r"[0-9@]|[\[(]at[\])]"
+_TELLING = r"[0-9@\p{Lo}]|[\[(]at[\])]"
 # How a token ends; the last class that applies counts. Neighbours are chained only across the first two.
 _ENDINGS = (" ", ") ", ", ", ": ", ". ", "\n")
 _OTHER_ENDING, _LINE_END = len(_ENDINGS), _ENDINGS.index("\n")
@@ -44,19 +45,25 @@ class Lexicon:
 class Mentions:
     """The tokens of some texts. ``nodes`` are the positions of those that might be personal data."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, every_word: bool = False):
         self._tokens = tokens = split_texts(texts, lambda utf8: (utf8 > ord(" ")) & (np.roll(utf8, 1) <= ord(" ")))
         self._starts = offsets_of(pc.utf8_length(tokens.distinct).to_numpy()[tokens.codes])
         self._words = pc.ascii_rtrim_whitespace(tokens.distinct)
         self._cores = pc.utf8_trim(self._words, _AROUND_WORDS)
         folded = pc.utf8_lower(self._cores)
         is_candidate = pc.or_(pc.not_equal(folded, self._cores), pc.match_substring_regex(self._cores, _TELLING))
-        self._is_candidate = is_candidate.to_numpy(zero_copy_only=False)
         shapes = _shapes(self._cores.filter(is_candidate))
         self._shapes = pc.replace_with_mask(pa.repeat("a", len(folded)), is_candidate, shapes)
-        self._keys = pc.replace_with_mask(folded, is_candidate, _likeness_keys(folded.filter(is_candidate)))
-        self.nodes = np.flatnonzero(self._is_candidate[tokens.codes])
+        is_mixed = pc.invert(pc.utf8_is_alpha(folded))
+        likenesses = pc.replace_with_mask(folded, is_mixed, _likeness_keys(folded.filter(is_mixed)))
+        keys = likenesses.dictionary_encode().indices.to_numpy()[tokens.codes].astype(np.int64)
+        keys += np.repeat(np.arange(len(tokens.offsets) - 1), np.diff(tokens.offsets)) * len(likenesses)
+        candidates = is_candidate.to_numpy(zero_copy_only=False)[tokens.codes]
+        is_word = pc.not_equal(self._cores, "").to_numpy(zero_copy_only=False)[tokens.codes]
+        self.nodes = np.flatnonzero(is_word if every_word else _is_among(keys, keys[candidates]))
         self._owners = tokens.owners(self.nodes)
+        self._keys, self._is_plain = keys[self.nodes], ~candidates[self.nodes]
+        self._chains = every_word | ~self._is_plain
 
     def lexicon(self, min_texts: int) -> Lexicon:
         """The words and shapes that occur in at least ``min_texts`` of the texts."""
@@ -77,13 +84,13 @@ class Mentions:
         return labels[self.nodes]
 
     def graph(self, lexicon: Lexicon, pattern_labels: np.ndarray) -> Graph:
-        """Chain edges join nodes side by side, and skip edges join each to the next one like it in its text."""
+        """Chain edges join nodes side by side, and skip edges join each to the next one like it in its text.
+
+        A token that is a node only for its likeness is not chained, or words like "the" would tie up the whole text.
+        """
         words, cores, shapes = map(lexicon.numbers, (self._words, self._cores, self._shapes))
         endings = self._endings()
-        keys = self._keys.dictionary_encode().indices.to_numpy()[self._tokens.codes].astype(np.int64)
-        keys += np.repeat(np.arange(len(self._tokens.offsets) - 1), np.diff(self._tokens.offsets)) * len(self._keys)
-        node_keys, plain_keys = keys[self.nodes], np.sort(np.delete(keys, self.nodes))
-        also_in_lower_case = np.searchsorted(plain_keys, node_keys) < np.searchsorted(plain_keys, node_keys, "right")
+        also_in_lower_case = _is_among(self._keys, self._keys[self._is_plain])
         templates = [
             *(self._at(shapes, shift) for shift in (-1, 0, 1)),
             *(self._at(words, shift) for shift in (-2, -1)),
@@ -94,10 +101,10 @@ class Mentions:
         ]
         features = np.stack(templates) + lexicon.template_size * np.arange(_N_TEMPLATES)[:, None]
 
-        side_by_side = (np.diff(self.nodes) == 1) & (np.diff(self._owners) == 0)
+        side_by_side = (np.diff(self.nodes) == 1) & (np.diff(self._owners) == 0) & self._chains[:-1] & self._chains[1:]
         chained = np.flatnonzero(side_by_side & (self._at(endings, 0)[:-1] <= _ENDINGS.index(") ")))
-        by_key = np.argsort(node_keys, kind="stable")
-        alike = np.flatnonzero(np.diff(node_keys[by_key]) == 0)
+        by_key = np.argsort(self._keys, kind="stable")
+        alike = np.flatnonzero(np.diff(self._keys[by_key]) == 0)
         return Graph(features, ((chained, chained + 1), (by_key[alike], by_key[alike + 1])))
 
     def spans(self, graph: Graph, labels: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -129,9 +136,14 @@ class Mentions:
         return endings
 
 
+def _is_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return pc.is_in(keys, value_set=pa.array(others)).to_numpy(zero_copy_only=False)
+
+
 def _shapes(cores: pa.Array) -> pa.Array:
-    """``Maria`` is ``Aa``, and ``555-0199`` is ``000-0000``."""
-    for pattern, sign in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"[1-9]", "0")):
+    """``Maria`` is ``Aa``, ``555-0199`` is ``000-0000``, and a word in a script without case is ``x``."""
+    signs = (r"\p{Ll}[\p{Ll}\p{M}]*", "a"), (r"\p{Lo}[\p{Lo}\p{M}]*", "x"), (r"[\p{Lu}\p{M}]+", "A"), (r"[1-9]", "0")
+    for pattern, sign in signs:
         cores = pc.replace_substring_regex(cores, pattern, sign)
     return cores
 

@@ -36,10 +36,11 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 class Tagger:
     lexicon: Lexicon
     weights: skip_chain.Weights
+    every_word: bool = False
 
     def tag(self, texts: pa.Array, min_evidence: float = MIN_EVIDENCE) -> list[list[tuple[str, int, int, bool]]]:
         """Each text's (kind, start, end, certain): all pattern matches, and the field's spans that touch none."""
-        mentions, matches = Mentions(texts), list(map(pattern_spans, texts.to_pylist()))
+        mentions, matches = Mentions(texts, self.every_word), list(map(pattern_spans, texts.to_pylist()))
         matched = mentions.labels_from(_numbered(matches))
         graph = mentions.graph(self.lexicon, matched)
         labels = np.where(matched, 0, skip_chain.decode(graph, self.weights, min_evidence))
@@ -68,13 +69,19 @@ def fit_tagger_unlabelled(docs: DataFrame, sample_size: int = 1000, max_chars: i
 
 
 def train(examples: Sequence[tuple[str, list[tuple[str, int, int]]]]) -> Tagger:
-    """Fit the field to texts and their spans, held in memory."""
-    texts = [text for text, _ in examples]
-    mentions = Mentions(pa.array(texts, pa.string()))
+    """Fit the field to texts and their spans, held in memory.
+
+    If a span covers a word that is neither a candidate nor like one, every word becomes a node, here and in tagging.
+    """
+    texts, spans = [text for text, _ in examples], _numbered([spans for _, spans in examples])
+    matches = _numbered(list(map(pattern_spans, texts)))
+    likely, all_words = (Mentions(pa.array(texts, pa.string()), every_word) for every_word in (False, True))
+    every_word = not np.isin(all_words.nodes[all_words.labels_from(spans) > 0], likely.nodes).all()
+    mentions = all_words if every_word else likely
     lexicon = mentions.lexicon(_MIN_LEXICON_TEXTS)
-    graph = mentions.graph(lexicon, mentions.labels_from(_numbered(list(map(pattern_spans, texts)))))
-    labels = mentions.labels_from(_numbered([spans for _, spans in examples]))
-    return Tagger(lexicon, skip_chain.fit(graph, labels, lexicon.n_features, len(LABELS)))
+    graph = mentions.graph(lexicon, mentions.labels_from(matches))
+    weights = skip_chain.fit(graph, mentions.labels_from(spans), lexicon.n_features, len(LABELS))
+    return Tagger(lexicon, weights, every_word)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, min_evidence: float = MIN_EVIDENCE) -> DataFrame:

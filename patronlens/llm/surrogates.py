@@ -16,6 +16,9 @@ from patronlens.llm.personal_patterns import pattern_spans
 _SLOT_KINDS = {
     "first": "name",
     "last": "name",
+    "lower_first": "name",
+    "lower_last": "name",
+    "uncased_name": "name",
     "email": "email",
     "masked_email": "email",
     "ip": "ip",
@@ -42,10 +45,12 @@ def _after(words: str, *mentions: str) -> list[str]:
 
 # Each scene: the phrases that introduce something, and the forms in which it is mentioned again.
 _SCENES = (
-    (_after(_TITLES, "{last}"), ["{last}", "{last}'s"]),
-    (_after(_ADDRESSES, "{first}"), ["{first}", "{first}'s"]),
+    (_after(_TITLES, "{last}"), ["{last}", "{last}'s", "{lower_last}"]),
+    (_after(_ADDRESSES, "{first}"), ["{first}", "{first}'s", "{lower_first}"]),
     (_after(f"{_TITLES}|{_ADDRESSES}", "{first} {last}"), ["{first}", "{last}", "{first} {last}"]),
-    (_after(_NAMINGS, "{first} {last}"), ["{first}", "{last}", "{first} {last}"]),
+    (_after(_NAMINGS, "{first} {last}"), ["{first}", "{last}", "{first} {last}", "{lower_first} {lower_last}"]),
+    (_after(f"{_TITLES}|{_ADDRESSES}|{_NAMINGS}", "{uncased_name}"), ["{uncased_name}"]),
+    (_after(_PLACE_WORDS, "{uncased_word}"), ["{uncased_word}", "{uncased_phrase}"]),
     (["{email}", "<{email}>", "write to {email}"], ["{first}", "{first} {last}", "{email}"]),
     (["{masked_email}", "{ip}", "from {ip}"], []),
     (_after("{place}", "{ip}", "{phone}", "{email}") + _after("{ip}|{phone}|{email}", "{place}", "{serial}"), []),
@@ -53,8 +58,9 @@ _SCENES = (
     (_after(_PHONE_WORDS, "{area_phone}", "{local_phone}"), ["{local_phone}"]),
     (_after(_CARD_WORDS, "{card}"), ["{card}", "ending {card_end}", "ending in {card_end}"]),
     (_after(_PLACE_WORDS, "{place}", "{place} {thing}"), ["{place}", "{place}'s", "{place} {thing}"]),
-    (_after(_PLACE_WORDS, "{place}"), ["{place}"]),
-    (["{place}", "{place} {thing}", "{shout}"], ["{place}", "{thing}"]),
+    (_after(_PLACE_WORDS, "{place}"), ["{place}", "{lower_place}"]),
+    (["{thing}. {place}"], ["{place}", "{lower_place}"]),
+    (["{place}", "{place} {thing}", "{shout}"], ["{place}", "{thing}", "{lower_place}"]),
     (["{place} {thing}", "{place} {thing} {brand}"], ["{place}", "{thing}", "{brand}"]),
     (["{brand}"], ["{place}", "{thing}", "{brand}", "{brand}'s"]),
     (_after(_NUMBER_WORDS, "{code}", "{year}", "{serial}"), ["{code}", "{year}"]),
@@ -63,6 +69,8 @@ _SCENES = (
     (_after("Dear|Hi|Hello", "Sir", "Customer", "Team", "All", "World"), []),
 )
 _SCENES_PER_PASSAGE = 9
+# Arabic, Devanagari and Chinese letters.
+_UNCASED_SCRIPTS = range(0x0627, 0x063B), range(0x0915, 0x0929), range(0x4E00, 0x5E00)
 _WORD_START = re.compile(r"(?<=\s)(?=[^\W\d])")
 
 
@@ -96,15 +104,24 @@ def _cast(chance: random.Random) -> dict[str, str]:
         syllables = (chance.choice("bcdfghjklmnprstvwz") + chance.choice("aeiou") for _ in range(chance.randint(2, 4)))
         return "".join(syllables).title()
 
+    def uncased() -> str:
+        return "".join(map(chr, chance.choices(chance.choice(_UNCASED_SCRIPTS), k=chance.randint(3, 5))))
+
     def digits(*forms: str) -> str:
         return re.sub("#", lambda _: str(chance.randrange(10)), chance.choice(forms))
 
     first, last, local_phone = word(), word(), digits("###-####", "###-####", "#######", "###.####")
     area_phone = digits("(###) ", "###-", "0## ", "0###/") + local_phone
     card = digits("#### #### #### ####", "####-####-####-####", "#" * 16)
+    place = word()
     return {
         "first": first,
         "last": last,
+        "lower_first": first.lower(),
+        "lower_last": last.lower(),
+        "uncased_name": uncased(),
+        "uncased_word": uncased(),
+        "uncased_phrase": " ".join(uncased() for _ in range(3)),
         "email": f"{first}{chance.choice(['', '.' + last, '_' + last, digits('##')])}@{word()}.example".lower(),
         "masked_email": f"{word()}{chance.choice(['[at]', '(at)'])}{word()}.example".lower(),
         "ip": ".".join(str(chance.randrange(256)) for _ in range(4)),
@@ -113,7 +130,8 @@ def _cast(chance: random.Random) -> dict[str, str]:
         "phone": digits("+# (###) ", "+## ## ", "+#-###-") + local_phone,
         "area_phone": area_phone,
         "local_phone": local_phone,
-        "place": word(),
+        "place": place,
+        "lower_place": place.lower(),
         "thing": word(),
         "brand": word(),
         "shout": word().upper(),

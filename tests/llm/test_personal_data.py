@@ -80,6 +80,27 @@ def test_skip_edges_carry_a_label_to_distant_mentions(tagger):
     assert len(tagged(tagger, "We met Dr. Okafor there. " + "and then Okafor left. " * 40)) == 41
 
 
+def test_a_name_is_found_again_in_lower_case(tagger):
+    later = "and then okafor went to Lisbon."
+    assert tagged(tagger, later) == []
+    assert tagged(tagger, f"We met Dr. Okafor there, {later}") == [("name", "Okafor"), ("name", "okafor")]
+
+
+@pytest.mark.parametrize("name", ["王伟", "سمير", "शर्मा"])
+def test_names_in_scripts_without_case(tagger, name):
+    later = f"and then {name} went to Lisbon."
+    assert tagged(tagger, later) == []
+    assert tagged(tagger, f"We met Dr. {name} there, {later}") == [("name", name)] * 2
+
+
+def test_annotations_in_lower_case_are_learnt(spark):
+    draw = random.Random(1)
+    names = [prose(draw, 3).replace(" ", "") for _ in range(80)]
+    rows = [(f"agent {name} saw {other} today", [("name", 6, 6 + len(name))]) for name, other in zip(names, names[40:])]
+    annotated = spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    assert tagged(fit_tagger(annotated), "agent zed saw rome today") == [("name", "zed")]
+
+
 def test_without_skip_weights_the_field_loses_mentions(tagger):
     text = "Paid by card 4111 1111 1111 4242 today, so 4242 was charged."
     chain_only = replace(tagger.weights, pairwise=tagger.weights.pairwise * np.array([1, 0])[:, None, None])
