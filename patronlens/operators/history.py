@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from hashlib import sha256
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from patronlens.functions.amounts import exact_sum, nan_to_null, two_decimals
 from patronlens.functions.dates import add_days, elapsed_days, month_start
 from patronlens.functions.expressions import constant
+from patronlens.operators.joins import has_hot_key
 from patronlens.operators.orders import TOTALS_INPUT, distinct_orders, snapshot_as_totals
 from patronlens.operators.prepare import ANALYSIS_LAG_DAYS
 from patronlens.operators.ranking import with_count_below
@@ -21,6 +23,8 @@ from patronlens.sources.scratch import materialize_observing
 NO_SEGMENT = "none"
 STAY_COLUMNS = (KEY, "valid_from", "valid_to", "segment", "n_months")
 
+_WORD_BITS = 64
+
 
 def month_digests(snapshot: DataFrame, orders: DataFrame) -> dict[date, str]:
     """For each calendar month with an order, oldest first, a digest of all that its segments depend on.
@@ -54,7 +58,7 @@ def monthly_segments(snapshot: DataFrame, orders: DataFrame, months: Sequence[da
     All months share the same passes: a customer has one row per month in which its totals changed, and that
     row stands for the months until the next change.
     """
-    spans = _total_spans(_monthly_additions(snapshot, orders, months), len(months))
+    spans = _customer_spans(snapshot, orders, months)
     latest_by_month = [F.max(F.when(F.col("month_no") <= no, F.col(LAST_ORDER))) for no in range(len(months))]
     spans, seen = materialize_observing(spans, latest=F.to_json(F.array(*latest_by_month).cast("array<string>")))
     latest = F.from_json(F.lit(seen["latest"]), "array<string>").cast("array<timestamp_ntz>")
@@ -91,25 +95,30 @@ def segment_stays(monthly: DataFrame, months: Sequence[date], open_stays: DataFr
 
     ``open_stays`` are the stays that reached the month before; each is carried on or closed. ``valid_to`` is
     the first month after a stay, and null while it is open. A customer has at most one row per month here.
+
+    The months that a customer spends in a segment are gathered as bits, which each task combines before the
+    shuffle. Where a customer's months lie together, only one row per segment is shuffled, and no month is sorted.
     """
-    month_no = F.array_position(_month_array(months), F.col("month_start")).cast("int") - 1
-    steps = monthly.where(F.col("month_start").isin(*months) & F.isnotnull("segment")).select(
-        KEY, "segment", month_no.alias("month_no"), F.col("month_start").alias("valid_from"), F.lit(1).alias("n_months")
-    )
+    # The months take the slots from 1 on, and slot 0 is the month before them.
+    slot = F.array_position(_month_array(months), F.col("month_start")).cast("int")
+    steps = in_months(monthly, months).where(F.isnotnull("segment")).select(KEY, "segment", slot.alias("slot"))
+    steps = steps.withColumns({"valid_from": F.lit(None).cast("date"), "n_months": F.lit(None).cast("int")})
     if open_stays is not None:
-        steps = steps.unionByName(open_stays.withColumn("month_no", F.lit(-1)))
-    # Along an unbroken stay, the month number and the count of months in that segment rise in step.
-    stay = F.col("month_no") - F.row_number().over(Window.partitionBy(KEY, "segment").orderBy("month_no"))
-    return (
-        steps.withColumn("stay", stay)
-        .groupBy(KEY, "segment", "stay")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            _month_at(months, F.max("month_no") + 1).alias("valid_to"),
-            F.sum("n_months").cast("int").alias("n_months"),
-        )
-        .select(*STAY_COLUMNS)
+        steps = steps.unionByName(open_stays.withColumn("slot", F.lit(0)))
+    n_slots = len(months) + 1
+    held = steps.groupBy(KEY, "segment").agg(
+        _slot_bits(n_slots).alias("bits"),
+        F.min("valid_from").alias("open_since"),
+        F.max("n_months").alias("open_months"),
     )
+    first, last = F.col("first"), F.col("last")
+    is_carried_on = first == 0
+    validity = {
+        "valid_from": F.when(is_carried_on, F.col("open_since")).otherwise(_month_at(months, first - 1)),
+        "valid_to": _month_at(months, last),
+        "n_months": (last - first + F.when(is_carried_on, F.col("open_months")).otherwise(1)).cast("int"),
+    }
+    return held.select("*", F.inline(_slot_runs(F.col("bits"), n_slots))).withColumns(validity).select(*STAY_COLUMNS)
 
 
 def stays_open_after(stays: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -133,6 +142,22 @@ def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     return moves.withColumn("from_share", F.col("n_customers") / leaving)
 
 
+def _customer_spans(snapshot: DataFrame, orders: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Each customer's running totals, with the months for which they hold.
+
+    One shuffle by customer serves to drop repeated orders, to add up each month and to run through the months.
+    Only the most frequent keys shuffle anew for each step, so that no task gets all their rows.
+    """
+    keys = snapshot.select(KEY).union(orders.select(KEY)).where(F.isnotnull(KEY))
+    is_hot = has_hot_key(keys, [KEY])
+    # Equal keys hash alike only if they have the same type.
+    key = F.col(KEY).cast(keys.schema[KEY].dataType)
+    tables = [table.where(F.isnotnull(KEY)).withColumn(KEY, key) for table in (snapshot, orders)]
+    hot = _monthly_additions(*(table.where(is_hot) for table in tables), months)
+    others = _monthly_additions(*(table.where(~is_hot).repartition(KEY) for table in tables), months)
+    return _total_spans(others, len(months)).unionByName(_total_spans(hot, len(months)))
+
+
 def _monthly_additions(snapshot: DataFrame, orders: DataFrame, months: Sequence[date]) -> DataFrame:
     """What each customer adds to its totals, under the number of the first listed month that sees it."""
 
@@ -176,6 +201,27 @@ def _total_spans(additions: DataFrame, n_months: int) -> DataFrame:
     )
 
 
+def _slot_bits(n_slots: int) -> Column:
+    """Aggregate: the set of a group's ``slot`` values, as an array of words. Fixed widths need no sort to combine."""
+    words = [
+        F.expr(f"bit_or(if(slot div {_WORD_BITS} = {word}, shiftleft(1L, slot % {_WORD_BITS}), 0L))")
+        for word in range(ceil(n_slots / _WORD_BITS))
+    ]
+    return F.array(*words)
+
+
+def _slot_runs(bits: Column, n_slots: int) -> Column:
+    """The ``first`` and ``last`` slot of each unbroken run in a set made by :func:`_slot_bits`."""
+
+    def holds(slot: Column) -> Column:
+        return F.bit_get(F.get(bits, (slot / _WORD_BITS).cast("int")), slot % _WORD_BITS) == 1
+
+    slots = constant(list(range(n_slots)), "array<int>")
+    firsts = F.filter(slots, lambda slot: holds(slot) & F.when(slot > 0, ~holds(slot - 1)).otherwise(True))
+    lasts = F.filter(slots, lambda slot: holds(slot) & F.when(slot < n_slots - 1, ~holds(slot + 1)).otherwise(True))
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+
+
 def _month_array(months: Sequence[date]) -> Column:
     return constant([month.isoformat() for month in months], "array<date>")
 

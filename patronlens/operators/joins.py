@@ -72,6 +72,12 @@ def join_stored(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return join_lookup(rows, lookup, on, how)
 
 
+def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A condition, never null, that holds for the keys which a sample of ``rows`` shows to be frequent."""
+    hot_hashes = _hot_key_hashes(rows, list(on))
+    return F.xxhash64(*on).isin(hot_hashes) if hot_hashes else F.lit(False)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema))
 

@@ -1,7 +1,8 @@
 """Jobs that keep the segments of past months and each customer's history of stays."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from patronlens.operators.history import (
     segment_trend,
     stays_open_after,
 )
-from patronlens.sources.store import Store
+from patronlens.sources.store import Release, Store
 from patronlens.sources.tables import Source, local_table, read_orders, read_snapshot
 
 _MONTHS_COMPUTED_TOGETHER = 36
@@ -32,42 +33,49 @@ def backfill_job(
     *,
     redo: Sequence[date] = (),
     months_per_release: int = 6,
+    on_computed: Callable[[Sequence[date], DataFrame], None] = lambda months, segments: None,
 ) -> DataFrame:
     """Publish every customer's segment at each month end of the order log, and return each segment's trend.
 
     ``monthly_segments`` is divided by month, and each month is published with a digest of its input. A run computes
     the months that are new, those whose input has changed (the running month, and all from a late order on), and
     those whose first day ``redo`` names. So a restart goes on where the last run stopped, the other months keep
-    their folders, and the result always equals that of a fresh run.
+    their folders, and the result always equals that of a fresh run. ``on_computed`` is given the months that were
+    computed together and their segments, once they are published.
     """
     store = Store(spark, output)
     rows, log_rows = read_snapshot(spark, snapshot), read_orders(spark, orders)
     digests, published = month_digests(rows, log_rows), _digests(store, "month_inputs")
     pending = [month for month, digest in digests.items() if published.get(month) != digest or month in redo]
 
-    def publish(segments: DataFrame, months: Sequence[date]) -> None:
+    def note_inputs(release: Release, months: Sequence[date]) -> None:
         published.update({month: digests.get(month) for month in months})
-        with store.publish() as release:
-            release.replace_partitions("monthly_segments", in_months(segments, months), "month_start", months)
-            release.notes["month_inputs"] = {month.isoformat(): seen for month, seen in published.items() if seen}
-            release.notes["segmented_months"] = sorted(release.notes["month_inputs"])
+        release.notes["month_inputs"] = {month.isoformat(): seen for month, seen in published.items() if seen}
+        release.notes["segmented_months"] = sorted(release.notes["month_inputs"])
 
     if gone := [month for month in _months(store, "segmented_months") if month not in digests]:
-        publish(local_table(spark, [], _MONTHLY_COLUMNS), gone)
+        with store.publish() as release:
+            nobody = local_table(spark, [], _MONTHLY_COLUMNS)
+            release.replace_partitions("monthly_segments", nobody, "month_start", gone)
+            note_inputs(release, gone)
     for computed in batched(pending, _MONTHS_COMPUTED_TOGETHER):
         segments = monthly_segments(rows, log_rows, computed)
         for months in batched(computed, months_per_release):
-            publish(segments, months)
+            with store.publish() as release:
+                release.replace_parts("monthly_segments", {month: in_months(segments, [month]) for month in months})
+                note_inputs(release, months)
+        on_computed(computed, segments)
     return segment_trend(_read_monthly(store))
 
 
 def history_job(spark: SparkSession, snapshot: Source, orders: Source, output: str) -> DataFrame:
     """Bring the monthly segments up to date, rebuild the stays from the first changed month on, and return all."""
-    backfill_job(spark, snapshot, orders, output)
+    computed = []
+    backfill_job(spark, snapshot, orders, output, on_computed=lambda *batch: computed.append(batch))
     store = Store(spark, output)
     changes = _digests(store, "month_inputs").items() ^ _digests(store, "history_inputs").items()
     redo_from = min((month for month, _ in changes), default=None)
-    apply_months(store, _read_monthly(store), _months(store, "segmented_months"), redo_from)
+    apply_months(store, _all_months(store, computed), _months(store, "segmented_months"), redo_from)
     return read_history(store)
 
 
@@ -106,6 +114,18 @@ def _months(store: Store, note: str) -> list[date]:
     return [date.fromisoformat(month) for month in store.notes.get(note, [])]
 
 
+def _all_months(store: Store, computed: Sequence[tuple[Sequence[date], DataFrame]]) -> DataFrame:
+    """The rows of ``monthly_segments``, with the months just ``computed`` taken as they were before being divided.
+
+    There a customer's months still lie together, so they can be folded into stays without shuffling each of them.
+    """
+    if not computed:
+        return _read_monthly(store)
+    batches, segments = zip(*computed)
+    others = set(_months(store, "segmented_months")).difference(*batches)
+    return reduce(DataFrame.unionByName, segments, store.read_parts("monthly_segments", others))
+
+
 def _read_monthly(store: Store) -> DataFrame:
     if "monthly_segments" in store.tables:
         return store.read("monthly_segments")

@@ -17,7 +17,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -36,6 +36,8 @@ from patronlens.sources.csv import read_csv, write_csv
 type Folders = dict[str, int]
 type Merge = Callable[[DataFrame], DataFrame]
 
+# Every part repeats the keys, and Spark's default codec hardly shrinks random text such as UUIDs.
+_PART_CODEC = "zstd"
 _COMPACTED_TOGETHER = 8
 _FOLDER_NAME = re.compile(r"(?P<version>\d{6,})-[0-9a-f]{8}")
 
@@ -163,11 +165,18 @@ class Release:
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence[Any]) -> None:
         """Replace the rows of a Parquet table whose ``column`` (a date or an integer) is in ``values``."""
         folder, location = self._new_folder(name)
-        rows.withColumn("part", rows[column]).write.partitionBy("part").parquet(location)
-        replaced = {f"part={value}" for value in values}
-        written = sorted(replaced.intersection(files.list_names(self.store.spark, location)))
-        kept = [old for old in self._folders(name) if old.partition("/")[2] not in replaced]
-        self._record(name, "parquet", rows, dict.fromkeys([*kept, *(f"{folder}/{part}" for part in written)], 0))
+        rows.withColumn("part", rows[column]).write.parquet(location, partitionBy="part", compression=_PART_CODEC)
+        self._record_parts(name, rows, folder, values)
+
+    def replace_parts(self, name: str, parts: Mapping[Any, DataFrame]) -> None:
+        """Like :meth:`replace_partitions` for one or more values whose rows are given apart, which spares a sort."""
+        folder, location = self._new_folder(name)
+        writes = [
+            partial(rows.write.parquet, f"{location}/part={value}", compression=_PART_CODEC)
+            for value, rows in parts.items()
+        ]
+        run_together(self.store.spark, *writes)
+        self._record_parts(name, next(iter(parts.values())), folder, parts)
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Write headed CSV in place of the earlier export."""
@@ -200,6 +209,13 @@ class Release:
         self._record(name, "parquet", rows, {**kept, folder: batches})
         return self.store._read(name, {**self.tables[name], "folders": [folder]})
 
+    def _record_parts(self, name: str, rows: DataFrame, folder: str, values: Iterable[Any]) -> None:
+        [location] = self.store._locations(name, [folder])
+        replaced = {f"part={value}" for value in values}
+        written = sorted(replaced.intersection(files.list_names(self.store.spark, location)))
+        kept = [old for old in self._folders(name) if old.partition("/")[2] not in replaced]
+        self._record(name, "parquet", rows, dict.fromkeys([*kept, *(f"{folder}/{part}" for part in written)], 0))
+
     def _folders(self, name: str) -> Folders:
         return self.tables.get(name, {}).get("folders", {})
 

@@ -9,6 +9,7 @@ from importlib.util import find_spec
 from itertools import count
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow.parquet as pq
@@ -110,6 +111,23 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += filter(None, (run.physicalPlanDescription() for run in executions() if run.executionId() > earlier))
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds how many rows each of its shuffles took in, oldest first."""
+    context, tag, counts = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    # A long session forgets skipped stages first.
+    stages = filter(context.statusTracker().getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    counts += filter(None, (status.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
+
+
 def csv_records(store: Store, name: str) -> list[dict[str, str]]:
     """An export as Python's own CSV reader sees it."""
     csv.field_size_limit(2**30)
