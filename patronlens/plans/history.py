segment_history: write the months of a release in one pass

Symptom: segment_history read 18 times as many rows as its two tables hold, and every further month added a full scan.
Evidence: Each of the 15 monthly writes scanned and expanded all 1.5 M running totals to keep one month: 22.6 M of 37.1 M rows read on 0.08 GB.
Fix: One job writes all months of a release, with a file open per month, a shared 32 MB row-group buffer and still no sort. Restarts go on from the last release as before, and monthly_segment_backfill takes the same write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1972 -> 1880 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 5.84 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7425 -> 7440 s, shuffle 11.43 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 66.46 -> 32.51 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1834 -> 1752 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 5.46 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -62,7 +62,7 @@ def backfill_job(
         segments = monthly_segments(rows, log_rows, computed)
         for months in batched(computed, months_per_release):
             with store.publish() as release:
-                release.replace_parts("monthly_segments", {month: in_months(segments, [month]) for month in months})
+                release.replace_parts("monthly_segments", in_months(segments, months), "month_start", months)
                 note_inputs(release, months)
         on_computed(computed, segments)
     return segment_trend(_read_monthly(store))

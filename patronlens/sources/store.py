@@ -17,7 +17,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from patronlens.errors import StoreError
 from patronlens.functions.expressions import quoted
-from patronlens.session import run_together
+from patronlens.session import run_together, session_setting
 from patronlens.sources import files
 from patronlens.sources.csv import read_csv, write_csv
 
@@ -38,6 +38,8 @@ type Merge = Callable[[DataFrame], DataFrame]
 
 # Every part repeats the keys, and Spark's default codec hardly shrinks random text such as UUIDs.
 _PART_CODEC = "zstd"
+# The files that a task has open at once share this much buffer. By default Parquet allows each of them 128 MB.
+_OPEN_ROW_GROUP_BYTES = 32 * 1024**2
 _COMPACTED_TOGETHER = 8
 _FOLDER_NAME = re.compile(r"(?P<version>\d{6,})-[0-9a-f]{8}")
 
@@ -168,15 +170,15 @@ class Release:
         rows.withColumn("part", rows[column]).write.parquet(location, partitionBy="part", compression=_PART_CODEC)
         self._record_parts(name, rows, folder, values)
 
-    def replace_parts(self, name: str, parts: Mapping[Any, DataFrame]) -> None:
-        """Like :meth:`replace_partitions` for one or more values whose rows are given apart, which spares a sort."""
+    def replace_parts(self, name: str, rows: DataFrame, column: str, values: Sequence[Any]) -> None:
+        """Like :meth:`replace_partitions` for one or a few values. Tasks keep a file open for each and need no sort."""
         folder, location = self._new_folder(name)
-        writes = [
-            partial(rows.write.parquet, f"{location}/part={value}", compression=_PART_CODEC)
-            for value, rows in parts.items()
-        ]
-        run_together(self.store.spark, *writes)
-        self._record_parts(name, next(iter(parts.values())), folder, parts)
+        divided = rows.withColumn("part", rows[column])
+        writer = divided.write.option("parquet.block.size", _OPEN_ROW_GROUP_BYTES // len(values))
+        # Spark falls back to sorting as soon as this many files are open.
+        with session_setting(self.store.spark, "spark.sql.maxConcurrentOutputFileWriters", len(values) + 1):
+            writer.parquet(location, partitionBy="part", compression=_PART_CODEC)
+        self._record_parts(name, rows, folder, values)
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Write headed CSV in place of the earlier export."""

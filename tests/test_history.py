@@ -60,6 +60,29 @@ def test_months_are_written_unsorted_and_in_less_room_than_their_keys(spark, qui
     assert sum(path.stat().st_size for path in Path(output).rglob("*.parquet")) < 36 * n_rows
 
 
+def test_the_months_of_a_release_are_written_in_one_pass(spark, quiet_shop, output):
+    with executed_plans(spark) as plans:
+        history_job(spark, inputs.snapshot(spark, quiet_shop), inputs.orders(spark, quiet_shop), output)
+    writes = [plan for plan in plans if "/monthly_segments/" in plan]
+    assert [plan.partition("== Initial Plan ==")[0].count("Scan parquet") for plan in writes] == [1, 1]
+    store = Store(spark, output)
+    for month in first_months(12):
+        part = store.read_parts("monthly_segments", [month])
+        assert rows_of(part.groupBy("month_start").count()) == [(month, N_CUSTOMERS)]
+
+
+def test_months_without_paying_customers_have_no_rows_and_lose_those_they_had(spark, output):
+    nobody, months = made_up.table(spark, "customer_snapshot", []), first_months(3)
+    log = made_up.table(spark, "order_log", 2 * orders_of([None, "", None], months))
+    assert rows_of(history_job(spark, nobody, log, output)) == [("", months[1], None, "new_customers", 2)]
+    stored = Store(spark, output).read("monthly_segments")
+    assert_same_rows(rows_of(stored.select("month_start", "monetary")), [(month, 10.0) for month in months[1:]])
+
+    anonymous = made_up.table(spark, "order_log", orders_of([None] * 3, months))
+    assert history_job(spark, nobody, anonymous, output).isEmpty()
+    assert Store(spark, output).read("monthly_segments").isEmpty()
+
+
 def test_orders_are_shuffled_once_and_frequent_keys_get_the_same_segments(spark, shop):
     months = first_months(2)
     buyers = ["c11"] * 9 + ["c01", "c02", "c02", "new", None]

@@ -163,6 +163,17 @@ def test_partitions_are_replaced_one_by_one(spark, output):
     assert_same_rows(rows_of(store.read("t")), [(days[0], 1), (days[1], 2)])
 
 
+@pytest.mark.parametrize("own_limit", [None, "1"])
+def test_writing_parts_leaves_the_session_as_it_was_even_if_it_fails(spark, output, own_limit):
+    key, rows = "spark.sql.maxConcurrentOutputFileWriters", spark.range(3)
+    with settings(spark, {key: own_limit} if own_limit else {}), Store(spark, output).publish() as release:
+        release.replace_parts("t", rows, "id", [0, 1, 2])
+        with pytest.raises(Exception, match="stopped by the test"):
+            release.replace_parts("t", rows.where(F.raise_error("stopped by the test").isNull()), "id", [0, 1, 2])
+        assert spark.conf.get(key, None) == own_limit
+    assert rows_of(Store(spark, output).read_parts("t", [1])) == [(1,)]
+
+
 def test_a_merged_table_reads_the_same_before_and_after_compaction(spark, output, monkeypatch):
     monkeypatch.setattr("patronlens.sources.store._COMPACTED_TOGETHER", 2)
     table = MergedTable("sums", lambda rows: rows.groupBy("id").agg(F.sum("x").alias("x")))
