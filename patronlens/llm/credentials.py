@@ -22,22 +22,47 @@ SECRET, IDENTIFIER, ENDPOINT, SCOPE_END = "secret", "identifier", "endpoint", "s
 
 @dataclass(frozen=True)
 class Part:
-    """Leftmost, non-overlapping matches of ``pattern``, without those in which ``check`` is not found."""
+    """Leftmost, non-overlapping matches of ``pattern``, without those in which ``check`` is not found.
+
+    ``clue`` is a pattern that is faster to search for, and that is found in every text with a match.
+    """
 
     kind: str
     role: str
     pattern: str
     check: str = ""
     certain: bool = False
+    clue: str = ""
+
+
+def _sign_after(*names: str) -> str:
+    """The clue to a name followed by ``_IS``: it tries the names only before a ``:`` or ``=``, not at every letter.
+
+    A look-behind must be of bounded length, so two blanks pass whatever stands before them.
+    """
+    return rf"""[:=](?<=((?i:{"|".join(names)})["']?\x20?|\x20\x20)[:=])"""
 
 
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_PASSCODE_NAMES = "pass|passphrase|pwd|pw|pin|auth"
+_ACCOUNT_NAMES = "user(_?name)?|login|uid|(account|client|app|key)_?id"
+_HOST_NAMES = "host(name)?|server|endpoint"
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
-_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS}"
+_ASSIGNMENT = rf"(?i)({_SECRET_NAMES}){_IS}"
 _AFTER_URL_USER = r"(?<=:)(?<=://[^\s:/@]{1,64}:)"
 _TOKEN_CHARACTERS = r"A-Za-z0-9+/_\-"
+# Java looks a named class up in one table, whereas it tries the ranges of a class one by one.
+_HEX_CLUE = r"\p{XDigit}{24}"
 
 PARTS = (
-    Part("assign", SECRET, rf"{_ASSIGNMENT}[A-Za-z0-9+/_.=-]+", rf"^{_ASSIGNMENT}[^\x20\x22']{{6}}", certain=True),
+    Part(
+        "assign",
+        SECRET,
+        rf"{_ASSIGNMENT}[A-Za-z0-9+/_.=-]+",
+        check=rf"^{_ASSIGNMENT}[^\x20\x22']{{6}}",
+        certain=True,
+        clue=_sign_after(_SECRET_NAMES),
+    ),
     Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", certain=True),
     Part("hex", SECRET, r"[0-9a-f]{24,}", certain=True),
     Part(
@@ -46,12 +71,22 @@ PARTS = (
         rf"(?<![{_TOKEN_CHARACTERS}.])[{_TOKEN_CHARACTERS}]{{20,}}=*",
         check=r"^(?=.*[a-z])(?=.*[0-9])(?=.+[A-Z])",
     ),
-    Part("passcode", SECRET, rf"""(?i)(?<![a-z])(pass|passphrase|pwd|pw|pin|auth){_IS}[^\s"',;]{{4,}}"""),
-    Part("url_password", SECRET, rf"{_AFTER_URL_USER}[^\s/@]+(?=@)"),
-    Part("url_user", IDENTIFIER, r"(?<=://)[^\s:/@]{1,64}(?=:[^\s/@]+@)"),
-    Part("account", IDENTIFIER, rf"(?i)(?<![a-z])(user(_?name)?|login|uid|(account|client|app|key)_?id){_IS}[\w.@-]+"),
-    Part("url", ENDPOINT, r"""(?<![a-z0-9+])[a-z][a-z0-9+]{1,15}+://[^\s"'<>]+"""),
-    Part("host", ENDPOINT, rf"(?i)(?<![a-z])(host(name)?|server|endpoint){_IS}[\w.-]++(?!://)(:[0-9]+)?"),
+    Part(
+        "passcode",
+        SECRET,
+        rf"""(?i)(?<![a-z])({_PASSCODE_NAMES}){_IS}[^\s"',;]{{4,}}""",
+        clue=_sign_after(_PASSCODE_NAMES),
+    ),
+    Part("url_password", SECRET, rf"{_AFTER_URL_USER}[^\s/@]+(?=@)", clue="://"),
+    Part("url_user", IDENTIFIER, r"(?<=://)[^\s:/@]{1,64}(?=:[^\s/@]+@)", clue="://"),
+    Part("account", IDENTIFIER, rf"(?i)(?<![a-z])({_ACCOUNT_NAMES}){_IS}[\w.@-]+", clue=_sign_after(_ACCOUNT_NAMES)),
+    Part("url", ENDPOINT, r"""(?<![a-z0-9+])[a-z][a-z0-9+]{1,15}+://[^\s"'<>]+""", clue="://"),
+    Part(
+        "host",
+        ENDPOINT,
+        rf"(?i)(?<![a-z])({_HOST_NAMES}){_IS}[\w.-]++(?!://)(:[0-9]+)?",
+        clue=_sign_after(_HOST_NAMES),
+    ),
     Part("scope_end", SCOPE_END, r"\n[\x20\t\r]*(\n|\[[^\]\n]{1,80}\]|---)"),
 )
 CERTAIN_KINDS = tuple(part.kind for part in PARTS if part.certain)
@@ -83,8 +118,8 @@ def _locate_parts(docs: DataFrame) -> DataFrame:
     Spark's regular expressions tell no positions. They follow from the lengths of the matches and the gaps.
     """
     text = F.col("text")
-    is_suspect = reduce(or_, (text.rlike(part.pattern) for part in PARTS if part.certain or part.role == SECRET))
-    suspects = docs.where(is_suspect).select(document_key(), text)
+    is_suspect = reduce(or_, (_occurs(text, part) for part in PARTS if part.certain or part.role == SECRET))
+    suspects = docs.where(_may_hold_finding(text) & is_suspect).select(document_key(), text)
     matches = F.concat(*(_matches(text, order, part) for order, part in enumerate(PARTS)))
     steps = suspects.select("doc", F.inline(matches)).distinct().repartition("doc")
 
@@ -95,6 +130,21 @@ def _locate_parts(docs: DataFrame) -> DataFrame:
     return scoped.where(F.col("role") != SCOPE_END)
 
 
+def _may_hold_finding(text: Column) -> Column:
+    """A cheap test that spares most texts the patterns. It may pass too many texts, but never too few.
+
+    Every finding needs a certain part, an identifier or an endpoint, so each of those in ``PARTS`` must be covered.
+    """
+    has_sign = text.contains(":") | text.contains("=")
+    has_url_or_name = text.contains("://") | text.rlike(_sign_after(_SECRET_NAMES, _ACCOUNT_NAMES, _HOST_NAMES))
+    return text.contains("AKIA") | (has_sign & has_url_or_name) | text.rlike(_HEX_CLUE)
+
+
+def _occurs(text: Column, part: Part) -> Column:
+    has_match = text.rlike(part.pattern)
+    return text.rlike(part.clue) & has_match if part.clue else has_match
+
+
 def _matches(text: Column, order: int, part: Part) -> Column:
     hits, gaps = F.regexp_extract_all(text, F.lit(part.pattern), 0), F.split(text, part.pattern)
     found = F.arrays_zip(hits.alias("hit"), gaps.alias("gap"))
@@ -111,7 +161,8 @@ def _matches(text: Column, order: int, part: Part) -> Column:
             step.hit.rlike(part.check).alias("valid"),
         )
 
-    return F.transform(F.filter(found, lambda step: step.hit.isNotNull()), describe)
+    steps = F.transform(F.filter(found, lambda step: step.hit.isNotNull()), describe)
+    return F.when(_occurs(text, part), steps).otherwise(F.array())
 
 
 def _with_partners(parts: DataFrame) -> DataFrame:

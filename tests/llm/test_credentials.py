@@ -3,15 +3,17 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from patronlens.llm import queries
-from patronlens.llm.credentials import find_secrets
+from patronlens.llm.credentials import PARTS, SCOPE_END, SECRET, find_secrets
 from patronlens.llm.spans import redact
 from tests.llm.corpora import ODD_TEXTS, corpus, passed_through, stored_documents, write_documents
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, executed_plans, physical_plan, rows_of
 
 ACCESS, OPAQUE, HEX = "AKIA" + "MADEUP00" * 2, "madeUp/Secret0" * 3, "0123456789abcdef" * 2
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -47,6 +49,29 @@ def plain_report(text: str | None) -> tuple:
     return *map(len, found), hashlib.sha256(listed.encode()).hexdigest()
 
 
+def plain_findings(text: str | None) -> list[tuple]:
+    """Every pattern tried on the whole text, and every pair of parts compared."""
+    found = sorted(
+        (match.start(), order, match.end(), part)
+        for order, part in enumerate(PARTS)
+        for match in regex.finditer(part.pattern, text or "", regex.ASCII)
+        if regex.search(part.check, match[0], regex.ASCII)
+    )
+    scope_ends = [start for start, _, _, part in found if part.role == SCOPE_END]
+    parts = [
+        (start, end, part, sum(at <= start for at in scope_ends))
+        for start, _, end, part in found
+        if part.role != SCOPE_END
+    ]
+    findings = []
+    for start, end, part, scope in parts:
+        beside = [other for first, last, other, its in parts if its == scope and (last <= start or first >= end)]
+        linked_to = sorted({other.kind for other in beside if (other.role == SECRET) != (part.role == SECRET)})
+        if part.certain or linked_to:
+            findings.append((part.kind, start, end, part.certain, linked_to))
+    return findings
+
+
 @pytest.fixture(scope="module")
 def scanned(spark):
     return find_secrets(corpus(spark, enumerate(LINKING)).withColumn("secrets", F.lit("replaced")))
@@ -86,5 +111,31 @@ def test_certain_spans_equal_those_of_plain_regular_expressions(spark, small_dat
     assert_same_rows(rows_of(found.drop("spans")), [(no, *plain_report(text)) for no, text in rows])
 
 
+def test_no_finding_is_lost_to_the_cheap_tests(spark):
+    names = "password passwd Secret TOKEN api_key apikey pass passphrase pwd PW pin auth user username User_Name login"
+    names += " uid account_id accountid client_id AppId key_id host hostname server ENDPOINT note"
+    signs = ["=", ":", " = ", '": "', "' :", '"  =', " " * 40 + ": ", "\t="]
+    alone = [f"{name}{sign}made.up" for name, sign in product(names.split(), signs)]
+    alone += [ACCESS, ACCESS[:19], HEX[:24], HEX[:23], HEX.upper(), "f" * 24, "ftp://a.example", "://ann:tiny1@"]
+    texts = [*ODD_TEXTS, *LINKING, *map("".join, product(alone, ["", f" {OPAQUE}", " ftp://a.example"]))]
+    draw, bits = random.Random(3), [*alone[-8:], *names.split(), *signs, OPAQUE, " ", "\n\n", "é", "\U0001f600"]
+    texts += ["".join(draw.choices(bits, k=8)) for _ in range(500)]
+    rows = [*enumerate(texts), (11, texts[11]), (11, "nothing here"), (None, texts[15]), (None, None)]
+    found = find_secrets(corpus(spark, rows)).select("doc_id", "text", "secrets").collect()
+    assert_same_rows(
+        [(no, text, [tuple(span) for span in spans]) for no, text, spans in found],
+        [(no, text, plain_findings(text)) for no, text in rows],
+    )
+
+
+def test_patterns_run_only_after_cheaper_tests(spark, tmp_path):
+    with executed_plans(spark) as plans:
+        queries.scan_secrets(spark, write_documents(tmp_path, enumerate(LINKING)))
+    [locating] = [plan for plan in plans if "regexp_extract_all" in plan]
+    suspects = re.search("Condition : .*RLIKE.*", locating)[0]
+    assert 0 < suspects.find("Contains(") < min(suspects.index(part.pattern) for part in PARTS if part.role == SECRET)
+    assert len(re.findall(r"CASE WHEN \(?RLIKE", locating)) == locating.count("regexp_extract_all")
+
+
 def test_an_empty_table(spark):
     assert find_secrets(corpus(spark, [])).count() == 0
