segment_history: keep the one-pass write's setting from other jobs

Symptom: With two history jobs in one session, a write of the stays could fail, or a writer setting could stay behind.
Evidence: The one-pass write switched a session-wide setting on and off. Running jobs side by side showed both the leftover value and a FileAlreadyExistsException in another job's divided write.
Fix: The monthly write runs in a session of its own that inherits the caller's settings, so the shared session is never changed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1972 -> 1880 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 5.84 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7425 -> 7440 s, shuffle 11.43 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 66.46 -> 32.51 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1834 -> 1752 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 5.46 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,13 +1,13 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,18 +26,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change a setting for the length of the block. Other threads of the session see it too."""
-    earlier = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def with_setting(rows: DataFrame, key: str, value: str | int) -> DataFrame:
+    """The rows in a session of their own that differs in one setting, which jobs running beside them never see."""
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    own = spark.newSession()
+    for name, inherited in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, inherited)
+    own.conf.set(key, value)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        if earlier is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, earlier)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from patronlens.errors import StoreError
 from patronlens.functions.expressions import quoted
-from patronlens.session import run_together, session_setting
+from patronlens.session import run_together, with_setting
 from patronlens.sources import files
 from patronlens.sources.csv import read_csv, write_csv
 
@@ -174,10 +174,10 @@ class Release:
         """Like :meth:`replace_partitions` for one or a few values. Tasks keep a file open for each and need no sort."""
         folder, location = self._new_folder(name)
         divided = rows.withColumn("part", rows[column])
-        writer = divided.write.option("parquet.block.size", _OPEN_ROW_GROUP_BYTES // len(values))
         # Spark falls back to sorting as soon as this many files are open.
-        with session_setting(self.store.spark, "spark.sql.maxConcurrentOutputFileWriters", len(values) + 1):
-            writer.parquet(location, partitionBy="part", compression=_PART_CODEC)
+        unsorted = with_setting(divided, "spark.sql.maxConcurrentOutputFileWriters", len(values) + 1)
+        writer = unsorted.write.option("parquet.block.size", _OPEN_ROW_GROUP_BYTES // len(values))
+        writer.parquet(location, partitionBy="part", compression=_PART_CODEC)
         self._record_parts(name, rows, folder, values)
 
     def export(self, name: str, rows: DataFrame) -> None:

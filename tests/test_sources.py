@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patronlens.errors import ConfigurationError, MissingColumnError, StoreError
 from patronlens.schema import SNAPSHOT_COLUMNS
+from patronlens.session import with_setting
 from patronlens.sources.csv import read_csv
 from patronlens.sources.lines import fingerprint, read_delivery
 from patronlens.sources.scratch import materialize, scratch_scope, shared_folder
@@ -174,6 +175,17 @@ def test_writing_parts_leaves_the_session_as_it_was_even_if_it_fails(spark, outp
     assert rows_of(Store(spark, output).read_parts("t", [1])) == [(1,)]
 
 
+def test_a_setting_for_some_rows_is_hidden_from_other_jobs_and_the_rest_is_inherited(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    inherited = {"spark.sql.session.timeZone": "Asia/Tokyo", "fs.example.region": "north"}
+    with settings(spark, inherited):
+        rows = with_setting(spark.range(3), key, 4)
+    assert (rows.sparkSession.conf.get(key), spark.conf.get(key, None)) == ("4", None)
+    assert {name: rows.sparkSession.conf.get(name) for name in inherited} == inherited
+    assert rows_of(rows) == [(0,), (1,), (2,)]
+    assert spark.sql("show views in global_temp like 'rows_*'").isEmpty()
+
+
 def test_a_merged_table_reads_the_same_before_and_after_compaction(spark, output, monkeypatch):
     monkeypatch.setattr("patronlens.sources.store._COMPACTED_TOGETHER", 2)
     table = MergedTable("sums", lambda rows: rows.groupBy("id").agg(F.sum("x").alias("x")))
