@@ -71,6 +71,19 @@ def test_the_months_of_a_release_are_written_in_one_pass(spark, quiet_shop, outp
         assert rows_of(part.groupBy("month_start").count()) == [(month, N_CUSTOMERS)]
 
 
+def test_a_backfill_reads_the_running_totals_no_more_often_for_six_months_than_for_one(spark, tmp_path_factory):
+    passes = []
+    for n_months in (1, 6):
+        log = 2 * orders_of(["c01", None, "c12", "new", "", "c11"], first_months(n_months))
+        folder = tmp_path_factory.mktemp("months")
+        data = made_up.write_folder(folder, {"customer_snapshot": made_up.SHOP, "order_log": log})
+        with executed_plans(spark) as plans:
+            trend = backfill_job(spark, inputs.snapshot(spark, data), inputs.orders(spark, data), str(folder / "out"))
+            assert_matches_sql(trend, data, history_sql.MONTHLY_SEGMENT_BACKFILL)
+        passes.append(sum("last_month_no" in plan for plan in plans))
+    assert passes[0] == passes[1] > 0
+
+
 def test_months_without_paying_customers_have_no_rows_and_lose_those_they_had(spark, output):
     nobody, months = made_up.table(spark, "customer_snapshot", []), first_months(3)
     log = made_up.table(spark, "order_log", 2 * orders_of([None, "", None], months))
